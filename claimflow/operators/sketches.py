@@ -80,9 +80,10 @@ def busiest_contracts(claims: DataFrame, one_in: int) -> DataFrame:
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     parts = F.split("item", " ", 2)
+    # Spark cannot merge no sketches at all. Grouping by a constant leaves no group when there are no claims.
     return (
-        lanes.agg(F.sum("rows").alias("total_rows"), merged.alias("sketch"))
-        .where(F.isnotnull("total_rows"))
+        lanes.groupBy(F.lit(True).alias("everything"))
+        .agg(F.sum("rows").alias("total_rows"), merged.alias("sketch"))
         .select("total_rows", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))))
         .where(F.col("count") * one_in >= 0.75 * F.col("total_rows"))
         .select(
