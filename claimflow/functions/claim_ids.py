@@ -1,23 +1,25 @@
 """The parts of a claim id: a prefix such as ``CL_`` and the stem that follows it."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from claimflow.functions.md4 import md4_hex
 
 # A prefix is the leading run of capitals and underscores.
-PREFIX_PATTERN = "^[A-Z_]+"
+PREFIX_CHARACTERS = string.ascii_uppercase + "_"
 _INTEGER_PATTERN = r"\A\s*[+-]?[0-9]+\s*\z"
 
 
 def id_prefix(claim_id: Column) -> Column:
     """The prefix, or '' if the id has none."""
-    return F.regexp_extract(claim_id, PREFIX_PATTERN, 0)
+    return F.left(claim_id, F.length(claim_id) - F.length(id_stem(claim_id)))
 
 
 def id_stem(claim_id: Column) -> Column:
     """The id without its prefix. Leading zeros and spaces stay."""
-    return F.regexp_replace(claim_id, PREFIX_PATTERN, "")
+    return F.ltrim(claim_id, F.lit(PREFIX_CHARACTERS))
 
 
 def stem_number(stem: Column) -> Column:

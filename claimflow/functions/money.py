@@ -3,7 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimflow.schemas import MONEY_TOTAL
+from claimflow.schemas import LONG, MONEY, MONEY_TOTAL
+
+_UNITS_PER_ONE = 10**MONEY.scale
 
 
 def as_total(amount: Column | str) -> Column:
@@ -14,3 +16,12 @@ def as_total(amount: Column | str) -> Column:
 def total(amount: Column | str) -> Column:
     """The exact sum of the non-null amounts; 0 if there are none."""
     return as_total(F.sum(amount))
+
+
+def in_units(amount: Column) -> Column:
+    """An amount as a whole number of its smallest unit. Unlike a double, that can hold every amount."""
+    return (amount * _UNITS_PER_ONE).cast(LONG)
+
+
+def from_units(units: Column) -> Column:
+    return (units.cast("decimal(19,0)") / _UNITS_PER_ONE).cast(MONEY)

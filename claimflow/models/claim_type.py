@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions import codes
 from claimflow.models import features
+from claimflow.sources.parquet import cached
 
 _CORPORATE, _PRIVATE = "Corporate", "Private"
 
@@ -21,8 +22,8 @@ def train(claims: DataFrame, contracts: DataFrame) -> LogisticRegressionModel |
     if labelled.isEmpty():
         return None
     label = features.indicator(codes.transaction_type(F.col("claim_type")) == _CORPORATE)
-    examples = _with_features(labelled, contracts).select("features", label.alias("label"))
-    return LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4).fit(examples)
+    with cached(_with_features(labelled, contracts).select("features", label.alias("label"))) as examples:
+        return LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4).fit(examples)
 
 
 def predict(claims: DataFrame, contracts: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimflow.functions import codes
 from claimflow.functions.times import reporting_lag, utc_year
 from claimflow.operators.history import current_terms
-from claimflow.schemas import CLAIM_CONTRACT
+from claimflow.operators.matching import join_contracts
 
 CONTRACT_TYPES = ("Primary", "Treaty", "Facultative", "Pool")
 
@@ -55,7 +55,7 @@ def created_before(cutoff: datetime) -> Column:
 def with_contract_terms(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     """Add the terms of each claim's contract and ``has_contract``, without dropping or repeating any."""
     terms = current_terms(contracts).withColumn("has_contract", F.lit(True))
-    return claims.join(terms, CLAIM_CONTRACT, "left").fillna({"has_contract": False})
+    return join_contracts(claims, terms, "left").fillna({"has_contract": False})
 
 
 def period_features() -> list[Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.money import as_total
 from claimflow.functions.times import reporting_lag, utc_year
 from claimflow.operators.joins import lookup_table
-from claimflow.operators.matching import as_named_by_claims
+from claimflow.operators.matching import as_named_by_claims, join_contracts
 from claimflow.schemas import CLAIM_CONTRACT
 
 _DAYS_PER_YEAR = 365
@@ -97,7 +97,7 @@ def claim_frequency(contracts: DataFrame, claims: DataFrame, first_year: int, la
         )
     )
     losses = (
-        claims.join(covers, CLAIM_CONTRACT)
+        join_contracts(claims, covers)
         .where(F.col("date_of_loss").between(start, end))
         .groupBy("contract_source_system", F.year("date_of_loss").alias("cover_year"))
         .agg(F.count("*").alias("claim_rows"))

@@ -55,8 +55,8 @@ def key_collisions(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     """
     key = ["contract_id", "stem"]
     keyed = claims.where(F.isnotnull("claim_id")).withColumn("stem", id_stem(F.col("claim_id")))
-    per_claim = (
-        matched_claims(possible_repeats(keyed, key), contracts)
+    per_claim = materialize(
+        possible_repeats(keyed, key)
         .groupBy(*CLAIM_KEY, "stem")
         .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
     )
@@ -68,7 +68,8 @@ def key_collisions(claims: DataFrame, contracts: DataFrame) -> DataFrame:
         "total_amount": total("amount"),
     }
     return (
-        per_claim.groupBy(key)
+        matched_claims(per_claim, contracts)
+        .groupBy(key)
         .agg(*[value.alias(name) for name, value in measures.items()])
         .where(F.col("claim_count") > 1)
         .select("contract_id", md4_hex(F.col("stem")).alias("nse_id"), *measures)

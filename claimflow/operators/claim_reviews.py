@@ -7,7 +7,7 @@ from claimflow.functions import codes
 from claimflow.functions.money import as_total
 from claimflow.operators.components import connected_components
 from claimflow.operators.joins import all_present, lookup_table, possible_repeats
-from claimflow.operators.matching import as_named_by_claims
+from claimflow.operators.matching import as_named_by_claims, join_contracts
 from claimflow.schemas import CLAIM_CONTRACT, CLAIM_KEY
 from claimflow.sources.parquet import materialize
 
@@ -45,8 +45,8 @@ def outside_cover(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     # Nearly every claim lies in its contract's longest period, so one lookup settles most of them.
     longest = F.max(F.struct((last_day - first_day).alias("length"), first_day, last_day)).alias("longest")
     doubtful = materialize(
-        claims.withColumn("day", F.unix_date("date_of_loss").cast("bigint"))
-        .join(lookup_table(periods, CLAIM_CONTRACT, longest), CLAIM_CONTRACT)
+        join_contracts(claims, lookup_table(periods, CLAIM_CONTRACT, longest))
+        .withColumn("day", F.unix_date("date_of_loss").cast("bigint"))
         .where(~day.between(F.col("longest.first_day"), F.col("longest.last_day")))
         .drop("longest")
     )

@@ -1,6 +1,6 @@
 """Which incoming transactions are new, which are copies, and which conflict."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.claim_ids import claim_digest
@@ -8,11 +8,15 @@ from claimflow.functions.codes import DEFAULT_LABEL
 from claimflow.operators.joins import all_present, lookup_table
 from claimflow.operators.matching import with_match_flag
 from claimflow.operators.transactions import DEFAULT_RULES, MappingRules, to_transactions
-from claimflow.schemas import ARRIVAL_ORDER, TRANSACTION_KEY, TRANSACTION_PAYLOAD
+from claimflow.schemas import ARRIVAL_ORDER, TRANSACTION_KEY, TRANSACTION_PAYLOAD, TRANSACTIONS
 from claimflow.sources.parquet import materialize
 
 QUARANTINE_REASONS = ("null_key", "conflict_with_ledger", "conflict_in_batch")
 
+_ARRIVAL = ["arrival_id", "batch_no", "claim_id"]
+# The key as it sorts fastest: with the column first that tells nearly all rows apart.
+_DIGEST_FIRST = TRANSACTION_KEY[::-1]
+
 
 def decide_arrivals(
     arrivals: DataFrame, contracts: DataFrame, stored: DataFrame, rules: MappingRules = DEFAULT_RULES
@@ -26,29 +30,40 @@ def decide_arrivals(
     - ``conflict_in_batch``: its batch holds several payloads for its key.
     - ``added``: it is its batch's first arrival with the key; the later ones are duplicates.
 
-    The result equals that of loading the batches one by one, but ``stored`` is read only once: a
-    new key is always won by the first batch that is unanimous about it.
+    The result equals that of loading the batches one by one, but ``stored`` is read only once. Most
+    keys occur just once and are added at once; hashes of the keys find the few that are contested.
     """
-    keep = ["arrival_id", "batch_no", "claim_id", "matched"]
-    incoming = materialize(to_transactions(with_match_flag(arrivals, contracts), keep, rules))
-    payload = F.struct(*TRANSACTION_PAYLOAD).alias("payload")
-    candidates = incoming.where(F.col("matched") & F.isnotnull("nse_id"))
-
-    stored_versions = materialize(
-        stored.join(lookup_table(candidates, TRANSACTION_KEY), TRANSACTION_KEY, "left_semi")
-        .select(*TRANSACTION_KEY, payload)
-        .distinct()
+    key_hash = F.xxhash64(*TRANSACTION_KEY)
+    is_hashed = key_hash == F.col("key_hash")
+    counts = materialize(to_transactions(arrivals, rules=rules).groupBy(key_hash.alias("key_hash")).count())
+    rivals = materialize(stored.join(counts, is_hashed, "left_semi").select(*TRANSACTION_KEY, _payload()).distinct())
+    contested = counts.where(F.col("count") > 1).select("key_hash").union(rivals.select(key_hash))
+
+    incoming = to_transactions(with_match_flag(arrivals, contracts), [*_ARRIVAL, "matched"], rules)
+    plain_outcome = (
+        F.when(~F.col("matched"), "unmatched").when(F.isnull("nse_id"), "null_key").when(F.isnull("key_hash"), "added")
+    )
+    incoming = materialize(
+        incoming.join(lookup_table(contested, ["key_hash"]), is_hashed, "left").select(
+            *_ARRIVAL, *TRANSACTIONS.names, plain_outcome.alias("outcome")
+        )
     )
-    key_is_stored = lookup_table(stored_versions, TRANSACTION_KEY).withColumn("key_is_stored", F.lit(True))
-    is_copy = stored_versions.withColumn("is_copy", F.lit(True))
+    is_open = F.isnull("outcome")
+    return incoming.where(~is_open).union(materialize(_settle(incoming.where(is_open), rivals)))
+
 
+def _payload() -> Column:
+    return F.struct(*TRANSACTION_PAYLOAD).alias("payload")
+
+
+def _settle(contenders: DataFrame, rivals: DataFrame) -> DataFrame:
+    """Fill in the ``outcome`` of matched, keyed arrivals. ``rivals`` are the stored payloads of their keys."""
+    offers = contenders.select("*", _payload())
     winner = F.col("winner")
     won_earlier = winner["batch_no"] < F.col("batch_no")
     outcome = (
-        F.when(~F.col("matched"), "unmatched")
-        .when(F.isnull("nse_id"), "null_key")
-        .when(F.col("is_copy"), "duplicate")
-        .when(F.col("key_is_stored"), "conflict_with_ledger")
+        F.when(F.col("is_copy"), "duplicate")
+        .when(F.col("is_stored"), "conflict_with_ledger")
         .when(won_earlier & (winner["payload"] == F.col("payload")), "duplicate")
         .when(won_earlier, "conflict_with_ledger")
         .when(winner["arrival_id"] == F.col("arrival_id"), "added")
@@ -56,26 +71,31 @@ def decide_arrivals(
         .otherwise("conflict_in_batch")
     )
     return (
-        incoming.select("*", payload)
-        .join(_winners(candidates.select(*TRANSACTION_KEY, *ARRIVAL_ORDER, payload)), TRANSACTION_KEY, "left")
-        .join(is_copy, [*TRANSACTION_KEY, "payload"], "left")
-        .join(key_is_stored, TRANSACTION_KEY, "left")
-        .select(*incoming.drop("matched").columns, outcome.alias("outcome"))
+        offers.join(rivals.withColumn("is_copy", F.lit(True)), [*_DIGEST_FIRST, "payload"], "left")
+        .join(_holders(offers, rivals), _DIGEST_FIRST, "left")
+        .withColumn("outcome", outcome)
+        .select(contenders.columns)
     )
 
 
-def _winners(candidates: DataFrame) -> DataFrame:
-    """Per key, the first arrival of the first batch that holds just one payload for it."""
+def _holders(offers: DataFrame, rivals: DataFrame) -> DataFrame:
+    """Per key, whether it ``is_stored``, and its ``winner``: the first arrival of the first unanimous batch."""
     unanimous = (
-        candidates.groupBy(*TRANSACTION_KEY, "batch_no")
+        offers.groupBy(*_DIGEST_FIRST, "batch_no")
         .agg(
             F.min("arrival_id").alias("arrival_id"),
             F.min("payload").alias("payload"),
             F.max("payload").alias("other_payload"),
         )
         .where(F.col("payload") == F.col("other_payload"))
+        .select(*_DIGEST_FIRST, F.struct(*ARRIVAL_ORDER, "payload").alias("offer"))
+    )
+    return lookup_table(
+        unanimous.unionByName(rivals.drop("payload"), allowMissingColumns=True),
+        _DIGEST_FIRST,
+        F.bool_or(F.isnull("offer")).alias("is_stored"),
+        F.min("offer").alias("winner"),
     )
-    return lookup_table(unanimous, TRANSACTION_KEY, F.min(F.struct(*ARRIVAL_ORDER, "payload")).alias("winner"))
 
 
 def quarantined(decisions: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.operators.joins import all_present, lookup_table
-from claimflow.operators.matching import as_named_by_claims
+from claimflow.operators.matching import as_named_by_claims, join_contracts
 from claimflow.operators.ordered import MAX_GROUP_ROWS, Next, OrderedGroups, Previous, RunningTotal
 from claimflow.schemas import ARRIVAL_ORDER, CLAIM_CONTRACT, CLAIM_KEY, CONTRACT_KEY, CONTRACT_TERMS, CONTRACTS
 
@@ -121,5 +121,5 @@ def parked_claims(arrivals: DataFrame, contracts: DataFrame, changes: DataFrame)
     status = (
         F.when(released.isNotNull(), "released").when(all_present(CLAIM_CONTRACT), "waiting").otherwise("no_key")
     )
-    parked = arrivals.join(known, CLAIM_CONTRACT, "left").where(~was_known)
+    parked = join_contracts(arrivals, known, "left").where(~was_known)
     return parked.select(*arrivals.columns, released, status.alias("status"))

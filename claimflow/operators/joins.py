@@ -7,6 +7,54 @@ from pyspark.sql import functions as F
 
 from claimflow.sources.parquet import materialize
 
+# A key is busy if it holds one in a thousand sampled rows, so there are at most a thousand busy keys.
+_BUSY_ONE_IN = 1000
+_SAMPLED_SHARE = 0.01
+_MIN_SIGHTINGS = 20
+_SALTS_PER_PARTITION = 4
+_SALT = "_salt"
+
+
+def spread_join(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str = "claim_id"
+) -> DataFrame:
+    """An inner, left, semi or anti join on ``keys`` in which no key of ``rows`` burdens a single task.
+
+    If ``others`` is too large to broadcast, a sample of ``rows`` finds the busy keys. Their rows are
+    salted with a hash of ``spread_by``, and ``others`` repeats what it holds for them once per salt.
+    The salt depends only on the row, so a task that is run again sends it to the same place. Adaptive
+    execution splits what is left: keys that the sample missed, and floods of identical rows.
+    """
+    # Keys of different types can be equal and still hash differently.
+    can_salt = not rows.isStreaming and rows.select(*keys).dtypes == others.select(*keys).dtypes
+    busy = busy_keys(rows, keys) if can_salt and not _fits_a_broadcast(others) else []
+    if not busy:
+        return rows.join(others, list(keys), how)
+    salts = F.when(F.xxhash64(*keys).isin(busy), shuffle_partitions(rows) * _SALTS_PER_PARTITION).otherwise(1)
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
+    repeated = others.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def busy_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of each key that holds a large share of the rows, judging by a sample."""
+    sampled = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).select(F.xxhash64(*keys).alias("key"))
+    # The rollup adds the size of the whole sample, under a null key.
+    largest = sampled.rollup("key").count().orderBy(F.desc("count")).limit(_BUSY_ONE_IN + 1)
+    sightings = dict(largest.collect())
+    enough = max(sightings.pop(None, 0) / _BUSY_ONE_IN, _MIN_SIGHTINGS)
+    return [key for key, count in sightings.items() if count >= enough]
+
+
+def _fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, going by its size estimate, will broadcast ``rows`` of its own accord."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key, to be joined on ``keys`` to a table in which a key may be very frequent.

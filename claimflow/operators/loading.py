@@ -59,7 +59,7 @@ def stage_batches(
     if not batches or (resubmitted == batches and arrivals.isEmpty()):
         return None
 
-    decisions = materialize(decide_arrivals(arrivals, contracts, ledger.transactions(), rules))
+    decisions = decide_arrivals(arrivals, contracts, ledger.transactions(), rules)
     change = Change(ledger)
     change.append(ACTIVE, decisions.where(F.col("outcome") == "added"))
     change.append(QUARANTINE, quarantined(decisions))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.money import total
 from claimflow.functions.times import utc_month
-from claimflow.operators.joins import all_present, lookup_table, with_flag
+from claimflow.operators.joins import all_present, lookup_table, spread_join, with_flag
 from claimflow.schemas import CLAIM_CONTRACT
 from claimflow.sources.parquet import materialize
 
@@ -22,37 +22,37 @@ def as_named_by_claims(contracts: DataFrame) -> DataFrame:
     return named.where(all_present(CLAIM_CONTRACT))
 
 
+def join_contracts(claims: DataFrame, contracts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join claims to rows that name a contract as claims do. A busy contract is spread over all tasks."""
+    # With the id first, sorting nearly always compares just one number.
+    keys = ["contract_id", "contract_source_system"]
+    joined = spread_join(claims, contracts, keys, how)
+    return joined.select(*claims.columns, *[name for name in joined.columns if name not in claims.columns])
+
+
 def pair_with_contracts(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     """One row per matching pair, so a repeated contract row repeats its claims.
 
     A contract's ``creation_date`` becomes ``contract_creation_date``.
     """
     terms = as_named_by_claims(contracts).withColumnRenamed("creation_date", "contract_creation_date")
-    added = [name for name in terms.columns if name not in CLAIM_CONTRACT]
-    return claims.join(terms, CLAIM_CONTRACT).select(*claims.columns, *added)
+    return join_contracts(claims, terms)
 
 
 def matched_claims(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     """The claims that match at least one contract row, each once."""
-    known = lookup_table(as_named_by_claims(contracts), CLAIM_CONTRACT)
-    return claims.join(known, CLAIM_CONTRACT, "left_semi").select(claims.columns)
+    return join_contracts(claims, lookup_table(as_named_by_claims(contracts), CLAIM_CONTRACT), "left_semi")
 
 
 def with_match_flag(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     """Add ``matched``: whether the claim matches any contract row."""
-    return with_flag(claims, as_named_by_claims(contracts), CLAIM_CONTRACT, "matched")
+    return with_match_count(claims, contracts).select(*claims.columns, (F.col("matches") > 0).alias("matched"))
 
 
 def with_match_count(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     """Add ``matches``: the number of contract rows that the claim matches."""
     counts = lookup_table(as_named_by_claims(contracts), CLAIM_CONTRACT, F.count("*").alias("matches"))
-    return claims.join(counts, CLAIM_CONTRACT, "left").fillna({"matches": 0})
-
-
-def with_id_match_count(claims: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Add ``id_matches``: the number of contract rows of any system that have the claim's id."""
-    counts = lookup_table(contracts, ["contract_id"], F.count("*").alias("id_matches"))
-    return claims.join(counts, "contract_id", "left").fillna({"id_matches": 0})
+    return join_contracts(claims, counts, "left").fillna({"matches": 0})
 
 
 def pair_on_contract_id(claims: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -61,17 +61,22 @@ def pair_on_contract_id(claims: DataFrame, contracts: DataFrame) -> DataFrame:
         {"source_system": "found_source_system", "creation_date": "contract_creation_date"}
     )
     same_system = F.coalesce(F.col("contract_source_system") == F.col("found_source_system"), F.lit(False))
-    return claims.join(found, "contract_id").select(
+    return spread_join(claims, found, ["contract_id"]).select(
         *claims.columns, *found.drop("contract_id").columns, same_system.alias("same_system")
     )
 
 
 def join_coverage(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per named system, how many pairs each way of joining would give, without forming any."""
-    named = claims.groupBy(CLAIM_CONTRACT).agg(F.count("*").alias("rows"))
     rows, matches = F.col("rows"), F.col("matches")
+    by_key = as_named_by_claims(contracts).groupBy(CLAIM_CONTRACT).agg(F.count("*").alias("matches"))
+    by_id = contracts.groupBy("contract_id").agg(F.count("*").alias("id_matches"))
     return (
-        with_id_match_count(with_match_count(named, contracts), contracts)
+        claims.groupBy(CLAIM_CONTRACT)
+        .agg(F.count("*").alias("rows"))
+        .join(by_key, CLAIM_CONTRACT, "left")
+        .join(by_id, "contract_id", "left")
+        .fillna(0, ["matches", "id_matches"])
         .groupBy("contract_source_system")
         .agg(
             F.sum(rows).alias("claim_rows"),
@@ -85,7 +90,7 @@ def join_coverage(claims: DataFrame, contracts: DataFrame) -> DataFrame:
 
 def explain_unmatched(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     """The claims that match nothing, with the nearest miss as the ``reason``."""
-    unmatched = with_match_flag(claims, contracts).where(~F.col("matched"))
+    unmatched = join_contracts(claims, lookup_table(as_named_by_claims(contracts), CLAIM_CONTRACT), "left_anti")
     unmatched = unmatched.withColumn("spelling", _plain_spelling("contract_source_system"))
     spellings = contracts.select("contract_id", _plain_spelling("source_system").alias("spelling"))
     unmatched = with_flag(unmatched, spellings, ["contract_id", "spelling"], "misspelled")

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from claimflow.operators.joins import shuffle_partitions
 from claimflow.sources.parquet import materialize
 
 MAX_GROUP_ROWS = 100_000
@@ -95,8 +96,7 @@ class OrderedGroups:
         )
 
     def _scan_slices(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        in_order = rows.repartitionByRange(partitions * _SLICES_PER_PARTITION, *self.keys, *self.order)
+        in_order = rows.repartitionByRange(shuffle_partitions(rows) * _SLICES_PER_PARTITION, *self.keys, *self.order)
         # The slice bounds come from a sample, so they are written down before anything relies on them.
         slices = materialize(in_order.withColumn(_SLICE, F.spark_partition_id()))
         slices = slices.withColumn(_GROUP, F.struct(*self.keys))

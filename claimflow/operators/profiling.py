@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from claimflow.functions.missing import is_blank, names_where
+from claimflow.functions.money import in_units
 from claimflow.operators.joins import possible_repeats
+from claimflow.schemas import DATE, INT, LONG, MONEY, TEXT, TIME
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -17,22 +20,47 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
-    """Per column: rows, nulls, blanks and exact distinct values, of which null is one."""
-    profiles = []
-    for name, kind in rows.dtypes:
-        nulls = F.count_if(F.isnull(name))
-        blanks = F.count_if(is_blank(F.col(name))) if kind == "string" else F.lit(0).cast("bigint")
-        profiles.append(
-            F.struct(
-                F.lit(table_name).alias("table_name"),
-                F.lit(name).alias("column_name"),
-                F.count("*").alias("row_count"),
-                nulls.alias("null_count"),
-                blanks.alias("blank_count"),
-                (F.count_distinct(name) + F.least(nulls, F.lit(1))).alias("distinct_count"),
-            )
+    """Per column: rows, nulls, blanks and exact distinct values, of which null is one.
+
+    Every cell becomes a narrow row that holds its value as a number or as a text, so that one scan
+    and one aggregation count the values of all columns.
+    """
+    place, count, text = F.col("place"), F.col("count"), F.col("text")
+    cells = [part for index, field in enumerate(rows.schema) for part in (F.lit(index), *_number_and_text(field))]
+    counts = (
+        rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias("place", "number", "text"))
+        .groupBy(place, "number", text)
+        .count()
+    )
+    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1).select(
+        F.col("id").cast("int").alias("place")
+    )
+
+    def cells_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, count)), F.lit(0))
+
+    return (
+        counts.unionByName(every_column, allowMissingColumns=True)
+        .groupBy(place)
+        .agg(
+            F.lit(table_name).alias("table_name"),
+            F.get(F.lit(rows.columns), place).alias("column_name"),
+            cells_where(F.lit(True)).alias("row_count"),
+            cells_where(F.isnull("number") & text.isNull()).alias("null_count"),
+            cells_where(is_blank(text)).alias("blank_count"),
+            F.count(count).alias("distinct_count"),
         )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+        .drop("place")
+    )
+
+
+def _number_and_text(field: StructField) -> tuple[Column, Column]:
+    """A column without loss as a 64-bit number where its type allows, and else as text."""
+    value = F.col(field.name)
+    numbers = {INT: value, LONG: value, DATE: F.unix_date(value), TIME: F.unix_micros(value), MONEY: in_units(value)}
+    if field.dataType in numbers:
+        return numbers[field.dataType].cast(LONG), F.lit(None).cast(TEXT)
+    return F.lit(None).cast(LONG), value.cast(TEXT)
 
 
 def rows_with_gaps(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.operators import checks
-from claimflow.operators.matching import matched_claims, with_id_match_count
+from claimflow.operators.matching import join_coverage, matched_claims
 from claimflow.operators.transactions import DEFAULT_RULES, MappingRules, to_transactions, transactions_of
 from claimflow.schemas import (
     CLAIM_KEY,
@@ -66,9 +66,9 @@ def check_inputs(claims: DataFrame, contracts: DataFrame, totals: ControlTotals
     report = report.union(checks.run_checks(claims, "claims", on_claims))
 
     if totals.id_matches is not None:
-        pairs = F.coalesce(F.sum("id_matches"), F.lit(0))
+        pairs = F.coalesce(F.sum("id_pairs"), F.lit(0))
         check = checks.must_equal("id_matches", "contract_id", pairs, totals.id_matches)
-        report = report.union(checks.run_checks(with_id_match_count(claims, contracts), "claims", [check]))
+        report = report.union(checks.run_checks(join_coverage(claims, contracts), "claims", [check]))
     return report
 
 
@@ -92,14 +92,17 @@ def publish_if_valid(
 ) -> Publication:
     """Replace ``folder/transactions`` if no check fails. The report goes to ``folder/checks``.
 
-    The transactions are staged first, so the rows that are published are the very rows checked.
+    While they can still be published, the transactions are staged before they are checked, so the
+    rows that go out are the very rows checked.
     """
-    staged = materialize(transactions_of(conform(claims, CLAIMS), conform(contracts, CONTRACTS), rules))
-    report = check_inputs(claims, contracts, totals).union(check_transactions(staged))
-    report = write_table(report, f"{folder}/checks")
+    on_inputs = materialize(check_inputs(claims, contracts, totals))
+    transactions = transactions_of(conform(claims, CLAIMS), conform(contracts, CONTRACTS), rules)
+    if checks.failures(on_inputs).isEmpty():
+        transactions = materialize(transactions)
+    report = write_table(on_inputs.union(check_transactions(transactions)), f"{folder}/checks")
     published = checks.failures(report).isEmpty()
     if published:
-        write_json_lines(staged, f"{folder}/transactions", zone)
+        write_json_lines(transactions, f"{folder}/transactions", zone)
     else:
         log.warning("nothing was published; the failed checks are in %s/checks", folder)
     return Publication(published, report)
@@ -119,11 +122,11 @@ def publish_each_system(
     """
     by = ["run_system"]
     contracts = contracts.withColumn("run_system", F.col("source_system")).where(F.isnotnull("run_system"))
-    claims = claims.withColumn("run_system", F.col("contract_source_system"))
-    staged = materialize(to_transactions(matched_claims(claims, contracts), keep=by, rules=rules))
+    named_system = F.col("contract_source_system").alias("run_system")
+    staged = materialize(to_transactions(matched_claims(claims, contracts), [named_system], rules))
 
     on_output = [checks.not_null(name) for name in REQUIRED_TRANSACTION_COLUMNS]
-    on_claims = checks.run_checks(claims, "claims", [checks.primary_key(CLAIM_KEY)], by)
+    on_claims = checks.run_checks(claims.select("*", named_system), "claims", [checks.primary_key(CLAIM_KEY)], by)
     report = (
         checks.run_checks(contracts, "contracts", [checks.primary_key(CONTRACT_KEY)], by)
         .union(on_claims.join(contracts.select(by).distinct(), by, "left_semi"))

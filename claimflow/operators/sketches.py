@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.functions.money import from_units, in_units
 from claimflow.operators.joins import all_present
-from claimflow.schemas import CLAIM_CONTRACT, CLAIM_KEY, MONEY, TRANSACTION_CLASS
+from claimflow.schemas import CLAIM_CONTRACT, CLAIM_KEY, TRANSACTION_CLASS
 
 PERCENTILES = (25, 50, 75, 95, 99)
 _LANES = 256
@@ -46,12 +47,8 @@ def distinct_key_estimates(claims: DataFrame) -> DataFrame:
 
 
 def value_quantiles(ledger: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Per type and direction, stored values whose rank is within 0.2% of each percentile.
-
-    Values are sketched as whole numbers of their smallest unit, since a double cannot hold them all.
-    """
-    units_per_one = 10**MONEY.scale
-    units = (F.col("conformed_value") * units_per_one).cast("bigint")
+    """Per type and direction, stored values whose rank is within 0.2% of each percentile."""
+    units = in_units(F.col("conformed_value"))
     ranks = F.lit([percent / 100 for percent in percentiles])
     return (
         ledger.where(F.isnotnull("conformed_value"))
@@ -64,7 +61,7 @@ def value_quantiles(ledger: DataFrame, percentiles: Sequence[int] = PERCENTILES)
             *TRANSACTION_CLASS,
             F.get(F.lit(list(percentiles)), "index").alias("percentile"),
             "row_count",
-            (F.col("units").cast("decimal(19,0)") / units_per_one).cast(MONEY).alias("quantile_value"),
+            from_units(F.col("units")).alias("quantile_value"),
         )
     )
 

@@ -10,6 +10,7 @@ from claimflow.functions import codes
 from claimflow.functions.claim_ids import claim_digest, id_stem, stem_number
 from claimflow.functions.times import run_clock, whole_seconds
 from claimflow.operators.matching import matched_claims, pair_with_contracts
+from claimflow.schemas import CONTRACT_KEY
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,7 @@ def transactions_of(
     claims: DataFrame, contracts: DataFrame, rules: MappingRules = DEFAULT_RULES, clock: Column | None = None
 ) -> DataFrame:
     """One transaction per pair of a claim and a matching contract row."""
-    return to_transactions(pair_with_contracts(claims, contracts), rules=rules, clock=clock)
+    return to_transactions(pair_with_contracts(claims, contracts.select(CONTRACT_KEY)), rules=rules, clock=clock)
 
 
 def labelled_transactions(

@@ -38,8 +38,9 @@ def incremental_load(
 def resume_incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rehearse the recovery from a load that stops in its second batch, and account for each batch.
 
-    The first run finishes one batch and leaves the next half written. The second knows only what is
-    stored and loads the rest. Then the first batch is submitted once more.
+    The first run finishes one batch, and writes the files of the next but stops before it commits
+    them. The second knows only what is stored and loads the rest. Then the first batch is submitted
+    once more.
     """
     arrivals, contracts = read_tables(spark, data_dir, "claim_batches", "contracts")
     batch_no, batches = F.col("batch_no"), loading.batch_numbers(arrivals)
@@ -47,7 +48,7 @@ def resume_incremental_load(spark: SparkSession, data_dir: str, out_dir: str | N
     if batches:
         interrupted = batches[:2][-1]
         loading.load_batches(ledger, arrivals.where(batch_no < interrupted), contracts)
-        loading.stage_batches(ledger, arrivals.where(batch_no == interrupted).sample(0.5, seed=0), contracts)
+        loading.stage_batches(ledger, arrivals.where(batch_no == interrupted), contracts)
 
         ledger = Ledger(spark, ledger.folder)
         loading.load_batches(ledger, arrivals, contracts)
