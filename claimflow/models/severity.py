@@ -22,10 +22,11 @@ _MAX_SWEEPS = 1_000_000
 
 def severity_table(ledger: DataFrame) -> DataFrame:
     """Each cell's actual mean beside the product of factors that reproduces every marginal total."""
+    mean = F.sum("conformed_value").cast("double") / F.count("*")
     cells = (
         ledger.where((F.col("conformed_value") > 0) & F.isnotnull("business_date"))
         .groupBy(*TRANSACTION_CLASS, F.year("business_date").alias("business_year"))
-        .agg(F.count("*").alias("row_count"), (F.sum("conformed_value").cast("double") / F.count("*")).alias("actual_mean"))
+        .agg(F.count("*").alias("row_count"), mean.alias("actual_mean"))
     )
     table = cells.limit(MAX_CELLS + 1).toArrow()
     if table.num_rows > MAX_CELLS:

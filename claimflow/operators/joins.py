@@ -25,13 +25,14 @@ def spread_join(
     The salt depends only on the row, so a task that is run again sends it to the same place. Adaptive
     execution splits what is left: keys that the sample missed, and floods of identical rows.
     """
+    scatter = F.hash(rows[spread_by])
     # Keys of different types can be equal and still hash differently.
     can_salt = not rows.isStreaming and rows.select(*keys).dtypes == others.select(*keys).dtypes
     busy = busy_keys(rows, keys) if can_salt and not _fits_a_broadcast(others) else []
     if not busy:
         return rows.join(others, list(keys), how)
     salts = F.when(F.xxhash64(*keys).isin(busy), shuffle_partitions(rows) * _SALTS_PER_PARTITION).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
+    salted = rows.withColumn(_SALT, F.pmod(scatter, salts))
     repeated = others.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
@@ -74,15 +75,22 @@ def with_flag(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str
     return rows.join(found, list(keys), "left").select(*rows.columns, F.isnotnull(name).alias(name))
 
 
-def possible_repeats(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    """All rows whose key occurs more than once, and the rare ones whose key merely hashes alike.
+def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur more than once, and those whose key surely does not.
 
-    Finding them shuffles one number per row, which leaves an exact search only these few to sort.
+    Telling them apart shuffles one hash per row, which leaves an exact search only the few repeats,
+    and the rare keys that merely hash alike, to sort.
     """
-    fingerprint = F.xxhash64(*keys)
-    counts = rows.groupBy(fingerprint.alias("_repeated")).count()
+    key_hash = F.xxhash64(*keys)
+    counts = rows.groupBy(key_hash.alias("_repeated")).count()
     repeated = materialize(counts.where(F.col("count") > 1).drop("count"))
-    return rows.join(repeated, fingerprint == F.col("_repeated"), "left_semi")
+    is_repeated = key_hash == F.col("_repeated")
+    return rows.join(repeated, is_repeated, "left_semi"), rows.join(repeated, is_repeated, "left_anti")
+
+
+def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first half of :func:`split_repeats`."""
+    return split_repeats(rows, keys)[0]
 
 
 def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:

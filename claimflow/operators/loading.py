@@ -9,6 +9,7 @@ from claimflow.functions.times import utc_month
 from claimflow.operators.conflicts import decide_arrivals, quarantined
 from claimflow.operators.transactions import DEFAULT_RULES, MappingRules
 from claimflow.schemas import ARRIVAL_ORDER, LEDGER, TRANSACTION_KEY
+from claimflow.sources.folders import scratch_block
 from claimflow.sources.ledger import ACTIVE, ARCHIVE, OUTCOMES, QUARANTINE, Change, Ledger
 from claimflow.sources.parquet import materialize
 
@@ -72,7 +73,8 @@ def load_batches(
     ledger: Ledger, arrivals: DataFrame, contracts: DataFrame, rules: MappingRules = DEFAULT_RULES
 ) -> None:
     """Append the new transactions of whole batches, and quarantine their conflicts."""
-    change = stage_batches(ledger, arrivals, contracts, rules)
+    with scratch_block(ledger.spark):
+        change = stage_batches(ledger, arrivals, contracts, rules)
     if change is not None:
         change.commit()
 

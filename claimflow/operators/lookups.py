@@ -15,6 +15,7 @@ from claimflow.functions.claim_ids import id_stem
 from claimflow.functions.json_text import json_field, json_string, with_json_fields
 from claimflow.functions.missing import is_missing
 from claimflow.functions.times import utc_hour
+from claimflow.operators.joins import spread_join
 from claimflow.operators.matching import matched_claims
 from claimflow.sources.parquet import materialize, write_table
 
@@ -98,9 +99,8 @@ def enrich(arrivals: DataFrame, contracts: DataFrame, service: Service, folder:
     Each distinct stem is asked for once. All answers go to ``folder/answers``, and the failed
     lookups, with their text, status and error, to ``folder/failed_lookups``.
     """
-    asking = matched_claims(arrivals, contracts).select(
-        "arrival_id", "contract_id", id_stem(F.col("claim_id")).alias("lookup_text")
-    )
+    stem = id_stem(F.col("claim_id")).alias("lookup_text")
+    asking = materialize(matched_claims(arrivals, contracts).select("arrival_id", "contract_id", stem))
     replies = read_replies(service(asking.select("lookup_text").dropna().distinct()))
     outcome = (
         F.when(~F.col("replied"), "no_reply")
@@ -112,7 +112,7 @@ def enrich(arrivals: DataFrame, contracts: DataFrame, service: Service, folder:
     )
     answers = write_table(answers, f"{folder}/answers")
     write_table(answers.where(F.col("outcome") != "ok").drop("nse_id"), f"{folder}/failed_lookups")
-    return asking.join(answers, "lookup_text", "left").select(
+    return spread_join(asking, answers, ["lookup_text"], "left", spread_by="arrival_id").select(
         *asking.columns, "nse_id", F.coalesce("outcome", F.lit("no_id")).alias("outcome")
     )
 

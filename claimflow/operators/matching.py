@@ -22,11 +22,13 @@ def as_named_by_claims(contracts: DataFrame) -> DataFrame:
     return named.where(all_present(CLAIM_CONTRACT))
 
 
-def join_contracts(claims: DataFrame, contracts: DataFrame, how: str = "inner") -> DataFrame:
+def join_contracts(
+    claims: DataFrame, contracts: DataFrame, how: str = "inner", spread_by: str = "claim_id"
+) -> DataFrame:
     """Join claims to rows that name a contract as claims do. A busy contract is spread over all tasks."""
     # With the id first, sorting nearly always compares just one number.
     keys = ["contract_id", "contract_source_system"]
-    joined = spread_join(claims, contracts, keys, how)
+    joined = spread_join(claims, contracts, keys, how, spread_by)
     return joined.select(*claims.columns, *[name for name in joined.columns if name not in claims.columns])
 
 
@@ -116,18 +118,20 @@ def suggest_contracts(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     """
     known = as_named_by_claims(contracts).select(CLAIM_CONTRACT).distinct()
     named = claims.where(all_present(CLAIM_CONTRACT)).groupBy(CLAIM_CONTRACT).agg(F.count("*").alias("claim_rows"))
-    broken = _with_masks(materialize(named.join(known, CLAIM_CONTRACT, "left_anti")))
-    near = _with_masks(known).withColumnRenamed("contract_id", "candidate")
+    broken = materialize(named.join(known, CLAIM_CONTRACT, "left_anti"))
 
-    keys = [*CLAIM_CONTRACT, "claim_rows"]
-    candidates = F.count("candidate")
-    return (
-        broken.join(near, ["contract_source_system", "mask"], "left")
-        .groupBy(keys)
-        .agg(
-            candidates.alias("candidates"),
-            F.when(candidates == 1, F.min("candidate")).alias("suggested_contract_id"),
-        )
+    # An inner join lets Spark broadcast the broken ids when they are few, and move no known id.
+    near = _with_masks(known).withColumnRenamed("contract_id", "candidate")
+    found = (
+        _with_masks(broken)
+        .join(near, ["mask", "contract_source_system"])
+        .groupBy(CLAIM_CONTRACT)
+        .agg(F.count("*").alias("candidates"), F.min("candidate").alias("candidate"))
+    )
+    return broken.join(found, CLAIM_CONTRACT, "left").select(
+        *broken.columns,
+        F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("candidate")).alias("suggested_contract_id"),
     )
 
 

@@ -133,8 +133,11 @@ def publish_each_system(
         .union(checks.run_checks(staged, "transactions", on_output, by))
     )
     report = write_table(report, f"{folder}/checks")
-    passed = materialize(report.select(by).subtract(checks.failures(report).select(by)))
-    return _replace_system_folders(staged, passed, f"{folder}/transactions", zone)
+    verdicts = report.groupBy(by).agg(
+        F.bool_and(F.col("status") != "fail").alias("passed"),
+        F.bool_and(F.col("table_name") != "transactions").alias("is_idle"),
+    )
+    return _replace_system_folders(staged, materialize(verdicts.where("passed")), f"{folder}/transactions", zone)
 
 
 def _replace_system_folders(staged: DataFrame, systems: DataFrame, folder: str, zone: str) -> DataFrame:
@@ -144,7 +147,7 @@ def _replace_system_folders(staged: DataFrame, systems: DataFrame, folder: str,
     )
     # Spark replaces only the folders that it writes to. A system with nothing to publish writes one
     # empty line, which readers skip, so that its outdated transactions go.
-    idle = systems.subtract(staged.select("run_system").distinct()).withColumn("line", F.lit(""))
+    idle = systems.where("is_idle").select("run_system", F.lit("").alias("line"))
     writer = lines.union(idle).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("run_system").text(folder)
 

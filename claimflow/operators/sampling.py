@@ -41,9 +41,10 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     )
     stratum = F.struct(*strata).alias("stratum")
     sizes = rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows"))
+    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
     return (
         first_rows(runners, ["time"], size, by=strata)
         .select("*", stratum)
         .join(sizes, "stratum")
-        .select(*rows.columns, "stratum_rows", (F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))).alias("weight"))
+        .select(*rows.columns, "stratum_rows", weight.alias("weight"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.claim_ids import number_digest
 from claimflow.functions.missing import is_missing
-from claimflow.operators.joins import lookup_table, with_evaluated, with_flag
+from claimflow.operators.joins import lookup_table, split_repeats, with_evaluated, with_flag
 from claimflow.schemas import LEDGER, TRANSACTION_CONTRACT, TRANSACTION_KEY, TRANSACTION_PAYLOAD
 from claimflow.sources.parquet import materialize
 
@@ -52,9 +52,9 @@ def compact(ledger: DataFrame) -> DataFrame:
     """
     is_keyless = is_missing(F.col("nse_id"))
     earliest = F.min(F.struct("batch_no", F.isnull("system_timestamp"), "system_timestamp"))
+    repeats, singles = split_repeats(ledger.where(~is_keyless), TRANSACTION_KEY)
     kept = materialize(
-        ledger.where(~is_keyless)
-        .groupBy(*TRANSACTION_KEY, *TRANSACTION_PAYLOAD)
+        repeats.groupBy(*TRANSACTION_KEY, *TRANSACTION_PAYLOAD)
         .agg(earliest.alias("earliest"), F.count("*").alias("copies"))
         .select(*TRANSACTION_KEY, *TRANSACTION_PAYLOAD, "earliest.batch_no", "earliest.system_timestamp", "copies")
     )
@@ -62,4 +62,5 @@ def compact(ledger: DataFrame) -> DataFrame:
     flagged = kept.join(conflicts, TRANSACTION_KEY, "left").select(
         *LEDGER.names, "copies", F.isnotnull("versions").alias("in_conflict")
     )
-    return flagged.union(ledger.where(is_keyless).select(*LEDGER.names, F.lit(1), F.lit(False)))
+    untouched = singles.union(ledger.where(is_keyless))
+    return flagged.union(untouched.select(*LEDGER.names, F.lit(1), F.lit(False)))

@@ -39,7 +39,8 @@ def primary_key_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows, nulls, blanks and distinct values of every contract, claim and ledger column."""
     names = ("contracts", "claims", "ledger")
-    return reduce(DataFrame.union, [profiling.column_profile(read_table(spark, data_dir, name), name) for name in names])
+    profiles = [profiling.column_profile(read_table(spark, data_dir, name), name) for name in names]
+    return reduce(DataFrame.union, profiles)
 
 
 def incomplete_claims(spark: SparkSession, data_dir: str) -> DataFrame:

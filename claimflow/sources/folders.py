@@ -2,6 +2,9 @@
 
 import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -9,6 +12,8 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
+_block_scratch: ContextVar[list[str] | None] = ContextVar("block_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``."""
@@ -32,14 +37,34 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared space that is removed when the application ends."""
+    """A new folder in the shared space that lasts until the application or a scratch block ends."""
     folder = f"{shared_folder(spark)}/claimflow/scratch-{uuid4().hex}"
     files, path = _locate(spark, folder)
     files.mkdirs(path)
     files.deleteOnExit(path)
+    if (made := _block_scratch.get()) is not None:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block made when it ends, so that a stream piles up none.
+
+    Nothing that is used after the block may read from them.
+    """
+    made: list[str] = []
+    outer = _block_scratch.set(made)
+    try:
+        yield
+    finally:
+        _block_scratch.reset(outer)
+        for folder in made:
+            files, path = _locate(spark, folder)
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     files, path = _locate(spark, folder)
     files.mkdirs(path)

@@ -11,10 +11,10 @@ from claimflow.functions.codes import transaction_direction
 from claimflow.functions.money import as_total, total
 from claimflow.functions.times import utc_date
 from claimflow.operators.joins import all_present, lookup_table
-from claimflow.operators.matching import as_named_by_claims
+from claimflow.operators.matching import as_named_by_claims, join_contracts
 from claimflow.operators.ordered import MAX_GROUP_ROWS, OrderedGroups, RunningTotal
 from claimflow.schemas import ARRIVAL_ORDER, CLAIM_CONTRACT, DATE, INT, LONG, MONEY_TOTAL, TEXT, table
-from claimflow.sources.folders import make_folder
+from claimflow.sources.folders import make_folder, scratch_block
 from claimflow.sources.parquet import materialize, read_parquet
 from claimflow.streaming.storage import EpochTable, MergedTable
 from claimflow.streaming.stream import Stream
@@ -64,7 +64,8 @@ class DailyTotalStream(Stream):
                 total(F.when(is_late, F.col("amount"))).alias("late_amount"),
             )
         )
-        return totals.writeStream.outputMode("complete").foreachBatch(lambda rows, epoch: self._totals.write(epoch, rows))
+        writer = totals.writeStream.outputMode("complete")
+        return writer.foreachBatch(lambda rows, epoch: self._totals.write(epoch, rows))
 
 
 class LateContractStream(Stream):
@@ -137,7 +138,9 @@ class ContractAlertStream(Stream):
     _TOTALS = table(_CONTRACT, running_total=MONEY_TOTAL, claims_so_far=LONG)
     _ALERTS = table(_CONTRACT, arrival_id=LONG, batch_no=INT, running_total=MONEY_TOTAL, claims_so_far=LONG)
 
-    def __init__(self, spark: SparkSession, folder: str, threshold: Decimal | int, max_group_rows: int = MAX_GROUP_ROWS):
+    def __init__(
+        self, spark: SparkSession, folder: str, threshold: Decimal | int, max_group_rows: int = MAX_GROUP_ROWS
+    ):
         super().__init__(spark, folder)
         self._threshold = threshold
         self._max_group_rows = max_group_rows
@@ -152,25 +155,32 @@ class ContractAlertStream(Stream):
         return counted.select(*CLAIM_CONTRACT, *ARRIVAL_ORDER, "amount").writeStream.foreachBatch(self._advance)
 
     def _advance(self, arrivals: DataFrame, epoch: int) -> None:
-        added = materialize(
-            arrivals.groupBy(CLAIM_CONTRACT).agg(
-                total("amount").alias("running_total"),
-                F.count("*").alias("claims_so_far"),
-                total(F.greatest("amount", F.lit(0))).alias("highest_rise"),
-            )
+        sums = arrivals.groupBy(CLAIM_CONTRACT).agg(
+            total("amount").alias("running_total"),
+            F.count("*").alias("claims_so_far"),
+            total(F.greatest("amount", F.lit(0))).alias("highest_rise"),
         )
+        with scratch_block(self.spark):
+            added = materialize(sums)
+            watched = join_contracts(arrivals, self._within_reach(added, epoch), spread_by="arrival_id")
+            self._alerts.write(epoch, self._first_crossings(materialize(watched)))
+            self._totals.upsert(epoch, added)
+
+    def _within_reach(self, added: DataFrame, epoch: int) -> DataFrame:
+        """The ``start`` totals of the contracts that have no alert yet and could now reach the threshold.
+
+        Only their claims need to be put in order.
+        """
         earlier = self._totals.read(before=epoch, only=lambda rows: rows.join(added, CLAIM_CONTRACT, "left_semi"))
-        # Only a contract that has no alert yet and could reach the threshold needs its claims in order.
-        within_reach = (
+        candidates = (
             added.select(*CLAIM_CONTRACT, "highest_rise")
             .join(self._alerts.read(self._alerts.epochs(before=epoch)), CLAIM_CONTRACT, "left_anti")
             .join(earlier, CLAIM_CONTRACT, "left")
             .fillna(0, ["running_total", "claims_so_far"])
             .where(F.col("running_total") + F.col("highest_rise") >= self._threshold)
         )
-        start = lookup_table(within_reach, CLAIM_CONTRACT, F.max(F.struct("running_total", "claims_so_far")).alias("start"))
-        self._alerts.write(epoch, self._first_crossings(materialize(arrivals.join(start, CLAIM_CONTRACT))))
-        self._totals.upsert(epoch, added)
+        start = F.max(F.struct("running_total", "claims_so_far")).alias("start")
+        return lookup_table(candidates, CLAIM_CONTRACT, start)
 
     def _first_crossings(self, arrivals: DataFrame) -> DataFrame:
         contracts = OrderedGroups.of(arrivals, CLAIM_CONTRACT, ARRIVAL_ORDER, self._max_group_rows)

@@ -14,10 +14,13 @@ SYSTEMS = ["POL_A"] * 8 + ["POL_B"] * 3 + ["pol_a", " POL_B ", "", "a/b=c%20", "
 CONTRACT_IDS = [1] * 8 + [2, 3, 7, -7, -8, 0, 10, 17, 27, 117, 2**63 - 1, -(2**63), None]
 CLAIM_IDS = [
     *["CL_7", "CL_7", "RX_7", "CL_8", "CL_9", "RXF10", "CL_007", "7", "CL_0", "CL_00", "cl_7", "CL-5", "CL_+5"],
-    *["CL_", "", "CL_ 7 ", "CL_7\n", "CL_1_2", "CL_1.5", "CL_1e3", "RX_2147483647", "RX_2147483648", "CL_٣", "RX_7保険"],
-    *["CL_" + "9" * 55, "CL_" + "9" * 56, "RX_" + "x" * 200, None],
+    *["CL_", "", "CL_ 7 ", "CL_7\n", "CL_1_2", "CL_1.5", "CL_1e3", "RX_2147483647", "RX_2147483648", "CL_٣"],
+    *["RX_7保険", "CL_" + "9" * 55, "CL_" + "9" * 56, "RX_" + "x" * 200, None],
+]
+AMOUNTS = [
+    *["10", "10", "10", "0", "-10", "0.00001", "60000", "-45000.5"],
+    *["99999999999.99999", "-99999999999.99999", None],
 ]
-AMOUNTS = ["10", "10", "10", "0", "-10", "0.00001", "60000", "-45000.5", "99999999999.99999", "-99999999999.99999", None]
 DATES = [
     *[date(2022, 12, 28) + timedelta(days=days) for days in (0, 3, 3, 4, 7, 11, 367, 368, 369)],
     *[date(1900, 1, 1), date(2014, 6, 1), date(2016, 2, 29), date(2024, 12, 31), date(2099, 12, 31), None],
@@ -28,14 +31,25 @@ TIMES = [
     *[utc(2025, 2, 22), utc(2025, 2, 21, 23, 59, 59, 999999), utc(1969, 12, 31, 23, 59, 59, 500000), None],
 ]
 # Two weeks apart to the microsecond and just more, across the clock change of the session's zone.
-RECEIPTS = [utc(2025, 3, 1), utc(2025, 3, 1, 0, 0, 0, 1), utc(2025, 3, 15), utc(2025, 3, 15, 0, 0, 0, 1), utc(2025, 4, 9)]
+RECEIPTS = [
+    utc(2025, 3, 1), utc(2025, 3, 1, 0, 0, 0, 1), utc(2025, 3, 15), utc(2025, 3, 15, 0, 0, 0, 1), utc(2025, 4, 9)
+]
 CONTRACT_TYPES = ["Primary", "Primary", "Treaty", "", " ", "Traité", 'a "b",\nc', None]
 DIGEST_OF_7 = "a625dc5810d8b724dd57df6f78426fe8"
 DIGESTS = [DIGEST_OF_7, DIGEST_OF_7, DIGEST_OF_7.upper(), "other", "", "", None, None, "\\N", ' "a",\r\nb ']
 
-ID_TEXTS = ["1", "1", "001", "+1", "2", "-7", "9223372036854775807", "9223372036854775808", "1.0", " 1", "1\n", "", None]
-DATE_TEXTS = ["01.02.2021", "1.2.2021", "29.02.2020", "29.02.2021", "1.13.2021", "1.2.21", "1.1.0000", "1.2.2021 ", "", None]
-DOTTED_TIME_TEXTS = ["17.01.2022 13:42", "1.2.2021 3:4", "14.3.2021 2:30", "1.2.2021 24:00", "1.2.2021 3:60", "1.2.2021", "", None]
+ID_TEXTS = [
+    *["1", "1", "001", "+1", "2", "-7", "9223372036854775807"],
+    *["9223372036854775808", "1.0", " 1", "1\n", "", None],
+]
+DATE_TEXTS = [
+    *["01.02.2021", "1.2.2021", "29.02.2020"],
+    *["29.02.2021", "1.13.2021", "1.2.21", "1.1.0000", "1.2.2021 ", "", None],
+]
+DOTTED_TIME_TEXTS = [
+    *["17.01.2022 13:42", "1.2.2021 3:4", "14.3.2021 2:30"],
+    *["1.2.2021 24:00", "1.2.2021 3:60", "1.2.2021", "", None],
+]
 ISO_TIME_TEXTS = [
     *["2022-01-17 14:45:00", "2021-3-14 2:30:5", "2022-01-17T14:45:00", "2022-01-17 14:45:00.5", "2022-01-17 24:00:00"],
     *["2022-02-30 00:00:00", "2022-01-17 14:45:60", "0000-00-00 00:00:00", "2022-01-17 14:45:00+01:00", "", None],
@@ -45,9 +59,9 @@ AMOUNT_TEXTS = [
     *["99999999999.999994", "99999999999.999995", "9" * 45, "1e3", "1,5", ".5", "5.", "NaN", " 1", "", None],
 ]
 REPLY_BODIES = [
-    *['{"Digest":"ab"}', ' {\n"Form":1, "Digest" : "c\\u0064"}\n', "{}", '{"Digest":null}', '{"Digest":""}', '{"digest":"x"}'],
-    *['{"Data":{"Digest":"x"}}', '{"Digest":{"a":1}}', '["x"]', '{"Digest":"x"', '{"Digest":"x"} more', "{'Digest':'x'}"],
-    *['{"Digest":"x"},{"Digest":"y"}', "null", '"text"', "<html>", "", None],
+    *['{"Digest":"ab"}', ' {\n"Form":1, "Digest" : "c\\u0064"}\n', "{}", '{"Digest":null}', '{"Digest":""}'],
+    *['{"digest":"x"}', '{"Data":{"Digest":"x"}}', '{"Digest":{"a":1}}', '["x"]', '{"Digest":"x"'],
+    *['{"Digest":"x"} more', "{'Digest':'x'}", '{"Digest":"x"},{"Digest":"y"}', "null", '"text"', "<html>", "", None],
 ]
 FIELD_VALUES = {
     "CONTRACT_SOURCE_SYSTEM": ['"Europe 3"'] * 8 + ['""', "3"],
@@ -111,14 +125,21 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return [dict(pick(pool)) for _ in range(rows)]
 
     def json_line() -> str | None:
-        fields = [f'"{name}": {pick([*options * 9, "null"])}' for name, options in FIELD_VALUES.items() if pick(range(12))]
+        fields = [
+            f'"{name}": {pick([*options * 9, "null"])}' for name, options in FIELD_VALUES.items() if pick(range(12))
+        ]
         line = "{" + ",".join(fields) + "}"
         return pick([line] * 20 + [line[:-9], line + "}", f"[{line}]", "{}", "", None])
 
     def delivered(rows: list[dict], id_column: str) -> list[dict]:
         # The ids do not follow the batches, and batch 3 is in the ledger too.
         return [
-            row | {id_column: index, "batch_no": pick([3, 4, 5, 9]), "delivery_id": pick(range(9)), "received_at": pick(RECEIPTS)}
+            row | {
+                id_column: index,
+                "batch_no": pick([3, 4, 5, 9]),
+                "delivery_id": pick(range(9)),
+                "received_at": pick(RECEIPTS),
+            }
             for index, row in enumerate(rows)
         ]
 
@@ -129,7 +150,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     sound_claims = [claim() | {"claim_id": f"CL_{n}", "contract_source_system": system, "contract_id": 5}
                     for n, system in enumerate(["POL_C", "POL_C", " x/y=%z"])]
     return {
-        "contracts": [*resent(contract, 30, 40), contract() | {"source_system": "POL_A", "contract_id": 1}, *sound_contracts],
+        "contracts": [
+            *resent(contract, 30, 40), contract() | {"source_system": "POL_A", "contract_id": 1}, *sound_contracts
+        ],
         "claims": resent(claim, 400, 600) + sound_claims,
         "ledger": [
             row | {"system_timestamp": pick(TIMES), "batch_no": pick([-1, 1, 2, 3])}
@@ -156,7 +179,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "claim_feed": [
             claim()
-            | {"line_id": index * 7, "contract_id": pick(ID_TEXTS), "date_of_loss": pick(DATE_TEXTS + DATE_TEXTS[:3] * 4)}
+            | {
+                "line_id": index * 7,
+                "contract_id": pick(ID_TEXTS),
+                "date_of_loss": pick(DATE_TEXTS + DATE_TEXTS[:3] * 4),
+            }
             | {"amount": pick(AMOUNT_TEXTS), "creation_date": pick(ISO_TIME_TEXTS + ISO_TIME_TEXTS[:2] * 6)}
             for index in range(400)
         ],

@@ -77,7 +77,8 @@ def transaction(nse_id: str | None = "key", value: int | str | None = 10, **valu
 
 def arrow_table(schema: StructType | str, rows: Iterable[dict]) -> pa.Table:
     """Rows under a schema, or under that of the named input table. Absent values are null."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_TABLES.get(schema) if isinstance(schema, str) else schema))
+    columns = INPUT_TABLES[schema] if isinstance(schema, str) else schema
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(columns))
 
 
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[dict]) -> DataFrame:

@@ -20,7 +20,8 @@ from tests.helpers import assert_same_rows, claim, frame, records, run_sql, tran
 def data(request, data_root, tmp_path_factory) -> str:
     if request.param == "realistic":
         return f"{data_root}/sf0.1"
-    return write_inputs(tmp_path_factory.mktemp("data"), **(awkward_tables(seed=1) if request.param == "awkward" else {}))
+    tables = awkward_tables(seed=1) if request.param == "awkward" else {}
+    return write_inputs(tmp_path_factory.mktemp("data"), **tables)
 
 
 def tuples(data: str, sql: str) -> list[tuple]:
@@ -53,7 +54,8 @@ def test_distinct_keys(spark, data):
         for is_total, system, *counts in tuples(
             data,
             f"""SELECT grouping(contract_source_system) AS is_total, contract_source_system, count(*) AS all_rows,
-                       count(DISTINCT ({", ".join(CLAIM_KEY)})) AS claims, count(DISTINCT ({", ".join(CLAIM_CONTRACT)})) AS contracts
+                       count(DISTINCT ({", ".join(CLAIM_KEY)})) AS claims,
+                       count(DISTINCT ({", ".join(CLAIM_CONTRACT)})) AS contracts
                 FROM claims GROUP BY ROLLUP (contract_source_system)""",
         )
     }
@@ -66,7 +68,8 @@ def test_distinct_keys(spark, data):
 
 
 def test_keys_that_differ_only_in_where_their_null_is(spark):
-    claims = [claim(f"X{n}", source_system=None) for n in range(50)] + [claim(None, source_system=f"X{n}") for n in range(50)]
+    claims = [claim(f"X{n}", source_system=None) for n in range(50)]
+    claims += [claim(None, source_system=f"X{n}") for n in range(50)]
     assert values(sketches.distinct_key_estimates(frame(spark, "claims", claims)), "claim_keys") == [100, 100]
 
 
@@ -80,14 +83,18 @@ def test_value_quantiles(spark, data):
 
 def test_value_quantiles_when_many_full_sketches_merge(spark):
     ledger = spark.range(0, 400_000, numPartitions=16).select(
-        F.lit("a").alias("transaction_type"), F.lit("b").alias("transaction_direction"), F.col("id").cast(MONEY).alias("conformed_value")
+        F.lit("a").alias("transaction_type"),
+        F.lit("b").alias("transaction_direction"),
+        F.col("id").cast(MONEY).alias("conformed_value"),
     )
     assert_quantiles_are_close(sketches.value_quantiles(ledger), {("a", "b"): range(400_000)})
 
 
 def test_busiest_contracts(spark, data):
     named = tuples(data, f"SELECT {', '.join(CLAIM_CONTRACT)} FROM claims")
-    assert_busiest_are_found(estimates.approx_busiest_contracts(spark, data), Counter(it for it in named if None not in it))
+    assert_busiest_are_found(
+        estimates.approx_busiest_contracts(spark, data), Counter(it for it in named if None not in it)
+    )
 
 
 @pytest.mark.parametrize("order", ["contract_id", "shuffled"])
@@ -97,7 +104,7 @@ def test_busiest_contracts_among_more_than_a_sketch_can_track(spark, order):
     claims = spark.range(600_000).select(
         F.lit("POL A").alias("contract_source_system"), contract_id.alias("contract_id"), F.hash(row).alias("shuffled")
     )
-    counts = Counter({("POL A", number): count for number, count in claims.groupBy("contract_id").count().toArrow().to_pandas().values})
+    counts = Counter(("POL A", number) for number in claims.toArrow()["contract_id"].to_pylist())
     assert_busiest_are_found(sketches.busiest_contracts(claims.orderBy(order), 1000), counts)
 
 
@@ -105,7 +112,8 @@ def test_ledger_screen_misses_nothing_and_its_summary_can_be_reused(spark, data,
     screened = estimates.approx_ledger_screen(spark, data, str(tmp_path))
     new_keys = set(tuples(data, f"SELECT contract_id, nse_id FROM ({statement('dedupe_against_ledger')})"))
     rows = values(screened, "contract_id", "nse_id", "maybe_stored")
-    assert len(rows) == len(tuples(data, "SELECT 1 FROM claim_batches WHERE contract_id IS NOT NULL AND claim_id IS NOT NULL"))
+    keyed = run_sql(data, "SELECT 1 FROM claim_batches WHERE contract_id IS NOT NULL AND claim_id IS NOT NULL")
+    assert len(rows) == keyed.num_rows
 
     cleared = {(contract_id, digest) for contract_id, digest, maybe_stored in rows if maybe_stored is False}
     assert cleared <= new_keys and len(new_keys - cleared) <= 0.02 * len(new_keys) + 5
@@ -116,7 +124,9 @@ def test_audit_sample_is_fair_in_every_stratum(spark, data):
     def by_stratum(rows: list[dict]) -> dict[tuple, list[tuple]]:
         strata = defaultdict(list)
         for row in rows:
-            strata[row["transaction_type"], row["transaction_direction"]].append(tuple(row[name] for name in LEDGER.names))
+            strata[row["transaction_type"], row["transaction_direction"]].append(
+                tuple(row[name] for name in LEDGER.names)
+            )
         return strata
 
     sample = records(reports.audit_sample(spark, data))

@@ -76,7 +76,9 @@ def test_a_feed_without_a_column_is_refused(spark):
 def test_broken_json_lines_keep_their_raw_text(spark, tmp_path):
     key = '"CONTRACT_SOURCE_SYSTEM":"E","CONTRACT_SOURCE_SYSTEM_ID":1,"NSE_ID":"k"'
     lines = [f'{{{key},"CONFORMED_VALUE":1.5e2}}', f'{{{key},"CONFORMED_VALUE":1.000001}}', "{}", "{"]
-    data = write_inputs(tmp_path / "in", export_lines=[{"line_id": n, "json_line": line} for n, line in enumerate(lines)])
+    data = write_inputs(
+        tmp_path / "in", export_lines=[{"line_id": n, "json_line": line} for n, line in enumerate(lines)]
+    )
     intake.load_published_json(spark, data, str(tmp_path))
     assert values(spark.read.parquet(str(tmp_path / "transactions")), "conformed_value") == [150]
     assert values(spark.read.parquet(str(tmp_path / "rejected_lines")), "status", "json_line") == [
@@ -88,17 +90,27 @@ def test_broken_json_lines_keep_their_raw_text(spark, tmp_path):
 
 def test_each_monthly_batch_can_be_read_alone(spark, tmp_path):
     claims = [claim("CL_1"), claim("CL_2", creation_date=None), claim("CL_3", creation_date=utc(2020, 1, 1))]
-    intake.assign_batch_ids(spark, write_inputs(tmp_path / "in", claims=claims, ledger=[transaction(batch_no=7)]), str(tmp_path))
+    intake.assign_batch_ids(
+        spark, write_inputs(tmp_path / "in", claims=claims, ledger=[transaction(batch_no=7)]), str(tmp_path)
+    )
     alone = [values(spark.read.parquet(str(tmp_path / "claims" / f"batch_no={n}")), "claim_id") for n in (8, 9, 10)]
     assert alone == [["CL_3"], ["CL_1"], ["CL_2"]]
 
 
 @pytest.mark.parametrize(
     ("job", "name", "note"),
-    [(ledger.compact_ledger, "compacted_ledger", "copies"), (ledger.repair_missing_digests, "repaired_ledger", "repair")],
+    [
+        (ledger.compact_ledger, "compacted_ledger", "copies"),
+        (ledger.repair_missing_digests, "repaired_ledger", "repair"),
+    ],
 )
 def test_mending_keeps_old_versions_and_has_nothing_to_do_the_second_time(spark, tmp_path, job, name, note):
-    rows = [transaction(), transaction(batch_no=2), transaction(None, source_system_id=7), transaction("", source_system_id=None)]
+    rows = [
+        transaction(),
+        transaction(batch_no=2),
+        transaction(None, source_system_id=7),
+        transaction("", source_system_id=None),
+    ]
     once = job(spark, write_inputs(tmp_path / "1", ledger=rows), str(tmp_path))
     before = files_below(tmp_path / name / "v00001")
     twice = job(spark, write_inputs(tmp_path / "2", ledger=records(once)), str(tmp_path))
@@ -108,9 +120,10 @@ def test_mending_keeps_old_versions_and_has_nothing_to_do_the_second_time(spark,
 
 
 def test_merging_contracts_batch_by_batch_or_again_changes_nothing(spark, tmp_path):
+    sent = [(2, 1, None), (1, 1, "Pool"), (1, 2, "Treaty"), (2, None, "Pool")]
     changes = [
-        contract(contract_id, contract_type=kind) | {"change_id": n, "batch_no": batch_no, "received_at": utc(2025, 1, 1)}
-        for n, (batch_no, contract_id, kind) in enumerate([(2, 1, None), (1, 1, "Pool"), (1, 2, "Treaty"), (2, None, "Pool")])
+        contract(contract_id, contract_type=kind, change_id=n, batch_no=batch_no, received_at=utc(2025, 1, 1))
+        for n, (batch_no, contract_id, kind) in enumerate(sent)
     ]
 
     def merged(name: str, contracts: list[dict], delivered: list[dict]) -> list[dict]:
@@ -128,7 +141,9 @@ def test_waiting_claims_can_be_taken_in_by_the_next_run(spark, tmp_path):
     history.retry_parked_claims(spark, data, str(tmp_path))
     waiting = records(spark.read.parquet(str(tmp_path / "waiting_claims")))
     change = contract(9) | {"change_id": 1, "batch_no": 2, "received_at": utc(2025, 1, 2)}
-    later = history.retry_parked_claims(spark, write_inputs(tmp_path / "2", claim_batches=waiting, contract_batches=[change]))
+    later = history.retry_parked_claims(
+        spark, write_inputs(tmp_path / "2", claim_batches=waiting, contract_batches=[change])
+    )
     assert values(later, "arrival_id", "status", "released_batch_no") == [(1000, "released", 2)]
 
 

@@ -9,12 +9,22 @@ from claimflow.operators import loading
 from claimflow.operators.conflicts import decide_arrivals
 from claimflow.operators.transactions import to_transactions
 from claimflow.schemas import LEDGER, LONG, TRANSACTIONS, table
+from claimflow.sources.folders import list_names, shared_folder
 from claimflow.sources.ledger import ACTIVE, ARCHIVE, OUTCOMES, QUARANTINE, Change, Ledger
+from claimflow.sources.parquet import materialize
 from tests.helpers import arrivals, assert_same_rows, claim, contract, files_below, frame, transaction, utc, values
 
 OLD = date(2020, 1, 1)
 FIRST = [claim("CL_1", 10, date_of_loss=OLD), claim("CL_2", 20)]
-SECOND = [FIRST[0], claim("CL_2", 99), claim("CL_3", 30), claim("CL_3", 30), claim("CL_4", 1), claim("CL_4", 2), claim(None, 5)]
+SECOND = [
+    FIRST[0],
+    claim("CL_2", 99),
+    claim("CL_3", 30),
+    claim("CL_3", 30),
+    claim("CL_4", 1),
+    claim("CL_4", 2),
+    claim(None, 5),
+]
 REFUSED = [(1, "conflict_in_batch"), (2, "conflict_in_batch"), (5, "null_key"), (99, "conflict_with_ledger")]
 
 
@@ -25,7 +35,9 @@ def ledger(spark, tmp_path) -> Ledger:
 
 def load(ledger: Ledger, batches: dict[int, list[dict]]) -> None:
     spark = ledger.spark
-    loading.load_batches(ledger, frame(spark, "claim_batches", arrivals(batches)), frame(spark, "contracts", [contract()]))
+    loading.load_batches(
+        ledger, frame(spark, "claim_batches", arrivals(batches)), frame(spark, "contracts", [contract()])
+    )
 
 
 def amounts(ledger: Ledger, layer=ACTIVE) -> list:
@@ -56,6 +68,14 @@ def test_life_of_a_ledger(ledger, tmp_path):
     assert ledger.finished_batches == {1, 2, 3}
 
 
+def test_a_load_removes_its_own_scratch_tables_and_no_others(spark, ledger):
+    kept = materialize(frame(spark, LEDGER, [transaction()]))
+    before = list_names(spark, f"{shared_folder(spark)}/claimflow")
+    load(ledger, {1: FIRST})
+    assert list_names(spark, f"{shared_folder(spark)}/claimflow") == before
+    assert amounts(ledger) == [10, 20] and kept.count() == 1
+
+
 @pytest.mark.parametrize("failing_layer", [QUARANTINE, OUTCOMES], ids=lambda layer: layer.name)
 def test_a_load_that_fails_between_its_writes_leaves_no_trace(ledger, monkeypatch, failing_layer):
     load(ledger, {1: FIRST})
@@ -86,7 +106,8 @@ def test_a_writer_that_was_overtaken_cannot_commit(spark, ledger):
 
 
 def test_archiving_moves_nothing_unless_the_archive_is_complete(spark, tmp_path, monkeypatch):
-    rows = [transaction(value=1, business_date=OLD)] * 2 + [transaction(value=2), transaction(value=3, business_date=None)]
+    rows = [transaction(value=1, business_date=OLD)] * 2
+    rows += [transaction(value=2), transaction(value=3, business_date=None)]
     ledger = Ledger.open(str(tmp_path), frame(spark, LEDGER, rows))
     append = Change.append
     with monkeypatch.context() as patch, pytest.raises(loading.IncompleteArchiveError):
@@ -151,6 +172,8 @@ def test_deciding_all_batches_at_once_equals_loading_them_one_by_one(spark):
         stored |= added
 
     contracts = frame(spark, "contracts", [contract(1), contract(1), contract(2)])
-    decided = decide_arrivals(frame(spark, "claim_batches", delivered), contracts, to_transactions(frame(spark, "claims", opening)))
+    decided = decide_arrivals(
+        frame(spark, "claim_batches", delivered), contracts, to_transactions(frame(spark, "claims", opening))
+    )
     assert dict(values(decided, "arrival_id", "outcome")) == expected
     assert len(set(expected.values())) == 6

@@ -25,7 +25,9 @@ def test_long_chains_and_large_stars_take_few_steps(spark, monkeypatch):
 def test_groups_equal_those_of_merging_sets(spark):
     draw = random.Random(1)
     claims = [
-        claim(f"CL_{draw.randrange(260)}", contract_id=draw.randrange(-60, 60), contract_source_system=draw.choice("Ab"))
+        claim(
+            f"CL_{draw.randrange(260)}", contract_id=draw.randrange(-60, 60), contract_source_system=draw.choice("Ab")
+        )
         for _ in range(300)
     ]
     group_of = {(row["contract_id"], row["contract_source_system"]): set() for row in claims}

@@ -14,7 +14,18 @@ from claimflow.plans import models
 from claimflow.schemas import CLAIMS, TRANSACTION_CLASS
 from claimflow.sources.tables import read_table
 from tests.awkward_tables import awkward_tables
-from tests.helpers import arrivals, assert_same_rows, claim, contract, records, run_sql, transaction, utc, values, write_inputs
+from tests.helpers import (
+    arrivals,
+    assert_same_rows,
+    claim,
+    contract,
+    records,
+    run_sql,
+    transaction,
+    utc,
+    values,
+    write_inputs,
+)
 
 BEFORE_2024 = "creation_date < TIMESTAMPTZ '2024-01-01 00:00:00+00'"
 CLAIM_MODELS = {
@@ -48,7 +59,8 @@ def test_claim_types_are_ranked_well(spark, realistic):
 
 def test_amounts_are_estimated_better_than_by_the_median(spark, realistic):
     scored = models.predict_claim_amount(spark, realistic).where("amount > 0").toArrow().to_pandas()
-    median = run_sql(realistic, f"SELECT median(amount::DOUBLE) FROM claims WHERE amount > 0 AND {BEFORE_2024}")[0][0].as_py()
+    training = f"SELECT median(amount::DOUBLE) FROM claims WHERE amount > 0 AND {BEFORE_2024}"
+    median = run_sql(realistic, training)[0][0].as_py()
     actual = np.log(scored.amount.astype(float))
     assert (actual - np.log(scored.predicted_amount)).abs().mean() <= 0.85 * (actual - math.log(median)).abs().mean()
 
@@ -64,7 +76,9 @@ def test_contract_types_are_guessed_better_than_by_the_commonest(spark, data_roo
 def test_odd_claims_are_scored_once_each_and_the_saved_model_agrees(spark, awkward, tmp_path, kind):
     job, is_training, score = CLAIM_MODELS[kind]
     scored = job(spark, awkward, str(tmp_path))
-    assert_same_rows(scored.select(CLAIMS.names), run_sql(awkward, f"SELECT * FROM claims WHERE ({is_training}) IS NOT TRUE"))
+    assert_same_rows(
+        scored.select(CLAIMS.names), run_sql(awkward, f"SELECT * FROM claims WHERE ({is_training}) IS NOT TRUE")
+    )
     assert all(0 < value < math.inf for value in values(scored, score))
     assert scored.distinct().count() == scored.select(CLAIMS.names).distinct().count()
     assert_same_rows(job(spark, awkward, model_dir=str(tmp_path / f"claim_{kind}_model")), scored)
@@ -83,13 +97,20 @@ def test_with_nothing_to_learn_from(spark, tmp_path):
     assert values(models.predict_claim_type(spark, data), "p_corporate", "predicted_type") == [(0.5, "Corporate")]
     assert values(models.predict_claim_amount(spark, data), "predicted_amount") == [None]
     assert values(models.predict_contract_type(spark, data), "predicted_type", "confidence") == [(None, None)]
-    for job in (models.segment_contracts, models.balanced_severity_table, models.robust_value_limits, models.score_unusual_claims):
+    for job in (
+        models.segment_contracts,
+        models.balanced_severity_table,
+        models.robust_value_limits,
+        models.score_unusual_claims,
+    ):
         assert job(spark, data).isEmpty()
 
 
 def test_with_a_single_example(spark, tmp_path):
     claims = [claim(claim_type="1", creation_date=utc(2020, 1, 1)), claim(amount=None)]
-    data = write_inputs(tmp_path, claims=claims, contracts=[contract(1, contract_type="Pool"), contract(2, contract_type=None)])
+    data = write_inputs(
+        tmp_path, claims=claims, contracts=[contract(1, contract_type="Pool"), contract(2, contract_type=None)]
+    )
     assert values(models.predict_claim_type(spark, data), "p_corporate") == [0]
     assert values(models.predict_claim_amount(spark, data), "predicted_amount") == [pytest.approx(10)]
     assert values(models.predict_contract_type(spark, data), "predicted_type", "confidence") == [("Pool", 1)]
@@ -106,7 +127,9 @@ def test_planted_oddities_rank_first_and_are_named(spark, realistic, tmp_path):
         "no_contract": claim(amount=900, contract_id=404),
     }
     contracts = [*records(read_table(spark, realistic, "contracts")), contract()]
-    data = write_inputs(tmp_path, claims=history, contracts=contracts, claim_batches=arrivals({1: ordinary, 2: planted.values()}))
+    data = write_inputs(
+        tmp_path, claims=history, contracts=contracts, claim_batches=arrivals({1: ordinary, 2: planted.values()})
+    )
 
     ranked = values(models.score_unusual_claims(spark, data), "rank", "score", "arrival_id", "main_reason")
     assert [row[0] for row in ranked] == list(range(1, 106))
@@ -116,7 +139,8 @@ def test_planted_oddities_rank_first_and_are_named(spark, realistic, tmp_path):
 
 def test_every_odd_arrival_gets_a_finite_score(spark, awkward):
     scores = values(models.score_unusual_claims(spark, awkward), "score")
-    assert len(scores) == read_table(spark, awkward, "claim_batches").count() and all(0 <= it < math.inf for it in scores)
+    assert len(scores) == read_table(spark, awkward, "claim_batches").count()
+    assert all(0 <= score < math.inf for score in scores)
 
 
 def test_segments_are_tight_and_settled(spark, realistic):
@@ -141,13 +165,14 @@ def test_segments_are_tight_and_settled(spark, realistic):
 def test_segments_of_few_distinct_points(spark, tmp_path, distinct_points):
     amounts = [10] * 300 + [11, 12, 10**4, 10**9][: distinct_points - 1]
     ledger = [transaction(value=amount, contract_source_system_id=n) for n, amount in enumerate(amounts)]
-    assert len(set(values(models.segment_contracts(spark, write_inputs(tmp_path, ledger=ledger)), "segment"))) == distinct_points
+    found = models.segment_contracts(spark, write_inputs(tmp_path, ledger=ledger))
+    assert len(set(values(found, "segment"))) == distinct_points
 
 
 def test_severity_table_is_multiplicative_and_keeps_every_marginal_total(spark, data):
     fitted = models.balanced_severity_table(spark, data)
-    cells = """SELECT transaction_type, transaction_direction, year(business_date) AS business_year, count(*) AS row_count,
-                      avg(conformed_value) AS actual_mean
+    cells = """SELECT transaction_type, transaction_direction, year(business_date) AS business_year,
+                      count(*) AS row_count, avg(conformed_value) AS actual_mean
                FROM ledger WHERE conformed_value > 0 AND business_date IS NOT NULL GROUP BY ALL"""
     assert_same_rows(fitted.drop("fitted_mean"), run_sql(data, cells))
 
@@ -182,6 +207,8 @@ def test_value_limits_at_the_edges(spark, tmp_path):
         "one value further out": [5] * 10 + [700],
         "values a hair apart": [Decimal("1000.00000")] * 30 + [Decimal("1000.00001")] * 30 + [Decimal("1000.0002")],
     }
-    ledger = [transaction(value=amount, transaction_type=name) for name, amounts in groups.items() for amount in amounts]
+    ledger = [
+        transaction(value=amount, transaction_type=name) for name, amounts in groups.items() for amount in amounts
+    ]
     limits = models.robust_value_limits(spark, write_inputs(tmp_path, ledger=ledger))
     assert values(limits, "transaction_type", "rounds", "removed_rows") == list(zip(groups, [0, 1, 1], [0, 1, 1]))

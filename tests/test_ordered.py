@@ -27,7 +27,9 @@ def test_scans_equal_a_loop_over_each_group(spark, sliced):
         before = [it["value"] for it in group[: group.index(row)] if it["value"] is not None]
         after = [it["value"] for it in group[group.index(row) + 1 :] if it["value"] is not None]
         total = sum(before) + (row["value"] or 0)
-        expected.append(row | {"total": total, "previous": next(reversed(before), None), "next": next(iter(after), None)})
+        expected.append(
+            row | {"total": total, "previous": next(reversed(before), None), "next": next(iter(after), None)}
+        )
 
     value = F.col("value")
     scanned = OrderedGroups(["key"], ["time", "id"], sliced).scan(

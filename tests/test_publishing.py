@@ -16,7 +16,9 @@ from tests.helpers import claim, contract, files_below, records, utc, values, wr
 # A worked example: five contracts, and seven claims of which two find no contract.
 CONTRACTS = [
     contract(contract_id, contract_type=kind)
-    for contract_id, kind in [(408124123, "Direct"), (46784575, "Direct"), (97563756, ""), (13767503, "Reinsurance"), (656948536, "")]
+    for contract_id, kind in [
+        (408124123, "Direct"), (46784575, "Direct"), (97563756, ""), (13767503, "Reinsurance"), (656948536, "")
+    ]
 ]
 CLAIMS = [
     claim(claim_id, amount, contract_id=contract_id, claim_type=kind, date_of_loss=loss)
@@ -32,12 +34,19 @@ CLAIMS = [
     ]
 ]
 TRANSACTIONS = [
-    (13767503, 895168, "Unknown", "COINSURANCE", "98465.00000", "2020-09-02", 45, "748e1b826108a6b6c3ff14ef2fe4c416"),
-    (97563756, 68545123, "Corporate", "COINSURANCE", "523.21000", "2021-02-14", 45, "07abca244fafa528661066f71b52c277"),
-    (656948536, 12066501, "Corporate", "UNKNOWN", "9000.00000", "2022-01-04", 45, "0a0a2e5df7cd28ab7b6bee3e1a5afdac"),
-    (656948536, 9845163, "Corporate", "REINSURANCE", "11000.00000", "2015-06-04", 45, "ced6345d78ab4411b8069d87d462d4cb"),
-    (656948536, 39904634, "Corporate", "COINSURANCE", "11000.00000", "2020-11-04", 46, "0b24a28d3400b45acfdd638bc13e0e29"),
+    (13767503, 895168, "Unknown", "COINSURANCE", "98465.00000", "2020-09-02", 45),
+    (97563756, 68545123, "Corporate", "COINSURANCE", "523.21000", "2021-02-14", 45),
+    (656948536, 12066501, "Corporate", "UNKNOWN", "9000.00000", "2022-01-04", 45),
+    (656948536, 9845163, "Corporate", "REINSURANCE", "11000.00000", "2015-06-04", 45),
+    (656948536, 39904634, "Corporate", "COINSURANCE", "11000.00000", "2020-11-04", 46),
 ]
+DIGESTS = {
+    895168: "748e1b826108a6b6c3ff14ef2fe4c416",
+    68545123: "07abca244fafa528661066f71b52c277",
+    12066501: "0a0a2e5df7cd28ab7b6bee3e1a5afdac",
+    9845163: "ced6345d78ab4411b8069d87d462d4cb",
+    39904634: "0b24a28d3400b45acfdd638bc13e0e29",
+}
 TOTALS = ControlTotals(contract_rows=5, blank_contract_types=2, claim_rows=7, blank_claim_types=1, id_matches=6)
 
 
@@ -60,8 +69,8 @@ def test_worked_example_is_published_to_the_letter(spark, example, tmp_path):
         f'{{"CONTRACT_SOURCE_SYSTEM":"Europe 3","CONTRACT_SOURCE_SYSTEM_ID":{contract_id},"SOURCE_SYSTEM_ID":{number},'
         f'"TRANSACTION_TYPE":"{kind}","TRANSACTION_DIRECTION":"{direction}","CONFORMED_VALUE":{value},'
         f'"BUSINESS_DATE":"{day}","CREATION_DATE":"2022-01-17T14:{minute}:00.000+01:00",'
-        f'"SYSTEM_TIMESTAMP":"2025-04-07T09:48:13.157+02:00","NSE_ID":"{digest}"}}'
-        for contract_id, number, kind, direction, value, day, minute, digest in TRANSACTIONS
+        f'"SYSTEM_TIMESTAMP":"2025-04-07T09:48:13.157+02:00","NSE_ID":"{DIGESTS[number]}"}}'
+        for contract_id, number, kind, direction, value, day, minute in TRANSACTIONS
     )
 
 
@@ -74,7 +83,9 @@ def test_a_new_run_replaces_the_output_and_has_one_time(spark, example, tmp_path
 def test_another_source_brings_its_own_rules(spark, example):
     rules = MappingRules("Asia 1", types={"": "Pending"}, directions={"C": "CEDED", "CL": "NEVER"})
     rows = publishing.build_transactions(spark, example, rules=rules).where("source_system_id = 895168")
-    assert values(rows, "contract_source_system", "transaction_type", "transaction_direction") == [("Asia 1", "Pending", "CEDED")]
+    assert values(rows, "contract_source_system", "transaction_type", "transaction_direction") == [
+        ("Asia 1", "Pending", "CEDED")
+    ]
 
 
 def test_ancient_times_survive_the_local_layout(spark, tmp_path):
@@ -96,7 +107,7 @@ def test_the_gate_publishes_sound_data_and_only_warns_of_full_columns(spark, exa
     assert all(row["published"] for row in report) and len(report) == 14 + 5
     assert {row["check_name"] for row in report if row["status"] != "pass"} == {"has_nulls"}
     digests = [json.loads(line)["NSE_ID"] for line in published_lines(tmp_path / "transactions")]
-    assert sorted(digests) == sorted(row[-1] for row in TRANSACTIONS)
+    assert sorted(digests) == sorted(DIGESTS.values())
 
 
 def test_the_gate_reports_every_failure_and_leaves_the_earlier_output(spark, example, tmp_path):
@@ -121,7 +132,9 @@ def test_the_gate_reports_every_failure_and_leaves_the_earlier_output(spark, exa
 
 def test_the_gate_reports_a_wrong_schema_instead_of_raising(spark, example, tmp_path):
     claims = pq.read_table(f"{example}/claims.parquet").drop_columns("claim_type")
-    claims = claims.set_column(claims.column_names.index("amount"), "AMOUNT", claims["amount"].cast(pa.decimal128(20, 5)))
+    claims = claims.set_column(
+        claims.column_names.index("amount"), "AMOUNT", claims["amount"].cast(pa.decimal128(20, 5))
+    )
     claims = claims.set_column(claims.column_names.index("contract_id"), "contract_id", pa.array(["K-1"] * 7))
     pq.write_table(claims, f"{example}/claims.parquet")
 
@@ -135,12 +148,16 @@ def test_each_system_is_gated_alone(spark, tmp_path):
     contracts = [contract(source_system=system) for system in systems]
     claims = [claim(amount=1, contract_source_system=system) for system in systems]
     out = tmp_path / "out"
-    first = publishing.publish_by_source_system(spark, write_inputs(tmp_path / "1", contracts=contracts, claims=claims), str(out))
+    first = publishing.publish_by_source_system(
+        spark, write_inputs(tmp_path / "1", contracts=contracts, claims=claims), str(out)
+    )
     assert values(first, "run_system") == sorted(systems)
     before = files_below(out / "transactions" / "run_system=turns bad")
 
     claims = [claim(amount=2, contract_source_system=system) for system in ("good", "turns bad", "turns bad", "")]
-    second = publishing.publish_by_source_system(spark, write_inputs(tmp_path / "2", contracts=contracts, claims=claims), str(out))
+    second = publishing.publish_by_source_system(
+        spark, write_inputs(tmp_path / "2", contracts=contracts, claims=claims), str(out)
+    )
     assert values(second, "run_system", "conformed_value") == [("", Decimal(2)), ("good", Decimal(2))]
     assert files_below(out / "transactions" / "run_system=turns bad") == before != {}
     assert published_lines(out / "transactions" / "run_system=falls idle") == []

@@ -54,7 +54,9 @@ def run_with_failures(make_stream, tmp_path: Path, name: str, deliveries: list[l
     return make_stream()
 
 
-@pytest.mark.parametrize("job", ["stream_transactions", "stream_dedupe_claims", "stream_latest_claims", "stream_daily_totals"])
+@pytest.mark.parametrize(
+    "job", ["stream_transactions", "stream_dedupe_claims", "stream_latest_claims", "stream_daily_totals"]
+)
 def test_streams_that_take_arrivals_in_any_order(spark, data, tmp_path, job):
     out = str(tmp_path / "out")
     make_stream = {
@@ -71,7 +73,10 @@ def test_ledger_stream(spark, data, tmp_path):
     ledger = Ledger.open(str(tmp_path / "ledger"), read_table(spark, data, "ledger"))
     contracts = read_table(spark, data, "contracts")
     stream = run_with_failures(
-        lambda: LedgerStream(str(tmp_path / "out"), ledger, contracts), tmp_path, "claim_batches", [batches(3), batches(4, 5), batches(9)]
+        lambda: LedgerStream(str(tmp_path / "out"), ledger, contracts),
+        tmp_path,
+        "claim_batches",
+        [batches(3), batches(4, 5), batches(9)],
     )
     assert_same_rows(stream.read(), run_sql(data, statement("stream_incremental_load")))
     ledger = Ledger(spark, ledger.folder)
@@ -93,7 +98,10 @@ def test_alert_stream_with_contracts_too_large_for_one_task(spark, data, tmp_pat
 def test_feed_stream_routes_every_line_once(spark, data, tmp_path):
     lines = TABLES["claim_feed"]
     stream = run_with_failures(
-        lambda: ClaimFeedStream(spark, str(tmp_path / "out")), tmp_path, "claim_feed", [lines[0::3], lines[1::3], lines[2::3]]
+        lambda: ClaimFeedStream(spark, str(tmp_path / "out")),
+        tmp_path,
+        "claim_feed",
+        [lines[0::3], lines[1::3], lines[2::3]],
     )
     assert_same_rows(stream.read(), run_sql(data, statement("stream_load_claim_feed")))
     routed = stream.claims.read().withColumn("bad_columns", F.lit("")).unionByName(stream.rejected.read().drop("raw"))
@@ -123,8 +131,11 @@ def test_a_half_written_epoch_is_not_read(spark, tmp_path):
 
 
 def test_merged_table_reads_alike_across_snapshots_and_repeats(spark, tmp_path):
-    counts = MergedTable(spark, str(tmp_path), COUNTS, lambda rows: rows.groupBy("key").agg(F.sum("count").alias("count")), 2)
+    counts = MergedTable(
+        spark, str(tmp_path), COUNTS, lambda rows: rows.groupBy("key").agg(F.sum("count").alias("count")), 2
+    )
     for epoch in (0, 1, 1, 2, 3, 4, 4):
         counts.upsert(epoch, frame(spark, COUNTS, [{"key": "all", "count": 10**epoch}]))
-    assert [values(counts.read(before=epoch), "count") for epoch in (0, 1, 2, 4, None)] == [[], [1], [11], [1111], [11111]]
+    history = [values(counts.read(before=epoch), "count") for epoch in (0, 1, 2, 4, None)]
+    assert history == [[], [1], [11], [1111], [11111]]
     assert sorted(folder.name for folder in (tmp_path / "snapshots").iterdir()) == ["epoch=1", "epoch=3"]

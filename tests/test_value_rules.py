@@ -23,7 +23,15 @@ RULES = {
     ),
     "form": (
         stem_form,
-        {None: "null", "": "empty", "7 ": "other", "-1": "other", "02147483648": "too_large", "00": "padded", "0": "number"},
+        {
+            None: "null",
+            "": "empty",
+            "7 ": "other",
+            "-1": "other",
+            "02147483648": "too_large",
+            "00": "padded",
+            "0": "number",
+        },
     ),
     "type": (
         codes.transaction_type,
@@ -58,7 +66,11 @@ RULES = {
     "offset time": (
         parsing.parse_offset_time,
         {"2022-01-17T14:45:00.000+01:00": utc(2022, 1, 17, 13, 45), "2022-01-17T14:45Z": utc(2022, 1, 17, 14, 45)}
-        | {"2022-01-17T14:45:00-0130": utc(2022, 1, 17, 16, 15), "2022-01-17T14:45:00": None, "2022-02-30T00:00:00Z": None},
+        | {
+            "2022-01-17T14:45:00-0130": utc(2022, 1, 17, 16, 15),
+            "2022-01-17T14:45:00": None,
+            "2022-02-30T00:00:00Z": None,
+        },
     ),
 }
 
@@ -84,7 +96,9 @@ def test_strict_parser_passes_nulls_and_names_the_text_it_cannot_read(spark):
 
 
 def test_only_one_whole_standard_object_is_read_as_json(spark):
-    broken = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{}', '{"a":1}]', '{"a":1,}', '{"a":NaN}', "{'a':1}", '{"a":"x\ny"}']
+    broken = [
+        '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{}', '{"a":1}]', '{"a":1,}', '{"a":NaN}', "{'a':1}", '{"a":"x\ny"}'
+    ]
     others = ["[]", "[{}]", "null", "1", '""', " ", "", None]
     fields = with_json_fields(texts(spark, [*broken, *others, " {}\n"]), "text")
     assert [row.text for row in fields.where(F.isnotnull("fields")).select("text").collect()] == [" {}\n"]
@@ -92,7 +106,9 @@ def test_only_one_whole_standard_object_is_read_as_json(spark):
 
 def test_json_kinds_and_repeated_names(spark):
     cases = {'{"a":"1"}': ("string", "1"), '{"a":1e3}': ("number", None), '{"a":null}': ("null", None)}
-    cases |= {'{"a":[1]}': ("other", None), '{"a":false}': ("other", None), '{"a":1,"b":2,"a":"last"}': ("string", "last")}
+    cases |= {
+        '{"a":[1]}': ("other", None), '{"a":false}': ("other", None), '{"a":1,"b":2,"a":"last"}': ("string", "last")
+    }
     value = json_field(F.col("fields"), "a")
     rows = with_json_fields(texts(spark, cases), "text").select("text", json_kind(value), json_string(value))
     assert {text: (kind, string) for text, kind, string in rows.collect()} == cases
