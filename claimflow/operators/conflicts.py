@@ -8,14 +8,13 @@ from claimflow.functions.codes import DEFAULT_LABEL
 from claimflow.operators.joins import all_present, lookup_table
 from claimflow.operators.matching import with_match_flag
 from claimflow.operators.transactions import DEFAULT_RULES, MappingRules, to_transactions
-from claimflow.schemas import ARRIVAL_ORDER, TRANSACTION_KEY, TRANSACTION_PAYLOAD, TRANSACTIONS
+from claimflow.schemas import ARRIVAL_ORDER, TRANSACTION_PAYLOAD, TRANSACTIONS
+from claimflow.schemas import TRANSACTION_KEY_BY_DIGEST as KEY
 from claimflow.sources.parquet import materialize
 
 QUARANTINE_REASONS = ("null_key", "conflict_with_ledger", "conflict_in_batch")
 
 _ARRIVAL = ["arrival_id", "batch_no", "claim_id"]
-# The key as it sorts fastest: with the column first that tells nearly all rows apart.
-_DIGEST_FIRST = TRANSACTION_KEY[::-1]
 
 
 def decide_arrivals(
@@ -31,12 +30,12 @@ def decide_arrivals(
     - ``added``: it is its batch's first arrival with the key; the later ones are duplicates.
 
     The result equals that of loading the batches one by one, but ``stored`` is read only once. Most
-    keys occur just once and are added at once; hashes of the keys find the few that are contested.
+    keys occur a single time and are simply added; hashes of the keys find the few that are contested.
     """
-    key_hash = F.xxhash64(*TRANSACTION_KEY)
+    key_hash = F.xxhash64(*KEY)
     is_hashed = key_hash == F.col("key_hash")
     counts = materialize(to_transactions(arrivals, rules=rules).groupBy(key_hash.alias("key_hash")).count())
-    rivals = materialize(stored.join(counts, is_hashed, "left_semi").select(*TRANSACTION_KEY, _payload()).distinct())
+    rivals = materialize(stored.join(counts, is_hashed, "left_semi").select(*KEY, _payload()).distinct())
     contested = counts.where(F.col("count") > 1).select("key_hash").union(rivals.select(key_hash))
 
     incoming = to_transactions(with_match_flag(arrivals, contracts), [*_ARRIVAL, "matched"], rules)
@@ -71,8 +70,8 @@ def _settle(contenders: DataFrame, rivals: DataFrame) -> DataFrame:
         .otherwise("conflict_in_batch")
     )
     return (
-        offers.join(rivals.withColumn("is_copy", F.lit(True)), [*_DIGEST_FIRST, "payload"], "left")
-        .join(_holders(offers, rivals), _DIGEST_FIRST, "left")
+        offers.join(rivals.withColumn("is_copy", F.lit(True)), [*KEY, "payload"], "left")
+        .join(_holders(offers, rivals), KEY, "left")
         .withColumn("outcome", outcome)
         .select(contenders.columns)
     )
@@ -81,18 +80,18 @@ def _settle(contenders: DataFrame, rivals: DataFrame) -> DataFrame:
 def _holders(offers: DataFrame, rivals: DataFrame) -> DataFrame:
     """Per key, whether it ``is_stored``, and its ``winner``: the first arrival of the first unanimous batch."""
     unanimous = (
-        offers.groupBy(*_DIGEST_FIRST, "batch_no")
+        offers.groupBy(*KEY, "batch_no")
         .agg(
             F.min("arrival_id").alias("arrival_id"),
             F.min("payload").alias("payload"),
             F.max("payload").alias("other_payload"),
         )
         .where(F.col("payload") == F.col("other_payload"))
-        .select(*_DIGEST_FIRST, F.struct(*ARRIVAL_ORDER, "payload").alias("offer"))
+        .select(*KEY, F.struct(*ARRIVAL_ORDER, "payload").alias("offer"))
     )
     return lookup_table(
         unanimous.unionByName(rivals.drop("payload"), allowMissingColumns=True),
-        _DIGEST_FIRST,
+        KEY,
         F.bool_or(F.isnull("offer")).alias("is_stored"),
         F.min("offer").alias("winner"),
     )

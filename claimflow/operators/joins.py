@@ -11,7 +11,7 @@ from claimflow.sources.parquet import materialize
 _BUSY_ONE_IN = 1000
 _SAMPLED_SHARE = 0.01
 _MIN_SIGHTINGS = 20
-_SALTS_PER_PARTITION = 4
+SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
 
@@ -31,7 +31,7 @@ def spread_join(
     busy = busy_keys(rows, keys) if can_salt and not _fits_a_broadcast(others) else []
     if not busy:
         return rows.join(others, list(keys), how)
-    salts = F.when(F.xxhash64(*keys).isin(busy), shuffle_partitions(rows) * _SALTS_PER_PARTITION).otherwise(1)
+    salts = F.when(F.xxhash64(*keys).isin(busy), shuffle_partitions(rows) * SALTS_PER_PARTITION).otherwise(1)
     salted = rows.withColumn(_SALT, F.pmod(scatter, salts))
     repeated = others.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)

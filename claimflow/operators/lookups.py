@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions.claim_ids import id_stem
@@ -161,3 +161,28 @@ def hourly_outcomes(replies: DataFrame) -> DataFrame:
             F.count_if((verdict == "ok") & lacks_digest).alias("without_digest"),
         )
     )
+
+
+def outages(replies: DataFrame) -> DataFrame:
+    """The runs of UTC hours in which most calls got an error or no response.
+
+    Only an hour in which the service worked ends a run; one without calls does not. The window runs
+    over hours, so the calendar bounds it.
+    """
+    status = F.col("http_status")
+    hours = replies.groupBy(utc_hour("requested_at").alias("hour")).agg(
+        F.count("*").alias("requests"), F.count_if(status.isNull() | (status >= _FIRST_ERROR_STATUS)).alias("failed")
+    )
+    is_down = 2 * F.col("failed") > F.col("requests")
+    return (
+        hours.withColumn("hours_up", F.count_if(~is_down).over(Window.orderBy("hour")))
+        .where(is_down)
+        .groupBy("hours_up")
+        .agg(
+            F.min("hour").alias("first_hour"),
+            F.max("hour").alias("last_hour"),
+            F.sum("requests").alias("requests"),
+            F.sum("failed").alias("failed_requests"),
+        )
+        .drop("hours_up")
+    )

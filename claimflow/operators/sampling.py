@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimflow.sources.parquet import materialize
+
 _RANDOM_BITS = 52
 
 
@@ -21,30 +23,37 @@ def first_rows(rows: DataFrame, key: Sequence[str], count: int, by: Sequence[str
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
     """``size`` rows of each stratum, drawn with equal chances, with ``stratum_rows`` and ``weight``.
 
-    Every row runs in a race with a random finishing time, and the fastest are drawn. Copies of a row
-    look alike but must run separately, so they are counted, and the times of their fastest are
-    generated directly: among n runners, the wait for the next is exponential with rate n.
+    The draw is made among the rows' hashes, so that no whole rows are shuffled. It is then repeated
+    among the few rows that have a winning hash, which tells apart any that merely hash alike.
     """
-    copies, fingerprint = F.col("count"), F.xxhash64(F.lit(seed), *rows.columns)
+    hashed = rows.withColumn("row_hash", F.xxhash64(F.lit(seed), *rows.columns))
+    winners = materialize(_draw(hashed.select(*strata, "row_hash"), strata, size).select("row_hash"))
+    drawn = _draw(hashed.join(winners, "row_hash", "left_semi"), strata, size)
+
+    stratum = F.struct(*strata).alias("stratum")
+    sizes = rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows"))
+    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
+    sized = drawn.select("*", stratum).join(sizes, "stratum")
+    return sized.select(*rows.columns, "stratum_rows", weight.alias("weight"))
+
+
+def _draw(hashed: DataFrame, strata: Sequence[str], size: int) -> DataFrame:
+    """The fastest rows of each stratum in a race whose random times come from ``row_hash``.
+
+    Copies of a row look alike but must run separately, so they are counted, and the times of their
+    fastest are generated directly: among n runners, the wait for the next is exponential with rate n.
+    """
+    copies = F.col("count")
 
     def wait(place: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64("fingerprint", place), 64 - _RANDOM_BITS)
+        bits = F.shiftrightunsigned(F.xxhash64("row_hash", place), 64 - _RANDOM_BITS)
         return -F.ln((bits + 0.5) / 2**_RANDOM_BITS) / (copies - place + 1)
 
     time = F.aggregate(F.sequence(F.lit(1), "place"), F.lit(0.0), lambda so_far, place: so_far + wait(place))
     runners = (
-        rows.groupBy(rows.columns)
+        hashed.groupBy(hashed.columns)
         .count()
-        .withColumn("fingerprint", fingerprint)
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("int"))))
-        .select(*rows.columns, time.alias("time"))
-    )
-    stratum = F.struct(*strata).alias("stratum")
-    sizes = rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows"))
-    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
-    return (
-        first_rows(runners, ["time"], size, by=strata)
-        .select("*", stratum)
-        .join(sizes, "stratum")
-        .select(*rows.columns, "stratum_rows", weight.alias("weight"))
+        .select(*hashed.columns, time.alias("time"))
     )
+    return first_rows(runners, ["time"], size, by=strata)

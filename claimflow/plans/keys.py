@@ -43,5 +43,10 @@ def pending_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_outcomes_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the key service's good, empty and failed answers in each hour, to spot its outages."""
+    """Count the key service's good, empty and failed answers in each hour."""
     return lookups.hourly_outcomes(read_table(spark, data_dir, "digest_replies"))
+
+
+def lookup_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spans in which the key service was down, whose runs will have stored rows without a key."""
+    return lookups.outages(read_table(spark, data_dir, "digest_replies"))

@@ -59,7 +59,8 @@ def stream_claims_meet_contracts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, within_days: int = 14
 ) -> DataFrame:
     """Find the claims whose contract arrives or changes soon after them."""
-    stream = LateContractStream(spark, output_folder(spark, out_dir), timedelta(days=within_days))
+    past_claims = read_table(spark, data_dir, "claim_batches")
+    stream = LateContractStream(spark, output_folder(spark, out_dir), timedelta(days=within_days), past_claims)
     return _replay(stream, data_dir, F.unix_micros("received_at"))
 
 

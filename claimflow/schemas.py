@@ -86,6 +86,8 @@ INPUT_TABLES = {
 CONTRACT_KEY = ["source_system", "contract_id"]
 CLAIM_KEY = ["source_system", "claim_id", "contract_source_system", "contract_id"]
 TRANSACTION_KEY = ["contract_source_system", "contract_source_system_id", "nse_id"]
+# The same key as it sorts fastest: the column that tells nearly all rows apart comes first.
+TRANSACTION_KEY_BY_DIGEST = TRANSACTION_KEY[::-1]
 
 # The columns by which a claim, and a stored transaction, name their contract.
 CLAIM_CONTRACT = ["contract_source_system", "contract_id"]

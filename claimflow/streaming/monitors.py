@@ -1,5 +1,6 @@
 """Streams that watch arriving claims: daily totals, late contracts and large totals."""
 
+import json
 from datetime import timedelta
 from decimal import Decimal
 
@@ -10,11 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from claimflow.functions.codes import transaction_direction
 from claimflow.functions.money import as_total, total
 from claimflow.functions.times import utc_date
-from claimflow.operators.joins import all_present, lookup_table
+from claimflow.operators.joins import SALTS_PER_PARTITION, all_present, busy_keys, lookup_table, shuffle_partitions
 from claimflow.operators.matching import as_named_by_claims, join_contracts
 from claimflow.operators.ordered import MAX_GROUP_ROWS, OrderedGroups, RunningTotal
 from claimflow.schemas import ARRIVAL_ORDER, CLAIM_CONTRACT, DATE, INT, LONG, MONEY_TOTAL, TEXT, table
-from claimflow.sources.folders import make_folder, scratch_block
+from claimflow.sources.folders import create_text, exists, make_folder, read_text, scratch_block
 from claimflow.sources.parquet import materialize, read_parquet
 from claimflow.streaming.storage import EpochTable, MergedTable
 from claimflow.streaming.stream import Stream
@@ -73,8 +74,10 @@ class LateContractStream(Stream):
 
     Each input must land in rising ``received_at``, give or take ``disorder``. Either may run ahead:
     the watermark follows the slower one, and the state holds only what can still find a partner.
-    The claims of a contract are spread over ``spread`` keys, each with a copy of its changes, so
-    that a busy contract does not sit in one task. ``spread`` is fixed for the life of ``folder``.
+
+    The claims of a contract are salted, and each salt gets a copy of its changes. The contracts that
+    are busy in ``past_claims`` are spread over all tasks; all others get ``spread`` salts, in case
+    they become busy later. The first start fixes both for the life of ``folder``.
     """
 
     inputs = ("claim_batches", "contract_batches")
@@ -87,11 +90,13 @@ class LateContractStream(Stream):
         spark: SparkSession,
         folder: str,
         within: timedelta,
+        past_claims: DataFrame,
         disorder: timedelta = timedelta(hours=1),
-        spread: int = 8,
+        spread: int = 4,
     ):
         super().__init__(spark, folder)
         self._within = within
+        self._past_claims = past_claims
         self._disorder = disorder
         self._spread = spread
 
@@ -100,8 +105,8 @@ class LateContractStream(Stream):
         return read_parquet(self.spark, f"{self.folder}/pairs", self._SCHEMA)
 
     def _sink(self, arrivals: DataFrame, changes: DataFrame) -> DataStreamWriter:
-        own_key = F.pmod(F.xxhash64("arrival_id"), F.lit(self._spread)).cast("int")
-        every_key = F.explode(F.sequence(F.lit(0), F.lit(self._spread - 1)))
+        salts = self._salts()
+        own_key, every_key = F.pmod(F.hash("arrival_id"), salts), F.explode(F.sequence(F.lit(0), salts - 1))
         claims = self._side(arrivals, own_key, "arrival_id", "claim_id").alias("claim")
         contracts = self._side(as_named_by_claims(changes), every_key, "change_id", "contract_type").alias("change")
 
@@ -122,6 +127,20 @@ class LateContractStream(Stream):
         pairs = pairs.select("arrival_id", "change_id", "claim_id", "claim.contract_id", "contract_type", wait)
         return pairs.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
 
+    def _salts(self) -> Column:
+        """How many salts a row's contract has. The state depends on that, so the choice is stored."""
+        file = f"{self.folder}/salts.json"
+        if not exists(self.spark, file):
+            chosen = {
+                "busy_contracts": busy_keys(self._past_claims, CLAIM_CONTRACT),
+                "busy": shuffle_partitions(self._past_claims) * SALTS_PER_PARTITION,
+                "others": self._spread,
+            }
+            create_text(self.spark, file, json.dumps(chosen))
+        salts = json.loads(read_text(self.spark, file))
+        is_busy = F.xxhash64(*CLAIM_CONTRACT).isin(salts["busy_contracts"])
+        return F.when(is_busy, salts["busy"]).otherwise(salts["others"])
+
     def _side(self, rows: DataFrame, salt: Column, *columns: str) -> DataFrame:
         micros = F.unix_micros("received_at").alias("micros")
         narrow = rows.select(*CLAIM_CONTRACT, *columns, "received_at", micros, salt.alias("salt"))

@@ -1,5 +1,6 @@
 """Streams lose and double nothing when they are cut differently, restarted or made to repeat work."""
 
+import json
 from datetime import timedelta
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from claimflow.streaming.monitors import ContractAlertStream, DailyTotalStream,
 from claimflow.streaming.storage import EpochTable, MergedTable
 from claimflow.streaming.versions import DistinctClaimStream, LatestClaimStream
 from tests.awkward_tables import RECEIPTS, awkward_tables
-from tests.helpers import arrow_table, assert_same_rows, frame, run_sql, values, write_inputs
+from tests.helpers import arrow_table, assert_same_rows, claim, frame, run_sql, values, write_inputs
 
 TABLES = awkward_tables(seed=4)
 COUNTS = table(key=TEXT, count=LONG)
@@ -109,16 +110,18 @@ def test_feed_stream_routes_every_line_once(spark, data, tmp_path):
 
 
 @pytest.mark.parametrize("ahead", LateContractStream.inputs)
-def test_either_input_may_run_ahead(spark, data, tmp_path, ahead):
+def test_either_input_may_run_ahead_and_a_restart_keeps_the_salts(spark, data, tmp_path, ahead):
     (behind,) = set(LateContractStream.inputs) - {ahead}
-    stream = LateContractStream(spark, str(tmp_path / "out"), timedelta(days=14), spread=2)
     land(tmp_path / "landing", ahead, TABLES[ahead])
     in_order = sorted(TABLES[behind], key=lambda row: row["received_at"])
     # The cut falls between rows of one instant.
     cut = next(index for index, row in enumerate(in_order) if row["received_at"] == RECEIPTS[2]) + 5
-    for rows in (in_order[:cut], in_order[cut:]):
+    past = frame(spark, "claims", [claim()] * 5000)
+    for rows, past_claims, spread in ((in_order[:cut], past, 2), (in_order[cut:], past.limit(0), 3)):
         land(tmp_path / "landing", behind, rows)
+        stream = LateContractStream(spark, str(tmp_path / "out"), timedelta(days=14), past_claims, spread=spread)
         stream.catch_up(str(tmp_path / "landing"))
+    assert len(json.loads((tmp_path / "out" / "salts.json").read_text())["busy_contracts"]) == 1
     assert_same_rows(stream.read(), run_sql(data, statement("stream_claims_meet_contracts")))
 
 
