@@ -18,7 +18,7 @@ def beside_stored(transactions: DataFrame, stored: DataFrame, row_id: str) -> Da
     """
     key = TRANSACTION_KEY_BY_DIGEST
     transactions = materialize(transactions)
-    versions = stored.join(lookup_table(transactions, key), key, "left_semi")
+    versions = spread_join(stored, lookup_table(transactions, key), key, "left_semi")
     latest = lookup_table(versions, key, F.max(F.struct("batch_no", *TRANSACTION_PAYLOAD)).alias("stored"))
     differs = {name: ~F.col(name).eqNullSafe(F.col("stored")[name]) for name in TRANSACTION_PAYLOAD}
     return spread_join(transactions, latest, key, "left", spread_by=row_id).select(

@@ -1,11 +1,13 @@
 """Which incoming transactions are new, which are copies, and which conflict."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.claim_ids import claim_digest
 from claimflow.functions.codes import DEFAULT_LABEL
-from claimflow.operators.joins import all_present, lookup_table
+from claimflow.operators.joins import all_present, lookup_table, sample_of, spread_join
 from claimflow.operators.matching import with_match_flag
 from claimflow.operators.transactions import DEFAULT_RULES, MappingRules, to_transactions
 from claimflow.schemas import ARRIVAL_ORDER, TRANSACTION_PAYLOAD, TRANSACTIONS
@@ -32,21 +34,29 @@ def decide_arrivals(
     The result equals that of loading the batches one by one, but ``stored`` is read only once. Most
     keys occur a single time and are simply added; hashes of the keys find the few that are contested.
     """
-    key_hash = F.xxhash64(*KEY)
-    is_hashed = key_hash == F.col("key_hash")
-    counts = materialize(to_transactions(arrivals, rules=rules).groupBy(key_hash.alias("key_hash")).count())
-    rivals = materialize(stored.join(counts, is_hashed, "left_semi").select(*KEY, _payload()).distinct())
+    key_hash = F.xxhash64(*KEY).alias("key_hash")
+
+    def hashes_of(claims: DataFrame) -> DataFrame:
+        return to_transactions(claims, rules=rules).select(key_hash)
+
+    counts = materialize(hashes_of(arrivals).groupBy("key_hash").count())
+    # Sampling would be a second pass over the ledger, so adaptive execution balances this join.
+    rivals = stored.select(key_hash, *KEY, _payload()).join(counts, "key_hash", "left_semi")
+    rivals = materialize(rivals.drop("key_hash").distinct())
     contested = counts.where(F.col("count") > 1).select("key_hash").union(rivals.select(key_hash))
 
-    incoming = to_transactions(with_match_flag(arrivals, contracts), [*_ARRIVAL, "matched"], rules)
-    plain_outcome = (
-        F.when(~F.col("matched"), "unmatched").when(F.isnull("nse_id"), "null_key").when(F.isnull("key_hash"), "added")
+    incoming = spread_join(
+        to_transactions(with_match_flag(arrivals, contracts), [*_ARRIVAL, "matched"], rules).select("*", key_hash),
+        lookup_table(contested, ["key_hash"]).withColumn("contested", F.lit(True)),
+        ["key_hash"],
+        "left",
+        spread_by="arrival_id",
+        sample=hashes_of(sample_of(arrivals)),
     )
-    incoming = materialize(
-        incoming.join(lookup_table(contested, ["key_hash"]), is_hashed, "left").select(
-            *_ARRIVAL, *TRANSACTIONS.names, plain_outcome.alias("outcome")
-        )
+    plain_outcome = (
+        F.when(~F.col("matched"), "unmatched").when(F.isnull("nse_id"), "null_key").when(F.isnull("contested"), "added")
     )
+    incoming = materialize(incoming.select(*_ARRIVAL, *TRANSACTIONS.names, plain_outcome.alias("outcome")))
     is_open = F.isnull("outcome")
     return incoming.where(~is_open).union(materialize(_settle(incoming.where(is_open), rivals)))
 
@@ -69,12 +79,9 @@ def _settle(contenders: DataFrame, rivals: DataFrame) -> DataFrame:
         .when(winner["batch_no"] == F.col("batch_no"), "duplicate")
         .otherwise("conflict_in_batch")
     )
-    return (
-        offers.join(rivals.withColumn("is_copy", F.lit(True)), [*KEY, "payload"], "left")
-        .join(_holders(offers, rivals), KEY, "left")
-        .withColumn("outcome", outcome)
-        .select(contenders.columns)
-    )
+    join = partial(spread_join, how="left", spread_by="arrival_id", sample=sample_of(offers))
+    compared = join(offers, rivals.withColumn("is_copy", F.lit(True)), [*KEY, "payload"])
+    return join(compared, _holders(offers, rivals), KEY).withColumn("outcome", outcome).select(contenders.columns)
 
 
 def _holders(offers: DataFrame, rivals: DataFrame) -> DataFrame:

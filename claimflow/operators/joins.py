@@ -16,19 +16,29 @@ _SALT = "_salt"
 
 
 def spread_join(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str = "claim_id"
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: str | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which no key of ``rows`` burdens a single task.
 
-    If ``others`` is too large to broadcast, a sample of ``rows`` finds the busy keys. Their rows are
-    salted with a hash of ``spread_by``, and ``others`` repeats what it holds for them once per salt.
-    The salt depends only on the row, so a task that is run again sends it to the same place. Adaptive
-    execution splits what is left: keys that the sample missed, and floods of identical rows.
+    If ``others`` is too large to broadcast, a sample of ``rows`` finds the busy keys; pass a cheaper
+    ``sample`` if ``rows`` are costly to compute. The rows of those keys are salted, and ``others``
+    repeats what it holds for them once per salt.
+
+    The salt comes from a row's partition, which spreads even identical rows, and more finely from the
+    column ``spread_by``. Neither depends on the order of rows, so a task that is run again sends each
+    row to the same place.
     """
-    scatter = F.hash(rows[spread_by])
+    scatter = F.spark_partition_id() if spread_by is None else F.hash(F.spark_partition_id(), rows[spread_by])
     # Keys of different types can be equal and still hash differently.
     can_salt = not rows.isStreaming and rows.select(*keys).dtypes == others.select(*keys).dtypes
-    busy = busy_keys(rows, keys) if can_salt and not _fits_a_broadcast(others) else []
+    busy = []
+    if can_salt and not _fits_a_broadcast(others):
+        busy = busy_keys(sample_of(rows.select(*keys)) if sample is None else sample, keys)
     if not busy:
         return rows.join(others, list(keys), how)
     salts = F.when(F.xxhash64(*keys).isin(busy), shuffle_partitions(rows) * SALTS_PER_PARTITION).otherwise(1)
@@ -37,12 +47,16 @@ def spread_join(
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
-def busy_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of each key that holds a large share of the rows, judging by a sample."""
-    sampled = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).select(F.xxhash64(*keys).alias("key"))
+def sample_of(rows: DataFrame) -> DataFrame:
+    """Enough rows to tell which keys are busy. No result depends on which are drawn."""
+    return rows.sample(_SAMPLED_SHARE, seed=0)
+
+
+def busy_keys(sample: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of each key that holds a large share of a sample."""
     # The rollup adds the size of the whole sample, under a null key.
-    largest = sampled.rollup("key").count().orderBy(F.desc("count")).limit(_BUSY_ONE_IN + 1)
-    sightings = dict(largest.collect())
+    counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    sightings = dict(counts.orderBy(F.desc("count")).limit(_BUSY_ONE_IN + 1).collect())
     enough = max(sightings.pop(None, 0) / _BUSY_ONE_IN, _MIN_SIGHTINGS)
     return [key for key, count in sightings.items() if count >= enough]
 
@@ -75,22 +89,20 @@ def with_flag(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str
     return rows.join(found, list(keys), "left").select(*rows.columns, F.isnotnull(name).alias(name))
 
 
-def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may occur more than once, and those whose key surely does not.
+def with_repeat_flag(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``may_repeat``: true where the key occurs more than once, or in rare cases just hashes alike.
 
-    Telling them apart shuffles one hash per row, which leaves an exact search only the few repeats,
-    and the rare keys that merely hash alike, to sort.
+    Finding those rows shuffles one hash per row, and leaves an exact search only these few to sort.
     """
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("_repeated")).count()
-    repeated = materialize(counts.where(F.col("count") > 1).drop("count"))
-    is_repeated = key_hash == F.col("_repeated")
-    return rows.join(repeated, is_repeated, "left_semi"), rows.join(repeated, is_repeated, "left_anti")
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated = materialize(hashed.groupBy("_hash").agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1))
+    counted = spread_join(hashed, repeated, ["_hash"], "left")
+    return counted.select(*rows.columns, F.isnotnull("_rows").alias("may_repeat"))
 
 
 def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first half of :func:`split_repeats`."""
-    return split_repeats(rows, keys)[0]
+    """The rows that :func:`with_repeat_flag` marks."""
+    return with_repeat_flag(rows, keys).where("may_repeat").drop("may_repeat")
 
 
 def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:

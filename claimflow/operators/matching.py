@@ -63,7 +63,7 @@ def pair_on_contract_id(claims: DataFrame, contracts: DataFrame) -> DataFrame:
         {"source_system": "found_source_system", "creation_date": "contract_creation_date"}
     )
     same_system = F.coalesce(F.col("contract_source_system") == F.col("found_source_system"), F.lit(False))
-    return spread_join(claims, found, ["contract_id"]).select(
+    return spread_join(claims, found, ["contract_id"], spread_by="claim_id").select(
         *claims.columns, *found.drop("contract_id").columns, same_system.alias("same_system")
     )
 

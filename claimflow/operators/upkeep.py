@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.claim_ids import number_digest
 from claimflow.functions.missing import is_missing
-from claimflow.operators.joins import lookup_table, split_repeats, with_evaluated, with_flag
+from claimflow.operators.joins import lookup_table, spread_join, with_evaluated, with_flag, with_repeat_flag
 from claimflow.schemas import LEDGER, TRANSACTION_CONTRACT, TRANSACTION_KEY, TRANSACTION_PAYLOAD
 from claimflow.sources.parquet import materialize
 
@@ -32,7 +32,7 @@ def repair_digests(ledger: DataFrame) -> DataFrame:
 
     wanted_key = [*TRANSACTION_CONTRACT, "candidate"]
     wanted = lookup_table(broken, wanted_key, F.count("*").alias("claimants"))
-    holders = intact.withColumnRenamed("nse_id", "candidate").join(wanted, wanted_key, "left_semi")
+    holders = spread_join(intact.withColumnRenamed("nse_id", "candidate"), wanted, wanted_key, "left_semi")
     judged = with_flag(broken.join(wanted, wanted_key, "left"), holders, wanted_key, "is_taken")
     repair = (
         F.when(F.isnull("candidate"), "no_number")
@@ -52,9 +52,10 @@ def compact(ledger: DataFrame) -> DataFrame:
     """
     is_keyless = is_missing(F.col("nse_id"))
     earliest = F.min(F.struct("batch_no", F.isnull("system_timestamp"), "system_timestamp"))
-    repeats, singles = split_repeats(ledger.where(~is_keyless), TRANSACTION_KEY)
+    keyed = with_repeat_flag(ledger.where(~is_keyless), TRANSACTION_KEY)
     kept = materialize(
-        repeats.groupBy(*TRANSACTION_KEY, *TRANSACTION_PAYLOAD)
+        keyed.where("may_repeat")
+        .groupBy(*TRANSACTION_KEY, *TRANSACTION_PAYLOAD)
         .agg(earliest.alias("earliest"), F.count("*").alias("copies"))
         .select(*TRANSACTION_KEY, *TRANSACTION_PAYLOAD, "earliest.batch_no", "earliest.system_timestamp", "copies")
     )
@@ -62,5 +63,5 @@ def compact(ledger: DataFrame) -> DataFrame:
     flagged = kept.join(conflicts, TRANSACTION_KEY, "left").select(
         *LEDGER.names, "copies", F.isnotnull("versions").alias("in_conflict")
     )
-    untouched = singles.union(ledger.where(is_keyless))
+    untouched = keyed.where(~F.col("may_repeat")).select(ledger.columns).union(ledger.where(is_keyless))
     return flagged.union(untouched.select(*LEDGER.names, F.lit(1), F.lit(False)))

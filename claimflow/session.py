@@ -4,17 +4,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These can only be set before the session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Noting the Python line behind every column makes large plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These yield to whatever the caller, spark-submit or the cluster has set.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # One contract can hold a large share of all claims; splitting it is worth an extra shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One key can hold a large share of all rows; splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Claims need no sorting for a join when every partition of the contracts proves to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default encoding, this one has statistics that let readers skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Noting the Python line behind every column slows the building of large plans several times over.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keeps the state of stream joins off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,5 +29,10 @@ SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under spark-submit, which sets it."""
-    builder = SparkSession.builder.appName("claimflow").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    chosen = {**_STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("claimflow").config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -11,7 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from claimflow.functions.codes import transaction_direction
 from claimflow.functions.money import as_total, total
 from claimflow.functions.times import utc_date
-from claimflow.operators.joins import SALTS_PER_PARTITION, all_present, busy_keys, lookup_table, shuffle_partitions
+from claimflow.operators.joins import (
+    SALTS_PER_PARTITION,
+    all_present,
+    busy_keys,
+    lookup_table,
+    sample_of,
+    shuffle_partitions,
+)
 from claimflow.operators.matching import as_named_by_claims, join_contracts
 from claimflow.operators.ordered import MAX_GROUP_ROWS, OrderedGroups, RunningTotal
 from claimflow.schemas import ARRIVAL_ORDER, CLAIM_CONTRACT, DATE, INT, LONG, MONEY_TOTAL, TEXT, table
@@ -132,7 +139,7 @@ class LateContractStream(Stream):
         file = f"{self.folder}/salts.json"
         if not exists(self.spark, file):
             chosen = {
-                "busy_contracts": busy_keys(self._past_claims, CLAIM_CONTRACT),
+                "busy_contracts": busy_keys(sample_of(self._past_claims), CLAIM_CONTRACT),
                 "busy": shuffle_partitions(self._past_claims) * SALTS_PER_PARTITION,
                 "others": self._spread,
             }

@@ -17,15 +17,19 @@ from tests.helpers import assert_same_rows, run_sql, settings, write_inputs
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 PARTITIONS = 16
-JOBS_THAT_MEET_CONTRACTS = [
+JOBS_WITH_SPREAD_JOINS = [
     "build_transactions",
     "claim_frequency_by_year",
     "claims_outside_cover",
+    "compact_ledger",
     "enrich_by_lookup",
+    "explain_conflicts",
     "join_on_contract_id",
+    "primary_key_offenders",
     "publish_by_source_system",
     "quarantine_conflicts",
     "reconcile_claims_to_transactions",
+    "repair_missing_digests",
     "retry_parked_claims",
     "transaction_key_collisions",
     "unmatched_claims",
@@ -68,6 +72,12 @@ def test_a_spread_join_equals_a_plain_one_and_is_balanced(rows, others, how):
     assert largest_share(spread) < 2 / PARTITIONS < 0.3 < largest_share(plain)
 
 
+@pytest.mark.usefixtures("fixed_partitions")
+def test_identical_rows_are_spread_too(spark, others):
+    copies = spark.range(32_000, numPartitions=32).select(F.lit(7).cast("bigint").alias("key"))
+    assert largest_share(joins.spread_join(copies, others, ["key"], "left_semi")) < 4 / PARTITIONS
+
+
 @pytest.mark.usefixtures("fixed_partitions")
 def test_keys_of_different_types_still_match(rows, others):
     narrow = others.withColumn("key", F.col("key").cast("int"))
@@ -75,12 +85,13 @@ def test_keys_of_different_types_still_match(rows, others):
 
 
 def test_only_frequent_keys_are_busy(rows):
-    assert len(joins.busy_keys(rows, ["key"])) == 2
-    assert joins.busy_keys(rows, ["id"]) == joins.busy_keys(rows.limit(0), ["key"]) == []
+    sample = joins.sample_of(rows)
+    assert len(joins.busy_keys(sample, ["key"])) == 2
+    assert joins.busy_keys(sample, ["id"]) == joins.busy_keys(sample.limit(0), ["key"]) == []
 
 
 def test_nothing_is_sampled_when_the_contracts_are_broadcast(spark, data_root, monkeypatch):
-    monkeypatch.setattr(joins, "busy_keys", lambda rows, keys: pytest.fail("the claims were sampled"))
+    monkeypatch.setattr(joins, "busy_keys", lambda sample, keys: pytest.fail("the claims were sampled"))
     transactions_of(*read_tables(spark, f"{data_root}/sf0.01", "claims", "contracts"))
 
 
@@ -94,4 +105,4 @@ def test_jobs_return_the_same_with_salted_keys(spark, tmp_path, monkeypatch):
         assert_same_rows(jobs[job](spark, data).select(expected.column_names), expected)
 
     with settings(spark, NO_BROADCAST), ThreadPoolExecutor(6) as pool:
-        list(pool.map(compare, JOBS_THAT_MEET_CONTRACTS))
+        list(pool.map(compare, JOBS_WITH_SPREAD_JOINS))

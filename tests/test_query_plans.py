@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from claimflow.operators.transactions import transactions_of
 from claimflow.plans import ledger, matching, quality, reports, steps
+from claimflow.schemas import CLAIMS, CONTRACT_KEY
 from claimflow.sources.tables import read_tables
 from tests.helpers import settings
 
@@ -45,6 +46,13 @@ def test_transactions_take_one_join_and_one_python_step(spark, data, explain, th
     assert ["source_system", "contract_id"] in columns_read(plan)
 
 
+def test_salting_adds_no_shuffle_and_keeps_the_scans_narrow(spark, data_root, explain):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = explain(transactions_of(*read_tables(spark, f"{data_root}/sf0.1", "claims", "contracts")))
+    assert "_salt" in plan and operators(plan).count("Exchange") == 2
+    assert columns_read(plan) == [[name for name in CLAIMS.names if name != "source_system"], CONTRACT_KEY]
+
+
 @pytest.mark.parametrize("job", [ledger.audit_ledger_digests, ledger.dedupe_against_ledger])
 def test_a_filter_on_a_digest_does_not_compute_it_twice(spark, data, explain, job):
     assert operators(explain(job(spark, data))).count("ArrowEvalPython") == 1
