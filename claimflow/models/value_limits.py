@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.operators.joins import spread_join
 from claimflow.schemas import TRANSACTION_CLASS
 from claimflow.sources.parquet import materialize
 
@@ -54,7 +55,7 @@ def _clip(values: DataFrame, groups: DataFrame, sigmas: float) -> DataFrame:
     shift = F.sum(rows * offset) / F.sum(rows)
     variance = F.greatest(F.sum(rows * offset * offset) / F.sum(rows) - shift * shift, F.lit(0.0))
     measured = (
-        values.join(groups, "group")
+        spread_join(values, groups, ["group"], spread_by="x")
         .where(x.between(F.col("low"), F.col("high")))
         .groupBy("group", "all_rows")
         .agg(

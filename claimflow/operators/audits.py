@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.missing import names_where
 from claimflow.functions.money import total
-from claimflow.operators.joins import lookup_table, spread_join
+from claimflow.operators.joins import absent_from, lookup_table, spread_join
 from claimflow.schemas import LEDGER, TRANSACTION_KEY_BY_DIGEST, TRANSACTION_PAYLOAD
 from claimflow.sources.parquet import materialize
 
@@ -51,13 +51,10 @@ def orphans(ledger: DataFrame, contracts: DataFrame) -> DataFrame:
 
     The ledger keeps a label in place of the policy system, so a contract of any system counts.
     """
-    return (
-        ledger.groupBy(F.col("contract_source_system_id").alias("contract_id"))
-        .agg(
-            F.count("*").alias("row_count"),
-            total("conformed_value").alias("total_value"),
-            F.min("batch_no").alias("first_batch_no"),
-            F.max("batch_no").alias("last_batch_no"),
-        )
-        .join(contracts.select("contract_id").distinct(), "contract_id", "left_anti")
+    booked = ledger.groupBy(F.col("contract_source_system_id").alias("contract_id")).agg(
+        F.count("*").alias("row_count"),
+        total("conformed_value").alias("total_value"),
+        F.min("batch_no").alias("first_batch_no"),
+        F.max("batch_no").alias("last_batch_no"),
     )
+    return absent_from(booked, contracts, ["contract_id"])

@@ -7,7 +7,7 @@ from claimflow.functions.claim_ids import id_prefix, id_stem, stem_form, stem_nu
 from claimflow.functions.codes import transaction_direction
 from claimflow.functions.md4 import md4_hex
 from claimflow.functions.money import total
-from claimflow.operators.joins import lookup_table, possible_repeats
+from claimflow.operators.joins import lookup_table, possible_repeats, spread_join
 from claimflow.operators.matching import matched_claims
 from claimflow.schemas import CLAIM_KEY
 from claimflow.sources.parquet import materialize
@@ -19,7 +19,7 @@ def key_map(claims: DataFrame) -> DataFrame:
     counted = claims.where(claim_id.isNotNull()).groupBy(claim_id).agg(F.count("*").alias("claim_rows"))
     ids = materialize(counted.withColumn("stem", id_stem(claim_id)))
     shared = lookup_table(ids, ["stem"], F.count("*").alias("ids")).where(F.col("ids") > 1)
-    return ids.join(shared, "stem", "left").select(
+    return spread_join(ids, shared, ["stem"], "left").select(
         claim_id,
         id_prefix(claim_id).alias("prefix"),
         stem,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimflow.functions import codes
 from claimflow.functions.money import as_total
 from claimflow.operators.components import connected_components
-from claimflow.operators.joins import all_present, lookup_table, possible_repeats
+from claimflow.operators.joins import all_present, lookup_table, possible_repeats, spread_join
 from claimflow.operators.matching import as_named_by_claims, join_contracts
 from claimflow.schemas import CLAIM_CONTRACT, CLAIM_KEY
 from claimflow.sources.parquet import materialize
@@ -51,7 +51,8 @@ def outside_cover(claims: DataFrame, contracts: DataFrame) -> DataFrame:
         .drop("longest")
     )
     distances = _days_to_nearest_period(doubtful, periods).where(F.col("days_outside") > 0)
-    return doubtful.join(distances, [*CLAIM_CONTRACT, "day"]).select(*claims.columns, F.col("days_outside").cast("int"))
+    outside = spread_join(doubtful, distances, [*CLAIM_CONTRACT, "day"])
+    return outside.select(*claims.columns, F.col("days_outside").cast("int"))
 
 
 def _days_to_nearest_period(losses: DataFrame, periods: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def double_entries(claims: DataFrame, max_gap_days: int) -> DataFrame:
     start = F.when(gap.isNull() | (gap > max_gap_days), F.col("date_of_loss"))
     clusters = entries.select(*loss, "date_of_loss").distinct().withColumn("first_loss", F.max(start).over(by_date))
     return (
-        entries.join(clusters, [*loss, "date_of_loss"])
+        spread_join(entries, clusters, [*loss, "date_of_loss"])
         .groupBy(*loss, "first_loss")
         .agg(
             F.max("date_of_loss").alias("last_loss"),
@@ -109,11 +110,11 @@ def linked_groups(claims: DataFrame) -> DataFrame:
     # Linking a claim's contracts to one of them connects them as well as all their pairs would.
     shares = materialize(possible_repeats(rows, claim).distinct()).withColumn("a", contract)
     hubs = lookup_table(shares, claim, F.min("a").alias("b"))
-    links = shares.join(hubs, claim).where(F.col("a") != F.col("b")).select("a", "b").distinct()
+    links = spread_join(shares, hubs, claim).where(F.col("a") != F.col("b")).select("a", "b").distinct()
 
     members = materialize(connected_components(links))
     groups = lookup_table(members, ["label"], F.min("node").alias("lowest"), F.count("*").alias("size"))
-    linked = members.join(groups, "label").select("node.*", "lowest", "size")
+    linked = spread_join(members, groups, ["label"]).select("node.*", "lowest", "size")
     lowest = F.coalesce("lowest", contract)
     return (
         rows.select(CLAIM_CONTRACT)

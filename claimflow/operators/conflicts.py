@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.claim_ids import claim_digest
 from claimflow.functions.codes import DEFAULT_LABEL
-from claimflow.operators.joins import all_present, lookup_table, sample_of, spread_join
+from claimflow.operators.joins import absent_from, all_present, lookup_table, sample_of, spread_join
 from claimflow.operators.matching import with_match_flag
 from claimflow.operators.transactions import DEFAULT_RULES, MappingRules, to_transactions
 from claimflow.schemas import ARRIVAL_ORDER, TRANSACTION_PAYLOAD, TRANSACTIONS
@@ -125,10 +125,7 @@ def first_new_arrivals(arrivals: DataFrame, stored: DataFrame, label: str = DEFA
     """The first arrival of each key that is not stored yet, with its number of ``copies``."""
     key = ["contract_id", "nse_id"]
     first = F.min(F.struct(*ARRIVAL_ORDER, "claim_id", "amount"))
-    return (
-        with_incoming_key(arrivals)
-        .groupBy(key)
-        .agg(first.alias("first"), F.count("*").alias("copies"))
-        .join(stored_keys(stored, label).distinct(), key, "left_anti")
-        .select(*key, "first.arrival_id", "first.batch_no", "first.claim_id", "first.amount", "copies")
+    incoming = with_incoming_key(arrivals).groupBy(key).agg(first.alias("first"), F.count("*").alias("copies"))
+    return absent_from(incoming, stored_keys(stored, label), key).select(
+        *key, "first.arrival_id", "first.batch_no", "first.claim_id", "first.amount", "copies"
     )

@@ -34,10 +34,9 @@ def spread_join(
     row to the same place.
     """
     scatter = F.spark_partition_id() if spread_by is None else F.hash(F.spark_partition_id(), rows[spread_by])
-    # Keys of different types can be equal and still hash differently.
-    can_salt = not rows.isStreaming and rows.select(*keys).dtypes == others.select(*keys).dtypes
     busy = []
-    if can_salt and not _fits_a_broadcast(others):
+    # Keys of different types can be equal and still hash differently, so they are never salted.
+    if not rows.isStreaming and not _fits_a_broadcast(others) and _types(rows, keys) == _types(others, keys):
         busy = busy_keys(sample_of(rows.select(*keys)) if sample is None else sample, keys)
     if not busy:
         return rows.join(others, list(keys), how)
@@ -67,6 +66,10 @@ def _fits_a_broadcast(rows: DataFrame) -> bool:
     return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _types(rows: DataFrame, columns: Sequence[str]) -> list[tuple[str, str]]:
+    return rows.select(*columns).dtypes
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -86,7 +89,17 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
 def with_flag(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add whether ``others`` has a row with the same keys. Null keys never match."""
     found = lookup_table(others, keys).withColumn(name, F.lit(True))
-    return rows.join(found, list(keys), "left").select(*rows.columns, F.isnotnull(name).alias(name))
+    return spread_join(rows, found, keys, "left").select(*rows.columns, F.isnotnull(name).alias(name))
+
+
+def absent_from(groups: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of an aggregate, grouped by ``keys``, whose keys ``others`` lacks.
+
+    An anti join says the same, but Spark may move it ahead of the aggregation, where it can send all
+    rows of a busy key to one task.
+    """
+    found = others.select(*keys).distinct().withColumn("_found", F.lit(True))
+    return groups.join(found, list(keys), "left").where(F.isnull("_found")).select(groups.columns)
 
 
 def with_repeat_flag(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.operators.joins import spread_join
 from claimflow.schemas import LONG, table
 from claimflow.sources.parquet import read_parquet, write_table
 
@@ -42,7 +43,7 @@ class KeySummary:
         """Add ``maybe_stored``, which is true for every summarised key and for few others."""
         asked = rows.withColumns({"word": _word(self.word_count), "wanted": _bits()})
         all_set = F.col("bits").bitwiseAND(F.col("wanted")).eqNullSafe(F.col("wanted"))
-        return asked.join(self.words, "word", "left").select(*rows.columns, all_set.alias("maybe_stored"))
+        return spread_join(asked, self.words, ["word"], "left").select(*rows.columns, all_set.alias("maybe_stored"))
 
 
 def _word(word_count: int) -> Column:

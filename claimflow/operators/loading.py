@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.times import utc_month
 from claimflow.operators.conflicts import decide_arrivals, quarantined
+from claimflow.operators.joins import absent_from
 from claimflow.operators.transactions import DEFAULT_RULES, MappingRules
 from claimflow.schemas import ARRIVAL_ORDER, LEDGER, TRANSACTION_KEY
 from claimflow.sources.folders import scratch_block
@@ -83,12 +84,8 @@ def backfill(ledger: Ledger, exported: DataFrame) -> DataFrame:
     """Insert the earliest exported line of each key that the ledger lacks, and return those lines."""
     values = [name for name in exported.columns if name not in TRANSACTION_KEY]
     earliest_first = F.struct(F.isnull("system_timestamp"), "system_timestamp", "line_id")
-    missing = (
-        exported.groupBy(TRANSACTION_KEY)
-        .agg(F.min_by(F.struct(*values), earliest_first).alias("line"))
-        .join(ledger.transactions().select(TRANSACTION_KEY).distinct(), TRANSACTION_KEY, "left_anti")
-        .select(*TRANSACTION_KEY, "line.*")
-    )
+    earliest = exported.groupBy(TRANSACTION_KEY).agg(F.min_by(F.struct(*values), earliest_first).alias("line"))
+    missing = absent_from(earliest, ledger.transactions(), TRANSACTION_KEY).select(*TRANSACTION_KEY, "line.*")
     inserted = materialize(in_batch(missing, BACKFILL_BATCH).select("line_id", *LEDGER.names))
     if not inserted.isEmpty():
         change = Change(ledger)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.money import total
 from claimflow.functions.times import utc_month
-from claimflow.operators.joins import all_present, lookup_table, spread_join, with_flag
+from claimflow.operators.joins import absent_from, all_present, lookup_table, spread_join, with_flag
 from claimflow.schemas import CLAIM_CONTRACT
 from claimflow.sources.parquet import materialize
 
@@ -93,7 +93,7 @@ def join_coverage(claims: DataFrame, contracts: DataFrame) -> DataFrame:
 def explain_unmatched(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     """The claims that match nothing, with the nearest miss as the ``reason``."""
     unmatched = join_contracts(claims, lookup_table(as_named_by_claims(contracts), CLAIM_CONTRACT), "left_anti")
-    unmatched = unmatched.withColumn("spelling", _plain_spelling("contract_source_system"))
+    unmatched = materialize(unmatched).withColumn("spelling", _plain_spelling("contract_source_system"))
     spellings = contracts.select("contract_id", _plain_spelling("source_system").alias("spelling"))
     unmatched = with_flag(unmatched, spellings, ["contract_id", "spelling"], "misspelled")
     unmatched = with_flag(unmatched, contracts, ["contract_id"], "id_exists")
@@ -118,7 +118,7 @@ def suggest_contracts(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     """
     known = as_named_by_claims(contracts).select(CLAIM_CONTRACT).distinct()
     named = claims.where(all_present(CLAIM_CONTRACT)).groupBy(CLAIM_CONTRACT).agg(F.count("*").alias("claim_rows"))
-    broken = materialize(named.join(known, CLAIM_CONTRACT, "left_anti"))
+    broken = materialize(absent_from(named, known, CLAIM_CONTRACT))
 
     # An inner join lets Spark broadcast the broken ids when they are few, and move no known id.
     near = _with_masks(known).withColumnRenamed("contract_id", "candidate")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.operators import checks
+from claimflow.operators.joins import spread_join
 from claimflow.operators.matching import join_coverage, matched_claims
 from claimflow.operators.transactions import DEFAULT_RULES, MappingRules, to_transactions, transactions_of
 from claimflow.schemas import (
@@ -129,7 +130,7 @@ def publish_each_system(
     on_claims = checks.run_checks(claims.select("*", named_system), "claims", [checks.primary_key(CLAIM_KEY)], by)
     report = (
         checks.run_checks(contracts, "contracts", [checks.primary_key(CONTRACT_KEY)], by)
-        .union(on_claims.join(contracts.select(by).distinct(), by, "left_semi"))
+        .union(on_claims.join(contracts.select(by).distinct(), by))
         .union(checks.run_checks(staged, "transactions", on_output, by))
     )
     report = write_table(report, f"{folder}/checks")
@@ -142,7 +143,7 @@ def publish_each_system(
 
 def _replace_system_folders(staged: DataFrame, systems: DataFrame, folder: str, zone: str) -> DataFrame:
     spark = staged.sparkSession
-    lines = staged.join(systems, "run_system", "left_semi").select(
+    lines = spread_join(staged, systems, ["run_system"], "left_semi").select(
         "run_system", json_line(TRANSACTIONS.names, zone).alias("line")
     )
     # Spark replaces only the folders that it writes to. A system with nothing to publish writes one
@@ -154,4 +155,4 @@ def _replace_system_folders(staged: DataFrame, systems: DataFrame, folder: str,
     make_folder(spark, folder)
     published = read_json_lines(spark, folder, table(table(run_system=TEXT), TRANSACTIONS))
     # A folder name cannot tell '' from null, and no run has a null system.
-    return published.fillna({"run_system": ""}).join(systems, "run_system", "left_semi")
+    return spread_join(published.fillna({"run_system": ""}), systems, ["run_system"], "left_semi")

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimflow.operators.joins import spread_join
 from claimflow.sources.parquet import materialize
 
 _RANDOM_BITS = 52
@@ -28,7 +29,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     """
     hashed = rows.withColumn("row_hash", F.xxhash64(F.lit(seed), *rows.columns))
     winners = materialize(_draw(hashed.select(*strata, "row_hash"), strata, size).select("row_hash"))
-    drawn = _draw(hashed.join(winners, "row_hash", "left_semi"), strata, size)
+    drawn = _draw(spread_join(hashed, winners, ["row_hash"], "left_semi"), strata, size)
 
     stratum = F.struct(*strata).alias("stratum")
     sizes = rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimflow.functions import codes
 from claimflow.functions.claim_ids import claim_digest, id_stem, stem_number
 from claimflow.functions.times import run_clock, whole_seconds
+from claimflow.operators.joins import spread_join
 from claimflow.operators.matching import matched_claims, pair_with_contracts
 from claimflow.schemas import CONTRACT_KEY
 
@@ -65,7 +66,7 @@ def labelled_transactions(
 ) -> DataFrame:
     """One transaction per matched claim, under its system's label or else the default one."""
     labels = source_systems.withColumnRenamed("source_system", "contract_source_system")
-    labelled = matched_claims(claims, contracts).join(labels, "contract_source_system", "left")
+    labelled = matched_claims(spread_join(claims, labels, ["contract_source_system"], "left"), contracts)
     columns = {
         **transaction_columns(rules),
         "contract_source_system": F.coalesce("source_label", F.lit(rules.label)),

@@ -33,7 +33,7 @@ def repair_digests(ledger: DataFrame) -> DataFrame:
     wanted_key = [*TRANSACTION_CONTRACT, "candidate"]
     wanted = lookup_table(broken, wanted_key, F.count("*").alias("claimants"))
     holders = spread_join(intact.withColumnRenamed("nse_id", "candidate"), wanted, wanted_key, "left_semi")
-    judged = with_flag(broken.join(wanted, wanted_key, "left"), holders, wanted_key, "is_taken")
+    judged = with_flag(spread_join(broken, wanted, wanted_key, "left"), holders, wanted_key, "is_taken")
     repair = (
         F.when(F.isnull("candidate"), "no_number")
         .when(F.col("is_taken") | (F.col("claimants") > 1), "collision")
@@ -60,7 +60,7 @@ def compact(ledger: DataFrame) -> DataFrame:
         .select(*TRANSACTION_KEY, *TRANSACTION_PAYLOAD, "earliest.batch_no", "earliest.system_timestamp", "copies")
     )
     conflicts = lookup_table(kept, TRANSACTION_KEY, F.count("*").alias("versions")).where(F.col("versions") > 1)
-    flagged = kept.join(conflicts, TRANSACTION_KEY, "left").select(
+    flagged = spread_join(kept, conflicts, TRANSACTION_KEY, "left").select(
         *LEDGER.names, "copies", F.isnotnull("versions").alias("in_conflict")
     )
     untouched = keyed.where(~F.col("may_repeat")).select(ledger.columns).union(ledger.where(is_keyless))

@@ -20,17 +20,20 @@ PARTITIONS = 16
 JOBS_WITH_SPREAD_JOINS = [
     "build_transactions",
     "claim_frequency_by_year",
+    "claim_key_map",
     "claims_outside_cover",
     "compact_ledger",
     "enrich_by_lookup",
     "explain_conflicts",
     "join_on_contract_id",
+    "label_by_source_system",
     "primary_key_offenders",
     "publish_by_source_system",
     "quarantine_conflicts",
     "reconcile_claims_to_transactions",
     "repair_missing_digests",
     "retry_parked_claims",
+    "suspected_duplicate_claims",
     "transaction_key_collisions",
     "unmatched_claims",
 ]

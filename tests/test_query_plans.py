@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from claimflow.operators.transactions import transactions_of
-from claimflow.plans import ledger, matching, quality, reports, steps
+from claimflow.plans import audits, ledger, matching, quality, reports, steps
 from claimflow.schemas import CLAIMS, CONTRACT_KEY
 from claimflow.sources.tables import read_tables
 from tests.helpers import settings
@@ -58,6 +58,12 @@ def test_a_filter_on_a_digest_does_not_compute_it_twice(spark, data, explain, jo
     assert operators(explain(job(spark, data))).count("ArrowEvalPython") == 1
 
 
+def test_an_aggregate_is_not_joined_before_it_is_reduced(spark, data, explain):
+    steps_taken = operators(explain(audits.orphaned_transactions(spark, data)))
+    assert steps_taken[: steps_taken.index("Exchange")].count("HashAggregate") == 1
+    assert "HashAggregate" not in steps_taken[steps_taken.index("BroadcastHashJoin") :]
+
+
 def test_join_coverage_reads_only_keys(spark, data, explain):
     assert columns_read(explain(matching.check_join_coverage(spark, data))) == [
         ["contract_id"],
