@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.sources.parquet import materialize
+from claimflow.sources.sizes import fits_a_broadcast, shuffle_partitions
 
 # A key is busy if it holds one in a thousand sampled rows, so there are at most a thousand busy keys.
 _BUSY_ONE_IN = 1000
@@ -36,7 +37,7 @@ def spread_join(
     scatter = F.spark_partition_id() if spread_by is None else F.hash(F.spark_partition_id(), rows[spread_by])
     busy = []
     # Keys of different types can be equal and still hash differently, so they are never salted.
-    if not rows.isStreaming and not _fits_a_broadcast(others) and _types(rows, keys) == _types(others, keys):
+    if not rows.isStreaming and not fits_a_broadcast(others) and _types(rows, keys) == _types(others, keys):
         busy = busy_keys(sample_of(rows.select(*keys)) if sample is None else sample, keys)
     if not busy:
         return rows.join(others, list(keys), how)
@@ -60,20 +61,10 @@ def busy_keys(sample: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, count in sightings.items() if count >= enough]
 
 
-def _fits_a_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark, going by its size estimate, will broadcast ``rows`` of its own accord."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def _types(rows: DataFrame, columns: Sequence[str]) -> list[tuple[str, str]]:
     return rows.select(*columns).dtypes
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key, to be joined on ``keys`` to a table in which a key may be very frequent.
 

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimflow.operators.joins import shuffle_partitions
 from claimflow.sources.parquet import materialize
+from claimflow.sources.sizes import shuffle_partitions
 
 MAX_GROUP_ROWS = 100_000
 _SAMPLED_ROWS_AT_LIMIT = 400

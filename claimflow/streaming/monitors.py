@@ -11,19 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from claimflow.functions.codes import transaction_direction
 from claimflow.functions.money import as_total, total
 from claimflow.functions.times import utc_date
-from claimflow.operators.joins import (
-    SALTS_PER_PARTITION,
-    all_present,
-    busy_keys,
-    lookup_table,
-    sample_of,
-    shuffle_partitions,
-)
+from claimflow.operators.joins import SALTS_PER_PARTITION, all_present, busy_keys, lookup_table, sample_of
 from claimflow.operators.matching import as_named_by_claims, join_contracts
 from claimflow.operators.ordered import MAX_GROUP_ROWS, OrderedGroups, RunningTotal
 from claimflow.schemas import ARRIVAL_ORDER, CLAIM_CONTRACT, DATE, INT, LONG, MONEY_TOTAL, TEXT, table
 from claimflow.sources.folders import create_text, exists, make_folder, read_text, scratch_block
 from claimflow.sources.parquet import materialize, read_parquet
+from claimflow.sources.sizes import shuffle_partitions
 from claimflow.streaming.storage import EpochTable, MergedTable
 from claimflow.streaming.stream import Stream
 
