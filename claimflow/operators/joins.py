@@ -26,19 +26,20 @@ def spread_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which no key of ``rows`` burdens a single task.
 
-    If ``others`` is too large to broadcast, a sample of ``rows`` finds the busy keys; pass a cheaper
-    ``sample`` if ``rows`` are costly to compute. The rows of those keys are salted, and ``others``
-    repeats what it holds for them once per salt.
+    If ``others`` is too large to broadcast, a sample of ``rows`` finds the busy keys. Their rows are
+    salted, and ``others`` repeats what it holds for them once per salt. Pass a ``sample`` of similar
+    rows if these are costly to compute, or are a stream, which cannot be sampled ahead of time.
 
     The salt comes from a row's partition, which spreads even identical rows, and more finely from the
     column ``spread_by``. Neither depends on the order of rows, so a task that is run again sends each
     row to the same place.
     """
     scatter = F.spark_partition_id() if spread_by is None else F.hash(F.spark_partition_id(), rows[spread_by])
-    busy = []
+    if sample is None and not rows.isStreaming:
+        sample = sample_of(rows.select(*keys))
     # Keys of different types can be equal and still hash differently, so they are never salted.
-    if not rows.isStreaming and not fits_a_broadcast(others) and _types(rows, keys) == _types(others, keys):
-        busy = busy_keys(sample_of(rows.select(*keys)) if sample is None else sample, keys)
+    may_salt = sample is not None and not fits_a_broadcast(others) and _types(rows, keys) == _types(others, keys)
+    busy = busy_keys(sample, keys) if may_salt else []
     if not busy:
         return rows.join(others, list(keys), how)
     salts = F.when(F.xxhash64(*keys).isin(busy), shuffle_partitions(rows) * SALTS_PER_PARTITION).otherwise(1)

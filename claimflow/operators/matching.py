@@ -23,12 +23,16 @@ def as_named_by_claims(contracts: DataFrame) -> DataFrame:
 
 
 def join_contracts(
-    claims: DataFrame, contracts: DataFrame, how: str = "inner", spread_by: str = "claim_id"
+    claims: DataFrame,
+    contracts: DataFrame,
+    how: str = "inner",
+    spread_by: str = "claim_id",
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join claims to rows that name a contract as claims do. A busy contract is spread over all tasks."""
     # With the id first, sorting nearly always compares just one number.
     keys = ["contract_id", "contract_source_system"]
-    joined = spread_join(claims, contracts, keys, how, spread_by)
+    joined = spread_join(claims, contracts, keys, how, spread_by, sample)
     return joined.select(*claims.columns, *[name for name in joined.columns if name not in claims.columns])
 
 
@@ -41,9 +45,10 @@ def pair_with_contracts(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     return join_contracts(claims, terms)
 
 
-def matched_claims(claims: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The claims that match at least one contract row, each once."""
-    return join_contracts(claims, lookup_table(as_named_by_claims(contracts), CLAIM_CONTRACT), "left_semi")
+def matched_claims(claims: DataFrame, contracts: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """The claims that match at least one contract row, each once. A stream needs a ``sample`` to be salted."""
+    known = lookup_table(as_named_by_claims(contracts), CLAIM_CONTRACT)
+    return join_contracts(claims, known, "left_semi", sample=sample)
 
 
 def with_match_flag(claims: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -143,7 +143,7 @@ def publish_each_system(
 
 def _replace_system_folders(staged: DataFrame, systems: DataFrame, folder: str, zone: str) -> DataFrame:
     spark = staged.sparkSession
-    lines = spread_join(staged, systems, ["run_system"], "left_semi").select(
+    lines = spread_join(staged, systems, ["run_system"], "left_semi", spread_by="nse_id").select(
         "run_system", json_line(TRANSACTIONS.names, zone).alias("line")
     )
     # Spark replaces only the folders that it writes to. A system with nothing to publish writes one

@@ -66,10 +66,10 @@ def labelled_transactions(
 ) -> DataFrame:
     """One transaction per matched claim, under its system's label or else the default one."""
     labels = source_systems.withColumnRenamed("source_system", "contract_source_system")
-    labelled = matched_claims(spread_join(claims, labels, ["contract_source_system"], "left"), contracts)
+    labelled = spread_join(claims, labels, ["contract_source_system"], "left", spread_by="claim_id")
     columns = {
         **transaction_columns(rules),
         "contract_source_system": F.coalesce("source_label", F.lit(rules.label)),
         "label_found": F.isnotnull("source_label"),
     }
-    return labelled.select([value.alias(name) for name, value in columns.items()])
+    return matched_claims(labelled, contracts).select([value.alias(name) for name, value in columns.items()])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimflow.sources.folders import output_folder
 from claimflow.sources.ledger import Ledger
-from claimflow.sources.tables import read_table
+from claimflow.sources.tables import read_table, read_tables
 from claimflow.streaming.loads import ClaimFeedStream, LedgerStream, TransactionStream
 from claimflow.streaming.monitors import ContractAlertStream, DailyTotalStream, LateContractStream
 from claimflow.streaming.stream import Stream, replay
@@ -21,7 +21,8 @@ from claimflow.streaming.versions import DistinctClaimStream, LatestClaimStream
 
 def stream_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn arriving claims into transactions, appending each exactly once."""
-    stream = TransactionStream(spark, output_folder(spark, out_dir), read_table(spark, data_dir, "contracts"))
+    contracts, past_claims = read_tables(spark, data_dir, "contracts", "claim_batches")
+    stream = TransactionStream(spark, output_folder(spark, out_dir), contracts, past_claims)
     return _replay(stream, data_dir, F.col("batch_no"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from claimflow.functions.money import total
 from claimflow.operators.feeds import CLAIM_FEED, split_lines, type_lines
+from claimflow.operators.joins import sample_of
 from claimflow.operators.loading import load_batches
 from claimflow.operators.matching import matched_claims
 from claimflow.operators.transactions import DEFAULT_RULES, MappingRules, to_transactions
@@ -18,13 +19,24 @@ from claimflow.streaming.stream import Stream
 
 
 class TransactionStream(Stream):
-    """Appends one transaction per matched arrival to ``folder/transactions``, exactly once."""
+    """Appends one transaction per matched arrival to ``folder/transactions``, exactly once.
+
+    The contracts that are busy in ``past_claims`` are spread over all tasks.
+    """
 
     _SCHEMA = table(table(arrival_id=LONG, batch_no=INT), TRANSACTIONS)
 
-    def __init__(self, spark: SparkSession, folder: str, contracts: DataFrame, rules: MappingRules = DEFAULT_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        contracts: DataFrame,
+        past_claims: DataFrame | None = None,
+        rules: MappingRules = DEFAULT_RULES,
+    ):
         super().__init__(spark, folder)
         self._contracts = contracts
+        self._sample = None if past_claims is None else sample_of(past_claims)
         self._rules = rules
 
     def read(self) -> DataFrame:
@@ -32,7 +44,7 @@ class TransactionStream(Stream):
         return read_parquet(self.spark, f"{self.folder}/transactions", self._SCHEMA)
 
     def _sink(self, arrivals: DataFrame) -> DataStreamWriter:
-        matched = matched_claims(arrivals, self._contracts)
+        matched = matched_claims(arrivals, self._contracts, self._sample)
         transactions = to_transactions(matched, ["arrival_id", "batch_no"], self._rules, F.current_timestamp())
         return transactions.writeStream.format("parquet").option("path", f"{self.folder}/transactions")
 

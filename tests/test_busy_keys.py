@@ -33,6 +33,8 @@ JOBS_WITH_SPREAD_JOINS = [
     "reconcile_claims_to_transactions",
     "repair_missing_digests",
     "retry_parked_claims",
+    "stream_claims_meet_contracts",
+    "stream_transactions",
     "suspected_duplicate_claims",
     "transaction_key_collisions",
     "unmatched_claims",
