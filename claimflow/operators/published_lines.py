@@ -71,7 +71,8 @@ def _typed(value: Column, kind: DataType) -> Column:
     if kind == TIME:
         return parse_offset_time(json_string(value))
     if kind == MONEY:
-        return F.when(F.round(json_number(value), MONEY.scale) == json_number(value), value.try_cast(MONEY))
+        stored = value.try_cast(MONEY)
+        return F.when(stored == json_number(value), stored)
     return json_integer(value).try_cast(kind)
 
 
