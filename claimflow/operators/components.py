@@ -2,12 +2,14 @@
 
 In each step every node joins the neighbour that ranks first in a fresh pseudo-random order, and the
 nodes that chose alike become one. The graph shrinks by a constant factor per step, so even a long
-chain takes only logarithmically many, and no step ever holds a component in one task.
+chain takes only logarithmically many, and no step ever holds a component in one task. The joins salt
+a hub's edges and the members of a large component.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.operators.joins import sample_of, spread_join
 from claimflow.sources.parquet import materialize
 
 
@@ -20,10 +22,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         steps.append(choices)
         edges = materialize(_contract(edges, choices))
 
-    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    labels = steps.pop() if steps else edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
     for choices in reversed(steps):
         merged = labels.select(F.col("node").alias("label"), F.col("label").alias("final"))
-        labels = choices.join(merged, "label", "left").select("node", F.coalesce("final", "label").alias("label"))
+        followed = spread_join(choices, merged, ["label"], "left", spread_by="node")
+        labels = followed.select("node", F.coalesce("final", "label").alias("label"))
     return labels
 
 
@@ -37,8 +40,10 @@ def _choose(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, choices: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        relabelled = edges.join(choices.withColumnRenamed("node", end), end)
-        edges = relabelled.drop(end).withColumnRenamed("label", end)
-    between_groups = edges.where(F.col("a") != F.col("b"))
+    relabelled = edges
+    for end, other in (("a", "b"), ("b", "a")):
+        chosen = choices.withColumnRenamed("node", end)
+        joined = spread_join(relabelled, chosen, [end], spread_by=other, sample=sample_of(edges))
+        relabelled = joined.drop(end).withColumnRenamed("label", end)
+    between_groups = relabelled.where(F.col("a") != F.col("b"))
     return between_groups.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

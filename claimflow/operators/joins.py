@@ -13,7 +13,6 @@ _BUSY_ONE_IN = 1000
 _SAMPLED_SHARE = 0.01
 _MIN_SIGHTINGS = 20
 SALTS_PER_PARTITION = 4
-_SALT = "_salt"
 
 
 def spread_join(
@@ -43,9 +42,18 @@ def spread_join(
     if not busy:
         return rows.join(others, list(keys), how)
     salts = F.when(F.xxhash64(*keys).isin(busy), shuffle_partitions(rows) * SALTS_PER_PARTITION).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(scatter, salts))
-    repeated = others.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    salt = spare_name("_salt", rows, others)
+    salted = rows.withColumn(salt, F.pmod(scatter, salts))
+    repeated = others.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)
+
+
+def spare_name(name: str, *tables: DataFrame) -> str:
+    """``name``, lengthened until none of the tables has such a column."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def sample_of(rows: DataFrame) -> DataFrame:
