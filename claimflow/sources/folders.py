@@ -65,6 +65,12 @@ def scratch_block(spark: SparkSession) -> Iterator[None]:
             files.cancelDeleteOnExit(path)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and host, so that it means the same outside the JVM."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     files, path = _locate(spark, folder)
     files.mkdirs(path)
