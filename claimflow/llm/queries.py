@@ -7,18 +7,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.bpe import Vocabulary, encode_texts
+from claimflow.llm.html_extraction import extract_main_text
+from claimflow.llm.kneser_ney import score_texts, train_language_model
 from claimflow.llm.labels import in_fold
 from claimflow.llm.mixing import mix_sources
 from claimflow.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from claimflow.llm.quality_rules import apply_quality_rules
 from claimflow.llm.simhash import near_duplicate_groups
+from claimflow.llm.top_k import quantized, top_inner_products
+from claimflow.llm.toxicity import fit_toxicity_model, score_toxicity
+from claimflow.llm.warc_captures import assemble_captures, metadata_field, with_originals
+from claimflow.llm.warc_files import PAGE_ID_FIELD, read_records, write_archives
 from claimflow.llm.words import word_count
+from claimflow.sources.folders import scratch_folder
 from claimflow.sources.parquet import materialize
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 # As (folds, fold): the documents whose labels or words a model never learns from.
+LANGUAGE_MODEL_HOLDOUT = (10, 0)
 QUALITY_HOLDOUT = (3, 1)
+TOXICITY_HOLDOUT = (5, 0)
+
+# What nearest_by_inner_product returns, by brute force, in DuckDB's SQL.
+TOP_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id % 50 = 0 AND v.vec_id <> q.vec_id
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 5
+"""
+
+# What warc_round_trip returns, without any archive, in DuckDB's SQL.
+PAYLOAD_DIGESTS_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, unhex(sha1(coalesce(html, '')))::BIT::VARCHAR AS bits,
+           min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id
+    FROM pages
+)
+SELECT page_id, payload_bytes,
+       array_to_string(list_transform(range(32), lambda i:
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[5 * i + 1:5 * i + 5])::INT + 1]), '') AS payload_digest,
+       if(page_id = first_id, 'response', 'revisit') AS record_type, nullif(first_id, page_id) AS refers_to
+FROM payloads
+"""
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,6 +81,36 @@ def train_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return fit_quality_model(docs.where(learnable), read_corpus_table(spark, data_dir, "labels").where(learnable))
 
 
+def nearest_by_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product in steps of 1/256."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", quantized(F.col("embedding"), 256).alias("embedding"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, and its length in code points."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "container", "consensus")
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive the pages in ``out_dir``, and tell from the archives what was stored for each.
+
+    A page whose payload an earlier page has is a revisit, and ``refers_to`` names that page.
+    """
+    archives = write_archives(read_corpus_table(spark, data_dir, "pages"), out_dir or scratch_folder(spark))
+    records = materialize(read_records(archives, keep_payloads=False))
+    captures = with_originals(materialize(assemble_captures(records)))
+    stored = F.coalesce("original.response", "response")
+    return captures.select(
+        metadata_field(F.col("metadata"), PAGE_ID_FIELD).cast("long").alias("page_id"),
+        stored["payload_bytes"].alias("payload_bytes"),
+        stored["payload_digest"].alias("payload_digest"),
+        "response.record_type",
+        metadata_field(F.col("original.metadata"), PAGE_ID_FIELD).cast("long").alias("refers_to"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, in at most three epochs."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -58,6 +126,15 @@ def line_frequency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "n_removed_lines", "n_removed_words")
 
 
+def kneser_ney_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of all but the held-out tenth."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = docs.withColumn("held_out", in_fold("doc_id", *LANGUAGE_MODEL_HOLDOUT))
+    model = train_language_model(docs.where(~F.col("held_out")), order=3)
+    scored = score_texts(docs, model).withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and the SHA-256 of its ids and of what they decode to."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -73,6 +150,14 @@ def kernel_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", in_fold("doc_id", *QUALITY_HOLDOUT).alias("held_out"), "score", "predicted")
 
 
+def restored_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic; ``held_out`` marks those whose label was not used."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold("doc_id", *TOXICITY_HOLDOUT)
+    scored = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id in its group of near-duplicates."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)

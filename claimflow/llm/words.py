@@ -20,7 +20,7 @@ def word_count(text: str) -> Column:
 class Words:
     """The words of several texts, in order, as positions in a list of the distinct ones."""
 
-    distinct: list[bytes]
+    distinct: np.ndarray
     positions: np.ndarray
     per_text: np.ndarray
 
@@ -32,7 +32,8 @@ class Words:
         filled = pc.greater(pc.binary_length(words), 0)
         encoded = words.filter(filled).dictionary_encode()
         owners = pc.list_parent_indices(split).filter(filled).to_numpy()
-        return cls(encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), np.bincount(owners, minlength=len(texts)))
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        return cls(distinct, encoded.indices.to_numpy(), np.bincount(owners, minlength=len(texts)))
 
 
 def words_in_repeated_windows(words: list[bytes], width: int = 3) -> int:
