@@ -130,7 +130,7 @@ def readings(previous: str, character: str) -> list[tuple[str, float]]:
 def suspect_spans(text: str) -> list[tuple[int, int]]:
     """The words that mix letters with lookalikes or have a letter three times, and the spelled-out ones.
 
-    Closing exclamation marks and runs of three equal symbols are decoration, not letters.
+    Closing exclamation marks, lone bars and runs of three equal symbols are decoration, not letters.
     """
     points = code_points(f"\n\n\n{text}\n\n\n")
     letter = _SYMBOL_OF.take(points, mode="clip") > 0
@@ -139,7 +139,7 @@ def suspect_spans(text: str) -> list[tuple[int, int]]:
     decoration = (tripled | _before(tripled) | _after(tripled)) & ((points < ord("0")) | (points > ord("9")))
     lookalike &= ~decoration & ((points != ord("!")) | _after(letter))
     glyph = letter | lookalike
-    single = glyph & ~_before(glyph) & ~_after(glyph)
+    single = glyph & ~_before(glyph) & ~_after(glyph) & (points != ord("|"))
     gap = separator & _before(single) & _after(single)
     suspect = (lookalike & (_before(letter) | _after(letter))) | (letter & (tripled | (_before(gap) & _after(gap))))
     suspect |= lookalike & _before(gap) & _after(gap) & (_before(_before(letter)) | _after(_after(letter)))

@@ -84,7 +84,7 @@ def write_archives(
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file`` of every ``.warc`` and ``.warc.gz`` archive below a folder."""
     listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    return listing.load(folder).select(F.col("path").alias("file"))
+    return listing.load(folder).select(F.col("_metadata.file_path").alias("file"))
 
 
 def read_records(archives: DataFrame, keep_payloads: bool = True) -> DataFrame:
