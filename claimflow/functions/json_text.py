@@ -1,63 +1,86 @@
-"""Strict reading of JSON objects that are stored as text."""
+"""Strict and exact reading of JSON objects that are stored as text.
+
+Spark's parsers either lose a value's kind or turn its digits into a double. So every string and number
+is first rewritten as a string that begins with a letter for its kind, and the text is then read as a
+map of strings. The rewriting turns no malformed text into a well-formed one.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "claimflow.end-of-text"
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_NEXT_NUMBER = rf'\G((?:"{_IN_STRING}"|[^"0-9-]++)*+)({_NUMBER})(?!\s*+:)'
+_STRING_MARK, _NUMBER_MARK, _NULL = "$", "#", "null"
+# No name in a rewritten text can equal this one, since all of them begin with a mark.
+_END = "end"
 
 
 def with_json_fields(rows: DataFrame, text: str, name: str = "fields") -> DataFrame:
-    """Add the top-level fields of a JSON text as a map from name to variant.
+    """Add the top-level fields of a JSON text as a map, whose values the other functions here read.
 
-    The map is null unless the text is exactly one well-formed object. Numbers stay exact, a JSON
+    The map is null unless the text is exactly one well-formed object. Numbers keep their digits, a JSON
     null differs from an absent field, and of a repeated name the last value counts.
     """
+    marked = F.regexp_replace(text, f'"({_IN_STRING})"', f'"\\{_STRING_MARK}$1"')
+    marked = F.regexp_replace(marked, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     # Spark stops reading after the first value. Inside an array it has to read on to the end mark,
     # which exposes whatever trails the object.
-    wrapped = F.concat(F.lit("["), F.col(text), F.lit(f',{{"{_END_MARK}":0}}]'))
+    wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{_END}":0}}]'))
     values = F.col(name)
-    is_one_object = (F.array_size(values) == 2) & F.map_contains_key(F.get(values, 1), _END_MARK)
+    is_one_object = (F.array_size(values) == 2) & F.map_contains_key(F.get(values, 1), _END)
     return (
-        rows.withColumn(name, F.from_json(wrapped, "array<map<string,variant>>", _STANDARD_JSON))
-        .withColumn(name, F.when(is_one_object, F.get(values, 0)))
-        .withColumn(name, _without_repeated_names(F.col(name)))
+        rows.withColumn(name, F.from_json(wrapped, "array<map<string,string>>", _STANDARD_JSON))
+        .withColumn(name, F.when(is_one_object, F.map_entries(F.get(values, 0))))
+        .withColumn(name, F.map_from_entries(F.transform(_last_of_each_name(values), _unmarked_name)))
     )
 
 
-def _without_repeated_names(fields: Column) -> Column:
-    names = F.map_keys(fields)
-    last_entries = F.filter(
-        F.map_entries(fields),
-        lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"]),
-    )
-    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(fields)
+def _last_of_each_name(entries: Column) -> Column:
+    names = entries["key"]
+    last = F.filter(entries, lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"]))
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), last).otherwise(entries)
+
+
+def _unmarked_name(entry: Column) -> Column:
+    return F.struct(F.substr(entry["key"], F.lit(2)), F.coalesce(entry["value"], F.lit(_NULL)))
 
 
 def json_field(fields: Column, name: str) -> Column:
-    """The value of a field as a variant; null if the field is absent."""
+    """The value of a field; null if the field is absent."""
     return F.try_element_at(fields, F.lit(name))
 
 
 def json_kind(value: Column) -> Column:
     """string, number, null or other, which covers objects, arrays and booleans."""
-    spark_type = F.substring(F.schema_of_variant(value), 1, 4)
-    kinds = {"STRI": "string", "BIGI": "number", "DECI": "number", "DOUB": "number", "VOID": "null"}
-    kind_of = F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair])
-    return F.coalesce(F.try_element_at(kind_of, spark_type), F.lit("other"))
+    return (
+        F.when(value.startswith(_STRING_MARK), "string")
+        .when(value.startswith(_NUMBER_MARK), "number")
+        .when(value == _NULL, "null")
+        .otherwise("other")
+    )
 
 
 def json_string(value: Column) -> Column:
     """The text of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
 
 
 def json_integer(value: Column) -> Column:
     """A JSON integer that fits 64 bits; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.regexp_extract(value, f"^{_NUMBER_MARK}(-?[0-9]+)$", 1).try_cast("bigint")
 
 
-def json_number(value: Column) -> Column:
-    """A JSON number as an exact, wide decimal; null for any other value."""
-    return F.when(json_kind(value) == "number", value.try_cast("string").try_cast("decimal(38,20)"))
+def json_decimal(value: Column, kind: DecimalType) -> Column:
+    """A JSON number that ``kind`` holds without rounding; null for any other value."""
+    whole, fraction, exponent = (
+        F.regexp_extract(value, r"([0-9]+)\.?([0-9]*)[eE]?([+-]?[0-9]*)", group) for group in (1, 2, 3)
+    )
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+    decimals = F.length(digits) - F.length(whole) - shift
+    fits = decimals.between(-kind.precision, kind.scale)
+    number = F.when(digits == "", F.lit("0")).when(fits, F.substr(value, F.lit(2)))
+    return F.when(value.startswith(_NUMBER_MARK), number).try_cast(kind)

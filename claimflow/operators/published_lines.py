@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from claimflow.functions.json_text import (
+    json_decimal,
     json_field,
     json_integer,
     json_kind,
-    json_number,
     json_string,
     with_json_fields,
 )
@@ -19,6 +19,7 @@ from claimflow.functions.missing import is_missing
 from claimflow.functions.parsing import parse_iso_date, parse_offset_time
 from claimflow.operators.joins import with_evaluated
 from claimflow.schemas import DATE, MONEY, TEXT, TIME, TRANSACTIONS
+from claimflow.sources.parquet import materialize
 
 PUBLISHED_FIELDS = [name.upper() for name in TRANSACTIONS.names]
 _VALUE_KINDS = ("string", "number", "null", "other")
@@ -41,7 +42,7 @@ def read_published(lines: DataFrame) -> DataFrame:
 
     def is_unreadable(name: str) -> Column:
         value = F.col(f"{name}_json")
-        return F.isnull(name) & value.isNotNull() & ~F.is_variant_null(value)
+        return F.isnull(name) & value.isNotNull() & (json_kind(value) != "null")
 
     lacks_key = (
         is_missing(F.col("contract_source_system"))
@@ -71,8 +72,7 @@ def _typed(value: Column, kind: DataType) -> Column:
     if kind == TIME:
         return parse_offset_time(json_string(value))
     if kind == MONEY:
-        stored = value.try_cast(MONEY)
-        return F.when(stored == json_number(value), stored)
+        return json_decimal(value, MONEY)
     return json_integer(value).try_cast(kind)
 
 
@@ -86,7 +86,7 @@ def field_drift(lines: DataFrame) -> DataFrame:
     objects = with_evaluated(with_json_fields(lines, "json_line"), "object", F.col("fields"))
     # Every object also yields one nameless entry, so the same pass counts the objects themselves.
     entries = F.array_append(F.map_entries("object"), F.lit(None))
-    counts = (
+    counts = materialize(
         objects.select(F.explode(entries).alias("entry"))
         .groupBy(F.col("entry.key").alias("field_name"), json_kind(F.col("entry.value")).alias("kind"))
         .count()
