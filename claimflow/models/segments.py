@@ -12,7 +12,8 @@ PROFILE = ["log_count", "mean_log_value", "reinsurance_share"]
 
 # Below this, a feature's spread is the rounding noise of averaging equal values.
 _CONSTANT_SPREAD = 1e-12
-_MAX_ITERATIONS = 200
+# Lloyd's algorithm always settles, so only the tolerance ends it.
+_NO_ITERATION_LIMIT = 2**31 - 1
 _CENTRE_TOLERANCE = 0.005
 
 
@@ -51,7 +52,7 @@ def _fit(points: DataFrame, segments: int, seed: int, init_steps: int) -> KMeans
         k=segments,
         seed=seed,
         initSteps=init_steps,
-        maxIter=_MAX_ITERATIONS,
+        maxIter=_NO_ITERATION_LIMIT,
         tol=_CENTRE_TOLERANCE,
         predictionCol="segment",
     )

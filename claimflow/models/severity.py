@@ -1,49 +1,69 @@
 """A multiplicative table of mean transaction values, fitted by the method of marginal totals.
 
-Spark reduces the ledger to one cell per type, direction and year. Only that table of a few hundred
-cells is collected, and it is balanced with NumPy.
+The cells, one per type, direction and year, stay in Spark. Only the three vectors of factors come to
+the driver. Each sweep scales the factors of one kind after the other to their actual totals, and
+Anderson acceleration (Walker and Ni, 2011) saves most of the sweeps.
 """
 
+from collections.abc import Callable
+from functools import reduce
+from operator import add
+
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.schemas import TRANSACTION_CLASS
+from claimflow.sources.parquet import materialize
 
 FACTORS = [*TRANSACTION_CLASS, "business_year"]
 
-# Far more than any real table has: reaching it means that a code column holds free text.
-MAX_CELLS = 1_000_000
-_TOLERANCE = 1e-12
-_MAX_SWEEPS = 1_000_000
+_TOLERANCE = 1e-11
+_REMEMBERED_SWEEPS = 12
 
 
 def severity_table(ledger: DataFrame) -> DataFrame:
     """Each cell's actual mean beside the product of factors that reproduces every marginal total."""
     mean = F.sum("conformed_value").cast("double") / F.count("*")
-    cells = (
+    cells = materialize(
         ledger.where((F.col("conformed_value") > 0) & F.isnotnull("business_date"))
         .groupBy(*TRANSACTION_CLASS, F.year("business_date").alias("business_year"))
         .agg(F.count("*").alias("row_count"), mean.alias("actual_mean"))
     )
-    table = cells.limit(MAX_CELLS + 1).toArrow()
-    if table.num_rows > MAX_CELLS:
-        raise ValueError(f"the ledger has more than {MAX_CELLS} combinations of {', '.join(FACTORS)}")
-    levels = [pc.rank(table[name], tiebreaker="dense").to_numpy().astype(np.int64) - 1 for name in FACTORS]
-    fitted = _balance(levels, table["row_count"].to_numpy(), table["actual_mean"].to_numpy())
-    return ledger.sparkSession.createDataFrame(table.append_column("fitted_mean", pa.array(fitted, pa.float64())))
-
-
-def _balance(levels: list[np.ndarray], rows: np.ndarray, means: np.ndarray) -> np.ndarray:
-    """Scale the cells of each level to its actual total, factor by factor, until nothing moves."""
-    targets = [np.bincount(level, rows * means) for level in levels]
-    fitted = np.ones(len(rows))
-    for _ in range(_MAX_SWEEPS):
-        before = fitted
-        for level, target in zip(levels, targets):
-            fitted = fitted * (target / np.bincount(level, rows * fitted))[level]
-        if np.allclose(fitted, before, rtol=_TOLERANCE, atol=0):
-            return fitted
-    raise ArithmeticError("the severity table did not converge")
+    levels = F.array(*[F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in FACTORS])
+    totals = cells.groupBy(F.explode(levels).alias("level")).agg(F.sum(F.col("row_count") * F.col("actual_mean")))
+    actual = dict(totals.collect())
+    if not actual:
+        return cells.withColumn("fitted_mean", F.col("actual_mean"))
+    places = {level: place for place, level in enumerate(actual)}
+
+    def fitted_mean(logs: np.ndarray) -> Column:
+        by_level = F.map_from_arrays(F.lit(list(places)), F.lit(logs))
+        return F.exp(reduce(add, [by_level[levels[kind]] for kind in range(len(FACTORS))]))
+
+    def sweep(logs: np.ndarray) -> np.ndarray:
+        logs = logs.copy()
+        for kind in range(len(FACTORS)):
+            for level, fitted in cells.groupBy(levels[kind]).agg(F.sum(F.col("row_count") * fitted_mean(logs))).collect():
+                logs[places[level]] += np.log(actual[level] / np.float64(fitted))
+        return logs
+
+    return cells.withColumn("fitted_mean", fitted_mean(_fixed_point(sweep, np.zeros(len(places)))))
+
+
+def _fixed_point(sweep: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
+    """Sweep until nothing moves. A guess from the last sweeps is kept only if it moves less than they did."""
+    results = [sweep(start)]
+    moves = [results[0] - start]
+    while np.abs(moves[-1]).max() > _TOLERANCE:
+        guess = results[-1]
+        if len(results) > 1:
+            mix = np.linalg.lstsq(np.diff(moves, axis=0).T, moves[-1])[0]
+            guess = guess - mix @ np.diff(results, axis=0)
+        with np.errstate(all="ignore"):
+            result = sweep(guess)
+        if len(results) > 1 and not np.linalg.norm(result - guess) < np.linalg.norm(moves[-1]):
+            results, moves = results[-1:], moves[-1:]
+        else:
+            results, moves = [*results, result][-_REMEMBERED_SWEEPS:], [*moves, result - guess][-_REMEMBERED_SWEEPS:]
+    return results[-1]
