@@ -1,4 +1,4 @@
-"""The command line: ``python -m claimflow JOB --data DIR [--out DIR] [--set NAME=VALUE ...]``."""
+"""The command line: ``python -m claimflow JOB --data DIR... [--out DIR] [--set NAME=VALUE ...]``."""
 
 import argparse
 import dataclasses
@@ -66,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if asked.result or (asked.out and not stores_its_output):
         result = write_table(result, f"{asked.result or asked.out}/{asked.job}")
     result.show(asked.show, truncate=40)
-    refused = "published" in result.columns and not result.first().published
+    refused = {"published", "check_name"} <= set(result.columns) and not result.first().published
     return NOT_PUBLISHED if refused else 0
 
 
@@ -76,7 +76,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         prog="claimflow", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
     parser.add_argument("job", choices=sorted(jobs), metavar="JOB", help="one of the jobs below")
-    parser.add_argument("--data", required=True, metavar="DIR", help="folder of the input tables")
+    parser.add_argument("--data", required=True, nargs="+", metavar="DIR", help="folders to look in for each input")
     parser.add_argument("--out", metavar="DIR", help="folder for the tables that the job writes, or for its report")
     parser.add_argument("--result", metavar="DIR", help="also store the rows that the job returns, in DIR/JOB")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job")

@@ -33,6 +33,12 @@ def must_equal(check_name: str, column_name: str, observed: Column, expected: Co
     return _result(check_name, column_name, observed, F.lit(expected), status)
 
 
+def each_must_equal(check_name: str, column_name: str, observed: Column, expected: Column) -> Column:
+    """A check that reports the sums of two columns, and fails if they differ in any row."""
+    status = F.when(F.count_if(observed != expected) == 0, "pass").otherwise("fail")
+    return _result(check_name, column_name, *[F.coalesce(F.sum(it), F.lit(0)) for it in (observed, expected)], status)
+
+
 def row_count(expected: Column | int) -> Column:
     return must_equal("row_count", WHOLE_TABLE, F.count("*"), expected)
 

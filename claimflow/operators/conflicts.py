@@ -1,6 +1,6 @@
 """Which incoming transactions are new, which are copies, and which conflict."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from claimflow.functions.claim_ids import claim_digest
 from claimflow.functions.codes import DEFAULT_LABEL
 from claimflow.operators.joins import absent_from, all_present, lookup_table, sample_of, spread_join
 from claimflow.operators.matching import with_match_flag
+from claimflow.operators.narrowing import narrowed
 from claimflow.operators.transactions import DEFAULT_RULES, MappingRules, to_transactions
 from claimflow.schemas import ARRIVAL_ORDER, TRANSACTION_PAYLOAD, TRANSACTIONS
 from claimflow.schemas import TRANSACTION_KEY_BY_DIGEST as KEY
@@ -31,43 +32,37 @@ def decide_arrivals(
     - ``conflict_in_batch``: its batch holds several payloads for its key.
     - ``added``: it is its batch's first arrival with the key; the later ones are duplicates.
 
-    The result equals that of loading the batches one by one, but ``stored`` is read only once. Most
-    keys occur a single time and are simply added; hashes of the keys find the few that are contested.
+    The result equals that of loading the batches one by one, but ``stored`` is read only once, and only
+    its rows with an arriving key are shuffled. Most keys occur a single time and are simply added.
     """
-    key_hash = F.xxhash64(*KEY).alias("key_hash")
-
-    def hashes_of(claims: DataFrame) -> DataFrame:
-        return to_transactions(claims, rules=rules).select(key_hash)
-
-    counts = materialize(hashes_of(arrivals).groupBy("key_hash").count())
-    # Sampling would be a second pass over the ledger, so adaptive execution balances this join.
-    rivals = stored.select(key_hash, *KEY, _payload()).join(counts, "key_hash", "left_semi")
-    rivals = materialize(rivals.drop("key_hash").distinct())
-    contested = counts.where(F.col("count") > 1).select("key_hash").union(rivals.select(key_hash))
-
-    incoming = spread_join(
-        to_transactions(with_match_flag(arrivals, contracts), [*_ARRIVAL, "matched"], rules).select("*", key_hash),
-        lookup_table(contested, ["key_hash"]).withColumn("contested", F.lit(True)),
-        ["key_hash"],
-        "left",
-        spread_by="arrival_id",
-        sample=hashes_of(sample_of(arrivals)),
-    )
-    plain_outcome = (
-        F.when(~F.col("matched"), "unmatched").when(F.isnull("nse_id"), "null_key").when(F.isnull("contested"), "added")
-    )
-    incoming = materialize(incoming.select(*_ARRIVAL, *TRANSACTIONS.names, plain_outcome.alias("outcome")))
-    is_open = F.isnull("outcome")
-    return incoming.where(~is_open).union(materialize(_settle(incoming.where(is_open), rivals)))
+    incoming = materialize(to_transactions(with_match_flag(arrivals, contracts), [*_ARRIVAL, "matched"], rules))
+    is_keyed = F.col("matched") & F.isnotnull("nse_id")
+    keyed = incoming.where(is_keyed).withColumn("key_hash", key_hash())
+    counts = materialize(keyed.groupBy("key_hash").count())
+    rivals = narrowed(stored.where(F.isnotnull("nse_id")), key_hash(), counts).select(*KEY, payload().alias("payload"))
+    rivals = materialize(rivals.distinct())
+    contested = counts.where(F.col("count") > 1).select("key_hash").union(rivals.select(key_hash()))
+
+    join = partial(spread_join, keyed, lookup_table(contested, ["key_hash"]), ["key_hash"], spread_by="arrival_id")
+    decided = [
+        incoming.where(~is_keyed).withColumn("outcome", F.when(F.col("matched"), "null_key").otherwise("unmatched")),
+        join(how="left_anti").withColumn("outcome", F.lit("added")),
+        materialize(_settle(materialize(join(how="left_semi").drop("key_hash", "matched")), rivals)),
+    ]
+    return reduce(DataFrame.union, [rows.select(*_ARRIVAL, *TRANSACTIONS.names, "outcome") for rows in decided])
+
+
+def key_hash() -> Column:
+    return F.xxhash64(*KEY)
 
 
-def _payload() -> Column:
-    return F.struct(*TRANSACTION_PAYLOAD).alias("payload")
+def payload() -> Column:
+    return F.struct(*TRANSACTION_PAYLOAD)
 
 
 def _settle(contenders: DataFrame, rivals: DataFrame) -> DataFrame:
-    """Fill in the ``outcome`` of matched, keyed arrivals. ``rivals`` are the stored payloads of their keys."""
-    offers = contenders.select("*", _payload())
+    """Add the ``outcome`` of matched, keyed arrivals. ``rivals`` are the stored payloads of their keys."""
+    offers = contenders.withColumn("payload", payload())
     winner = F.col("winner")
     won_earlier = winner["batch_no"] < F.col("batch_no")
     outcome = (
@@ -81,7 +76,7 @@ def _settle(contenders: DataFrame, rivals: DataFrame) -> DataFrame:
     )
     join = partial(spread_join, how="left", spread_by="arrival_id", sample=sample_of(offers))
     compared = join(offers, rivals.withColumn("is_copy", F.lit(True)), [*KEY, "payload"])
-    return join(compared, _holders(offers, rivals), KEY).withColumn("outcome", outcome).select(contenders.columns)
+    return join(compared, _holders(offers, rivals), KEY).select(*contenders.columns, outcome.alias("outcome"))
 
 
 def _holders(offers: DataFrame, rivals: DataFrame) -> DataFrame:
@@ -126,6 +121,7 @@ def first_new_arrivals(arrivals: DataFrame, stored: DataFrame, label: str = DEFA
     key = ["contract_id", "nse_id"]
     first = F.min(F.struct(*ARRIVAL_ORDER, "claim_id", "amount"))
     incoming = with_incoming_key(arrivals).groupBy(key).agg(first.alias("first"), F.count("*").alias("copies"))
-    return absent_from(incoming, stored_keys(stored, label), key).select(
+    incoming = materialize(incoming.withColumn("key_hash", F.xxhash64(*key)))
+    return absent_from(incoming, narrowed(stored_keys(stored, label), F.xxhash64(*key), incoming), key).select(
         *key, "first.arrival_id", "first.batch_no", "first.claim_id", "first.amount", "copies"
     )

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.operators.joins import spread_join
+from claimflow.operators.narrowing import bloom_bits
 from claimflow.schemas import LONG, table
 from claimflow.sources.parquet import read_parquet, write_table
 
 _KEY = ["contract_id", "nse_id"]
 _KEYS_PER_WORD = 4
-_BITS_PER_KEY = 5
 _SCHEMA = table(word=LONG, bits=LONG, word_count=LONG)
 
 
@@ -51,9 +51,4 @@ def _word(word_count: int) -> Column:
 
 
 def _bits() -> Column:
-    positions = F.xxhash64(F.lit("bits"), *_KEY)
-    bits = F.lit(0).cast(LONG)
-    for index in range(_BITS_PER_KEY):
-        position = F.shiftright(positions, 6 * index).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast(LONG), position))
-    return bits
+    return bloom_bits(F.xxhash64(F.lit("bits"), *_KEY))

@@ -32,13 +32,16 @@ def monthly_totals(ledger: DataFrame) -> DataFrame:
     levels = ["business_month", "transaction_direction", "transaction_type"]
     depth = len(levels) - F.bit_count(F.grouping_id())
     measures = {
-        "row_count": F.count("*"),
+        "row_count": F.sum("rows"),
         "contract_count": F.count_distinct(*TRANSACTION_CONTRACT),
-        "total_value": total("conformed_value"),
-        "largest_value": F.max("conformed_value"),
+        "total_value": total("value"),
+        "largest_value": F.max("largest"),
     }
+    # The rollup repeats each row once per depth, so the rows of a contract are summed first.
     return (
         ledger.withColumn("business_month", F.trunc("business_date", "month"))
+        .groupBy(*levels, *TRANSACTION_CONTRACT)
+        .agg(F.count("*").alias("rows"), F.sum("conformed_value").alias("value"), F.max("conformed_value").alias("largest"))
         .rollup(*levels)
         .agg(depth.alias("depth"), *[value.alias(name) for name, value in measures.items()])
         .select("depth", *levels, *measures)

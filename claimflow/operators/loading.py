@@ -1,4 +1,4 @@
-"""Changes to the stored ledger: loading batches, backfilling and archiving."""
+"""Changes to the stored ledger: loading batches, backfilling, mending and archiving."""
 
 from datetime import date
 
@@ -6,12 +6,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions.times import utc_month
-from claimflow.operators.conflicts import decide_arrivals, quarantined
-from claimflow.operators.joins import absent_from
+from claimflow.operators.conflicts import decide_arrivals, key_hash, quarantined
+from claimflow.operators.history import merge_contracts
+from claimflow.operators.joins import absent_from, lookup_table
+from claimflow.operators.matching import as_named_by_claims, join_contracts
+from claimflow.operators.narrowing import narrowed
 from claimflow.operators.transactions import DEFAULT_RULES, MappingRules
-from claimflow.schemas import ARRIVAL_ORDER, LEDGER, TRANSACTION_KEY
+from claimflow.schemas import CLAIM_CONTRACT, CLAIMS, CONTRACTS, LEDGER, TRANSACTION_KEY
+from claimflow.sources.batches import batch_checksums, row_hash, unfinished
 from claimflow.sources.folders import scratch_block
-from claimflow.sources.ledger import ACTIVE, ARCHIVE, OUTCOMES, QUARANTINE, Change, Ledger
+from claimflow.sources.ledger import (
+    ACTIVE,
+    ARCHIVE,
+    KNOWN_CONTRACTS,
+    OUTCOMES,
+    PARKED,
+    QUARANTINE,
+    Change,
+    Ledger,
+    year_of,
+)
 from claimflow.sources.parquet import materialize
 
 BACKFILL_BATCH = 0
@@ -50,20 +64,29 @@ def stage_batches(
 ) -> Change | None:
     """Write what the arrivals add to the ledger and its quarantine, without committing it.
 
-    An arrival that a finished batch has decided is not decided again, which makes a resubmitted
-    batch harmless. Returns None if nothing is left to decide.
+    A finished batch is known by its claims, whatever ids they got on landing, and is skipped as a whole.
+    If its claims have changed, nothing is written and ``ChangedBatchError`` is raised. Returns None if no
+    batch is new.
     """
-    batches = set(batch_numbers(arrivals))
-    resubmitted = batches & ledger.finished_batches
-    if resubmitted:
-        decided = ledger.read(OUTCOMES).where(F.col("batch_no").isin(resubmitted))
-        arrivals = arrivals.join(decided, ARRIVAL_ORDER, "left_anti")
-    if not batches or (resubmitted == batches and arrivals.isEmpty()):
+    new = _new_batches(ledger, _contents(arrivals, CLAIMS.names))
+    if not new:
         return None
+    decisions = decide_arrivals(arrivals.where(F.col("batch_no").isin(list(new))), contracts, ledger.transactions(), rules)
+    added = decisions.where(F.col("outcome") == "added").withColumn("arrived_batch_no", F.col("batch_no"))
+    return _staged(ledger, decisions, added, new)
 
-    decisions = decide_arrivals(arrivals, contracts, ledger.transactions(), rules)
+
+def _contents(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select("batch_no", row_hash(columns).alias("content"))
+
+
+def _new_batches(ledger: Ledger, contents: DataFrame) -> dict[int, str]:
+    return unfinished(batch_checksums(contents.distinct(), ["content"]), ledger.finished_batches, ledger.folder)
+
+
+def _staged(ledger: Ledger, decisions: DataFrame, added: DataFrame, batches: dict[int, str]) -> Change:
     change = Change(ledger)
-    change.append(ACTIVE, decisions.where(F.col("outcome") == "added"))
+    change.append(ACTIVE, added)
     change.append(QUARANTINE, quarantined(decisions))
     change.append(OUTCOMES, decisions)
     change.finished_batches |= batches
@@ -80,12 +103,54 @@ def load_batches(
         change.commit()
 
 
+def load_with_contracts(
+    ledger: Ledger,
+    arrivals: DataFrame,
+    changes: DataFrame,
+    opening_contracts: DataFrame,
+    rules: MappingRules = DEFAULT_RULES,
+) -> None:
+    """Load batches of contract changes and of claims, going on from the contracts that the ledger keeps.
+
+    A claim is loaded in the first batch, from its own on, in which its contract is known, and is parked
+    until then. Contracts, parked claims, transactions and quarantine change in one commit. Finished
+    batches are treated as in :func:`stage_batches`.
+    """
+    new = _new_batches(ledger, _contents(arrivals, CLAIMS.names).union(_contents(changes, CONTRACTS.names)))
+    if not new:
+        return
+    batch_no, first_new = F.col("batch_no"), F.lit(min(new))
+    arrivals, changes = arrivals.where(batch_no.isin(list(new))), changes.where(batch_no.isin(list(new)))
+    known = ledger.read(KNOWN_CONTRACTS) if KNOWN_CONTRACTS.name in ledger.parts else opening_contracts
+    sightings = as_named_by_claims(changes.unionByName(in_batch(known, first_new), allowMissingColumns=True))
+
+    with scratch_block(ledger.spark):
+        since = materialize(lookup_table(sightings, CLAIM_CONTRACT, F.min("batch_no").alias("known_since")))
+        claims = arrivals.select(PARKED.schema.names).union(ledger.read(PARKED))
+        claims = materialize(join_contracts(claims, since, "left", spread_by="arrival_id"))
+        ready = claims.where(F.isnotnull("known_since")).withColumns(
+            {"arrived_batch_no": batch_no, "batch_no": F.greatest(batch_no, "known_since")}
+        )
+        contracts = since.withColumnRenamed("contract_source_system", "source_system")
+        decisions = decide_arrivals(ready, contracts, ledger.transactions(), rules)
+        # The copies of an added row were loaded with it, but may have been delivered earlier.
+        keys = [*TRANSACTION_KEY, "batch_no"]
+        origins = decisions.select(*keys, "arrival_id").join(ready.select("arrival_id", "arrived_batch_no"), "arrival_id")
+        earliest = origins.groupBy(keys).agg(F.min("arrived_batch_no").alias("arrived_batch_no"))
+        change = _staged(ledger, decisions, decisions.where(F.col("outcome") == "added").join(earliest, keys), new)
+        change.replace(KNOWN_CONTRACTS, merge_contracts(known, changes)[0])
+        change.replace(PARKED, claims.where(F.isnull("known_since")))
+    change.commit()
+
+
 def backfill(ledger: Ledger, exported: DataFrame) -> DataFrame:
     """Insert the earliest exported line of each key that the ledger lacks, and return those lines."""
     values = [name for name in exported.columns if name not in TRANSACTION_KEY]
     earliest_first = F.struct(F.isnull("system_timestamp"), "system_timestamp", "line_id")
     earliest = exported.groupBy(TRANSACTION_KEY).agg(F.min_by(F.struct(*values), earliest_first).alias("line"))
-    missing = absent_from(earliest, ledger.transactions(), TRANSACTION_KEY).select(*TRANSACTION_KEY, "line.*")
+    earliest = materialize(earliest.withColumn("key_hash", key_hash()))
+    stored = narrowed(ledger.transactions(), key_hash(), earliest)
+    missing = absent_from(earliest, stored, TRANSACTION_KEY).select(*TRANSACTION_KEY, "line.*")
     inserted = materialize(in_batch(missing, BACKFILL_BATCH).select("line_id", *LEDGER.names))
     if not inserted.isEmpty():
         change = Change(ledger)
@@ -94,18 +159,33 @@ def backfill(ledger: Ledger, exported: DataFrame) -> DataFrame:
     return inserted
 
 
+def replace_transactions(ledger: Ledger, rows: DataFrame) -> None:
+    """Commit a new version in which each row lies in the layer that its ``layer`` names."""
+    change = Change(ledger)
+    for layer in (ACTIVE, ARCHIVE):
+        change.replace(layer, rows.where(F.col("layer") == layer.name))
+    change.commit()
+
+
 def archive_before(ledger: Ledger, cutoff: date | str) -> None:
-    """Move the rows with a business date before ``cutoff`` to the archive. Undated rows stay."""
-    active = ledger.read(ACTIVE)
+    """Move the rows with a business date before ``cutoff`` to the archive. Undated rows stay.
+
+    Only the parts of the years before the cutoff are read, and only those of a year that it cuts
+    through are written back.
+    """
+    cutoff = date.fromisoformat(cutoff) if isinstance(cutoff, str) else cutoff
+    years = {part: year_of(part) for part in ledger.parts.get(ACTIVE.name, [])}
+    touched = [part for part, year in years.items() if year is not None and (year, 1, 1) < cutoff.timetuple()[:3]]
     is_old = F.col("business_date") < F.lit(cutoff).cast("date")
-    leaving = active.where(is_old)
+    leaving = ledger.read(ACTIVE, touched).where(is_old)
     if leaving.isEmpty():
         return
     change = Change(ledger)
-    archived = change.append(ARCHIVE, leaving.withColumn("archive_year", F.year("business_date")))
-    if not _hold_the_same_rows(archived, leaving):
+    if not _hold_the_same_rows(change.append(ARCHIVE, leaving), leaving):
         raise IncompleteArchiveError(f"the archive in {ledger.folder} differs from the rows it should hold")
-    change.replace(ACTIVE, active.where(~is_old | F.isnull("business_date")))
+    change.withdraw(ACTIVE, touched)
+    if cut_through := [part for part in touched if years[part] == cutoff.year]:
+        change.append(ACTIVE, ledger.read(ACTIVE, cut_through).where(~is_old))
     change.commit()
 
 

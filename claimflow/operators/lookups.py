@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions.claim_ids import id_stem
@@ -94,13 +94,23 @@ def read_replies(replies: DataFrame) -> DataFrame:
 
 
 def enrich(arrivals: DataFrame, contracts: DataFrame, service: Service, folder: str) -> DataFrame:
-    """Each matched arrival with the service's ``nse_id`` for its stem and the lookup's ``outcome``.
+    """Each matched arrival with the service's ``nse_id`` for its stem and the lookup's ``outcome``."""
+    asking = matched_claims(arrivals, contracts).select("arrival_id", "contract_id", lookup_text())
+    return with_service_keys(asking, service, folder)
 
-    Each distinct stem is asked for once. All answers go to ``folder/answers``, and the failed
+
+def lookup_text() -> Column:
+    """What the service is asked for a claim."""
+    return id_stem(F.col("claim_id")).alias("lookup_text")
+
+
+def with_service_keys(asking: DataFrame, service: Service, folder: str) -> DataFrame:
+    """Add ``nse_id`` and ``outcome`` to arrivals that have a ``lookup_text``.
+
+    Each distinct text is asked for once. All answers go to ``folder/answers``, and the failed
     lookups, with their text, status and error, to ``folder/failed_lookups``.
     """
-    stem = id_stem(F.col("claim_id")).alias("lookup_text")
-    asking = materialize(matched_claims(arrivals, contracts).select("arrival_id", "contract_id", stem))
+    asking = materialize(asking)
     replies = read_replies(service(asking.select("lookup_text").dropna().distinct()))
     outcome = (
         F.when(~F.col("replied"), "no_reply")

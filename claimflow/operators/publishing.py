@@ -3,11 +3,11 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from claimflow.operators import checks
-from claimflow.operators.joins import spread_join
+from claimflow.operators.lookups import Service, lookup_text, with_service_keys
 from claimflow.operators.matching import join_coverage, matched_claims
 from claimflow.operators.transactions import DEFAULT_RULES, MappingRules, to_transactions, transactions_of
 from claimflow.schemas import (
@@ -119,40 +119,70 @@ def publish_each_system(
     """Gate every policy system on its own, all in one pass, and return what was published.
 
     A passing system replaces its folder below ``folder/transactions``; a failing one keeps what it
-    had. The checks of all systems go to ``folder/checks``.
+    had. The checks of all systems go to ``folder/checks``; only those whose inputs pass are transformed.
     """
     by = ["run_system"]
     contracts = contracts.withColumn("run_system", F.col("source_system")).where(F.isnotnull("run_system"))
-    named_system = F.col("contract_source_system").alias("run_system")
-    staged = materialize(to_transactions(matched_claims(claims, contracts), [named_system], rules))
-
-    on_output = [checks.not_null(name) for name in REQUIRED_TRANSACTION_COLUMNS]
-    on_claims = checks.run_checks(claims.select("*", named_system), "claims", [checks.primary_key(CLAIM_KEY)], by)
-    report = (
-        checks.run_checks(contracts, "contracts", [checks.primary_key(CONTRACT_KEY)], by)
-        .union(on_claims.join(contracts.select(by).distinct(), by))
-        .union(checks.run_checks(staged, "transactions", on_output, by))
-    )
-    report = write_table(report, f"{folder}/checks")
-    verdicts = report.groupBy(by).agg(
+    claims = claims.withColumn("run_system", F.col("contract_source_system"))
+    on_contracts = checks.run_checks(contracts, "contracts", [checks.primary_key(CONTRACT_KEY)], by)
+    on_claims = checks.run_checks(claims, "claims", [checks.primary_key(CLAIM_KEY)], by)
+    on_inputs = materialize(on_contracts.union(on_claims.join(contracts.select(by).distinct(), by)))
+
+    is_sound = F.col("run_system").isin(list(_passing_systems(on_inputs)))
+    staged = materialize(to_transactions(matched_claims(claims.where(is_sound), contracts.where(is_sound)), by, rules))
+    on_output = checks.run_checks(staged, "transactions", list(map(checks.not_null, REQUIRED_TRANSACTION_COLUMNS)), by)
+    report = write_table(on_inputs.union(on_output), f"{folder}/checks")
+    return _replace_system_folders(staged, _passing_systems(report), f"{folder}/transactions", zone)
+
+
+def _passing_systems(report: DataFrame) -> dict[str, bool]:
+    """The systems without a failed check, each of which gets a folder, and whether they have transactions."""
+    verdicts = report.groupBy("run_system").agg(
+        F.bool_or(F.col("table_name") == "transactions").alias("has_rows"),
         F.bool_and(F.col("status") != "fail").alias("passed"),
-        F.bool_and(F.col("table_name") != "transactions").alias("is_idle"),
     )
-    return _replace_system_folders(staged, materialize(verdicts.where("passed")), f"{folder}/transactions", zone)
+    return dict(verdicts.where("passed").drop("passed").collect())
 
 
-def _replace_system_folders(staged: DataFrame, systems: DataFrame, folder: str, zone: str) -> DataFrame:
+def _replace_system_folders(staged: DataFrame, systems: dict[str, bool], folder: str, zone: str) -> DataFrame:
     spark = staged.sparkSession
-    lines = spread_join(staged, systems, ["run_system"], "left_semi", spread_by="nse_id").select(
-        "run_system", json_line(TRANSACTIONS.names, zone).alias("line")
-    )
-    # Spark replaces only the folders that it writes to. A system with nothing to publish writes one
-    # empty line, which readers skip, so that its outdated transactions go.
-    idle = systems.where("is_idle").select("run_system", F.lit("").alias("line"))
-    writer = lines.union(idle).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("run_system").text(folder)
+
+    def by_system(lines: DataFrame) -> DataFrameWriter:
+        return lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_system")
+
+    passed = staged.where(F.col("run_system").isin(list(systems)))
+    by_system(passed.select("run_system", json_line(TRANSACTIONS.names, zone))).text(folder)
+    # Spark replaces only the folders that it has a row for. Its CSV writer makes an empty file of a null.
+    if idle := [system for system, has_rows in systems.items() if not has_rows]:
+        nothing = spark.range(1).select(F.explode(F.lit(idle)).alias("run_system"), F.lit(None).cast("string"))
+        by_system(nothing).csv(folder)
 
     make_folder(spark, folder)
     published = read_json_lines(spark, folder, table(table(run_system=TEXT), TRANSACTIONS))
     # A folder name cannot tell '' from null, and no run has a null system.
-    return spread_join(published.fillna({"run_system": ""}), systems, ["run_system"], "left_semi")
+    return published.fillna({"run_system": ""}).where(F.col("run_system").isin(list(systems)))
+
+
+def publish_service_keyed(
+    arrivals: DataFrame,
+    contracts: DataFrame,
+    service: Service,
+    folder: str,
+    rules: MappingRules = DEFAULT_RULES,
+    zone: str = DEFAULT_ZONE,
+) -> DataFrame:
+    """Replace ``folder/transactions`` with the matched arrivals that the service gives a key.
+
+    The others go to ``folder/held``, with the lookup's outcome as their ``cause``, or ``no_digest`` if a
+    good reply held none. If the output fails a check, nothing is published and the run raises.
+    """
+    unkeyed = to_transactions(matched_claims(arrivals, contracts), ["arrival_id", lookup_text()], rules).drop("nse_id")
+    staged = materialize(with_service_keys(unkeyed, service, folder).withColumn("nse_id", F.nullif("nse_id", F.lit(""))))
+    keyed = staged.where(F.isnotnull("nse_id")).select(TRANSACTIONS.names)
+    if not checks.failures(write_table(check_transactions(keyed), f"{folder}/checks")).isEmpty():
+        raise RuntimeError(f"nothing was published; the failed checks are in {folder}/checks")
+
+    cause = F.when(F.col("outcome") == "ok", "no_digest").otherwise(F.col("outcome"))
+    held = write_table(staged.where(F.isnull("nse_id")).withColumn("cause", cause).drop("outcome"), f"{folder}/held")
+    published = write_json_lines(keyed, f"{folder}/transactions", zone).withColumn("published", F.lit(True))
+    return published.union(held.select(*TRANSACTIONS.names, F.lit(False)))

@@ -1,7 +1,7 @@
 """Estimates from summaries of fixed size, which need one scan and no shuffle of rows.
 
-Every task sketches its own rows. The sketches are merged in two steps, first within lanes and then
-across them, so that no single task receives the sketches of a whole cluster.
+Every task sketches its own rows. The sketches are merged in two steps, first within lanes or
+registers and then across them, so that no single task receives the sketches of a whole cluster.
 """
 
 from collections.abc import Sequence
@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from claimflow.functions.money import from_units, in_units
 from claimflow.operators.joins import all_present
 from claimflow.schemas import CLAIM_CONTRACT, CLAIM_KEY, TRANSACTION_CLASS
+from claimflow.sources.batches import row_hash
 
 PERCENTILES = (25, 50, 75, 95, 99)
 _LANES = 256
 
 # Sketch sizes, each for a typical error of a sixth or less of the tolerance in its function's text.
-_DISTINCT_LOG_BUCKETS = 14
+_REGISTERS = 1 << 14
+_REMAINDER_BITS = 48
 _QUANTILE_SKETCH_SIZE = 8192
 _TRACKED_CONTRACTS_PER_SHARE = 24
 
@@ -26,24 +28,33 @@ def _lane() -> Column:
     return (F.spark_partition_id() % _LANES).alias("lane")
 
 
-def _fingerprint(key: Sequence[str]) -> Column:
-    """A hash of the key that, unlike Spark's own, also depends on which of its parts are null."""
-    return F.xxhash64(*key, *[F.isnull(name) for name in key])
-
-
 def distinct_key_estimates(claims: DataFrame) -> DataFrame:
-    """The distinct claims and contracts of each named system and of all together, within 5%."""
+    """The distinct claims and contracts of each named system and of all together, within 5%.
+
+    A key's hash picks one of 16,384 registers, which keeps the smallest remainder that it has seen. The
+    estimate depends on those minima alone, so neither repeats nor the layout of the rows change it.
+    """
     keys = {"claim_keys": CLAIM_KEY, "contract_keys": CLAIM_CONTRACT}
-    lanes = claims.groupBy("contract_source_system", _lane()).agg(
-        F.count("*").alias("rows"),
-        *[F.hll_sketch_agg(_fingerprint(key), _DISTINCT_LOG_BUCKETS).alias(name) for name, key in keys.items()],
+    hashes = F.posexplode(F.array(*map(row_hash, keys.values()))).alias("kind", "hash")
+    registers = (
+        claims.select("contract_source_system", hashes)
+        .groupBy("contract_source_system", "kind", F.pmod("hash", F.lit(_REGISTERS)).alias("register"))
+        .agg(F.min(F.shiftrightunsigned("hash", 64 - _REMAINDER_BITS)).alias("least"), F.count("*").alias("rows"))
     )
+    overall = registers.groupBy("kind", "register").agg(F.min("least").alias("least"), F.sum("rows").alias("rows"))
+
+    def estimate(kind: int) -> Column:
+        """The likeliest number of keys, if each register's remainders are spread evenly."""
+        filled = F.count_if(F.col("kind") == kind)
+        unseen_range = F.sum(F.when(F.col("kind") == kind, F.col("least"))) / 2**_REMAINDER_BITS + _REGISTERS - filled
+        return F.coalesce(F.round(_REGISTERS * filled / unseen_range), F.lit(0)).cast("long")
+
     merged = [
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("claim_rows"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys],
+        F.coalesce(F.sum(F.when(F.col("kind") == 0, F.col("rows"))), F.lit(0)).alias("claim_rows"),
+        *[estimate(kind).alias(name) for kind, name in enumerate(keys)],
     ]
-    systems = lanes.groupBy(F.lit(False).alias("is_total"), "contract_source_system").agg(*merged)
-    return systems.unionByName(lanes.agg(F.lit(True).alias("is_total"), *merged), allowMissingColumns=True)
+    systems = registers.groupBy(F.lit(False).alias("is_total"), "contract_source_system").agg(*merged)
+    return systems.unionByName(overall.agg(F.lit(True).alias("is_total"), *merged), allowMissingColumns=True)
 
 
 def value_quantiles(ledger: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:

@@ -42,26 +42,28 @@ def repair_digests(ledger: DataFrame) -> DataFrame:
     repaired = judged.withColumns(
         {"repair": repair, "nse_id": F.when(repair == "filled", F.col("candidate")).otherwise(F.col("nse_id"))}
     )
-    return intact.withColumn("repair", F.lit("not_needed")).union(repaired.select(*LEDGER.names, "repair"))
+    return intact.withColumn("repair", F.lit("not_needed")).union(repaired.select(*ledger.columns, "repair"))
 
 
 def compact(ledger: DataFrame) -> DataFrame:
     """One row for each set of ``copies``, the earliest, marked if its key is still ``in_conflict``.
 
-    Rows without an ``nse_id`` cannot be told to be copies, so all of them stay.
+    Rows without an ``nse_id`` cannot be told to be copies, so all of them stay. Further columns are
+    those of the row that is kept.
     """
     is_keyless = is_missing(F.col("nse_id"))
-    earliest = F.min(F.struct("batch_no", F.isnull("system_timestamp"), "system_timestamp"))
+    further = [name for name in ledger.columns if name not in LEDGER.names]
+    earliest = F.min(F.struct("batch_no", F.isnull("system_timestamp").alias("untimed"), "system_timestamp", *further))
     keyed = with_repeat_flag(ledger.where(~is_keyless), TRANSACTION_KEY)
     kept = materialize(
         keyed.where("may_repeat")
         .groupBy(*TRANSACTION_KEY, *TRANSACTION_PAYLOAD)
         .agg(earliest.alias("earliest"), F.count("*").alias("copies"))
-        .select(*TRANSACTION_KEY, *TRANSACTION_PAYLOAD, "earliest.batch_no", "earliest.system_timestamp", "copies")
+        .select(*TRANSACTION_KEY, *TRANSACTION_PAYLOAD, "earliest.*", "copies")
     )
     conflicts = lookup_table(kept, TRANSACTION_KEY, F.count("*").alias("versions")).where(F.col("versions") > 1)
     flagged = spread_join(kept, conflicts, TRANSACTION_KEY, "left").select(
-        *LEDGER.names, "copies", F.isnotnull("versions").alias("in_conflict")
+        *ledger.columns, "copies", F.isnotnull("versions").alias("in_conflict")
     )
     untouched = keyed.where(~F.col("may_repeat")).select(ledger.columns).union(ledger.where(is_keyless))
-    return flagged.union(untouched.select(*LEDGER.names, F.lit(1), F.lit(False)))
+    return flagged.union(untouched.select(*ledger.columns, F.lit(1), F.lit(False)))

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from claimflow.operators import audits
 from claimflow.operators.conflicts import decide_arrivals
 from claimflow.operators.published_lines import intact_transactions, read_published
-from claimflow.sources.tables import read_tables
+from claimflow.sources.tables import Folders, read_tables
 
 
-def compare_exports_with_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_exports_with_ledger(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Tell for each intact published line whether the ledger has its key, and says the same.
 
     A backfill skips every key that is stored, whatever its values; this shows what it would pass over.
@@ -17,12 +17,12 @@ def compare_exports_with_ledger(spark: SparkSession, data_dir: str) -> DataFrame
     return audits.compare_exports(intact_transactions(read_published(lines)), ledger)
 
 
-def explain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_conflicts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show what each arrival that contradicts the ledger would change, to decide on it in quarantine."""
     arrivals, contracts, ledger = read_tables(spark, data_dir, "claim_batches", "contracts", "ledger")
     return audits.ledger_conflicts(decide_arrivals(arrivals, contracts, ledger), ledger)
 
 
-def orphaned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphaned_transactions(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find the money that is booked on contracts which the policy systems no longer deliver."""
     return audits.orphans(*read_tables(spark, data_dir, "ledger", "contracts"))

@@ -6,26 +6,26 @@ from claimflow.operators import sketches
 from claimflow.operators.conflicts import stored_keys, with_incoming_key
 from claimflow.operators.key_summary import KeySummary
 from claimflow.sources.folders import output_folder
-from claimflow.sources.tables import read_table
+from claimflow.sources.tables import Folders, read_table
 
 
-def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_keys(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Estimate the distinct claims and contracts per system, as an early warning of repeated keys."""
     return sketches.distinct_key_estimates(read_table(spark, data_dir, "claims"))
 
 
-def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_value_quantiles(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Estimate the quartiles and the tail of the stored values of each type and direction."""
     return sketches.value_quantiles(read_table(spark, data_dir, "ledger"))
 
 
-def approx_busiest_contracts(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
+def approx_busiest_contracts(spark: SparkSession, data_dir: Folders, one_in: int = 1000) -> DataFrame:
     """Find the contracts that attract at least one in ``one_in`` of all claims, with estimated counts."""
     return sketches.busiest_contracts(read_table(spark, data_dir, "claims"), one_in)
 
 
 def approx_ledger_screen(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, summary_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, summary_dir: str | None = None
 ) -> DataFrame:
     """Mark the arrivals whose key may be stored, so that only those need the full comparison.
 

@@ -7,10 +7,10 @@ from claimflow.operators import history
 from claimflow.schemas import CLAIM_BATCHES, CLAIM_CONTRACT
 from claimflow.sources.folders import output_folder
 from claimflow.sources.parquet import materialize, write_table, write_version
-from claimflow.sources.tables import read_table, read_tables
+from claimflow.sources.tables import Folders, read_table, read_tables
 
 
-def upsert_contracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_contracts(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Merge the delivered changes into the contracts, as a new version in ``out_dir/contracts``.
 
     Rows with a null key go to ``out_dir/keyless_contracts``.
@@ -21,25 +21,25 @@ def upsert_contracts(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_version(merged, f"{folder}/contracts")
 
 
-def contract_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def contract_history(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Write every delivered version of a contract, with its span, to ``out_dir/contract_history``."""
     versions = history.contract_versions(read_table(spark, data_dir, "contract_batches"))
     return write_table(versions, f"{output_folder(spark, out_dir)}/contract_history")
 
 
-def claims_with_contract_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_with_contract_as_of(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Attach to each delivered claim its contract's terms as they were known when it arrived."""
     return history.contract_as_of_arrival(
         *read_tables(spark, data_dir, "claim_batches", "contract_batches", "contracts")
     )
 
 
-def claim_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_adjustments(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Turn restated claims into adjustment entries, so that no earlier batch has to be rewritten."""
     return history.adjustment_entries(read_table(spark, data_dir, "claim_batches"))
 
 
-def retry_parked_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def retry_parked_claims(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """List the claims that came before their contract, with the batch that releases them.
 
     Those still waiting go to ``out_dir/waiting_claims``, in the layout of a delivery, so that the

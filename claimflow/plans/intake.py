@@ -8,10 +8,10 @@ from claimflow.operators.loading import in_monthly_batches, next_batch_number
 from claimflow.operators.published_lines import intact_transactions, read_published
 from claimflow.sources.folders import output_folder
 from claimflow.sources.parquet import cached, write_table
-from claimflow.sources.tables import read_table, read_tables
+from claimflow.sources.tables import Folders, read_table, read_tables
 
 
-def load_contracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_contracts(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Type the contract feed into ``out_dir/contracts``, and invalid lines into ``rejected_contracts``.
 
     Returns every line; ``bad_columns`` names its invalid columns and is '' if it was accepted.
@@ -20,7 +20,7 @@ def load_contracts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return all_lines(*load_feed(lines, CONTRACT_FEED, output_folder(spark, out_dir)))
 
 
-def load_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_claims(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Type the claim feed into ``out_dir/claims``, and invalid lines into ``rejected_claims``.
 
     Returns every line; ``bad_columns`` names its invalid columns and is '' if it was accepted.
@@ -29,7 +29,7 @@ def load_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return all_lines(*load_feed(lines, CLAIM_FEED, output_folder(spark, out_dir)))
 
 
-def load_published_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_published_json(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Read old JSON exports into ``out_dir/transactions``, and broken lines into ``rejected_lines``.
 
     Returns every line with its ``status``.
@@ -41,7 +41,7 @@ def load_published_json(spark: SparkSession, data_dir: str, out_dir: str | None
     return rejected.drop("json_line").unionByName(accepted.withColumn("status", F.lit("ok")))
 
 
-def assign_batch_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def assign_batch_ids(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Cut a full claims extract into monthly batches that follow the ledger's, one folder for each."""
     claims, ledger = read_tables(spark, data_dir, "claims", "ledger")
     batches = in_monthly_batches(claims, next_batch_number(ledger))

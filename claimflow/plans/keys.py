@@ -5,27 +5,27 @@ from pyspark.sql import DataFrame, SparkSession
 from claimflow.operators import claim_keys, lookups
 from claimflow.sources.folders import output_folder
 from claimflow.sources.parquet import write_table
-from claimflow.sources.tables import read_table, read_tables
+from claimflow.sources.tables import Folders, read_table, read_tables
 
 
-def claim_key_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def claim_key_map(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Write the table that traces each digest back to its claim ids to ``out_dir/claim_key_map``."""
     keys = claim_keys.key_map(read_table(spark, data_dir, "claims"))
     return write_table(keys, f"{output_folder(spark, out_dir)}/claim_key_map")
 
 
-def claim_id_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_id_formats(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show which id formats each claim system sends, and how the prefix rules treat them."""
     return claim_keys.id_formats(read_table(spark, data_dir, "claims"))
 
 
-def transaction_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_key_collisions(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find the keys that different claims would share, such as ``CL_7`` and ``RX_7`` on one contract."""
     return claim_keys.key_collisions(*read_tables(spark, data_dir, "claims", "contracts"))
 
 
 def enrich_by_lookup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, service: lookups.Service | None = None
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, service: lookups.Service | None = None
 ) -> DataFrame:
     """Get the key of each matched arrival from an outside service, and go on when calls fail.
 
@@ -37,16 +37,16 @@ def enrich_by_lookup(
     return lookups.enrich(arrivals, contracts, service, output_folder(spark, out_dir))
 
 
-def pending_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_lookups(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the stems that still need a call to the key service, so that none is asked for twice."""
     return lookups.unanswered_stems(*read_tables(spark, data_dir, "claim_batches", "digest_replies"))
 
 
-def lookup_outcomes_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_outcomes_by_hour(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count the key service's good, empty and failed answers in each hour."""
     return lookups.hourly_outcomes(read_table(spark, data_dir, "digest_replies"))
 
 
-def lookup_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_outages(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the spans in which the key service was down, whose runs will have stored rows without a key."""
     return lookups.outages(read_table(spark, data_dir, "digest_replies"))

@@ -1,41 +1,45 @@
 """Jobs that load, archive and mend the ledger of stored transactions.
 
 Those that change it work on the ledger in ``out_dir/ledger``. If there is none yet, it starts as a
-copy of the input table ``ledger``, which itself is never changed.
+copy of the input table ``ledger``, which itself is never changed. To run any other job on the stored
+ledger, name ``out_dir`` as the first of its data folders.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.functions.money import total
-from claimflow.operators import conflicts, loading, upkeep
+from claimflow.operators import conflicts, ledger_reports, loading, release, upkeep
 from claimflow.operators.published_lines import intact_transactions, read_published
 from claimflow.operators.transactions import DEFAULT_RULES, MappingRules
+from claimflow.schemas import LEDGER
 from claimflow.sources.folders import output_folder
 from claimflow.sources.ledger import ACTIVE, OUTCOMES, QUARANTINE, Ledger
-from claimflow.sources.parquet import write_batches, write_version
-from claimflow.sources.tables import read_table, read_tables
+from claimflow.sources.parquet import replace_batches, write_table, write_version
+from claimflow.sources.tables import Folders, read_ledger, read_table, read_tables
 
 ARCHIVE_CUTOFF = date(2023, 1, 1)
 NEXT_ARCHIVE_CUTOFF = date(2024, 1, 1)
 
 
 def incremental_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: MappingRules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, rules: MappingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Append the new transactions of the delivered batches to the ledger, and return all of it.
 
     Copies of stored rows are dropped, conflicting and keyless rows go to the ledger's quarantine,
-    earlier batches stay untouched, and loading a batch again changes nothing.
+    earlier batches stay untouched, and loading a batch again changes nothing. A finished batch that comes
+    again with other claims stops the job.
     """
     ledger = _open_ledger(spark, data_dir, out_dir)
     loading.load_batches(ledger, *read_tables(spark, data_dir, "claim_batches", "contracts"), rules)
     return ledger.transactions()
 
 
-def resume_incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def resume_incremental_load(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Rehearse the recovery from a load that stops in its second batch, and account for each batch.
 
     The first run finishes one batch, and writes the files of the next but stops before it commits
@@ -57,14 +61,70 @@ def resume_incremental_load(spark: SparkSession, data_dir: str, out_dir: str | N
     received = ledger.read(OUTCOMES).groupBy(batch_no).agg(
         F.count("*").alias("claim_rows"), F.count_if(F.col("outcome") == "unmatched").alias("unmatched_rows")
     )
-    added = ledger.read(ACTIVE, skip_parts=1).groupBy(batch_no).agg(
+    added = _loaded_rows(ledger).groupBy(batch_no).agg(
         F.count("*").alias("added_rows"), total("conformed_value").alias("added_value")
     )
     return received.join(added, "batch_no", "left").fillna(0, ["added_rows", "added_value"])
 
 
+def load_contract_and_claim_batches(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, rules: MappingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Load delivered contracts and claims together, and park each claim until its contract comes.
+
+    The ledger keeps the merged contracts and the parked claims for the next run, so the inputs need
+    hold only the new batches. Returns the transactions that loads have added, each with the batch in
+    which its claim was first delivered.
+    """
+    ledger = _open_ledger(spark, data_dir, out_dir)
+    arrivals, changes, contracts = read_tables(spark, data_dir, "claim_batches", "contract_batches", "contracts")
+    loading.load_with_contracts(ledger, arrivals, changes, contracts, rules)
+    return _loaded_rows(ledger).select(*LEDGER.names, "arrived_batch_no")
+
+
+def release_quarantine(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, batch_no: int | None = None, load_first: bool = True
+) -> DataFrame:
+    """Apply the stewards' decisions to the quarantine, so that accepted rows reach the ledger as a new batch.
+
+    ``batch_no`` is by default one above all earlier ones. Without ``load_first``, the delivered batches
+    are not read, and the release runs from the stored ledger alone.
+    """
+    ledger = _open_ledger(spark, data_dir, out_dir)
+    if load_first:
+        loading.load_batches(ledger, *read_tables(spark, data_dir, "claim_batches", "contracts"))
+    if batch_no is None:
+        batch_no = max(loading.next_batch_number(ledger.transactions()), max(ledger.finished_batches, default=0) + 1)
+    return release.release(ledger, read_table(spark, data_dir, "quarantine_decisions"), batch_no)
+
+
+def maintain_ledger(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, cutoff: date = NEXT_ARCHIVE_CUTOFF
+) -> DataFrame:
+    """Load, repair, compact, archive and report on one stored ledger, then load the newest batch.
+
+    Each step is also a job of its own. The report goes to ``out_dir/monthly_totals``. Returns both layers.
+    """
+    folder = output_folder(spark, out_dir)
+    arrivals, contracts = read_tables(spark, data_dir, "claim_batches", "contracts")
+    is_newest = F.col("batch_no") == loading.next_batch_number(arrivals) - 1
+    ledger = _open_ledger(spark, data_dir, folder)
+    unloaded = set(loading.batch_numbers(arrivals)) - set(ledger.finished_batches)
+    # A completed cycle is not run again, which would archive rows of the newest batch.
+    is_done = bool(ledger.finished_batches) and not unloaded
+    loading.load_batches(ledger, arrivals.where(~is_newest), contracts)
+    if not is_done:
+        repair_missing_digests(spark, data_dir, folder)
+        compact_ledger(spark, data_dir, folder)
+        ledger = Ledger(spark, ledger.folder)
+        loading.archive_before(ledger, cutoff)
+        write_table(ledger_reports.monthly_totals(ledger.transactions()), f"{folder}/monthly_totals")
+    loading.load_batches(ledger, arrivals.where(is_newest), contracts)
+    return ledger.by_layer().drop("archive_year")
+
+
 def archive_transactions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = ARCHIVE_CUTOFF
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, cutoff: date = ARCHIVE_CUTOFF
 ) -> DataFrame:
     """Move the transactions dated before ``cutoff`` to the archive, and return both layers."""
     ledger = _open_ledger(spark, data_dir, out_dir)
@@ -74,7 +134,7 @@ def archive_transactions(
 
 def load_beside_archive(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     out_dir: str | None = None,
     cutoff: date = ARCHIVE_CUTOFF,
     next_cutoff: date = NEXT_ARCHIVE_CUTOFF,
@@ -92,22 +152,27 @@ def load_beside_archive(
     )
 
 
-def backfill_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def backfill_ledger(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Insert the transactions of old JSON exports that the ledger lacks, as batch 0, and return them."""
     exported = intact_transactions(read_published(read_table(spark, data_dir, "export_lines")))
     return loading.backfill(_open_ledger(spark, data_dir, out_dir), exported)
 
 
-def dedupe_against_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_against_ledger(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Keep the first arrival of each incoming transaction key that the ledger does not have."""
     return conflicts.first_new_arrivals(*read_tables(spark, data_dir, "claim_batches", "ledger"))
 
 
-def quarantine_conflicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the arrivals that a load would refuse, and why, in ``out_dir/quarantine``. Loads nothing."""
-    decisions = conflicts.decide_arrivals(*read_tables(spark, data_dir, "claim_batches", "contracts", "ledger"))
+def quarantine_conflicts(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+    """List the arrivals that a load would refuse, and why, in ``out_dir/quarantine``. Loads nothing.
+
+    Each examined batch replaces its earlier list, also if nothing in it is refused any more.
+    """
+    arrivals, contracts = read_tables(spark, data_dir, "claim_batches", "contracts")
+    decisions = conflicts.decide_arrivals(arrivals, contracts, read_ledger(spark, data_dir, out_dir))
     refused = conflicts.quarantined(decisions).select(QUARANTINE.schema.names)
-    return write_batches(refused, f"{output_folder(spark, out_dir)}/quarantine").select(
+    folder = f"{output_folder(spark, out_dir)}/quarantine"
+    return replace_batches(refused, folder, loading.batch_numbers(arrivals)).select(
         "arrival_id",
         "batch_no",
         "claim_id",
@@ -118,22 +183,46 @@ def quarantine_conflicts(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def audit_ledger_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_ledger_digests(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the stored transactions whose key is not the digest of their claim number."""
     return upkeep.unconfirmed_digests(read_table(spark, data_dir, "ledger"))
 
 
-def repair_missing_digests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a new version of the ledger in which missing keys are filled wherever that is safe."""
-    repaired = upkeep.repair_digests(read_table(spark, data_dir, "ledger"))
-    return write_version(repaired, f"{output_folder(spark, out_dir)}/repaired_ledger")
+def repair_missing_digests(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+    """Commit a new version of the ledger in which missing keys are filled wherever that is safe.
+
+    Returns its rows with what was done to each, which is also kept in ``out_dir/repaired_ledger``.
+    """
+    return _mend(spark, data_dir, out_dir, upkeep.repair_digests, "repaired_ledger")
+
+
+def compact_ledger(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+    """Commit a new version of the ledger without the copies that replayed runs have left.
+
+    Returns its rows with the copies that each stands for, which is also kept in ``out_dir/compacted_ledger``.
+    """
+    return _mend(spark, data_dir, out_dir, upkeep.compact, "compacted_ledger")
+
+
+def _mend(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None, mend: Callable[[DataFrame], DataFrame], record: str
+) -> DataFrame:
+    folder = output_folder(spark, out_dir)
+    ledger = Ledger(spark, f"{folder}/ledger")
+    if ledger.version:
+        rows = ledger.with_layers()
+    else:
+        rows = read_table(spark, data_dir, "ledger").withColumn("layer", F.lit(ACTIVE.name))
+    mended = write_version(mend(rows), f"{folder}/{record}")
+    loading.replace_transactions(ledger, mended)
+    return mended.drop(*set(rows.columns) - set(LEDGER.names))
 
 
-def compact_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a new version of the ledger without the copies that replayed runs have left."""
-    compacted = upkeep.compact(read_table(spark, data_dir, "ledger"))
-    return write_version(compacted, f"{output_folder(spark, out_dir)}/compacted_ledger")
+def _loaded_rows(ledger: Ledger) -> DataFrame:
+    return ledger.with_layers().where(F.isnotnull("arrival_id"))
 
 
-def _open_ledger(spark: SparkSession, data_dir: str, out_dir: str | None) -> Ledger:
-    return Ledger.open(f"{output_folder(spark, out_dir)}/ledger", read_table(spark, data_dir, "ledger"))
+def _open_ledger(spark: SparkSession, data_dir: Folders, out_dir: str | None) -> Ledger:
+    folder = output_folder(spark, out_dir)
+    ledger = Ledger(spark, f"{folder}/ledger")
+    return ledger if ledger.version else Ledger.open(ledger.folder, read_table(spark, data_dir, "ledger"))

@@ -5,31 +5,31 @@ from pyspark.sql import DataFrame, SparkSession
 from claimflow.operators import matching
 from claimflow.sources.folders import output_folder
 from claimflow.sources.parquet import write_table
-from claimflow.sources.tables import read_tables
+from claimflow.sources.tables import Folders, read_tables
 
 
-def check_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_join_coverage(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count per policy system how many claims find a contract, by id alone and by the full key."""
     return matching.join_coverage(*read_tables(spark, data_dir, "claims", "contracts"))
 
 
-def join_on_contract_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_on_contract_id(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show each claim beside every contract with its id, marking the pairs that cross systems."""
     return matching.pair_on_contract_id(*read_tables(spark, data_dir, "claims", "contracts"))
 
 
-def unmatched_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def unmatched_claims(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Write the claims that give no transaction, with the reason, to ``out_dir/unmatched_claims``."""
     unmatched = matching.explain_unmatched(*read_tables(spark, data_dir, "claims", "contracts"))
     return write_table(unmatched, f"{output_folder(spark, out_dir)}/unmatched_claims")
 
 
-def relink_unmatched_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def relink_unmatched_claims(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Suggest the intended contract where a claim's contract id has one mistyped digit."""
     return matching.suggest_contracts(*read_tables(spark, data_dir, "claims", "contracts"))
 
 
-def reconcile_claims_to_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_claims_to_transactions(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Account for the difference between claims and transactions, in rows and in money.
 
     Claims, minus those dropped for lack of a contract, plus the extras that repeated contract rows

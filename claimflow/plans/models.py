@@ -15,7 +15,7 @@ from claimflow.models import claim_amount, claim_type, contract_type, segments,
 from claimflow.models.features import created_before
 from claimflow.sources.folders import output_folder
 from claimflow.sources.parquet import materialize
-from claimflow.sources.tables import read_table, read_tables
+from claimflow.sources.tables import Folders, read_table, read_tables
 
 CLAIM_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
 CONTRACT_CUTOFF = datetime(2023, 1, 1, tzinfo=UTC)
@@ -23,7 +23,7 @@ CONTRACT_CUTOFF = datetime(2023, 1, 1, tzinfo=UTC)
 
 def predict_claim_type(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     out_dir: str | None = None,
     cutoff: datetime = CLAIM_CUTOFF,
     model_dir: str | None = None,
@@ -44,7 +44,7 @@ def predict_claim_type(
 
 def predict_claim_amount(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     out_dir: str | None = None,
     cutoff: datetime = CLAIM_CUTOFF,
     model_dir: str | None = None,
@@ -63,29 +63,29 @@ def predict_claim_amount(
     return claim_amount.predict(claims.where(~is_training), contracts, model)
 
 
-def predict_contract_type(spark: SparkSession, data_dir: str, cutoff: datetime = CONTRACT_CUTOFF) -> DataFrame:
+def predict_contract_type(spark: SparkSession, data_dir: Folders, cutoff: datetime = CONTRACT_CUTOFF) -> DataFrame:
     """Suggest a type for new contracts and for those that were delivered without one."""
     described = materialize(contract_type.describe(*read_tables(spark, data_dir, "contracts", "claims")))
     is_training = contract_type.is_labelled() & created_before(cutoff)
     return contract_type.predict(described.where(~is_training), *contract_type.train(described.where(is_training)))
 
 
-def score_unusual_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_unusual_claims(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Rank the delivered claims by how unusual their amount, timing and contract are, for review."""
     return unusual_claims.rank_by_surprise(*read_tables(spark, data_dir, "claim_batches", "claims", "contracts"))
 
 
-def segment_contracts(spark: SparkSession, data_dir: str, count: int = 5, seed: int = 0) -> DataFrame:
+def segment_contracts(spark: SparkSession, data_dir: Folders, count: int = 5, seed: int = 0) -> DataFrame:
     """Sort the ledger's contracts into segments of similar frequency, size and reinsurance share."""
     return segments.segment(segments.contract_profiles(read_table(spark, data_dir, "ledger")), count, seed)
 
 
-def balanced_severity_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def balanced_severity_table(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Fit the mean value of each type, direction and year as a product of three factors."""
     return severity.severity_table(read_table(spark, data_dir, "ledger"))
 
 
-def robust_value_limits(spark: SparkSession, data_dir: str, sigmas: float = 3.0) -> DataFrame:
+def robust_value_limits(spark: SparkSession, data_dir: Folders, sigmas: float = 3.0) -> DataFrame:
     """Derive the range of plausible values for each type and direction, undistorted by outliers."""
     return value_limits.clipped_limits(read_table(spark, data_dir, "ledger"), sigmas)
 

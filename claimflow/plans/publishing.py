@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.functions.times import run_clock
+from claimflow.operators.appending import append_if_valid
 from claimflow.operators.feeds import CLAIM_FEED, CONTRACT_FEED, load_feed
-from claimflow.operators.loading import next_batch_number
+from claimflow.operators.lookups import Service, recorded_service
 from claimflow.operators.matching import pair_with_contracts
-from claimflow.operators.publishing import ControlTotals, publish_each_system, publish_if_valid
+from claimflow.operators.publishing import ControlTotals, publish_each_system, publish_if_valid, publish_service_keyed
 from claimflow.operators.transactions import (
     DEFAULT_RULES,
     MappingRules,
@@ -17,17 +18,18 @@ from claimflow.operators.transactions import (
     to_transactions,
     transactions_of,
 )
-from claimflow.schemas import TRANSACTIONS
+from claimflow.schemas import INPUT_TABLES, LEDGER, TRANSACTIONS
+from claimflow.sources.batches import BatchFolder
 from claimflow.sources.csv_files import write_csv
 from claimflow.sources.folders import output_folder
 from claimflow.sources.json_lines import DEFAULT_ZONE, spelled_fields, write_json_lines
-from claimflow.sources.parquet import materialize, write_batches
-from claimflow.sources.tables import read_as_stored, read_table, read_tables
+from claimflow.sources.parquet import materialize
+from claimflow.sources.tables import Folders, read_as_stored, read_ledger, read_table, read_tables, require_schema
 
 
 def build_transactions(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     out_dir: str | None = None,
     zone: str = DEFAULT_ZONE,
     run_time: datetime | None = None,
@@ -45,7 +47,7 @@ def build_transactions(
 
 def validated_publish(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     out_dir: str | None = None,
     zone: str = DEFAULT_ZONE,
     totals: ControlTotals | None = None,
@@ -63,7 +65,7 @@ def validated_publish(
 
 def publish_by_source_system(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     out_dir: str | None = None,
     zone: str = DEFAULT_ZONE,
     rules: MappingRules = DEFAULT_RULES,
@@ -79,7 +81,7 @@ def publish_by_source_system(
 
 def feeds_to_transactions(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     out_dir: str | None = None,
     zone: str = DEFAULT_ZONE,
     rules: MappingRules = DEFAULT_RULES,
@@ -100,32 +102,72 @@ def feeds_to_transactions(
     return traced
 
 
-def label_by_source_system(spark: SparkSession, data_dir: str, rules: MappingRules = DEFAULT_RULES) -> DataFrame:
+def label_by_source_system(spark: SparkSession, data_dir: Folders, rules: MappingRules = DEFAULT_RULES) -> DataFrame:
     """Build the transactions of several data sources at once, each under its own reporting label."""
     return labelled_transactions(*read_tables(spark, data_dir, "claims", "contracts", "source_systems"), rules)
 
 
-def export_json(spark: SparkSession, data_dir: str, out_dir: str | None = None, zone: str = DEFAULT_ZONE) -> DataFrame:
+def append_validated_deliveries(
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    batch_no: int | None = None,
+    file_format: str = "parquet",
+    rules: MappingRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Check each delivered claims file, and append those that pass to ``out_dir/transactions``.
+
+    With a ``batch_no``, all deliveries are one run under that number; else each delivered batch is a
+    run under its own. The format is ``parquet`` or ``csv``. Failed checks go to ``out_dir/failed_deliveries``.
+    Returns the whole folder as read back.
+    """
+    inputs = ("claim_batches", "deliveries", "contracts")
+    arrivals, deliveries, contracts = (
+        require_schema(read_as_stored(spark, data_dir, name), INPUT_TABLES[name], name) for name in inputs
+    )
+    return append_if_valid(arrivals, deliveries, contracts, output_folder(spark, out_dir), batch_no, file_format, rules)
+
+
+def publish_with_service_keys(
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    zone: str = DEFAULT_ZONE,
+    service: Service | None = None,
+    rules: MappingRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Publish transactions under the keys of an outside service, and hold back those that got none.
+
+    Replaces ``out_dir/transactions``, and lists the others with the cause in ``out_dir/held``. Returns both,
+    told apart by ``published``. Without a ``service``, the recorded replies stand in for it.
+    """
+    service = service or recorded_service(read_table(spark, data_dir, "digest_replies"))
+    arrivals, contracts = read_tables(spark, data_dir, "claim_batches", "contracts")
+    return publish_service_keyed(arrivals, contracts, service, output_folder(spark, out_dir), rules, zone)
+
+
+def export_json(spark: SparkSession, data_dir: Folders, out_dir: str | None = None, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Publish the stored transactions as JSON lines, and return how the files spell their values."""
     folder = f"{output_folder(spark, out_dir)}/transactions"
-    write_json_lines(read_table(spark, data_dir, "ledger").select(TRANSACTIONS.names), folder, zone)
+    write_json_lines(read_ledger(spark, data_dir, out_dir).select(TRANSACTIONS.names), folder, zone)
     return spelled_fields(spark, folder)
 
 
-def export_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the ledger to Parquet, one folder per batch, and return the export as read back.
+def export_parquet(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+    """Add the ledger's batches to ``out_dir/ledger_parquet``, one folder each, and return it as read back.
 
     The history goes first and the newest batch follows alone, as it does in regular operation. That
-    last step is then repeated, as a scheduler's retry would, which must change no row.
+    last step is then repeated, as a scheduler's retry would. A batch that is there is never written
+    again; if the ledger's version of it has changed, the job stops.
     """
-    folder = f"{output_folder(spark, out_dir)}/ledger"
-    ledger = read_table(spark, data_dir, "ledger")
-    is_newest = F.col("batch_no") == next_batch_number(ledger) - 1
-    write_batches(ledger.where(~is_newest), folder)
-    write_batches(ledger.where(is_newest), folder)
-    return write_batches(ledger.where(is_newest), folder)
+    ledger = read_ledger(spark, data_dir, out_dir)
+    export = BatchFolder(spark, f"{output_folder(spark, out_dir)}/ledger_parquet", LEDGER)
+    batches = sorted(export.checksums(ledger).items())
+    for run in (batches[:-1], batches[-1:], batches[-1:]):
+        export.add(ledger, dict(run))
+    return export.read()
 
 
-def export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Hand the ledger over as CSV files that lose nothing, and return them as read back."""
-    return write_csv(read_table(spark, data_dir, "ledger"), f"{output_folder(spark, out_dir)}/ledger")
+def export_csv(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+    """Hand the ledger over in ``out_dir/ledger_csv``, as files that lose nothing, and return them as read back."""
+    return write_csv(read_ledger(spark, data_dir, out_dir), f"{output_folder(spark, out_dir)}/ledger_csv")

@@ -7,27 +7,28 @@ from pyspark.sql import functions as F
 
 from claimflow.operators import checks, feeds, profiling, published_lines
 from claimflow.schemas import CLAIM_KEY, CLAIMS, CONTRACT_KEY, CONTRACTS, DATE, TIME
-from claimflow.sources.tables import read_as_stored, read_table, read_tables
+from claimflow.sources.tables import Folders, read_as_stored, read_table, read_tables
 
 
-def check_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_schemas(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Compare the stored type of each contract and claim column with the one that jobs expect.
 
     The feeds are held to the typed schemas too, which shows the columns that loading must convert.
     """
     expected = {"contracts": CONTRACTS, "claims": CLAIMS, "contract_feed": CONTRACTS, "claim_feed": CLAIMS}
     reports = [
-        checks.compare_schema(read_as_stored(spark, data_dir, name), name, schema) for name, schema in expected.items()
+        checks.compare_schema(read_as_stored(spark, data_dir, name, schema), name, schema)
+        for name, schema in expected.items()
     ]
     return reduce(DataFrame.union, reports)
 
 
-def check_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_control_totals(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Compare the rows and blank claim types of each delivered file with what its sender declared."""
     return checks.compare_control_totals(*read_tables(spark, data_dir, "claim_batches", "deliveries"))
 
 
-def primary_key_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def primary_key_offenders(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the contract and claim keys that repeat. One version means plain copies."""
     contracts, claims = (
         profiling.repeated_keys(read_table(spark, data_dir, name), key).select(F.lit(name).alias("table_name"), "*")
@@ -36,24 +37,24 @@ def primary_key_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims.unionByName(contracts, allowMissingColumns=True)
 
 
-def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_columns(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count the rows, nulls, blanks and distinct values of every contract, claim and ledger column."""
     names = ("contracts", "claims", "ledger")
     profiles = [profiling.column_profile(read_table(spark, data_dir, name), name) for name in names]
     return reduce(DataFrame.union, profiles)
 
 
-def incomplete_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def incomplete_claims(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the claims that hold a null or a blank, with the columns to correct at the source."""
     return profiling.rows_with_gaps(read_table(spark, data_dir, "claims"))
 
 
-def check_amount_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_amount_scale(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the claim feed's amounts that cannot be stored without loss."""
     return feeds.amount_problems(read_table(spark, data_dir, feeds.CLAIM_FEED.name))
 
 
-def check_date_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_date_values(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the distinct texts in both feeds that should be a date or a time and are none."""
     contracts, claims = (
         feeds.invalid_texts(read_table(spark, data_dir, feed.name), feed, DATE, TIME)
@@ -62,6 +63,6 @@ def check_date_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.union(claims)
 
 
-def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_field_drift(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show which fields the published JSON lines really have, and with which kinds of value."""
     return published_lines.field_drift(read_table(spark, data_dir, "export_lines"))

@@ -4,88 +4,88 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.operators import actuarial, claim_reviews, ledger_reports, sampling
 from claimflow.schemas import TRANSACTION_CLASS, TRANSACTION_KEY
-from claimflow.sources.tables import read_table, read_tables
+from claimflow.sources.tables import Folders, read_table, read_tables
 
 
-def monthly_transaction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_transaction_totals(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Total the ledger by business month, direction and type, with subtotals and a grand total."""
     return ledger_reports.monthly_totals(read_table(spark, data_dir, "ledger"))
 
 
-def distinct_business_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_business_dates(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the ledger's business dates with their volume and the gaps between them."""
     return ledger_reports.business_dates(read_table(spark, data_dir, "ledger"))
 
 
-def top_contracts_per_year(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def top_contracts_per_year(spark: SparkSession, data_dir: Folders, places: int = 10) -> DataFrame:
     """Rank the contracts with the highest stored value in each business year."""
     return ledger_reports.top_contracts(read_table(spark, data_dir, "ledger"), places)
 
 
-def contract_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_running_balance(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Follow each contract's cumulative and trailing-year value from day to day."""
     return ledger_reports.running_balances(read_table(spark, data_dir, "ledger"))
 
 
-def ledger_balance_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_balance_by_batch(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Reproduce what each business year's total was after every stored batch."""
     return ledger_reports.balances_by_batch(read_table(spark, data_dir, "ledger"))
 
 
-def batch_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_mix_drift(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Compare each new batch's mix of types and directions with the ledger's, to notice a changed source."""
     return ledger_reports.mix_drift(*read_tables(spark, data_dir, "claim_batches", "ledger"))
 
 
-def preview_transactions(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
+def preview_transactions(spark: SparkSession, data_dir: Folders, rows: int = 20) -> DataFrame:
     """Take the first few transactions of each stored batch, in key order, for a spot check."""
     return sampling.first_rows(read_table(spark, data_dir, "ledger"), TRANSACTION_KEY, rows, by=["batch_no"])
 
 
-def audit_sample(spark: SparkSession, data_dir: str, rows: int = 200, seed: int = 0) -> DataFrame:
+def audit_sample(spark: SparkSession, data_dir: Folders, rows: int = 200, seed: int = 0) -> DataFrame:
     """Draw a repeatable random sample from each type and direction, with the weight of each row."""
     return sampling.stratified_sample(read_table(spark, data_dir, "ledger"), TRANSACTION_CLASS, rows, seed)
 
 
-def contract_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_statements(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Summarise every contract's claims by direction, including the contracts that have none."""
     return claim_reviews.statements(*read_tables(spark, data_dir, "contracts", "claims"))
 
 
-def claims_outside_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_outside_cover(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the matched claims whose loss lies outside the insured period, and by how many days."""
     return claim_reviews.outside_cover(*read_tables(spark, data_dir, "claims", "contracts")).drop(
         "claim_type", "creation_date"
     )
 
 
-def suspected_duplicate_claims(spark: SparkSession, data_dir: str, max_gap_days: int = 3) -> DataFrame:
+def suspected_duplicate_claims(spark: SparkSession, data_dir: Folders, max_gap_days: int = 3) -> DataFrame:
     """Find losses that seem to be entered twice: one contract and amount, close dates, different ids."""
     return claim_reviews.double_entries(read_table(spark, data_dir, "claims"), max_gap_days)
 
 
-def linked_contract_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_contract_groups(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Group the contracts that shared claims tie together, directly or through other contracts."""
     return claim_reviews.linked_groups(read_table(spark, data_dir, "claims"))
 
 
-def loss_development_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_development_triangle(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show how the claims of each loss year build up over the years in which they are entered."""
     return actuarial.development_triangle(read_table(spark, data_dir, "claims"))
 
 
-def chain_ladder_reserves(spark: SparkSession, data_dir: str, loss_years: int = 10) -> DataFrame:
+def chain_ladder_reserves(spark: SparkSession, data_dir: Folders, loss_years: int = 10) -> DataFrame:
     """Estimate the final amount and the reserve of the latest loss years by the chain-ladder method."""
     return actuarial.chain_ladder(read_table(spark, data_dir, "claims"), loss_years)
 
 
 def claim_frequency_by_year(
-    spark: SparkSession, data_dir: str, first_year: int = 2015, last_year: int = 2024
+    spark: SparkSession, data_dir: Folders, first_year: int = 2015, last_year: int = 2024
 ) -> DataFrame:
     """Relate each policy system's claims to the time that its contracts were in force, year by year."""
     return actuarial.claim_frequency(*read_tables(spark, data_dir, "contracts", "claims"), first_year, last_year)
 
 
-def reporting_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_lag_percentiles(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Measure exactly how long after the loss each system enters its claims."""
     return actuarial.lag_percentiles(read_table(spark, data_dir, "claims"))

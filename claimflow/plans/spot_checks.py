@@ -18,46 +18,48 @@ from claimflow.schemas import (
     TRANSACTION_KEY,
     TRANSACTIONS,
 )
-from claimflow.sources.tables import read_as_stored, read_table, read_tables
+from claimflow.sources.tables import Folders, read_as_stored, read_table, read_tables
 
 _DECLARED_KEYS = {"contracts": CONTRACT_KEY, "claims": CLAIM_KEY, "ledger": TRANSACTION_KEY}
 
 
-def row_count(spark: SparkSession, data_dir: str, table: str = "claims") -> DataFrame:
+def row_count(spark: SparkSession, data_dir: Folders, table: str = "claims") -> DataFrame:
     """Count a table's rows."""
     return read_table(spark, data_dir, table).agg(F.count("*").alias("row_count"))
 
 
-def distinct_key_count(spark: SparkSession, data_dir: str, table: str = "claims") -> DataFrame:
+def distinct_key_count(spark: SparkSession, data_dir: Folders, table: str = "claims") -> DataFrame:
     """Count a table's distinct keys exactly, including those that hold a null."""
     return read_table(spark, data_dir, table).agg(checks.distinct_keys(_DECLARED_KEYS[table]).alias("distinct_keys"))
 
 
 def distinct_values(
-    spark: SparkSession, data_dir: str, table: str = "ledger", column: str = "creation_date"
+    spark: SparkSession, data_dir: Folders, table: str = "ledger", column: str = "creation_date"
 ) -> DataFrame:
     """List the distinct values of a column."""
     return read_table(spark, data_dir, table).select(column).distinct()
 
 
-def sample_first(spark: SparkSession, data_dir: str, table: str = "ledger", rows: int = 1) -> DataFrame:
+def sample_first(spark: SparkSession, data_dir: Folders, table: str = "ledger", rows: int = 1) -> DataFrame:
     """Take a table's first rows in the order of its columns, which is the same in every run."""
     return read_table(spark, data_dir, table).orderBy(INPUT_TABLES[table].names).limit(rows)
 
 
-def check_row_count(spark: SparkSession, data_dir: str, expected: int | None = None) -> DataFrame:
-    """Compare the delivered claims with a control total, by default the sum of those declared."""
-    total = _declared(spark, data_dir, "declared_rows") if expected is None else expected
-    return _check(spark, data_dir, "claim_batches", checks.row_count(total))
+def check_row_count(spark: SparkSession, data_dir: Folders, expected: int | None = None) -> DataFrame:
+    """Compare the delivered claims with a control total, by default each delivery's with what it declared."""
+    if expected is None:
+        return _check_declared(spark, data_dir, "rows", "row_count", checks.WHOLE_TABLE)
+    return _check(spark, data_dir, "claim_batches", checks.row_count(expected))
 
 
-def check_blank_count(spark: SparkSession, data_dir: str, expected: int | None = None) -> DataFrame:
-    """Compare the delivered blank claim types with a control total, by default the sum of those declared."""
-    total = _declared(spark, data_dir, "declared_blank_types") if expected is None else expected
-    return _check(spark, data_dir, "claim_batches", checks.blank_count("claim_type", total))
+def check_blank_count(spark: SparkSession, data_dir: Folders, expected: int | None = None) -> DataFrame:
+    """Compare the blank claim types with a control total, by default each delivery's with what it declared."""
+    if expected is None:
+        return _check_declared(spark, data_dir, "blank_types", "blank_count", "claim_type")
+    return _check(spark, data_dir, "claim_batches", checks.blank_count("claim_type", expected))
 
 
-def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_primary_key(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Check that the declared keys of contracts, claims and the ledger are unique."""
     contracts, claims, ledger = (
         _check(spark, data_dir, table, checks.primary_key(key)) for table, key in _DECLARED_KEYS.items()
@@ -65,37 +67,40 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.union(claims).union(ledger)
 
 
-def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_schema(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Check that the ledger stores every transaction column under the right type."""
     stored = read_as_stored(spark, data_dir, "ledger")
     return checks.compare_schema(stored, "ledger", TRANSACTIONS)
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Check that the transactions which the claims would give have their key and their type."""
     transactions = transactions_of(*read_tables(spark, data_dir, "claims", "contracts"))
     return checks.run_checks(transactions, "transactions", [checks.not_null(it) for it in REQUIRED_TRANSACTION_COLUMNS])
 
 
-def profile_nullable(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_nullable(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Warn of the optional ledger columns that are never null."""
     return _check(spark, data_dir, "ledger", *map(checks.has_nulls, OPTIONAL_TRANSACTION_COLUMNS))
 
 
-def check_decimal_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_decimal_scale(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Check that no amount in the claim feed has more decimals than can be stored."""
     return _check(spark, data_dir, "claim_feed", checks.decimal_scale("amount"))
 
 
-def check_timestamp_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_timestamp_values(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Check that every creation time in both feeds is a valid time."""
     contracts = _check(spark, data_dir, "contract_feed", checks.parses("creation_date", parse_dotted_time))
     return contracts.union(_check(spark, data_dir, "claim_feed", checks.parses("creation_date", parse_iso_time)))
 
 
-def _check(spark: SparkSession, data_dir: str, table: str, *wanted: Column) -> DataFrame:
+def _check(spark: SparkSession, data_dir: Folders, table: str, *wanted: Column) -> DataFrame:
     return checks.run_checks(read_table(spark, data_dir, table), table, wanted)
 
 
-def _declared(spark: SparkSession, data_dir: str, column: str) -> int:
-    return read_table(spark, data_dir, "deliveries").agg(F.sum(column)).first()[0] or 0
+def _check_declared(spark: SparkSession, data_dir: Folders, total: str, check_name: str, column_name: str) -> DataFrame:
+    """Only deliveries that declare the total count, and one's excess makes up for no other's shortfall."""
+    compared = checks.compare_control_totals(*read_tables(spark, data_dir, "claim_batches", "deliveries"))
+    check = checks.each_must_equal(check_name, column_name, F.col(f"observed_{total}"), F.col(f"declared_{total}"))
+    return checks.run_checks(compared.dropna(subset=f"declared_{total}"), "claim_batches", [check])

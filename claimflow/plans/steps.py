@@ -24,133 +24,143 @@ from claimflow.operators.transactions import (
     transaction_columns,
     transactions_of,
 )
-from claimflow.schemas import CLAIM_KEY, TRANSACTIONS
+from claimflow.schemas import CLAIM_KEY, LEDGER, TRANSACTIONS
+from claimflow.sources.batches import NO_ROWS, BatchFolder
 from claimflow.sources.csv_files import write_csv
 from claimflow.sources.folders import output_folder
 from claimflow.sources.json_lines import write_json_lines
-from claimflow.sources.parquet import write_batches, write_table
-from claimflow.sources.tables import read_table, read_tables
+from claimflow.sources.parquet import materialize, write_table
+from claimflow.sources.tables import Folders, read_table, read_tables
 
 
-def parse_dotted_dates(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def parse_dotted_dates(spark: SparkSession, data_dir: Folders, strict: bool = False) -> DataFrame:
     """Type the claim feed's loss dates. If ``strict``, invalid text fails the job instead of giving null."""
     return _parsed(read_table(spark, data_dir, "claim_feed"), "date_of_loss", parsing.parse_dotted_date, strict)
 
 
-def parse_dotted_timestamps(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def parse_dotted_timestamps(spark: SparkSession, data_dir: Folders, strict: bool = False) -> DataFrame:
     """Type the contract feed's creation times."""
     return _parsed(read_table(spark, data_dir, "contract_feed"), "creation_date", parsing.parse_dotted_time, strict)
 
 
-def parse_iso_timestamps(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def parse_iso_timestamps(spark: SparkSession, data_dir: Folders, strict: bool = False) -> DataFrame:
     """Type the claim feed's creation times."""
     return _parsed(read_table(spark, data_dir, "claim_feed"), "creation_date", parsing.parse_iso_time, strict)
 
 
-def parse_amounts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def parse_amounts(spark: SparkSession, data_dir: Folders, strict: bool = False) -> DataFrame:
     """Type the claim feed's amounts."""
     return _parsed(read_table(spark, data_dir, "claim_feed"), "amount", parsing.parse_amount, strict)
 
 
-def filter_blank(spark: SparkSession, data_dir: str, table: str = "claims", column: str = "claim_type") -> DataFrame:
+def filter_blank(spark: SparkSession, data_dir: Folders, table: str = "claims", column: str = "claim_type") -> DataFrame:
     """Keep the rows in which a column is exactly ''."""
     return read_table(spark, data_dir, table).where(is_blank(F.col(column)))
 
 
-def filter_null(spark: SparkSession, data_dir: str, table: str = "ledger", column: str = "nse_id") -> DataFrame:
+def filter_null(spark: SparkSession, data_dir: Folders, table: str = "ledger", column: str = "nse_id") -> DataFrame:
     """Keep the rows in which a column is null."""
     return read_table(spark, data_dir, table).where(F.isnull(column))
 
 
-def join_claims_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_claims_contracts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Put each claim beside the terms of every contract row that it matches."""
     return pair_with_contracts(*read_tables(spark, data_dir, "claims", "contracts"))
 
 
-def tag_source_system(spark: SparkSession, data_dir: str, label: str = DEFAULT_LABEL) -> DataFrame:
+def tag_source_system(spark: SparkSession, data_dir: Folders, label: str = DEFAULT_LABEL) -> DataFrame:
     """Show the reporting label that takes the place of each claim's policy system."""
     column = transaction_columns(MappingRules(label=label))["contract_source_system"]
     return read_table(spark, data_dir, "claims").select(*CLAIM_KEY, column.alias("source_label"))
 
 
-def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def rename_columns(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show the contract id and the amount under the names that they have in a transaction."""
     return _mapped(spark, data_dir, [], "contract_source_system_id", "conformed_value")
 
 
-def map_transaction_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_transaction_type(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show the transaction type of each claim's type code."""
     return _mapped(spark, data_dir, ["claim_type"], "transaction_type")
 
 
-def classify_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_direction(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show the direction that each claim id's prefix stands for."""
     return _mapped(spark, data_dir, [], "transaction_direction")
 
 
-def strip_id_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+def strip_id_prefix(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show the stem of each claim id."""
     return read_table(spark, data_dir, "claims").select("claim_id", id_stem(F.col("claim_id")).alias("stem"))
 
 
-def extract_numeric_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_numeric_id(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show the 32-bit number in each claim id, or null if it holds none."""
     return _mapped(spark, data_dir, [], "source_system_id")
 
 
-def digest_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def digest_surrogate_key(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show the ``nse_id`` of each claim id."""
     return _mapped(spark, data_dir, [], "nse_id")
 
 
-def normalize_business_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_business_date(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show each claim's business date, which is its date of loss."""
     return _mapped(spark, data_dir, ["date_of_loss"], "business_date")
 
 
-def truncate_creation_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def truncate_creation_time(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show each claim's creation time in whole seconds."""
     return _mapped(spark, data_dir, [], "creation_date")
 
 
-def stamp_system_time(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
+def stamp_system_time(spark: SparkSession, data_dir: Folders, run_time: datetime | None = None) -> DataFrame:
     """Stamp each claim with the run's time."""
     return read_table(spark, data_dir, "claims").select(*CLAIM_KEY, run_clock(run_time).alias("system_timestamp"))
 
 
-def extract_json_field(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_json_field(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show the digest that each recorded reply of the key service yields."""
     replies = read_replies(read_table(spark, data_dir, "digest_replies"))
     return replies.select("request_id", "lookup_text", "verdict", "digest")
 
 
-def assign_batch_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark the whole claims extract as the batch that follows the ledger's last."""
-    claims, ledger = read_tables(spark, data_dir, "claims", "ledger")
-    return in_batch(claims, next_batch_number(ledger))
+def assign_batch_id(spark: SparkSession, data_dir: Folders, batch_no: int | None = None) -> DataFrame:
+    """Mark the whole claims extract as one batch, by default the one that follows the ledger's last."""
+    batch_no = next_batch_number(read_table(spark, data_dir, "ledger")) if batch_no is None else batch_no
+    return in_batch(read_table(spark, data_dir, "claims"), batch_no)
 
 
-def append_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the matched claims' transactions to ``out_dir/transactions`` as that batch, unexamined.
+def append_batch(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, batch_no: int | None = None
+) -> DataFrame:
+    """Add the matched claims' transactions to ``out_dir/transactions`` as one batch, unexamined.
 
-    Other batches in the folder stay untouched, and a second run replaces this one.
+    Earlier batches stay untouched, and a second run with the same claims changes nothing. Without a
+    ``batch_no``, other claims get the number after the last in the ledger and in the folder.
     """
-    claims = matched_claims(assign_batch_id(spark, data_dir), read_table(spark, data_dir, "contracts"))
-    transactions = to_transactions(claims, ["batch_no"]).select(*TRANSACTIONS.names, "batch_no")
-    return write_batches(transactions, f"{output_folder(spark, out_dir)}/transactions")
-
-
-def sink_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    output = BatchFolder(spark, f"{output_folder(spark, out_dir)}/transactions", LEDGER)
+    transactions = materialize(to_transactions(matched_claims(*read_tables(spark, data_dir, "claims", "contracts"))))
+    checksum = output.checksums(in_batch(transactions, 0)).get(0, NO_ROWS)
+    if batch_no is None:
+        finished = output.finished()
+        following = max(next_batch_number(read_table(spark, data_dir, "ledger")), max(finished, default=0) + 1)
+        batch_no = next((number for number, stored in finished.items() if stored == checksum), following)
+    output.add(in_batch(transactions, batch_no), {batch_no: checksum})
+    return output.read()
+
+
+def sink_json(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Write the transactions as JSON lines with UTC times, for readers that want no local ones."""
     return write_json_lines(_transactions(spark, data_dir), f"{output_folder(spark, out_dir)}/transactions", "UTC")
 
 
-def sink_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sink_parquet(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Write the transactions as Parquet."""
     return write_table(_transactions(spark, data_dir), f"{output_folder(spark, out_dir)}/transactions")
 
 
-def sink_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sink_csv(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Write the transactions as CSV."""
     return write_csv(_transactions(spark, data_dir), f"{output_folder(spark, out_dir)}/transactions")
 
@@ -160,11 +170,11 @@ def _parsed(lines: DataFrame, column: str, parser: parsing.Parser, strict: bool)
     return lines.select("line_id", F.col(column).alias("text"), parse(F.col(column)).alias(column))
 
 
-def _mapped(spark: SparkSession, data_dir: str, inputs: list[str], *outputs: str) -> DataFrame:
+def _mapped(spark: SparkSession, data_dir: Folders, inputs: list[str], *outputs: str) -> DataFrame:
     columns = transaction_columns(DEFAULT_RULES)
     claims = read_table(spark, data_dir, "claims")
     return claims.select("claim_id", *inputs, *[columns[name].alias(name) for name in outputs])
 
 
-def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _transactions(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return transactions_of(*read_tables(spark, data_dir, "claims", "contracts"))

@@ -12,44 +12,44 @@ from pyspark.sql import functions as F
 
 from claimflow.sources.folders import output_folder
 from claimflow.sources.ledger import Ledger
-from claimflow.sources.tables import read_table, read_tables
+from claimflow.sources.tables import Folders, read_ledger, read_table, read_tables
 from claimflow.streaming.loads import ClaimFeedStream, LedgerStream, TransactionStream
 from claimflow.streaming.monitors import ContractAlertStream, DailyTotalStream, LateContractStream
 from claimflow.streaming.stream import Stream, replay
 from claimflow.streaming.versions import DistinctClaimStream, LatestClaimStream
 
 
-def stream_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_transactions(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Turn arriving claims into transactions, appending each exactly once."""
     contracts, past_claims = read_tables(spark, data_dir, "contracts", "claim_batches")
     stream = TransactionStream(spark, output_folder(spark, out_dir), contracts, past_claims)
     return _replay(stream, data_dir, F.col("batch_no"))
 
 
-def stream_incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_incremental_load(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Keep ``out_dir/ledger`` current from arriving batches, and return what became of each arrival."""
     folder = output_folder(spark, out_dir)
-    ledger = Ledger.open(f"{folder}/ledger", read_table(spark, data_dir, "ledger"))
+    ledger = Ledger.open(f"{folder}/ledger", read_ledger(spark, data_dir, folder))
     return _replay(LedgerStream(folder, ledger, read_table(spark, data_dir, "contracts")), data_dir, F.col("batch_no"))
 
 
-def stream_load_claim_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_load_claim_feed(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Type raw claim lines as they land, quarantine the invalid ones, and total both per system."""
     return _replay(ClaimFeedStream(spark, output_folder(spark, out_dir)), data_dir, F.col("line_id"))
 
 
-def stream_dedupe_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_dedupe_claims(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Remove resent copies from the arriving claims, and let corrections through."""
     return _replay(DistinctClaimStream(spark, output_folder(spark, out_dir)), data_dir, F.col("batch_no"))
 
 
-def stream_latest_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_latest_claims(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Maintain a table of claims in which each correction replaces the version before it."""
     return _replay(LatestClaimStream(spark, output_folder(spark, out_dir)), data_dir, F.col("batch_no"))
 
 
 def stream_daily_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, late_after_days: int = 7
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, late_after_days: int = 7
 ) -> DataFrame:
     """Keep daily claim counts and amounts by direction up to date, with late claims counted apart."""
     stream = DailyTotalStream(spark, output_folder(spark, out_dir), timedelta(days=late_after_days))
@@ -57,7 +57,7 @@ def stream_daily_totals(
 
 
 def stream_claims_meet_contracts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, within_days: int = 14
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, within_days: int = 14
 ) -> DataFrame:
     """Find the claims whose contract arrives or changes soon after them."""
     past_claims = read_table(spark, data_dir, "claim_batches")
@@ -66,11 +66,11 @@ def stream_claims_meet_contracts(
 
 
 def stream_contract_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: Decimal = Decimal(100_000)
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, threshold: Decimal = Decimal(100_000)
 ) -> DataFrame:
     """Raise one alert per contract when its delivered claims first add up to ``threshold``."""
     return _replay(ContractAlertStream(spark, output_folder(spark, out_dir), threshold), data_dir, F.col("batch_no"))
 
 
-def _replay(stream: Stream, data_dir: str, position: Column) -> DataFrame:
+def _replay(stream: Stream, data_dir: Folders, position: Column) -> DataFrame:
     return replay(stream, {name: read_table(stream.spark, data_dir, name) for name in stream.inputs}, position)

@@ -81,6 +81,7 @@ INPUT_TABLES = {
         request_id=LONG, lookup_text=TEXT, requested_at=TIME, http_status=INT, reply_body=TEXT
     ),
     "source_systems": table(source_system=TEXT, source_label=TEXT),
+    "quarantine_decisions": table(decision_id=LONG, arrival_id=LONG, decision=TEXT, decided_at=TIME),
 }
 
 CONTRACT_KEY = ["source_system", "contract_id"]

@@ -112,6 +112,14 @@ def create_text(spark: SparkSession, file: str, text: str) -> None:
         raise FileExistsError(file)
 
 
+def publish_folder(spark: SparkSession, draft: str, folder: str) -> None:
+    """Give a completely written folder its final name, so that readers see all of it or nothing."""
+    files, path = _locate(spark, folder)
+    files.mkdirs(path.getParent())
+    if files.exists(path) or not files.rename(_locate(spark, draft)[1], path):
+        raise FileExistsError(folder)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

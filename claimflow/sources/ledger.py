@@ -7,6 +7,7 @@ change that was overtaken by another fails to commit.
 """
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -14,37 +15,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimflow.schemas import INT, LEDGER, LONG, TEXT, table
+from claimflow.schemas import CLAIMS, CONTRACTS, INT, LEDGER, LONG, TEXT, TIME, table
 from claimflow.sources.folders import create_text, list_names, read_text
-from claimflow.sources.parquet import read_parquet, read_parts
+from claimflow.sources.parquet import read_parts
+
+_FORMAT = 2
 
 
 @dataclass(frozen=True)
 class Layer:
-    """One of the ledger's tables."""
+    """One of the ledger's tables. A ``yearly`` one has separate parts for each business year."""
 
     name: str
     schema: StructType
-    partition_by: tuple[str, ...]
+    yearly: bool = False
+
+
+# A row that a load or a release added remembers its arrival, and the batch in which that was delivered.
+STORED = table(LEDGER, arrival_id=LONG, arrived_batch_no=INT)
+
+ACTIVE = Layer("active", STORED, yearly=True)
+ARCHIVE = Layer("archive", STORED, yearly=True)
+QUARANTINE = Layer("quarantine", table(LEDGER, arrival_id=LONG, claim_id=TEXT, reason=TEXT))
+CLOSED = Layer("closed", table(QUARANTINE.schema, decision_id=LONG, decision=TEXT, decided_at=TIME, outcome=TEXT))
+OUTCOMES = Layer("outcomes", table(arrival_id=LONG, batch_no=INT, outcome=TEXT))
+KNOWN_CONTRACTS = Layer("contracts", CONTRACTS)
+PARKED = Layer("parked", table(table(arrival_id=LONG, batch_no=INT), CLAIMS))
 
 
-ACTIVE = Layer("active", LEDGER, ("batch_no",))
-ARCHIVE = Layer("archive", table(LEDGER, archive_year=INT), ("archive_year",))
-QUARANTINE = Layer("quarantine", table(LEDGER, arrival_id=LONG, claim_id=TEXT, reason=TEXT), ("batch_no",))
-OUTCOMES = Layer("outcomes", table(arrival_id=LONG, batch_no=INT, outcome=TEXT), ())
+def year_of(part: str) -> int | None:
+    """The business year of a yearly layer's part; None for the part of the undated rows."""
+    year = part.rpartition("=")[2]
+    return int(year) if year.lstrip("-").isdigit() else None
 
 
 class Ledger:
-    """The ledger below ``folder``, as of its last journal record."""
+    """The ledger below ``folder``, as of its last journal record. Its ``version`` is 0 if there is none."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         records = list_names(spark, f"{folder}/journal")
         record = json.loads(read_text(spark, f"{folder}/journal/{records[-1]}")) if records else {}
+        if record and record.get("format") != _FORMAT:
+            raise ValueError(f"the ledger in {folder} has a layout that this version cannot read")
         self.version: int = record.get("version", 0)
         self.parts: dict[str, list[str]] = record.get("parts", {})
-        self.finished_batches: set[int] = set(record.get("finished_batches", []))
+        # The checksum of what each finished batch delivered.
+        self.finished_batches: dict[int, str] = dict(record.get("finished_batches", []))
 
     @classmethod
     def open(cls, folder: str, opening_rows: DataFrame) -> "Ledger":
@@ -56,19 +74,35 @@ class Ledger:
             change.commit()
         return ledger
 
-    def read(self, layer: Layer, skip_parts: int = 0) -> DataFrame:
-        """The rows of a layer, optionally without its oldest parts."""
-        parts = self.parts.get(layer.name, [])[skip_parts:]
+    def read(self, layer: Layer, parts: list[str] | None = None) -> DataFrame:
+        """The rows of a layer, or of some of its parts."""
+        parts = self.parts.get(layer.name, []) if parts is None else parts
         return read_parts(self.spark, f"{self.folder}/{layer.name}", parts, layer.schema)
 
+    def with_layers(self) -> DataFrame:
+        """Every stored transaction with its origin and the name of its ``layer``."""
+        active, archive = (self.read(it).withColumn("layer", F.lit(it.name)) for it in (ACTIVE, ARCHIVE))
+        return active.union(archive)
+
     def transactions(self) -> DataFrame:
         """Every stored transaction, active or archived."""
-        return self.read(ACTIVE).unionByName(self.read(ARCHIVE).drop("archive_year"))
+        return self.with_layers().select(LEDGER.names)
 
     def by_layer(self) -> DataFrame:
         """Every stored transaction with its ``layer`` and, if archived, its ``archive_year``."""
-        active, archive = (self.read(it).withColumn("layer", F.lit(it.name)) for it in (ACTIVE, ARCHIVE))
-        return active.unionByName(archive, allowMissingColumns=True)
+        archive_year = F.when(F.col("layer") == ARCHIVE.name, F.year("business_date"))
+        return self.with_layers().select(*LEDGER.names, "layer", archive_year.alias("archive_year"))
+
+    def superseded_parts(self) -> list[str]:
+        """The folders that no reader of this version needs. Their owner may remove them while nothing writes."""
+        superseded = []
+        for layer in set(list_names(self.spark, self.folder)) - {"journal"}:
+            in_force = set(self.parts.get(layer, []))
+            for part in set(list_names(self.spark, f"{self.folder}/{layer}")) - in_force:
+                years = {f"{part}/{year}" for year in list_names(self.spark, f"{self.folder}/{layer}/{part}")}
+                unused = years - in_force if years & in_force else [part]
+                superseded += [f"{self.folder}/{layer}/{name}" for name in unused]
+        return sorted(superseded)
 
 
 class Change:
@@ -78,15 +112,28 @@ class Change:
         self._ledger = ledger
         self._version = ledger.version + 1
         self._parts = {name: list(parts) for name, parts in ledger.parts.items()}
-        self.finished_batches = set(ledger.finished_batches)
+        self.finished_batches = dict(ledger.finished_batches)
 
     def append(self, layer: Layer, rows: DataFrame) -> DataFrame:
-        """Add rows to a layer and return them as read back."""
+        """Add rows to a layer and return them as read back. Rows without an origin get none."""
         part = f"part=v{self._version:06d}-{uuid4().hex[:12]}"
         folder = f"{self._ledger.folder}/{layer.name}/{part}"
-        rows.select(layer.schema.names).write.partitionBy(*layer.partition_by).parquet(folder)
-        self._parts.setdefault(layer.name, []).append(part)
-        return read_parquet(self._ledger.spark, folder, layer.schema)
+        if layer.yearly:
+            origin = {f.name: F.lit(None).cast(f.dataType) for f in STORED[len(LEDGER) :] if f.name not in rows.columns}
+            dated = rows.withColumns(origin).select(*STORED.names, F.year("business_date").alias("business_year"))
+            # Rebalancing gives each year files of a useful size, and not one file per task.
+            dated.hint("rebalance", "business_year").write.partitionBy("business_year").parquet(folder)
+            written = [f"{part}/{year}" for year in list_names(self._ledger.spark, folder)]
+        else:
+            rows.select(layer.schema.names).write.parquet(folder)
+            written = [part]
+        self._parts.setdefault(layer.name, []).extend(written)
+        return self._ledger.read(layer, written)
+
+    def withdraw(self, layer: Layer, parts: Iterable[str]) -> None:
+        """Take parts out of a layer. Their files stay on disk."""
+        withdrawn = set(parts)
+        self._parts[layer.name] = [part for part in self._parts.get(layer.name, []) if part not in withdrawn]
 
     def replace(self, layer: Layer, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a layer. Its earlier files stay on disk."""
@@ -96,9 +143,10 @@ class Change:
     def commit(self) -> None:
         ledger = self._ledger
         record = {
+            "format": _FORMAT,
             "version": self._version,
             "parts": self._parts,
-            "finished_batches": sorted(self.finished_batches),
+            "finished_batches": sorted(self.finished_batches.items()),
         }
         create_text(ledger.spark, f"{ledger.folder}/journal/{self._version:09d}.json", json.dumps(record))
         ledger.version, ledger.parts = self._version, self._parts

@@ -30,15 +30,20 @@ def write_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     return read_parquet(rows.sparkSession, folder, rows.schema)
 
 
-def write_batches(rows: DataFrame, folder: str) -> DataFrame:
-    """Add batches to a table with one folder per ``batch_no``, and return the whole table.
+def replace_batches(rows: DataFrame, folder: str, batches: list[int]) -> DataFrame:
+    """Make ``rows`` the content of these batches in a table with one folder per ``batch_no``, and return them.
 
-    Other batches stay untouched. A batch that is written again replaces itself, so a repeated run
-    doubles nothing.
+    A listed batch without rows becomes empty. All other batches stay untouched.
     """
+    spark = rows.sparkSession
+    earlier = set(list_names(spark, folder))
+    # Spark replaces only the folders that it has rows for.
+    for batch_no in batches:
+        if f"batch_no={batch_no}" in earlier:
+            write_table(rows.drop("batch_no").limit(0), f"{folder}/batch_no={batch_no}")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("batch_no").parquet(folder)
-    return read_parquet(rows.sparkSession, folder, rows.schema)
+    return read_parquet(spark, folder, rows.schema).where(F.col("batch_no").isin(batches))
 
 
 def write_version(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:

@@ -1,35 +1,80 @@
-"""The input tables: one Parquet file or folder ``<name>.parquet`` for each, below one folder."""
+"""The input tables: one Parquet file or folder ``<name>.parquet`` for each, below a data folder.
 
-from collections.abc import Iterable
+A job may be given several data folders, and takes each table from the first that has it. A folder in
+which loads have stored a ledger offers that, with both its layers, as the table ``ledger``.
+"""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimflow.schemas import INPUT_TABLES
+from claimflow.sources.folders import exists
+from claimflow.sources.footers import by_file_schema
+from claimflow.sources.ledger import Ledger
+
+Folders = str | Sequence[str]
 
 
 class MissingColumnsError(ValueError):
-    """An input lacks columns that a job needs."""
+    """An input, or one of its files, lacks columns that a job needs."""
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under the schema of its own files, for jobs that check that schema."""
-    return spark.read.parquet(_location(data_dir, name))
+class ColumnTypeError(ValueError):
+    """An input, or one of its files, has a column under another type than a job needs."""
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_as_stored(spark: SparkSession, data_dir: Folders, name: str, expected: StructType | None = None) -> DataFrame:
+    """A table under the schema of its own files, for jobs that check that schema.
+
+    Where the files disagree, the worst shows: a column that any file lacks is left out, and one that any
+    file types otherwise than ``expected``, by default the fixed schema, has that other type.
+    """
+    groups = _file_groups(spark, data_dir, name)
+    if len(groups) == 1:
+        return groups[0]
+    wanted = {field.name: field.dataType.simpleString() for field in expected or INPUT_TABLES[name]}
+    types = [stored_types(group) for group in groups]
+    shown = {
+        column: min((found[column] for found in types), key=lambda kind: (kind == wanted[column], kind))
+        for column in wanted
+        if all(column in found for found in types)
+    }
+    readings = [
+        group.select([(F.col(c) if found[c] == kind else F.lit(None).cast(kind)).alias(c) for c, kind in shown.items()])
+        for group, found in zip(groups, types)
+    ]
+    return reduce(DataFrame.union, readings)
+
+
+def read_table(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
     """A table under its fixed schema.
 
-    Parquet would quietly fill a missing column with nulls, so the files' own columns are checked.
+    Parquet would quietly fill a missing column with nulls, so every file's own columns are checked.
     """
-    schema = INPUT_TABLES[name]
-    require_columns(read_as_stored(spark, data_dir, name), schema.names, name)
-    return spark.read.schema(schema).parquet(_location(data_dir, name)).select(schema.names)
+    folder, schema = _folder_with(spark, data_dir, name), INPUT_TABLES[name]
+    if _has_stored_ledger(spark, folder, name):
+        return Ledger(spark, f"{folder}/ledger").transactions()
+    groups = by_file_schema(spark, _location(folder, name))
+    for group in groups:
+        require_columns(group, schema.names, name)
+    mixed = [column for column in schema.names if len({stored_types(group)[column] for group in groups}) > 1]
+    if mixed:
+        raise ColumnTypeError(f"the files of {name} disagree on the types of {', '.join(mixed)}")
+    return spark.read.schema(schema).parquet(_location(folder, name)).select(schema.names)
+
+
+def read_tables(spark: SparkSession, data_dir: Folders, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+def read_ledger(spark: SparkSession, data_dir: Folders, out_dir: str | None) -> DataFrame:
+    """The ledger that loads have stored in ``out_dir``; if there is none, the input table."""
+    stored = out_dir is not None and _has_stored_ledger(spark, out_dir, "ledger")
+    return read_table(spark, out_dir if stored else data_dir, "ledger")
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], table_name: str) -> None:
@@ -39,6 +84,16 @@ def require_columns(rows: DataFrame, columns: Iterable[str], table_name: str) ->
         raise MissingColumnsError(f"{table_name} lacks the columns {', '.join(missing)}")
 
 
+def require_schema(rows: DataFrame, schema: StructType, table_name: str) -> DataFrame:
+    """The columns of ``schema``, which ``rows`` must have under exactly those types."""
+    require_columns(rows, schema.names, table_name)
+    stored = stored_types(rows)
+    wrong = [field.name for field in schema if stored[field.name] != field.dataType.simpleString()]
+    if wrong:
+        raise ColumnTypeError(f"{table_name} has the wrong types for {', '.join(wrong)}")
+    return rows.select([F.col(name).alias(name) for name in schema.names])
+
+
 def stored_types(rows: DataFrame) -> dict[str, str]:
     """The type of each column, by its lower-case name."""
     return {name.lower(): kind for name, kind in rows.dtypes}
@@ -59,5 +114,22 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(columns)
 
 
-def _location(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def _file_groups(spark: SparkSession, data_dir: Folders, name: str) -> list[DataFrame]:
+    folder = _folder_with(spark, data_dir, name)
+    if _has_stored_ledger(spark, folder, name):
+        return [read_table(spark, folder, name)]
+    return by_file_schema(spark, _location(folder, name))
+
+
+def _folder_with(spark: SparkSession, data_dir: Folders, name: str) -> str:
+    *preferred, last = [data_dir] if isinstance(data_dir, str) else data_dir
+    having = (it for it in preferred if _has_stored_ledger(spark, it, name) or exists(spark, _location(it, name)))
+    return next(having, last)
+
+
+def _has_stored_ledger(spark: SparkSession, folder: str, name: str) -> bool:
+    return name == "ledger" and Ledger(spark, f"{folder}/ledger").version > 0
+
+
+def _location(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"

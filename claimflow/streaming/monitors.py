@@ -14,11 +14,11 @@ from claimflow.functions.times import utc_date
 from claimflow.operators.joins import SALTS_PER_PARTITION, all_present, busy_keys, lookup_table, sample_of
 from claimflow.operators.matching import as_named_by_claims, join_contracts
 from claimflow.operators.ordered import MAX_GROUP_ROWS, OrderedGroups, RunningTotal
-from claimflow.schemas import ARRIVAL_ORDER, CLAIM_CONTRACT, DATE, INT, LONG, MONEY_TOTAL, TEXT, table
-from claimflow.sources.folders import create_text, exists, make_folder, read_text, scratch_block
+from claimflow.schemas import ARRIVAL_ORDER, CLAIM_CONTRACT, CONTRACT_BATCHES, DATE, INT, LONG, MONEY_TOTAL, TEXT, table
+from claimflow.sources.folders import create_text, exists, list_names, make_folder, read_text, scratch_block
 from claimflow.sources.parquet import materialize, read_parquet
 from claimflow.sources.sizes import shuffle_partitions
-from claimflow.streaming.storage import EpochTable, MergedTable
+from claimflow.streaming.storage import EpochTable, GrowingTable, MergedTable
 from claimflow.streaming.stream import Stream
 
 _CONTRACT = table(contract_source_system=TEXT, contract_id=LONG)
@@ -75,10 +75,12 @@ class LateContractStream(Stream):
 
     Each input must land in rising ``received_at``, give or take ``disorder``. Either may run ahead:
     the watermark follows the slower one, and the state holds only what can still find a partner.
+    A row that lands later than that cannot be paired, and makes :meth:`catch_up` raise.
 
     The claims of a contract are salted, and each salt gets a copy of its changes. The contracts that
     are busy in ``past_claims`` are spread over all tasks; all others get ``spread`` salts, in case
-    they become busy later. The first start fixes both for the life of ``folder``.
+    they become busy later. A later start spreads the contracts that are busy by then, for the rows received
+    after all that has landed.
     """
 
     inputs = ("claim_batches", "contract_batches")
@@ -105,6 +107,10 @@ class LateContractStream(Stream):
         make_folder(self.spark, f"{self.folder}/pairs")
         return read_parquet(self.spark, f"{self.folder}/pairs", self._SCHEMA)
 
+    def writer(self, landing_dir: str) -> DataStreamWriter:
+        self._note_busy_contracts(f"{landing_dir}/contract_batches")
+        return super().writer(landing_dir)
+
     def _sink(self, arrivals: DataFrame, changes: DataFrame) -> DataStreamWriter:
         salts = self._salts()
         own_key, every_key = F.pmod(F.hash("arrival_id"), salts), F.explode(F.sequence(F.lit(0), salts - 1))
@@ -128,19 +134,35 @@ class LateContractStream(Stream):
         pairs = pairs.select("arrival_id", "change_id", "claim_id", "claim.contract_id", "contract_type", wait)
         return pairs.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
 
+    def _note_busy_contracts(self, landed_changes: str) -> None:
+        """Store which contracts get many salts, and since when, because the state depends on that.
+
+        A change pairs only with earlier claims. So if salts are added after the last change that may be in
+        the state, every claim with a new salt finds a copy of each of its changes.
+        """
+        busy = busy_keys(sample_of(self._past_claims), CLAIM_CONTRACT)
+        if not exists(self.spark, f"{self.folder}/salts.json"):
+            salts = shuffle_partitions(self._past_claims) * SALTS_PER_PARTITION
+            chosen = {"busy_contracts": busy, "busy": max(salts, self._spread), "others": self._spread}
+            create_text(self.spark, f"{self.folder}/salts.json", json.dumps(chosen))
+        choices = self._salt_choices()
+        if newly_busy := sorted(set(busy).difference(*[choice["busy_contracts"] for choice in choices])):
+            make_folder(self.spark, landed_changes)
+            landed = self.spark.read.schema(CONTRACT_BATCHES).option("recursiveFileLookup", True).parquet(landed_changes)
+            later = {"busy_contracts": newly_busy, "after": landed.agg(F.max(F.unix_micros("received_at"))).first()[0]}
+            create_text(self.spark, f"{self.folder}/later_salts/{len(choices):06d}.json", json.dumps(later))
+
+    def _salt_choices(self) -> list[dict]:
+        later = [f"later_salts/{name}" for name in list_names(self.spark, f"{self.folder}/later_salts")]
+        return [json.loads(read_text(self.spark, f"{self.folder}/{name}")) for name in ["salts.json", *later]]
+
     def _salts(self) -> Column:
-        """How many salts a row's contract has. The state depends on that, so the choice is stored."""
-        file = f"{self.folder}/salts.json"
-        if not exists(self.spark, file):
-            chosen = {
-                "busy_contracts": busy_keys(sample_of(self._past_claims), CLAIM_CONTRACT),
-                "busy": shuffle_partitions(self._past_claims) * SALTS_PER_PARTITION,
-                "others": self._spread,
-            }
-            create_text(self.spark, file, json.dumps(chosen))
-        salts = json.loads(read_text(self.spark, file))
-        is_busy = F.xxhash64(*CLAIM_CONTRACT).isin(salts["busy_contracts"])
-        return F.when(is_busy, salts["busy"]).otherwise(salts["others"])
+        """How many salts a row's contract has at the time of the row."""
+        choices, is_busy = self._salt_choices(), F.lit(False)
+        for choice in choices:
+            in_force = F.lit(True) if choice.get("after") is None else F.unix_micros("received_at") > choice["after"]
+            is_busy |= F.xxhash64(*CLAIM_CONTRACT).isin(choice["busy_contracts"]) & in_force
+        return F.when(is_busy, choices[0]["busy"]).otherwise(choices[0]["others"])
 
     def _side(self, rows: DataFrame, salt: Column, *columns: str) -> DataFrame:
         micros = F.unix_micros("received_at").alias("micros")
@@ -165,7 +187,7 @@ class ContractAlertStream(Stream):
         self._threshold = threshold
         self._max_group_rows = max_group_rows
         self._totals = MergedTable(spark, f"{folder}/totals", self._TOTALS, _add_contract_totals)
-        self._alerts = EpochTable(spark, f"{folder}/alerts", self._ALERTS)
+        self._alerts = GrowingTable(spark, f"{folder}/alerts", self._ALERTS, ["contract_id"])
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -183,7 +205,7 @@ class ContractAlertStream(Stream):
         with scratch_block(self.spark):
             added = materialize(sums)
             watched = join_contracts(arrivals, self._within_reach(added, epoch), spread_by="arrival_id")
-            self._alerts.write(epoch, self._first_crossings(materialize(watched)))
+            self._alerts.append(epoch, self._first_crossings(materialize(watched)))
             self._totals.upsert(epoch, added)
 
     def _within_reach(self, added: DataFrame, epoch: int) -> DataFrame:
@@ -194,7 +216,7 @@ class ContractAlertStream(Stream):
         earlier = self._totals.read(before=epoch, only=lambda rows: rows.join(added, CLAIM_CONTRACT, "left_semi"))
         candidates = (
             added.select(*CLAIM_CONTRACT, "highest_rise")
-            .join(self._alerts.read(self._alerts.epochs(before=epoch)), CLAIM_CONTRACT, "left_anti")
+            .join(self._alerts.read(before=epoch), CLAIM_CONTRACT, "left_anti")
             .join(earlier, CLAIM_CONTRACT, "left")
             .fillna(0, ["running_total", "claims_so_far"])
             .where(F.col("running_total") + F.col("highest_rise") >= self._threshold)

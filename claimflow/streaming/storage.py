@@ -4,15 +4,19 @@ After a failure Spark repeats the last micro-batch under the same epoch number.
 own folder and reads only those before it, so a repeat replaces its first attempt and doubles nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimflow.sources.folders import exists, list_names
+from claimflow.sources.folders import create_text, exists, list_names
 from claimflow.sources.parquet import read_parts, write_table
 
 _PART_PREFIX = "epoch="
+# Clusters can turn off the marker that Spark leaves, so each epoch gets the library's own too.
+_OWN_MARKER, _SPARK_MARKER = "_COMPLETE", "_SUCCESS"
 
 
 class EpochTable:
@@ -25,12 +29,14 @@ class EpochTable:
 
     def write(self, epoch: int, rows: DataFrame) -> None:
         write_table(rows.select(self._schema.names), f"{self._folder}/{_PART_PREFIX}{epoch}")
+        create_text(self._spark, f"{self._folder}/{_PART_PREFIX}{epoch}/{_OWN_MARKER}", "")
 
     def epochs(self, before: int | None = None) -> list[int]:
         """The completely written epochs, in rising order."""
         epochs = sorted(int(name.removeprefix(_PART_PREFIX)) for name in list_names(self._spark, self._folder))
         # An epoch starts only once the one before it has succeeded, so only the last can be partial.
-        if epochs and not exists(self._spark, f"{self._folder}/{_PART_PREFIX}{epochs[-1]}/_SUCCESS"):
+        markers = [f"{self._folder}/{_PART_PREFIX}{last}/{it}" for last in epochs[-1:] for it in (_OWN_MARKER, _SPARK_MARKER)]
+        if epochs and not any(exists(self._spark, marker) for marker in markers):
             epochs.pop()
         return [epoch for epoch in epochs if before is None or epoch < before]
 
@@ -40,6 +46,42 @@ class EpochTable:
         return read_parts(self._spark, self._folder, parts, self._schema)
 
 
+class GrowingTable:
+    """A table that every epoch adds to and reads again, in a number of parts that stays small.
+
+    Whenever a tier has ``fan_in`` parts that no higher one covers, they are written once more as one part
+    of the next tier, sorted by ``order``. So a row is rewritten only logarithmically often.
+    """
+
+    _TIERS = 8
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, order: Sequence[str], fan_in: int = 8):
+        folders = [folder, *[f"{folder}_merged/tier-{tier}" for tier in range(1, self._TIERS)]]
+        self._tiers = [EpochTable(spark, tier, schema) for tier in folders]
+        self._order = order
+        self._fan_in = fan_in
+
+    def append(self, epoch: int, rows: DataFrame) -> None:
+        self._tiers[0].write(epoch, rows)
+        for (tier, higher), earlier in zip(pairwise(self._tiers), self._uncovered(before=epoch)):
+            if len(earlier) + 1 < self._fan_in:
+                break
+            higher.write(epoch, tier.read([*earlier, epoch]).sort(*self._order))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of the epochs before one, or of all."""
+        parts = [tier.read(epochs) for tier, epochs in zip(self._tiers, self._uncovered(before)) if epochs]
+        return reduce(DataFrame.union, parts) if parts else self._tiers[0].read([])
+
+    def _uncovered(self, before: int | None) -> list[list[int]]:
+        """Each tier's parts in force. A part is named after the last epoch that it covers."""
+        found, covered = [], -1
+        for tier in reversed(self._tiers):
+            found.insert(0, [epoch for epoch in tier.epochs(before) if epoch > covered])
+            covered = max(found[0], default=covered)
+        return found
+
+
 class MergedTable:
     """A table with one row per key, updated at a cost that follows the size of the update.
 

@@ -2,14 +2,19 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimflow.schemas import INPUT_TABLES
-from claimflow.sources.folders import exists, make_folder
-from claimflow.sources.parquet import write_table
+from claimflow.sources.folders import list_names, make_folder, publish_folder
+from claimflow.sources.parquet import materialize, write_table
+
+
+class LateRowsError(RuntimeError):
+    """Rows landed so far out of order that a watermark dropped them."""
 
 
 class Stream(ABC):
@@ -34,40 +39,57 @@ class Stream(ABC):
         """The work on the streams of ``inputs``, up to the choice of a trigger."""
 
     def writer(self, landing_dir: str) -> DataStreamWriter:
-        """The query, for a caller that chooses its trigger and starts it."""
+        """The query, for a caller that chooses its trigger, starts it and watches its :func:`late_rows`."""
         streams = [self._landing_files(f"{landing_dir}/{name}", name) for name in self.inputs]
         return self._sink(*streams).option("checkpointLocation", f"{self.folder}/progress")
 
     def catch_up(self, landing_dir: str) -> None:
-        """Process the files that have landed since the last run, then stop."""
-        self.writer(landing_dir).trigger(availableNow=True).start().awaitTermination()
+        """Process the files that have landed since the last run, then stop. Raises if rows came too late."""
+        query = self.writer(landing_dir).trigger(availableNow=True).start()
+        query.awaitTermination()
+        if dropped := late_rows(query):
+            raise LateRowsError(f"the result in {self.folder} lacks rows that landed too late ({dropped} dropped)")
 
     def _landing_files(self, folder: str, name: str) -> DataFrame:
         make_folder(self.spark, folder)
         return self.spark.readStream.schema(INPUT_TABLES[name]).option("recursiveFileLookup", True).parquet(folder)
 
 
+def late_rows(query: StreamingQuery) -> int:
+    """How many rows a watermark has dropped in the query's recent micro-batches."""
+    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+
+
 def replay(stream: Stream, tables: Mapping[str, DataFrame], position: Column, runs: int = 2) -> DataFrame:
     """Feed stored tables to a stream in rising ``position``, and return its result.
 
     The tables land in ``runs`` deliveries, and the stream is stopped and restarted between them, as
-    a scheduler would do. Rows with equal positions land together. A replay that is repeated lands
-    only what is missing.
+    a scheduler would do. Rows with equal positions land together. A row is known by its first column,
+    the id that it got on arrival, so a later replay lands exactly the rows that earlier ones did not.
     """
-    landing_dir = f"{stream.folder}/landing"
-    deliveries = {name: _cut(rows, position, runs) for name, rows in tables.items()}
+    spark, landing_dir = stream.spark, f"{stream.folder}/landing"
+    deliveries = {name: _cut(_not_landed(rows, f"{landing_dir}/{name}"), position, runs) for name, rows in tables.items()}
     for run in range(runs):
         for name, pieces in deliveries.items():
-            folder = f"{landing_dir}/{name}/delivery-{run}"
-            if not exists(stream.spark, f"{folder}/_SUCCESS"):
-                write_table(pieces[run], folder)
+            if run < len(pieces):
+                draft, earlier = f"{stream.folder}/drafts/{uuid4().hex}", list_names(spark, f"{landing_dir}/{name}")
+                write_table(pieces[run], draft)
+                publish_folder(spark, draft, f"{landing_dir}/{name}/delivery-{len(earlier)}")
         stream.catch_up(landing_dir)
     return stream.read()
 
 
+def _not_landed(rows: DataFrame, folder: str) -> DataFrame:
+    spark, row_id = rows.sparkSession, rows.columns[0]
+    if not list_names(spark, folder):
+        return rows
+    landed = spark.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(folder)
+    return materialize(rows.join(landed.select(row_id), row_id, "left_anti"))
+
+
 def _cut(rows: DataFrame, position: Column, pieces: int) -> list[DataFrame]:
     first, last = rows.agg(F.min(position), F.max(position)).first()
     if first is None:
-        return [rows] * pieces
+        return []
     ends = [first + (last - first) * piece // pieces for piece in range(1, pieces + 1)]
     return [rows.where(position.between(start, end)) for start, end in zip([first, *[it + 1 for it in ends]], ends)]

@@ -11,8 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from claimflow.functions.times import utc_month
 from claimflow.operators.joins import all_present
+from claimflow.operators.narrowing import narrowed
 from claimflow.schemas import ARRIVAL_ORDER, CLAIM_KEY, CLAIMS, DATE, INT, LONG, table
-from claimflow.streaming.storage import EpochTable, MergedTable
+from claimflow.sources.batches import row_hash
+from claimflow.sources.folders import scratch_block
+from claimflow.sources.parquet import materialize
+from claimflow.streaming.storage import GrowingTable, MergedTable
 from claimflow.streaming.stream import Stream
 
 _LATEST_SCHEMA = table(CLAIMS, batch_no=INT, arrival_id=LONG, arrivals=LONG)
@@ -23,7 +27,7 @@ class DistinctClaimStream(Stream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._claims = EpochTable(spark, f"{folder}/claims", table(CLAIMS, creation_month=DATE))
+        self._claims = GrowingTable(spark, f"{folder}/claims", table(CLAIMS, creation_month=DATE), ["creation_month"])
 
     def read(self) -> DataFrame:
         return self._claims.read().select(CLAIMS.names)
@@ -32,13 +36,15 @@ class DistinctClaimStream(Stream):
         return arrivals.select(CLAIMS.names).writeStream.foreachBatch(self._append_unseen)
 
     def _append_unseen(self, claims: DataFrame, epoch: int) -> None:
-        month = F.col("creation_month")
-        claims = claims.withColumn("creation_month", utc_month("creation_date"))
-        # Copies share their month, so Parquet's statistics rule out most of what is stored.
-        months = claims.agg(F.collect_set(month)).first()[0]
-        seen = self._claims.read(self._claims.epochs(before=epoch)).where(month.isin(months) | month.isNull())
-        same_row = [claims[name].eqNullSafe(seen[name]) for name in claims.columns]
-        self._claims.write(epoch, claims.distinct().join(seen, same_row, "left_anti"))
+        month, key_hash = F.col("creation_month"), row_hash(CLAIMS.names)
+        with scratch_block(self.spark):
+            claims = materialize(claims.distinct().withColumns({"creation_month": utc_month("creation_date"), "key_hash": key_hash}))
+            # Copies share their month, so Parquet's statistics rule out most of what is stored.
+            months, has_undated = claims.agg(F.collect_set(month), F.count_if(month.isNull()) > 0).first()
+            seen = self._claims.read(before=epoch).where(month.isin(months) | (month.isNull() & F.lit(has_undated)))
+            seen = narrowed(seen, key_hash, claims)
+            same_row = [claims[name].eqNullSafe(seen[name]) for name in CLAIMS.names]
+            self._claims.append(epoch, claims.join(seen, same_row, "left_anti"))
 
 
 class LatestClaimStream(Stream):

@@ -198,6 +198,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             }
             for index in range(120)
         ],
+        "quarantine_decisions": [
+            {"decision_id": index, "arrival_id": pick(range(620)), "decided_at": pick(RECEIPTS)}
+            | {"decision": pick(["accept"] * 5 + ["reject", "Accept", "", None])}
+            for index in range(700)
+        ],
         "source_systems": [
             {"source_system": "POL_A", "source_label": "North"},
             {"source_system": "", "source_label": "Blank"},

@@ -149,3 +149,10 @@ def test_copies_are_separate_candidates_and_the_seed_alone_decides(spark):
 
     assert sample(rows, seed=0) == sample(rows[::-1], seed=0) != sample(rows, seed=1)
     assert sum(sample(rows, seed).count("copy") for seed in range(3)) == pytest.approx(300, abs=50)
+
+
+def test_repeated_and_reordered_rows_change_no_distinct_estimate(spark, data_root):
+    claims = read_table(spark, f"{data_root}/sf0.1", "claims")
+    doubled = claims.union(claims).repartition(13).sortWithinPartitions("amount")
+    once, twice = (records(sketches.distinct_key_estimates(rows).drop("claim_rows")) for rows in (claims, doubled))
+    assert once == twice

@@ -10,7 +10,7 @@ from claimflow.plans import history, intake, ledger, publishing
 from claimflow.schemas import LEDGER, LONG, TEXT, table
 from claimflow.sources import folders
 from claimflow.sources.csv_files import write_csv
-from claimflow.sources.parquet import write_batches
+from claimflow.sources.parquet import replace_batches
 from claimflow.sources.tables import MissingColumnsError
 from tests.helpers import (
     arrivals,
@@ -46,11 +46,11 @@ def test_csv_is_readable_by_a_standard_reader(spark, tmp_path):
 
 
 def test_later_batches_leave_the_files_of_earlier_ones(spark, tmp_path):
-    write_batches(frame(spark, LEDGER, [transaction(batch_no=1)]), str(tmp_path))
+    replace_batches(frame(spark, LEDGER, [transaction(batch_no=1)]), str(tmp_path), [1])
     before = files_below(tmp_path / "batch_no=1")
     for _ in range(2):
-        stored = write_batches(frame(spark, LEDGER, [transaction(batch_no=2)] * 2), str(tmp_path))
-    assert values(stored, "batch_no") == [1, 2, 2]
+        replace_batches(frame(spark, LEDGER, [transaction(batch_no=2)] * 2), str(tmp_path), [2])
+    assert values(spark.read.parquet(str(tmp_path)), "batch_no") == [1, 2, 2]
     assert files_below(tmp_path / "batch_no=1") == before != {}
 
 

@@ -9,8 +9,9 @@ from claimflow.operators import loading
 from claimflow.operators.conflicts import decide_arrivals
 from claimflow.operators.transactions import to_transactions
 from claimflow.schemas import LEDGER, LONG, TRANSACTIONS, table
+from claimflow.sources.batches import ChangedBatchError
 from claimflow.sources.folders import list_names, shared_folder
-from claimflow.sources.ledger import ACTIVE, ARCHIVE, OUTCOMES, QUARANTINE, Change, Ledger
+from claimflow.sources.ledger import ACTIVE, ARCHIVE, OUTCOMES, QUARANTINE, Change, Ledger, year_of
 from claimflow.sources.parquet import materialize
 from tests.helpers import arrivals, assert_same_rows, claim, contract, files_below, frame, transaction, utc, values
 
@@ -59,13 +60,16 @@ def test_life_of_a_ledger(ledger, tmp_path):
     load(ledger, {1: FIRST, 2: SECOND})
     assert files_below(tmp_path) == after_second
 
-    load(ledger, {2: [*SECOND, claim("CL_5", 50)]})
+    with pytest.raises(ChangedBatchError, match="batch 2"):
+        load(ledger, {2: [*SECOND, claim("CL_5", 50)], 4: [claim("CL_6", 60)]})
+    assert files_below(tmp_path) == after_second
+    load(ledger, {4: [*SECOND[:1], claim("CL_5", 50)]})
     assert amounts(ledger) == [10, 20, 30, 50] and refused(ledger) == REFUSED
 
     loading.archive_before(ledger, date(2023, 1, 1))
     load(ledger, {3: [FIRST[0]]})
     assert amounts(ledger) == [20, 30, 50] and amounts(ledger, ARCHIVE) == [10] and refused(ledger) == REFUSED
-    assert ledger.finished_batches == {1, 2, 3}
+    assert set(ledger.finished_batches) == {1, 2, 3, 4}
 
 
 def test_a_load_removes_its_own_scratch_tables_and_no_others(spark, ledger):
@@ -120,10 +124,21 @@ def test_archiving_moves_nothing_unless_the_archive_is_complete(spark, tmp_path,
     loading.archive_before(ledger, "2023-01-01")
     assert files_below(tmp_path) == once
     loading.archive_before(ledger, "2030-01-01")
-    assert amounts(ledger) == [3] and values(ledger.read(ARCHIVE), "archive_year") == [2020, 2020, 2024]
+    assert amounts(ledger) == [3] and values(ledger.by_layer(), "archive_year") == [2020, 2020, 2024, None]
     assert_same_rows(ledger.transactions(), frame(spark, LEDGER, rows))
 
 
+def test_archiving_rewrites_only_the_year_that_the_cutoff_cuts_through(spark, tmp_path):
+    days = [date(2021, 3, 1), date(2022, 3, 1), date(2022, 9, 1), date(2023, 3, 1), None]
+    ledger = Ledger.open(str(tmp_path), frame(spark, LEDGER, [transaction(business_date=day) for day in days]))
+    before = set(ledger.parts["active"])
+    loading.archive_before(ledger, date(2022, 6, 1))
+    assert {year_of(part) for part in before & set(ledger.parts["active"])} == {2023, None}
+    assert [year_of(part) for part in set(ledger.parts["active"]) - before] == [2022]
+    assert [year_of(part) for part in ledger.superseded_parts()] == [2021, 2022]
+    assert values(ledger.read(ACTIVE), "business_date") == days[2:]
+
+
 def test_a_second_backfill_inserts_nothing(spark, tmp_path):
     ledger = Ledger.open(str(tmp_path), frame(spark, LEDGER, [transaction("stored", 1)]))
     lines = [transaction("stored", 2), transaction("new", 3, system_timestamp=None), transaction("new", 4)]

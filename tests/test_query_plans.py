@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from claimflow.operators import conflicts
+from claimflow.operators.narrowing import narrowed
 from claimflow.operators.transactions import transactions_of
 from claimflow.plans import audits, ledger, matching, quality, reports, steps
 from claimflow.schemas import CLAIMS, CONTRACT_KEY
+from claimflow.sources.parquet import materialize
 from claimflow.sources.tables import read_tables
 from tests.helpers import settings
 
@@ -53,9 +56,23 @@ def test_salting_adds_no_shuffle_and_keeps_the_scans_narrow(spark, data_root, ex
     assert columns_read(plan) == [[name for name in CLAIMS.names if name != "source_system"], CONTRACT_KEY]
 
 
-@pytest.mark.parametrize("job", [ledger.audit_ledger_digests, ledger.dedupe_against_ledger])
-def test_a_filter_on_a_digest_does_not_compute_it_twice(spark, data, explain, job):
-    assert operators(explain(job(spark, data))).count("ArrowEvalPython") == 1
+@pytest.mark.parametrize("job", [ledger.audit_ledger_digests, ledger.dedupe_against_ledger, ledger.incremental_load])
+def test_a_job_computes_each_digest_once(spark, data, explain, monkeypatch, job):
+    plans = []
+    monkeypatch.setattr(conflicts, "materialize", lambda rows: plans.append(explain(rows)) or materialize(rows))
+    plans.append(explain(job(spark, data)))
+    assert operators("\n".join(plans)).count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_ledger_rows_without_an_arriving_key_are_never_shuffled(spark, data_root, explain, threshold):
+    (stored,) = read_tables(spark, f"{data_root}/sf0.1", "ledger")
+    wanted = materialize(stored.where("nse_id <> ''").select(conflicts.key_hash().alias("key_hash")).limit(10))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        rivals = narrowed(stored, conflicts.key_hash(), wanted)
+        assert "Exchange" not in operators(explain(rivals))
+        found = {row.key_hash for row in rivals.select(conflicts.key_hash().alias("key_hash")).collect()}
+    assert {row.key_hash for row in wanted.collect()} <= found and len(found) < stored.count() / 500
 
 
 def test_an_aggregate_is_not_joined_before_it_is_reduced(spark, data, explain):

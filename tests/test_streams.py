@@ -8,16 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from claimflow.plans.sql import statement
+from claimflow.cli import find_jobs
+from claimflow.plans.sql import statement, statement_names
 from claimflow.schemas import LONG, TEXT, table
 from claimflow.sources.ledger import QUARANTINE, Ledger
 from claimflow.sources.tables import read_table
 from claimflow.streaming.loads import ClaimFeedStream, LedgerStream, TransactionStream
 from claimflow.streaming.monitors import ContractAlertStream, DailyTotalStream, LateContractStream
-from claimflow.streaming.storage import EpochTable, MergedTable
+from claimflow.streaming.storage import EpochTable, GrowingTable, MergedTable
+from claimflow.streaming.stream import LateRowsError
 from claimflow.streaming.versions import DistinctClaimStream, LatestClaimStream
 from tests.awkward_tables import RECEIPTS, awkward_tables
-from tests.helpers import arrow_table, assert_same_rows, claim, frame, run_sql, values, write_inputs
+from tests.helpers import arrivals, arrow_table, assert_same_rows, claim, contract, frame, run_sql, utc, values, write_inputs
 
 TABLES = awkward_tables(seed=4)
 COUNTS = table(key=TEXT, count=LONG)
@@ -130,9 +132,55 @@ def test_a_half_written_epoch_is_not_read(spark, tmp_path):
     for epoch in (9, 10):
         counts.write(epoch, frame(spark, COUNTS, [{"count": epoch}]))
     (tmp_path / "epoch=10" / "_SUCCESS").unlink()
+    assert values(counts.read(), "count") == [9, 10]
+    (tmp_path / "epoch=10" / "_COMPLETE").unlink()
     assert values(counts.read(), "count") == [9]
 
 
+def test_the_parts_of_a_growing_table_do_not_grow_with_its_epochs(spark, tmp_path):
+    counts = GrowingTable(spark, str(tmp_path / "counts"), COUNTS, ["count"], fan_in=3)
+    for epoch in (0, 1, 2, 2, 3, 4, 5, 6, 7, 8, 8, 9):
+        counts.append(epoch, frame(spark, COUNTS, [{"count": epoch}]))
+    assert [values(counts.read(before), "count") for before in (0, 8, None)] == [[], [*range(8)], [*range(10)]]
+    assert len({Path(file).parent for file in counts.read().inputFiles()}) == 2
+
+
+@pytest.mark.parametrize("job", [name for name in statement_names() if name.startswith("stream_")])
+def test_a_run_on_a_grown_input_equals_a_fresh_one_without_success_files(spark, data, tmp_path, job):
+    earlier = {name: [row for row in TABLES[name] if row["batch_no"] < 5] for name in LateContractStream.inputs}
+    earlier = write_inputs(tmp_path / "earlier", **TABLES | earlier | {"claim_feed": TABLES["claim_feed"][::2]})
+    run = find_jobs()[job]
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        run(spark, earlier, str(tmp_path / "out"))
+        result = run(spark, data, str(tmp_path / "out"))
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert not list(tmp_path.rglob("_SUCCESS"))
+    assert_same_rows(result.drop("system_timestamp"), run_sql(data, statement(job)))
+
+
+def test_a_contract_that_becomes_busy_gets_more_salts_and_late_rows_are_reported(spark, tmp_path):
+    def day(number: int, count: int) -> list[dict]:
+        return [row | {"received_at": utc(2025, 1, number)} for row in arrivals({number: [claim()] * count})]
+
+    def change(number: int) -> list[dict]:
+        return [contract() | {"change_id": number, "batch_no": number, "received_at": utc(2025, 1, number, 12)}]
+
+    past = frame(spark, "claims", [claim()] * 5000)
+    for number, past_claims in ((5, past.limit(0)), (9, past)):
+        land(tmp_path / "landing", "claim_batches", day(number, 30))
+        land(tmp_path / "landing", "contract_batches", change(number))
+        stream = LateContractStream(spark, str(tmp_path / "out"), timedelta(days=14), past_claims)
+        stream.catch_up(str(tmp_path / "landing"))
+    assert len(list((tmp_path / "out" / "later_salts").glob("*.json"))) == 1
+    assert values(stream.read(), "change_id") == [5] * 30 + [9] * 60
+
+    land(tmp_path / "landing", "claim_batches", day(1, 1))
+    with pytest.raises(LateRowsError):
+        stream.catch_up(str(tmp_path / "landing"))
+
+
 def test_merged_table_reads_alike_across_snapshots_and_repeats(spark, tmp_path):
     counts = MergedTable(
         spark, str(tmp_path), COUNTS, lambda rows: rows.groupBy("key").agg(F.sum("count").alias("count")), 2
