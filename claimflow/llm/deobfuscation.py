@@ -39,7 +39,9 @@ _SYMBOL_OF = np.array(
     + [27],
     np.int32,
 )
-_IS_LOOKALIKE, _IS_SEPARATOR = (np.isin(np.arange(_TABLE_SIZE), list(map(ord, chars))) for chars in (LOOKALIKES, SEPARATORS))
+_IS_LOOKALIKE, _IS_SEPARATOR = (
+    np.isin(np.arange(_TABLE_SIZE), list(map(ord, chars))) for chars in (LOOKALIKES, SEPARATORS)
+)
 _CACHED_SPANS = 1 << 16
 
 
@@ -106,7 +108,8 @@ class Restorer:
                     cost += channel_cost
                     if reading:
                         gram = context * _SYMBOLS + symbol
-                        cost, trail, context = cost + self._costs[gram], (trail, reading), gram % _CONTEXTS if symbol else 0
+                        cost, trail = cost + self._costs[gram], (trail, reading)
+                        context = gram % _CONTEXTS if symbol else 0
                     if context not in reached or cost < reached[context][0]:
                         reached[context] = (cost, trail)
             paths = reached

@@ -100,7 +100,8 @@ def mix_sources(
     rows = rows.withColumn(shard, F.pmod(F.xxhash64(order[0]), shard))
     shards = rows.groupBy(F.col(source).alias("source"), F.col(shard).alias("shard")).agg(F.sum(size).alias("tokens"))
     quotas = _shard_quotas(materialize(shards), weights, budget_share, max_epochs, block_tokens)
-    first_block = F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), F.greatest(F.ceil(F.col("tokens") / block_tokens), F.lit(1)))
+    ring_blocks = F.greatest(F.ceil(F.col("tokens") / block_tokens), F.lit(1))
+    first_block = F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), ring_blocks)
     plans = quotas.select(
         F.col("source").alias(source),
         F.col("shard").alias(shard),
@@ -151,7 +152,7 @@ def _shard_quotas(
         "target": pa.array(capped_shares(weight.tolist(), budget, (size * max_epochs).tolist()), pa.float64()),
         "quota": sainte_lague(weight, round(budget / block_tokens), cap),
     }
-    sources = sources.join(spark.createDataFrame(pa.table(shares)), "source", "left").fillna({"target": 0.0, "quota": 0})
+    sources = sources.join(spark.createDataFrame(pa.table(shares)), "source", "left").fillna(0, ["target", "quota"])
 
     def apportion(group: pa.Table) -> pa.Table:
         group = group.sort_by("shard")

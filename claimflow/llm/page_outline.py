@@ -18,7 +18,14 @@ FURNITURE = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
 )
 # The open elements that a start tag ends. Any other block ends a paragraph.
-IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+IMPLIED_ENDS = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Words in a class, id or role that mark the page's furniture, and words that mark its content.
 FURNITURE_WORDS = frozenset(
@@ -182,7 +189,9 @@ class Outline:
                 parent.titles += element.titles
                 parent.link_chars += element.link_chars
                 parent.links += element.links
-                parent.weight += element.weight * (_PARENT_SHARE if element.tag in CONTAINERS and not element.in_article else 1)
+                parent.weight += element.weight * (
+                    _PARENT_SHARE if element.tag in CONTAINERS and not element.in_article else 1
+                )
 
 
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, bool]:

@@ -27,7 +27,10 @@ from claimflow.sources.parquet import materialize
 # The classes of characters whose shares are measured. Characters outside ASCII are in none of them.
 CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&<>=~^_@+\\/", "|")
 _CLASS_OF_BYTE = np.array(
-    [next((i for i, members in enumerate(CHARACTER_CLASSES) if chr(b) in members), len(CHARACTER_CLASSES)) for b in range(256)]
+    [
+        next((i for i, members in enumerate(CHARACTER_CLASSES) if chr(b) in members), len(CHARACTER_CLASSES))
+        for b in range(256)
+    ]
 )
 N_STATISTICS = len(CHARACTER_CLASSES) + 10
 

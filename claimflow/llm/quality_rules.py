@@ -100,7 +100,9 @@ def _removals(texts: DataFrame, host: str, text: str, limits: QualityLimits) ->
     shared = spread.groupBy(host, "line").count().where(F.col("count") > limits.max_line_documents)
     host_sizes = materialize(distinct.groupBy(host).agg(F.count("*").alias("documents")))
     sized = spread_join(materialize(shared), host_sizes, [host], spread_by="line")
-    frequent = materialize(sized.where(F.col("count") > limits.max_line_share * F.col("documents")).select(host, "line"))
+    frequent = materialize(
+        sized.where(F.col("count") > limits.max_line_share * F.col("documents")).select(host, "line")
+    )
 
     lines = distinct.select(host, text, F.posexplode(F.arrays_zip("lines", "words")).alias("place", "entry"))
     lines = lines.select(host, text, "place", F.col("entry.lines").alias("line"), "entry.words")

@@ -83,14 +83,18 @@ def train_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def nearest_by_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product in steps of 1/256."""
-    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", quantized(F.col("embedding"), 256).alias("embedding"))
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select(
+        "vec_id", quantized(F.col("embedding"), 256).alias("embedding")
+    )
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, and its length in code points."""
     extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "container", "consensus")
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "container", "consensus"
+    )
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -132,7 +136,9 @@ def kneser_ney_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.withColumn("held_out", in_fold("doc_id", *LANGUAGE_MODEL_HOLDOUT))
     model = train_language_model(docs.where(~F.col("held_out")), order=3)
     scored = score_texts(docs, model).withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -143,9 +143,13 @@ def near_links(fingerprints: DataFrame, max_distance: int = 3, shard_size: int =
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for probes, forest in zip(batch["probes"], batch["forest"]):
-                yield _spanning_links(Forest.from_bytes(probes.as_py()), Forest.from_bytes(forest.as_py()), max_distance)
+                yield _spanning_links(
+                    Forest.from_bytes(probes.as_py()), Forest.from_bytes(forest.as_py()), max_distance
+                )
 
-    planted = entries.groupBy("shard", "piece").applyInArrow(plant, "shard long, piece long, pieces long, forest binary")
+    planted = entries.groupBy("shard", "piece").applyInArrow(
+        plant, "shard long, piece long, pieces long, forest binary"
+    )
     forests = materialize(planted)
     targets = F.explode(F.sequence("piece", F.col("pieces") - 1)).alias("piece")
     probes = forests.select("shard", F.col("forest").alias("probes"), targets)
@@ -182,7 +186,9 @@ def drop_near_duplicates(
     ids. Of rows that repeat both id and text, one stays.
     """
     rank = spare_name("_rank", docs)
-    identity = F.struct(F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    identity = F.struct(
+        F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")
+    )
     texts = docs.select(identity.alias("rank"), F.col(text_col).alias("text"))
     members = materialize(with_fingerprints(texts, "text", shingle_words).drop("text"))
     grouped = _with_first_member(members, F.col("rank"), max_distance, shard_size=20_000)

@@ -34,7 +34,9 @@ def whole_file(uri: str) -> Iterator[pa.NativeFile]:
 
 def write_arrays(uri: str, **arrays: np.ndarray) -> None:
     """Store flat arrays of any lengths, uncompressed, as the one row of an Arrow file."""
-    row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()})
+    row = pa.record_batch(
+        {name: pa.LargeListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
+    )
     with whole_file(uri) as stream, pa.ipc.new_file(stream, row.schema) as writer:
         writer.write_batch(row)
 
@@ -48,7 +50,9 @@ def map_arrays(uri: str) -> dict[str, np.ndarray]:
     if not isinstance(store, fs.LocalFileSystem):
         fetched = os.path.join(SparkFiles.getRootDirectory(), hashlib.sha1(uri.encode()).hexdigest())
         if not os.path.exists(fetched):
-            with store.open_input_stream(path, compression=None) as source, whole_file(os.path.abspath(fetched)) as copy:
+            with store.open_input_stream(path, compression=None) as source, whole_file(
+                os.path.abspath(fetched)
+            ) as copy:
                 copy.upload(source)
         path = fetched
     with pa.memory_map(path) as mapped:

@@ -59,12 +59,16 @@ def top_inner_products(
     part, and a shorter vector is padded with zeros. Repeated rows count once. Other columns are ignored,
     and if either side is empty, so is the result. ``exclude_own`` skips the vector with the query's id.
     """
-    integers = all(isinstance(side.schema[vector_col].dataType.elementType, IntegralType) for side in (queries, vectors))
+    integers = all(
+        isinstance(side.schema[vector_col].dataType.elementType, IntegralType) for side in (queries, vectors)
+    )
     number = "long" if integers else "double"
 
     def prepared(rows: DataFrame) -> DataFrame:
         rows = rows.where(F.col(id_col).isNotNull() & usable(F.col(vector_col)))
-        rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(f"array<{number}>").alias("vector"))
+        rows = rows.select(
+            F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(f"array<{number}>").alias("vector")
+        )
         squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
         return materialize(rows.distinct().withColumn("norm", F.sqrt(squares)))
 
@@ -131,7 +135,9 @@ class _Scan:
                 matrix = _matrix(part["vector"], width).astype(np.float64)
                 yield (matrix.T @ matrix).ravel()
 
-        squares, rotation = np.linalg.eigh(sum_over_partitions(vectors.select("vector"), gram, width**2).reshape(width, -1))
+        squares, rotation = np.linalg.eigh(
+            sum_over_partitions(vectors.select("vector"), gram, width**2).reshape(width, -1)
+        )
         covered = np.cumsum(np.sqrt(squares[::-1].clip(min=0)))
         return cls(rotation[:, ::-1], int(np.searchsorted(covered, _HEAD_SHARE * covered[-1])) + 1, k, exclude_own)
 

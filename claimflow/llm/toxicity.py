@@ -72,7 +72,9 @@ def fit_toxicity_model(
         matcher = _CueMatcher(candidates)
         return row_by_row(lambda words: ([cue for matches in matcher.by_word(words) for cue in matches],))()
 
-    matched = with_fields(examples, [F.col("words")], "cues array<int>", start_matching).select("label", "cues").toArrow()
+    matched = with_fields(
+        examples, [F.col("words")], "cues array<int>", start_matching
+    ).select("label", "cues").toArrow()
     hazards, leak = _fit_hazards(matched["label"].to_numpy() == 1, matched["cues"].combine_chunks(), len(candidates))
     return ToxicityModel(costs, {cue: float(hazard) for cue, hazard in zip(candidates, hazards) if hazard}, leak)
 

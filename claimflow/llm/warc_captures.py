@@ -12,7 +12,7 @@ from claimflow.sources.parquet import materialize
 
 RESPONSE_TYPES = ("response", "revisit", "resource")
 _RECORD_FIELDS = (
-    "record_id", "record_type", "refers_to", "target_uri", "date", "http_head", "payload", "payload_bytes", "payload_digest"
+    "record_id record_type refers_to target_uri date http_head payload payload_bytes payload_digest".split()
 )
 
 
@@ -26,7 +26,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     an id and those of other types, such as ``warcinfo``, are no part of any capture.
     """
     ids = F.array_union(F.array("record_id"), F.coalesce("concurrent_to", F.array()))
-    linked = records.where(F.col("record_id").isNotNull()).select(F.struct(*_RECORD_FIELDS).alias("record"), ids.alias("ids"))
+    linked = records.where(F.col("record_id").isNotNull()).select(
+        F.struct(*_RECORD_FIELDS).alias("record"), ids.alias("ids")
+    )
     kind, own_id = F.col("record.record_type"), F.col("record.record_id")
     responses = linked.where(kind.isin(*RESPONSE_TYPES)).withColumn("capture_id", own_id)
 
@@ -52,7 +54,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 def with_originals(captures: DataFrame) -> DataFrame:
     """Add to each revisit the ``original`` capture's response and metadata; null if it is not among them."""
     revisiting = F.col("response.record_type") == "revisit"
-    originals = captures.select(F.col("capture_id").alias("_referred"), F.struct("response", "metadata").alias("original"))
+    originals = captures.select(
+        F.col("capture_id").alias("_referred"), F.struct("response", "metadata").alias("original")
+    )
     others = captures.drop("original")
     revisits = others.where(revisiting).withColumn("_referred", F.col("response.refers_to"))
     resolved = spread_join(revisits, originals, ["_referred"], "left", spread_by="capture_id").drop("_referred")
@@ -68,7 +72,9 @@ def metadata_field(metadata: Column, name: str) -> Column:
 
 def _attach(companions: DataFrame, placed: DataFrame) -> DataFrame:
     """Add the smallest ``capture_id`` among the placed records with which a companion shares an id."""
-    known = placed.select(F.explode("ids").alias("id"), "capture_id").groupBy("id").agg(F.min("capture_id").alias("capture_id"))
+    known = placed.withColumn("id", F.explode("ids")).groupBy("id").agg(F.min("capture_id").alias("capture_id"))
     matched = spread_join(companions.withColumn("id", F.explode("ids")), known, ["id"], "left")
-    per_record = matched.groupBy("record.record_id").agg(F.min(F.struct("record", "ids")).alias("one"), F.min("capture_id").alias("capture_id"))
+    per_record = matched.groupBy("record.record_id").agg(
+        F.min(F.struct("record", "ids")).alias("one"), F.min("capture_id").alias("capture_id")
+    )
     return per_record.select("one.*", "capture_id")

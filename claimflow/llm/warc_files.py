@@ -56,10 +56,17 @@ def write_archives(
     """
     folder = full_uri(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    page = F.struct(F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("id"), F.coalesce(url_col, F.lit(UNKNOWN_URI)).alias("url"))
-    rows = pages.select(page.alias("page"), utf8(payload_col).alias("payload")).withColumn("sha1", F.unhex(F.sha1("payload")))
+    page = F.struct(
+        F.isnull(id_col).alias("unnamed"),
+        F.col(id_col).alias("id"),
+        F.coalesce(url_col, F.lit(UNKNOWN_URI)).alias("url"),
+    )
+    rows = pages.select(page.alias("page"), utf8(payload_col).alias("payload"))
+    rows = rows.withColumn("sha1", F.unhex(F.sha1("payload")))
 
-    digests = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("sha1").agg(F.min("page").alias("first"), F.count("*").alias("n"))
+    digests = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("sha1").agg(
+        F.min("page").alias("first"), F.count("*").alias("n")
+    )
     repeated = materialize(digests.where(F.col("n") > 1).drop("n"))
     rows = spread_join(rows, repeated, ["sha1"], "left")
     original = F.when(F.col("first") != F.col("page"), F.col("first"))
@@ -131,7 +138,9 @@ def _escaped(text: str) -> str:
     return _UNSAFE_IN_URI.sub(lambda match: quote(match[0]), text)
 
 
-def _capture(date: str, payload: bytes, sha1: bytes, page_id: str | None, url: str, first_id: str | None, first_url: str | None) -> bytes:
+def _capture(
+    date: str, payload: bytes, sha1: bytes, page_id: str | None, url: str, first_id: str | None, first_url: str | None
+) -> bytes:
     """The three records of a page. ``first_url`` is set if an earlier page has the same payload."""
     response_id = _record_id("response", date, page_id, url, sha1)
     target = {"WARC-Target-URI": _escaped(url)}
@@ -187,7 +196,15 @@ def _records(file: str) -> Iterator[tuple[dict[str, list[str]], bytes]]:
 
 
 def _record_row(file: str, fields: dict[str, list[str]], block: bytes, keep_payload: bool) -> tuple:
-    names = ("warc-record-id", "warc-type", "warc-refers-to", "warc-target-uri", "warc-date", "content-type", "warc-payload-digest")
+    names = (
+        "warc-record-id",
+        "warc-type",
+        "warc-refers-to",
+        "warc-target-uri",
+        "warc-date",
+        "content-type",
+        "warc-payload-digest",
+    )
     record_id, kind, refers_to, uri, date, content_type, declared = (fields.get(name, [None])[0] for name in names)
     head = None
     if (content_type or "").startswith("application/http"):

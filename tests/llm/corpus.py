@@ -35,7 +35,9 @@ def prose(seed: object, words: int = 80, per_line: int = 20) -> str:
     """Invented sentences, the same for the same seed."""
     pick = random.Random(str(seed))
     drawn = ["".join(pick.choices(SYLLABLES, k=pick.randint(1, 3))) for _ in range(words)]
-    return "\n".join(" ".join(drawn[first : first + per_line]).capitalize() + "." for first in range(0, words, per_line))
+    return "\n".join(
+        " ".join(drawn[first : first + per_line]).capitalize() + "." for first in range(0, words, per_line)
+    )
 
 
 def document(doc_id: int | None, text: str | None, source: str | None = "a") -> dict:

@@ -14,7 +14,17 @@ from hypothesis import strategies as st
 
 from claimflow.llm import queries
 from claimflow.llm.bpe import Vocabulary, _Codec, decode_tokens, encode_texts
-from tests.llm.corpus import ODD_TEXTS, by_id, document, keeps_extra_columns, numbered, prose, rows_of, stored_rows, table
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    document,
+    keeps_extra_columns,
+    numbered,
+    prose,
+    rows_of,
+    stored_rows,
+    table,
+)
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TRICKY_CHARACTERS = " \n\t\r\x0b\x1c\x85\xa0   　'stdel1٣.é€日😀"
@@ -48,7 +58,9 @@ def test_cutting_texts_into_chunks_changes_neither_ids_nor_offsets(codec, other_
     ids = codec.encode(batch)
     assert ids.to_pylist() == [other_encoder.encode_ordinary(text) for text in texts]
     assert codec.decode(ids).equals(batch)
-    spans = [list(zip(starts, ends)) for starts, ends in zip(*(side.to_pylist() for side in codec.character_spans(ids)))]
+    spans = [
+        list(zip(starts, ends)) for starts, ends in zip(*(side.to_pylist() for side in codec.character_spans(ids)))
+    ]
     assert spans == [codec.tokenizer.encode(text).offsets for text in texts]
 
 

@@ -24,16 +24,36 @@ def own_text(page: str) -> str:
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<article><h1>A &amp; B</h1><p>x&lt;y&#33;\n\t z<p>un<b>bro</b>ken<br>line</article>", "A & B x<y! z unbroken line"),
+        (
+            "<article><h1>A &amp; B</h1><p>x&lt;y&#33;\n\t z<p>un<b>bro</b>ken<br>line</article>",
+            "A & B x<y! z unbroken line",
+        ),
         ("<title>t</title><script>var p='</p><p>no';</script><style>p{}</style><!-- <p>no --><p>yes", "yes"),
-        (f"<header>Site</header><nav><ul>{LINKS}</ul></nav><main><p>Body</p></main><footer>Legal notes</footer>", "Body"),
-        ("<article><p>One</p><div class='ad'>Buy</div><aside>More</aside><form>Mail <input></form><p>Two</p></article>", "One Two"),
+        (
+            f"<header>Site</header><nav><ul>{LINKS}</ul></nav><main><p>Body</p></main><footer>Legal notes</footer>",
+            "Body",
+        ),
+        (
+            "<article><p>One</p><div class='ad'>Buy</div><aside>More</aside>"
+            "<form>Mail <input></form><p>Two</p></article>",
+            "One Two",
+        ),
         ("<article><p>Short.</p></article><div id=comments><article><p>A longer reply.</article></div>", "Short."),
         (f"<div><p>Read <a href='/x?a=1>2'>this</a> now.</p><ul>{LINKS}</ul><p hidden>no</p></div>", "Read this now."),
-        ("<div class=post><h1>Title</h1><div class=entry-content><p>First part.<p>Second part.</div></div>", "Title First part. Second part."),
-        ("<article><header><h1>T</h1></header><section><p>A long first section</section><section>B</section></article>", "T A long first section B"),
+        (
+            "<div class=post><h1>Title</h1><div class=entry-content><p>First part.<p>Second part.</div></div>",
+            "Title First part. Second part.",
+        ),
+        (
+            "<article><header><h1>T</h1></header>"
+            "<section><p>A long first section</section><section>B</section></article>",
+            "T A long first section B",
+        ),
         ("<form><div class='content has-sidebar'><p>Wrapped</p></div></form>", "Wrapped"),
-        ("<table><tr><td>Side<td><p>The wide cell of a layout table.<p>And more.</table>", "The wide cell of a layout table. And more."),
+        (
+            "<table><tr><td>Side<td><p>The wide cell of a layout table.<p>And more.</table>",
+            "The wide cell of a layout table. And more.",
+        ),
         ("<DIV>1 < 2 <svg><path d='m'/><text>icon</text></svg></P></span> cut <a href=\"", "1 < 2 cut"),
         ("plain text", "plain text"),
         ("<nav>Menu</nav><footer><div>Legal</div></footer>", ""),
@@ -49,7 +69,8 @@ def test_a_very_long_and_deep_page_loses_nothing():
 
 
 def templated(page_id: int, article: str, notice: str = "Short note") -> dict:
-    page = f"<body class=p{page_id}><div class=x1>{notice}</div><div class=wrap><div class='box-{page_id} wide'><p>{article}</div></div>"
+    page = f"<body class=p{page_id}><div class=x1>{notice}</div>"
+    page += f"<div class=wrap><div class='box-{page_id} wide'><p>{article}</div></div>"
     return {"page_id": page_id, "url": f"https://User@News.example:8080/{page_id}", "html": page}
 
 
@@ -57,7 +78,9 @@ def test_the_host_outvotes_a_misleading_page(spark):
     pages = [templated(page_id, prose(page_id)) for page_id in range(6)]
     pages += [templated(6, "Tiny.", prose("notice")), templated(7, "", prose("notice")) | {"url": "//news.example"}]
     pages += [templated(8, "Tiny.", "A notice of some length") | {"url": None}, templated(9, "") | {"html": None}]
-    pages += [templated(10, "") | {"html": "<main>Another template</main>"}, *[templated(0, prose(0)) | {"page_id": None}] * 2]
+    pages += [
+        templated(10, "") | {"html": "<main>Another template</main>"}, *[templated(0, prose(0)) | {"page_id": None}] * 2
+    ]
     crawl = table(spark, pages, PAGES, clashing=True)
     assert rows_of(winning_paths(crawl, min_share=0.25)) == [{"host": "news.example", "paths": ["div.wrap div.box-#"]}]
 

@@ -8,7 +8,19 @@ import pytest
 
 from claimflow.llm import queries
 from claimflow.llm.kneser_ney import FALLBACK_DISCOUNTS, score_texts, train_language_model
-from tests.llm.corpus import ODD_TEXTS, ascii_lower, by_id, document, keeps_extra_columns, numbered, prose, rows_of, stored_rows, table, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    ascii_lower,
+    by_id,
+    document,
+    keeps_extra_columns,
+    numbered,
+    prose,
+    rows_of,
+    stored_rows,
+    table,
+    words_of,
+)
 
 START, END = object(), object()
 
@@ -43,7 +55,9 @@ class PlainModel:
     def probability(self, gram: tuple) -> float:
         lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / (len(self.words) + 1)
         count, total = self.counts[len(gram)][gram], self.totals[gram[:-1]]
-        return (count - self.discounts[len(gram)][min(count, 3)] + self.freed[gram[:-1]] * lower) / total if total else lower
+        return (
+            count - self.discounts[len(gram)][min(count, 3)] + self.freed[gram[:-1]] * lower
+        ) / total if total else lower
 
     def score(self, text: str | None) -> float:
         return sum(math.log10(self.probability(gram)) for gram in self.grams(text))

@@ -10,7 +10,18 @@ from hypothesis import strategies as st
 
 from claimflow.llm import queries
 from claimflow.llm.mixing import capped_shares, mix_sources, repeat_documents, sainte_lague
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, keeps_extra_columns, numbered, prose, rows_of, table, words_of, write_tables
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    by_id,
+    keeps_extra_columns,
+    numbered,
+    prose,
+    rows_of,
+    table,
+    words_of,
+    write_tables,
+)
 
 SIZES = pa.schema({"doc_id": pa.int64(), "source": pa.string(), "size": pa.int64()})
 PARTIES = st.lists(st.tuples(st.integers(0, 50), st.integers(0, 30)), max_size=8)
@@ -28,7 +39,9 @@ def test_seats_go_one_by_one_to_the_highest_quotient(parties, seats):
 
 
 def test_a_trillion_seats_are_no_more_work():
-    assert sainte_lague([1, 2, 3], 6 * 10**12, [10**13, 10**13, 10**12]).tolist() == [1666666666667, 3333333333333, 10**12]
+    assert sainte_lague(
+        [1, 2, 3], 6 * 10**12, [10**13, 10**13, 10**12]
+    ).tolist() == [1666666666667, 3333333333333, 10**12]
 
 
 def test_an_excess_is_shared_again_until_none_is_above_its_cap():

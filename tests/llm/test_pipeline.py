@@ -6,7 +6,18 @@ import pytest
 
 import corpus_pipeline
 from claimflow.sources.parquet import materialize
-from tests.llm.corpus import DOCUMENTS, LABELS, ODD_TEXTS, document, numbered, prose, rows_of, table, words_of, write_tables
+from tests.llm.corpus import (
+    DOCUMENTS,
+    LABELS,
+    ODD_TEXTS,
+    document,
+    numbered,
+    prose,
+    rows_of,
+    table,
+    words_of,
+    write_tables,
+)
 
 FOOTER = "Sent from the example press."
 
@@ -17,7 +28,9 @@ def stages(spark, tmp_path_factory) -> list[list[dict]]:
     # The junk is made up by shouting.
     junk = numbered([prose(n).upper().replace(" ", "!! ") for n in range(100, 130)], first_id=100)
     copies = [clean[0] | {"doc_id": 200}, clean[0], clean[1] | {"doc_id": None}]
-    odd = numbered([*ODD_TEXTS, prose("short", 40)], first_id=300) + [document(400, prose("long", 3000), "b") | {"lang": None, "n_chars": None}]
+    odd = numbered([*ODD_TEXTS, prose("short", 40)], first_id=300) + [
+        document(400, prose("long", 3000), "b") | {"lang": None, "n_chars": None}
+    ]
     labels = [{"doc_id": n, "quality": int(n < 100 or n > 300)} for n in [*range(70), *range(100, 120), 400]]
     data = write_tables(tmp_path_factory.mktemp("data"), labels=(labels, LABELS))
 
@@ -64,4 +77,6 @@ def test_every_mixed_row_is_encoded_without_loss(stages):
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
-    assert rows_of(corpus_pipeline.run(spark, write_tables(tmp_path, documents=([], DOCUMENTS), labels=([], LABELS)))) == []
+    assert rows_of(
+        corpus_pipeline.run(spark, write_tables(tmp_path, documents=([], DOCUMENTS), labels=([], LABELS)))
+    ) == []

@@ -7,7 +7,18 @@ import pytest
 
 from claimflow.llm import queries
 from claimflow.llm.quality_classifier import FourierFeatures, fit_quality_model, isotonic_curve, score_quality
-from tests.llm.corpus import LABELS, ODD_TEXTS, by_id, document, keeps_extra_columns, numbered, prose, rows_of, stored_rows, table
+from tests.llm.corpus import (
+    LABELS,
+    ODD_TEXTS,
+    by_id,
+    document,
+    keeps_extra_columns,
+    numbered,
+    prose,
+    rows_of,
+    stored_rows,
+    table,
+)
 
 
 def test_held_out_accuracy_and_calibration(spark, data_root):
@@ -23,10 +34,17 @@ def test_odd_rows_and_odd_labels(spark):
     # The poor texts are made up by shouting good ones.
     texts = [prose(n) if n % 3 else prose(n).upper().replace(" ", "!! ") for n in range(90)]
     labels = [{"doc_id": n, "quality": int(n % 3 > 0)} for n in range(60)] * 2
-    labels += [{"doc_id": None, "quality": 0}, {"doc_id": 61, "quality": None}, {"doc_id": 1, "quality": 0}, {"doc_id": 999, "quality": 0}]
+    labels += [
+        {"doc_id": None, "quality": 0},
+        {"doc_id": 61, "quality": None},
+        {"doc_id": 1, "quality": 0},
+        {"doc_id": 999, "quality": 0},
+    ]
     rows = numbered([*texts, *ODD_TEXTS, prose("long", 200_000)]) + [document(None, texts[70], None)] * 2
     docs = table(spark, rows, clashing=True)
-    scored = rows_of(score_quality(docs.withColumn("score", docs.lang), fit_quality_model(docs, table(spark, labels, LABELS))))
+    scored = rows_of(
+        score_quality(docs.withColumn("score", docs.lang), fit_quality_model(docs, table(spark, labels, LABELS)))
+    )
     result = {row["doc_id"]: row for row in scored}
     assert len(scored) == len(rows) and keeps_extra_columns(scored)
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in scored)
@@ -45,7 +63,9 @@ def test_too_few_labels_give_a_constant_score(spark, labels, score):
 def test_the_features_approximate_a_gaussian_kernel():
     random = np.random.default_rng(0)
     points = random.normal(size=(20, 3))
-    features = FourierFeatures(np.zeros(3), np.ones(3), random.normal(size=(3, 20_000)), random.uniform(0, 2 * np.pi, 20_000))
+    features = FourierFeatures(
+        np.zeros(3), np.ones(3), random.normal(size=(3, 20_000)), random.uniform(0, 2 * np.pi, 20_000)
+    )
     mapped = features(points)[:, :-1]
     assert mapped @ mapped.T == pytest.approx(np.exp(-((points[:, None] - points) ** 2).sum(axis=2) / 2), abs=0.04)
 

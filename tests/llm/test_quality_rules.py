@@ -5,7 +5,19 @@ from collections import Counter
 from claimflow.llm import queries
 from claimflow.llm.quality_rules import QualityLimits, apply_quality_rules
 from tests.helpers import settings
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, document, keeps_extra_columns, numbered, prose, rows_of, table, words_of, write_tables
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    by_id,
+    document,
+    keeps_extra_columns,
+    numbered,
+    prose,
+    rows_of,
+    table,
+    words_of,
+    write_tables,
+)
 
 
 def plain_counts(text: str | None) -> dict:
@@ -25,7 +37,9 @@ def plain_counts(text: str | None) -> dict:
 
 def test_counts_and_base_rule(spark, tmp_path):
     distinct = [f"w{n}" for n in range(60)]
-    texts = [*ODD_TEXTS, "a #b\n \na #b\na #b \n \n<&>|", prose(1, 150_000), " ".join(distinct[:49]), " ".join(distinct[:50])]
+    texts = [
+        *ODD_TEXTS, "a #b\n \na #b\na #b \n \n<&>|", prose(1, 150_000), " ".join(distinct[:49]), " ".join(distinct[:50])
+    ]
     texts += [" ".join(distinct[:45] + distinct[:15]), " ".join(distinct[:44] + distinct[:16])]
     result = by_id(queries.line_frequency_rules(spark, write_tables(tmp_path, documents=(numbered(texts), DOCUMENTS))))
     for doc_id, text in enumerate(texts):
@@ -47,7 +61,9 @@ def test_frequent_lines_go_and_copies_stay(spark):
     result = {row["doc_id"]: row for row in judged}
 
     assert len(judged) == len(rows) and keeps_extra_columns(judged)
-    assert [result[0][name] for name in ("clean_text", "n_removed_lines", "n_removed_words")] == [f"{prose(0)}\n", 2, 67]
+    assert [
+        result[0][name] for name in ("clean_text", "n_removed_lines", "n_removed_words")
+    ] == [f"{prose(0)}\n", 2, 67]
     assert [(result[i]["depleted"], result[i]["kept"]) for i in (0, 4, 5, 6)] == [(False, True), *[(True, False)] * 3]
     assert result[6]["clean_text"] is None and result[20]["clean_text"] == prose(0)
     assert all(result[i]["kept"] and result[i]["clean_text"] == result[i]["text"] for i in (10, None))

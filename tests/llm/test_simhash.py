@@ -8,7 +8,20 @@ import xxhash
 from claimflow.llm import queries
 from claimflow.llm.simhash import Forest, _key_masks, drop_near_duplicates, near_duplicate_groups, near_links
 from claimflow.sources.parquet import materialize
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, ascii_lower, by_id, document, keeps_extra_columns, numbered, prose, rows_of, table, words_of, write_tables
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    ascii_lower,
+    by_id,
+    document,
+    keeps_extra_columns,
+    numbered,
+    prose,
+    rows_of,
+    table,
+    words_of,
+    write_tables,
+)
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -83,7 +96,9 @@ def test_null_ids_and_repeated_rows(spark):
     assert groups == [(0, 0), (0, 0), (0, 7), (4, 4), (5, 4), *[(7, 7)] * 4, (9, 7)]
     staying = rows_of(drop_near_duplicates(docs))
     assert len(staying) == 4 and keeps_extra_columns(staying)
-    assert {(row["doc_id"], row["text"]) for row in staying} == {(7, prose(1)), (7, prose(2)), (None, prose(3)), (4, None)}
+    assert {(row["doc_id"], row["text"]) for row in staying} == {
+        (7, prose(1)), (7, prose(2)), (None, prose(3)), (4, None)
+    }
 
 
 def test_an_empty_table_gives_no_rows(spark):

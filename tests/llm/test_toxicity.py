@@ -10,7 +10,18 @@ import pytest
 from claimflow.llm import deobfuscation, queries
 from claimflow.llm.deobfuscation import Restorer, readings, restore_texts
 from claimflow.llm.toxicity import fit_toxicity_model, score_toxicity
-from tests.llm.corpus import LABELS, ODD_TEXTS, by_id, document, keeps_extra_columns, numbered, prose, rows_of, stored_rows, table
+from tests.llm.corpus import (
+    LABELS,
+    ODD_TEXTS,
+    by_id,
+    document,
+    keeps_extra_columns,
+    numbered,
+    prose,
+    rows_of,
+    stored_rows,
+    table,
+)
 
 INSULTS = ["idiot", "loser", "stupid", "worthless"]
 DISGUISES = {
@@ -39,7 +50,9 @@ def test_disguises_are_restored_and_the_rest_stays(spark, model):
     plain = ["the 1999 price is $100, or 5%!", "a b | ending### with$$$", prose("clean").lower()]
     texts = [f"the {disguised} there" for disguised in DISGUISES] + plain + [None]
     result = by_id(restore_texts(table(spark, numbered(texts)), model.character_costs))
-    assert [result[n]["restored"] for n in range(len(texts))] == [*(f"the {word} there" for word in DISGUISES.values()), *plain, ""]
+    assert [result[n]["restored"] for n in range(len(texts))] == [
+        *(f"the {word} there" for word in DISGUISES.values()), *plain, ""
+    ]
 
 
 @pytest.mark.parametrize("span", ["1d10t", "l-0-s-3-r", "thhh3e", "a 1 b", "ßßß7"])
@@ -61,7 +74,9 @@ def test_one_disguised_word_shows_at_the_end_of_any_text(spark, model):
     docs = numbered(toxic) + [document(None, text, None) for text in clean * 2]
     rows = rows_of(score_toxicity(table(spark, docs, clashing=True), model))
     assert len(rows) == len(docs) and keeps_extra_columns(rows)
-    assert all(row["predicted"] == (row["doc_id"] is not None) == (row["score"] >= 0.5) == bool(row["cues"]) for row in rows)
+    assert all(
+        row["predicted"] == (row["doc_id"] is not None) == (row["score"] >= 0.5) == bool(row["cues"]) for row in rows
+    )
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -75,4 +90,6 @@ def test_held_out_accuracy(spark, data_root):
 def test_without_labels_nothing_is_toxic(spark):
     model = fit_toxicity_model(table(spark, []), table(spark, [], LABELS))
     assert rows_of(score_toxicity(table(spark, []), model)) == []
-    assert [row["predicted"] for row in rows_of(score_toxicity(table(spark, numbered(["idiot", None])), model))] == [0, 0]
+    assert [
+        row["predicted"] for row in rows_of(score_toxicity(table(spark, numbered(["idiot", None])), model))
+    ] == [0, 0]

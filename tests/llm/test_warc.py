@@ -36,12 +36,16 @@ def test_round_trip_matches_its_sql(spark, tmp_path, rows):
     data = write_tables(tmp_path, pages=(rows, PAGES))
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW pages AS FROM '{data}/pages.parquet'")
-        assert_same_rows(queries.warc_round_trip(spark, data), database.sql(queries.PAYLOAD_DIGESTS_SQL).to_arrow_table())
+        assert_same_rows(
+            queries.warc_round_trip(spark, data), database.sql(queries.PAYLOAD_DIGESTS_SQL).to_arrow_table()
+        )
 
 
 def test_payloads_come_back_whole_from_several_files(spark, tmp_path):
     rows = pages() + pages({3: "é😀", None: "é😀"})
-    archives = write_archives(table(spark, rows, PAGES, clashing=True), f"{tmp_path}/a b", min_revisit_bytes=3, max_file_bytes=1500)
+    archives = write_archives(
+        table(spark, rows, PAGES, clashing=True), f"{tmp_path}/a b", min_revisit_bytes=3, max_file_bytes=1500
+    )
     files = list(Path(tmp_path, "a b").glob("*.warc.gz"))
     assert len(files) == archives.count() > 3
     assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo") for file in files)
@@ -55,11 +59,15 @@ def test_payloads_come_back_whole_from_several_files(spark, tmp_path):
     assert {page for page, row in captures.items() if row["response"]["record_type"] == "revisit"} == {5, 9, None}
     assert all(len(row["requests"]) == len(row["metadata"]) == 1 for row in captures.values())
     assert captures[1]["requests"][0]["http_head"] == "GET /1?q HTTP/1.1\r\nHost: a.example"
-    assert [captures[page]["target_uri"] for page in (5, 6)] == ["about:blank", "http://a.example/x%20y%0D%0AWARC-Type:%20forged"]
+    assert [captures[page]["target_uri"] for page in (5, 6)] == [
+        "about:blank", "http://a.example/x%20y%0D%0AWARC-Type:%20forged"
+    ]
 
 
 def test_links_are_followed_in_either_direction_and_across_files(spark, tmp_path):
-    first = [record("warcinfo", "info"), record("request", "q1"), record("response", "r1", "q1"), record("response", "r3")]
+    first = [
+        record("warcinfo", "info"), record("request", "q1"), record("response", "r1", "q1"), record("response", "r3")
+    ]
     first += [record("metadata", "m2", "q2", block="via: request"), record("request", "lost", "gone")]
     second = [record("response", "r2"), record("request", "q2", "r2"), record("metadata", "m1", "r1", "r3")] * 2
     (tmp_path / "first.warc").write_bytes(b"".join(first))
