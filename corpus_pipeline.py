@@ -49,7 +49,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and in ``lossless`` whether they decode to its text. A null text has none."""
     encoded = encode_texts(docs.select("doc_id", "source", "text"), read_vocabulary(spark), round_trip=True)
-    return encoded.select("doc_id", "source", "n_tokens", "token_ids", (F.col("decoded") == utf8("text")).alias("lossless"))
+    return encoded.select(
+        "doc_id", "source", "n_tokens", "token_ids", (F.col("decoded") == utf8("text")).alias("lossless")
+    )
 
 
 STAGES = [
