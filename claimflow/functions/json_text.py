@@ -40,7 +40,9 @@ def with_json_fields(rows: DataFrame, text: str, name: str = "fields") -> DataFr
 
 def _last_of_each_name(entries: Column) -> Column:
     names = entries["key"]
-    last = F.filter(entries, lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"]))
+    last = F.filter(
+        entries, lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+    )
     return F.when(F.size(F.array_distinct(names)) < F.size(names), last).otherwise(entries)
 
 

@@ -44,7 +44,9 @@ def severity_table(ledger: DataFrame) -> DataFrame:
     def sweep(logs: np.ndarray) -> np.ndarray:
         logs = logs.copy()
         for kind in range(len(FACTORS)):
-            for level, fitted in cells.groupBy(levels[kind]).agg(F.sum(F.col("row_count") * fitted_mean(logs))).collect():
+            for level, fitted in cells.groupBy(levels[kind]).agg(
+                F.sum(F.col("row_count") * fitted_mean(logs))
+            ).collect():
                 logs[places[level]] += np.log(actual[level] / np.float64(fitted))
         return logs
 

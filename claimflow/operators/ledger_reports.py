@@ -41,7 +41,11 @@ def monthly_totals(ledger: DataFrame) -> DataFrame:
     return (
         ledger.withColumn("business_month", F.trunc("business_date", "month"))
         .groupBy(*levels, *TRANSACTION_CONTRACT)
-        .agg(F.count("*").alias("rows"), F.sum("conformed_value").alias("value"), F.max("conformed_value").alias("largest"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum("conformed_value").alias("value"),
+            F.max("conformed_value").alias("largest"),
+        )
         .rollup(*levels)
         .agg(depth.alias("depth"), *[value.alias(name) for name, value in measures.items()])
         .select("depth", *levels, *measures)

@@ -71,7 +71,9 @@ def stage_batches(
     new = _new_batches(ledger, _contents(arrivals, CLAIMS.names))
     if not new:
         return None
-    decisions = decide_arrivals(arrivals.where(F.col("batch_no").isin(list(new))), contracts, ledger.transactions(), rules)
+    decisions = decide_arrivals(
+        arrivals.where(F.col("batch_no").isin(list(new))), contracts, ledger.transactions(), rules
+    )
     added = decisions.where(F.col("outcome") == "added").withColumn("arrived_batch_no", F.col("batch_no"))
     return _staged(ledger, decisions, added, new)
 
@@ -135,7 +137,9 @@ def load_with_contracts(
         decisions = decide_arrivals(ready, contracts, ledger.transactions(), rules)
         # The copies of an added row were loaded with it, but may have been delivered earlier.
         keys = [*TRANSACTION_KEY, "batch_no"]
-        origins = decisions.select(*keys, "arrival_id").join(ready.select("arrival_id", "arrived_batch_no"), "arrival_id")
+        origins = decisions.select(*keys, "arrival_id").join(
+            ready.select("arrival_id", "arrived_batch_no"), "arrival_id"
+        )
         earliest = origins.groupBy(keys).agg(F.min("arrived_batch_no").alias("arrived_batch_no"))
         change = _staged(ledger, decisions, decisions.where(F.col("outcome") == "added").join(earliest, keys), new)
         change.replace(KNOWN_CONTRACTS, merge_contracts(known, changes)[0])

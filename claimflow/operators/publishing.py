@@ -177,7 +177,9 @@ def publish_service_keyed(
     good reply held none. If the output fails a check, nothing is published and the run raises.
     """
     unkeyed = to_transactions(matched_claims(arrivals, contracts), ["arrival_id", lookup_text()], rules).drop("nse_id")
-    staged = materialize(with_service_keys(unkeyed, service, folder).withColumn("nse_id", F.nullif("nse_id", F.lit(""))))
+    staged = materialize(
+        with_service_keys(unkeyed, service, folder).withColumn("nse_id", F.nullif("nse_id", F.lit("")))
+    )
     keyed = staged.where(F.isnotnull("nse_id")).select(TRANSACTIONS.names)
     if not checks.failures(write_table(check_transactions(keyed), f"{folder}/checks")).isEmpty():
         raise RuntimeError(f"nothing was published; the failed checks are in {folder}/checks")

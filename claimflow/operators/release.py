@@ -14,6 +14,8 @@ from claimflow.sources.ledger import ACTIVE, CLOSED, QUARANTINE, Change, Ledger
 from claimflow.sources.parquet import materialize
 
 STILL_OPEN = ("pending", "no_key")
+# Stands in the journal where a delivered batch has its checksum.
+_RELEASE = "released"
 
 
 def release(ledger: Ledger, decisions: DataFrame, batch_no: int) -> DataFrame:
@@ -35,29 +37,36 @@ def release(ledger: Ledger, decisions: DataFrame, batch_no: int) -> DataFrame:
     if not judged.where(~is_open).isEmpty():
         change = Change(ledger)
         if not released.isEmpty():
-            if batch_no in ledger.finished_batches or not ledger.transactions().where(F.col("batch_no") == batch_no).isEmpty():
+            stored_under_it = ledger.transactions().where(F.col("batch_no") == batch_no)
+            if batch_no in ledger.finished_batches or not stored_under_it.isEmpty():
                 raise ChangedBatchError(f"{ledger.folder} already has a batch {batch_no}; use a new number")
-            stamps = {"arrived_batch_no": F.col("batch_no"), "batch_no": F.lit(batch_no), "system_timestamp": run_clock()}
+            stamps = {
+                "arrived_batch_no": F.col("batch_no"), "batch_no": F.lit(batch_no), "system_timestamp": run_clock()
+            }
             change.append(ACTIVE, released.withColumns(stamps))
-            change.finished_batches[batch_no] = "released"
+            change.finished_batches[batch_no] = _RELEASE
         change.append(CLOSED, judged.where(~is_open))
         change.replace(QUARANTINE, judged.where(is_open))
         change.commit()
 
     verdicts = ["arrival_id", "reason", "outcome"]
     outcomes = judged.where(is_open).select(verdicts).union(ledger.read(CLOSED).select(verdicts))
-    release_batches = [number for number, content in ledger.finished_batches.items() if content == "released"]
+    release_batches = [number for number, content in ledger.finished_batches.items() if content == _RELEASE]
     appended = ledger.with_layers().where(F.col("batch_no").isin(release_batches))
     return outcomes.join(appended, "arrival_id", "left").select(*verdicts, *LEDGER.names)
 
 
 def _judge(ledger: Ledger, decisions: DataFrame) -> DataFrame:
     """The rows in quarantine with their latest decision and its outcome."""
-    latest = decisions.groupBy("arrival_id").agg(F.max(F.struct("decided_at", "decision_id", "decision")).alias("latest"))
+    latest = decisions.groupBy("arrival_id").agg(
+        F.max(F.struct("decided_at", "decision_id", "decision")).alias("latest")
+    )
     decided = materialize(ledger.read(QUARANTINE).join(latest.select("arrival_id", "latest.*"), "arrival_id", "left"))
 
     accepted = decided.unionByName(ledger.read(CLOSED).drop("outcome")).where(F.col("decision") == "accept")
-    last_accepted = materialize(lookup_table(accepted, KEY, F.max(F.struct(*ARRIVAL_ORDER)).alias("last")).withColumn("key_hash", key_hash()))
+    last_accepted = materialize(
+        lookup_table(accepted, KEY, F.max(F.struct(*ARRIVAL_ORDER)).alias("last")).withColumn("key_hash", key_hash())
+    )
     rows = spread_join(decided.withColumn("payload", payload()), last_accepted, KEY, "left", spread_by="arrival_id")
     stored = narrowed(ledger.transactions(), key_hash(), last_accepted).select(*KEY, payload().alias("payload"))
     outcome = (
@@ -68,4 +77,5 @@ def _judge(ledger: Ledger, decisions: DataFrame) -> DataFrame:
         .when(F.col("is_stored"), "duplicate")
         .otherwise("released")
     )
-    return with_flag(rows, stored, [*KEY, "payload"], "is_stored").withColumn("outcome", outcome).select(CLOSED.schema.names)
+    compared = with_flag(rows, stored, [*KEY, "payload"], "is_stored")
+    return compared.withColumn("outcome", outcome).select(CLOSED.schema.names)

@@ -83,7 +83,11 @@ def load_contract_and_claim_batches(
 
 
 def release_quarantine(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, batch_no: int | None = None, load_first: bool = True
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    batch_no: int | None = None,
+    load_first: bool = True,
 ) -> DataFrame:
     """Apply the stewards' decisions to the quarantine, so that accepted rows reach the ledger as a new batch.
 

@@ -146,7 +146,9 @@ def publish_with_service_keys(
     return publish_service_keyed(arrivals, contracts, service, output_folder(spark, out_dir), rules, zone)
 
 
-def export_json(spark: SparkSession, data_dir: Folders, out_dir: str | None = None, zone: str = DEFAULT_ZONE) -> DataFrame:
+def export_json(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Publish the stored transactions as JSON lines, and return how the files spell their values."""
     folder = f"{output_folder(spark, out_dir)}/transactions"
     write_json_lines(read_ledger(spark, data_dir, out_dir).select(TRANSACTIONS.names), folder, zone)

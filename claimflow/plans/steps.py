@@ -53,7 +53,9 @@ def parse_amounts(spark: SparkSession, data_dir: Folders, strict: bool = False)
     return _parsed(read_table(spark, data_dir, "claim_feed"), "amount", parsing.parse_amount, strict)
 
 
-def filter_blank(spark: SparkSession, data_dir: Folders, table: str = "claims", column: str = "claim_type") -> DataFrame:
+def filter_blank(
+    spark: SparkSession, data_dir: Folders, table: str = "claims", column: str = "claim_type"
+) -> DataFrame:
     """Keep the rows in which a column is exactly ''."""
     return read_table(spark, data_dir, table).where(is_blank(F.col(column)))
 

@@ -57,7 +57,9 @@ class BatchFolder:
 
     def checksums(self, rows: DataFrame) -> dict[int, str]:
         """What identifies each batch of ``rows``. The time of the run plays no part in that."""
-        return batch_checksums(rows, [name for name in self._schema.names if name not in ("batch_no", "system_timestamp")])
+        return batch_checksums(
+            rows, [name for name in self._schema.names if name not in ("batch_no", "system_timestamp")]
+        )
 
     def add(self, rows: DataFrame, checksums: Mapping[int, str] | None = None) -> None:
         """Write the batches that are not there yet. If one is there with other rows, write nothing and raise."""
@@ -65,7 +67,9 @@ class BatchFolder:
         rows = rows.select(self._schema.names).where(F.col("batch_no").isin(list(new)))
         if self._format == "csv":
             for batch_no in new:
-                write_csv(rows.where(F.col("batch_no") == batch_no).drop("batch_no"), f"{self._folder}/batch_no={batch_no}")
+                write_csv(
+                    rows.where(F.col("batch_no") == batch_no).drop("batch_no"), f"{self._folder}/batch_no={batch_no}"
+                )
         elif new:
             replace_batches(rows, self._folder, list(new))
         for batch_no, checksum in new.items():

@@ -35,7 +35,9 @@ class EpochTable:
         """The completely written epochs, in rising order."""
         epochs = sorted(int(name.removeprefix(_PART_PREFIX)) for name in list_names(self._spark, self._folder))
         # An epoch starts only once the one before it has succeeded, so only the last can be partial.
-        markers = [f"{self._folder}/{_PART_PREFIX}{last}/{it}" for last in epochs[-1:] for it in (_OWN_MARKER, _SPARK_MARKER)]
+        markers = [
+            f"{self._folder}/{_PART_PREFIX}{last}/{it}" for last in epochs[-1:] for it in (_OWN_MARKER, _SPARK_MARKER)
+        ]
         if epochs and not any(exists(self._spark, marker) for marker in markers):
             epochs.pop()
         return [epoch for epoch in epochs if before is None or epoch < before]

@@ -68,7 +68,9 @@ def replay(stream: Stream, tables: Mapping[str, DataFrame], position: Column, ru
     the id that it got on arrival, so a later replay lands exactly the rows that earlier ones did not.
     """
     spark, landing_dir = stream.spark, f"{stream.folder}/landing"
-    deliveries = {name: _cut(_not_landed(rows, f"{landing_dir}/{name}"), position, runs) for name, rows in tables.items()}
+    deliveries = {
+        name: _cut(_not_landed(rows, f"{landing_dir}/{name}"), position, runs) for name, rows in tables.items()
+    }
     for run in range(runs):
         for name, pieces in deliveries.items():
             if run < len(pieces):

@@ -38,7 +38,9 @@ class DistinctClaimStream(Stream):
     def _append_unseen(self, claims: DataFrame, epoch: int) -> None:
         month, key_hash = F.col("creation_month"), row_hash(CLAIMS.names)
         with scratch_block(self.spark):
-            claims = materialize(claims.distinct().withColumns({"creation_month": utc_month("creation_date"), "key_hash": key_hash}))
+            claims = materialize(
+                claims.distinct().withColumns({"creation_month": utc_month("creation_date"), "key_hash": key_hash})
+            )
             # Copies share their month, so Parquet's statistics rule out most of what is stored.
             months, has_undated = claims.agg(F.collect_set(month), F.count_if(month.isNull()) > 0).first()
             seen = self._claims.read(before=epoch).where(month.isin(months) | (month.isNull() & F.lit(has_undated)))

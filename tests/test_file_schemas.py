@@ -28,7 +28,9 @@ def in_two_files(folder: Path, name: str, tables: list[pa.Table]) -> str:
 
 @pytest.mark.parametrize("order", [1, -1], ids=["last", "first"])
 @pytest.mark.parametrize(
-    ("damage", "shown_type", "error"), [(without_amount, None, MissingColumnsError), (with_float_amount, "double", ColumnTypeError)]
+    ("damage", "shown_type", "error"), [
+        (without_amount, None, MissingColumnsError), (with_float_amount, "double", ColumnTypeError)
+    ]
 )
 def test_one_odd_file_fails_the_gate_and_stops_a_load(spark, tmp_path, order, damage, shown_type, error):
     others = write_inputs(tmp_path / "others", contracts=[contract()])
@@ -36,7 +38,9 @@ def test_one_odd_file_fails_the_gate_and_stops_a_load(spark, tmp_path, order, da
     data = [in_two_files(tmp_path / "odd", "claims", claims[::order]), others]
 
     report = publishing.validated_publish(spark, data, str(tmp_path / "out"))
-    assert values(report.where("status = 'fail'"), "table_name", "check_name", "published") == [("claims", "schema", False)]
+    assert values(
+        report.where("status = 'fail'"), "table_name", "check_name", "published"
+    ) == [("claims", "schema", False)]
     assert not (tmp_path / "out" / "transactions").exists()
     failed = quality.check_schemas(spark, data).where("table_name = 'claims' AND status = 'fail'")
     assert values(failed, "column_name", "actual_type") == [("amount", shown_type)]
@@ -49,6 +53,9 @@ def test_one_odd_file_fails_the_gate_and_stops_a_load(spark, tmp_path, order, da
 def test_files_may_differ_in_column_order_and_extra_columns(spark, tmp_path):
     first, second = (arrow_table("claims", [claim(claim_id)]) for claim_id in ("CL_1", "CL_2"))
     second = second.select(second.column_names[::-1]).append_column("remark", [["late"]])
-    data = [in_two_files(tmp_path / "in", "claims", [first, second]), write_inputs(tmp_path / "others", contracts=[contract()])]
+    data = [
+        in_two_files(tmp_path / "in", "claims", [first, second]),
+        write_inputs(tmp_path / "others", contracts=[contract()]),
+    ]
     assert set(values(publishing.validated_publish(spark, data, str(tmp_path / "out")), "published")) == {True}
     assert values(spark.read.json(str(tmp_path / "out" / "transactions")), "SOURCE_SYSTEM_ID") == [1, 2]

@@ -10,7 +10,17 @@ from claimflow.plans import ledger, publishing, reports, steps
 from claimflow.sources.batches import ChangedBatchError
 from claimflow.sources.ledger import CLOSED, KNOWN_CONTRACTS, PARKED, QUARANTINE, Ledger
 from claimflow.sources.tables import ColumnTypeError
-from tests.helpers import arrivals, assert_same_rows, claim, contract, files_below, transaction, utc, values, write_inputs
+from tests.helpers import (
+    arrivals,
+    assert_same_rows,
+    claim,
+    contract,
+    files_below,
+    transaction,
+    utc,
+    values,
+    write_inputs,
+)
 
 CLASHING = [claim("CL_1", 1), claim("CL_1", 2), claim("CL_2", 3), claim(None, 4)]
 
@@ -23,7 +33,9 @@ def out(tmp_path) -> str:
 @pytest.fixture
 def inputs(tmp_path):
     """Writes a new data folder at each call. Contract 1 exists unless other contracts are given."""
-    return lambda **tables: write_inputs(tmp_path / f"in-{len(list(tmp_path.iterdir()))}", **{"contracts": [contract()]} | tables)
+    return lambda **tables: write_inputs(
+        tmp_path / f"in-{len(list(tmp_path.iterdir()))}", **{"contracts": [contract()]} | tables
+    )
 
 
 def test_a_batch_that_lands_again_under_new_ids_changes_nothing(spark, inputs, out):
@@ -35,7 +47,9 @@ def test_a_batch_that_lands_again_under_new_ids_changes_nothing(spark, inputs, o
 
 
 def test_a_corrected_batch_empties_its_quarantine(spark, inputs, out):
-    assert ledger.quarantine_conflicts(spark, inputs(claim_batches=arrivals({1: CLASHING, 2: CLASHING[3:]})), out).count() == 4
+    assert ledger.quarantine_conflicts(
+        spark, inputs(claim_batches=arrivals({1: CLASHING, 2: CLASHING[3:]})), out
+    ).count() == 4
     assert ledger.quarantine_conflicts(spark, inputs(claim_batches=arrivals({1: CLASHING[1:3]})), out).count() == 0
     assert values(spark.read.parquet(f"{out}/quarantine"), "batch_no") == [2]
 
@@ -54,7 +68,9 @@ def test_different_extracts_are_appended_as_different_batches(spark, inputs, out
     first, second, third = (inputs(claims=[claim(amount=amount)], ledger=[transaction()]) for amount in (1, 2, 3))
     for data in (first, second, first):
         steps.append_batch(spark, data, out)
-    assert values(steps.append_batch(spark, third, out, batch_no=9), "conformed_value", "batch_no") == [(1, 2), (2, 3), (3, 9)]
+    assert values(
+        steps.append_batch(spark, third, out, batch_no=9), "conformed_value", "batch_no"
+    ) == [(1, 2), (2, 3), (3, 9)]
     with pytest.raises(ChangedBatchError):
         steps.append_batch(spark, first, out, batch_no=9)
 
@@ -82,7 +98,9 @@ def test_passing_deliveries_are_appended_and_failing_ones_reported(spark, inputs
 
 def test_a_wrong_input_type_appends_nothing(spark, inputs, out, tmp_path):
     data = inputs(claim_batches=arrivals({1: [claim()]}))
-    spark.read.parquet(f"{data}/contracts.parquet").withColumn("contract_id", F.lit("1")).write.parquet(f"{tmp_path}/other/contracts.parquet")
+    spark.read.parquet(f"{data}/contracts.parquet").withColumn("contract_id", F.lit("1")).write.parquet(
+        f"{tmp_path}/other/contracts.parquet"
+    )
     with pytest.raises(ColumnTypeError, match="contract_id"):
         publishing.append_validated_deliveries(spark, [f"{tmp_path}/other", data], out)
     assert not Path(out).exists()
@@ -90,12 +108,25 @@ def test_a_wrong_input_type_appends_nothing(spark, inputs, out, tmp_path):
 
 def test_each_step_of_the_upkeep_sees_the_one_before(spark, inputs, out):
     old = {"business_date": date(2020, 1, 1)}
-    opening = [transaction("copied", 1, **old), transaction("copied", 1, batch_no=2, **old), transaction(None, 7, source_system_id=7, **old)]
-    batches = {3: [claim("CL_3", 3)], 4: [claim("CL_7", 7, date_of_loss=old["business_date"]), claim("CL_3", 9), claim("CL_4", 4, date_of_loss=date(2020, 1, 1))]}
+    opening = [
+        transaction("copied", 1, **old),
+        transaction("copied", 1, batch_no=2, **old),
+        transaction(None, 7, source_system_id=7, **old),
+    ]
+    batches = {
+        3: [claim("CL_3", 3)],
+        4: [
+            claim("CL_7", 7, date_of_loss=old["business_date"]),
+            claim("CL_3", 9),
+            claim("CL_4", 4, date_of_loss=date(2020, 1, 1)),
+        ],
+    }
     data = inputs(ledger=opening, claim_batches=arrivals(batches))
     expected = [(1, 1, "archive"), (3, 3, "active"), (4, 4, "active"), (7, 1, "archive")]
     assert values(ledger.maintain_ledger(spark, data, out), "conformed_value", "batch_no", "layer") == expected
-    assert values(spark.read.parquet(f"{out}/monthly_totals").where("depth = 0"), "row_count", "total_value") == [(3, 11)]
+    assert values(
+        spark.read.parquet(f"{out}/monthly_totals").where("depth = 0"), "row_count", "total_value"
+    ) == [(3, 11)]
     assert values(reports.monthly_transaction_totals(spark, [out, data]).where("depth = 0"), "total_value") == [15]
     assert values(Ledger(spark, f"{out}/ledger").read(QUARANTINE), "conformed_value") == [9]
 
@@ -108,10 +139,21 @@ def test_each_step_of_the_upkeep_sees_the_one_before(spark, inputs, out):
 
 def test_decisions_release_rows_once(spark, inputs, out):
     def decide(*decisions: tuple[int, str]) -> list[dict]:
-        return [{"decision_id": n, "arrival_id": row, "decision": it, "decided_at": utc(2025, 3, 1)} for n, (row, it) in enumerate(decisions)]
+        return [
+            {"decision_id": n, "arrival_id": row, "decision": it, "decided_at": utc(2025, 3, 1)}
+            for n, (row, it) in enumerate(decisions)
+        ]
 
     delivered = arrivals({1: [*CLASHING, claim("CL_5", 5), claim("CL_5", 6)], 2: [claim("CL_5", 5), claim("CL_2", 8)]})
-    decisions = [(1000, "accept"), (1001, "reject"), (1001, "accept"), (1002, "reject"), (1003, "accept"), (1004, "accept"), (1005, "reject")]
+    decisions = [
+        (1000, "accept"),
+        (1001, "reject"),
+        (1001, "accept"),
+        (1002, "reject"),
+        (1003, "accept"),
+        (1004, "accept"),
+        (1005, "reject"),
+    ]
     data = inputs(claim_batches=delivered, quarantine_decisions=decide(*decisions, (2001, "Accept")))
     result = ledger.release_quarantine(spark, data, out)
     outcomes = ["superseded", "released", "no_key", "duplicate", "rejected", "pending"]
@@ -131,11 +173,18 @@ def test_decisions_release_rows_once(spark, inputs, out):
 
 def test_claims_wait_for_their_contracts_from_run_to_run(spark, inputs, out):
     waiting = claim("CL_2", 2, contract_id=2)
-    claims = arrivals({1: [claim("CL_1", 1), waiting, claim("CL_9", 9, contract_id=9)], 3: [waiting, claim("CL_3", 3, contract_id=2)]})
-    changes = [contract(2) | {"change_id": 1, "batch_no": 3}, contract(1, contract_type="Pool") | {"change_id": 2, "batch_no": 2}]
+    claims = arrivals(
+        {1: [claim("CL_1", 1), waiting, claim("CL_9", 9, contract_id=9)], 3: [waiting, claim("CL_3", 3, contract_id=2)]}
+    )
+    changes = [
+        contract(2) | {"change_id": 1, "batch_no": 3},
+        contract(1, contract_type="Pool") | {"change_id": 2, "batch_no": 2},
+    ]
     expected = [(1, 1, 1), (2, 3, 1), (3, 3, 3)]
     ledger.load_contract_and_claim_batches(spark, inputs(claim_batches=claims[:3]), out)
-    result = ledger.load_contract_and_claim_batches(spark, inputs(claim_batches=claims[3:], contract_batches=changes, contracts=[]), out)
+    result = ledger.load_contract_and_claim_batches(
+        spark, inputs(claim_batches=claims[3:], contract_batches=changes, contracts=[]), out
+    )
     assert values(result, "conformed_value", "batch_no", "arrived_batch_no") == expected
     stored = Ledger(spark, f"{out}/ledger")
     assert values(stored.read(PARKED), "claim_id") == ["CL_9"]
@@ -148,10 +197,20 @@ def test_claims_wait_for_their_contracts_from_run_to_run(spark, inputs, out):
 
 def test_rows_without_a_service_key_are_held_with_the_cause(spark, inputs, out):
     replies = [
-        {"request_id": n, "lookup_text": str(n), "requested_at": utc(2025, 1, 1), "http_status": status, "reply_body": body}
+        {
+            "request_id": n,
+            "lookup_text": str(n),
+            "requested_at": utc(2025, 1, 1),
+            "http_status": status,
+            "reply_body": body,
+        }
         for n, (status, body) in enumerate([(200, '{"Digest":"k"}'), (200, "{}"), (503, None)])
     ]
     data = inputs(claim_batches=arrivals({1: [claim(f"CL_{n}") for n in range(4)]}), digest_replies=replies)
-    assert values(publishing.publish_with_service_keys(spark, data, out), "nse_id", "published") == [("k", True), *[(None, False)] * 3]
-    assert values(spark.read.parquet(f"{out}/held"), "lookup_text", "cause") == [("1", "no_digest"), ("2", "error"), ("3", "no_reply")]
+    assert values(
+        publishing.publish_with_service_keys(spark, data, out), "nse_id", "published"
+    ) == [("k", True), *[(None, False)] * 3]
+    assert values(
+        spark.read.parquet(f"{out}/held"), "lookup_text", "cause"
+    ) == [("1", "no_digest"), ("2", "error"), ("3", "no_reply")]
     assert values(spark.read.json(f"{out}/transactions"), "NSE_ID") == ["k"]

@@ -19,7 +19,18 @@ from claimflow.streaming.storage import EpochTable, GrowingTable, MergedTable
 from claimflow.streaming.stream import LateRowsError
 from claimflow.streaming.versions import DistinctClaimStream, LatestClaimStream
 from tests.awkward_tables import RECEIPTS, awkward_tables
-from tests.helpers import arrivals, arrow_table, assert_same_rows, claim, contract, frame, run_sql, utc, values, write_inputs
+from tests.helpers import (
+    arrivals,
+    arrow_table,
+    assert_same_rows,
+    claim,
+    contract,
+    frame,
+    run_sql,
+    utc,
+    values,
+    write_inputs,
+)
 
 TABLES = awkward_tables(seed=4)
 COUNTS = table(key=TEXT, count=LONG)
