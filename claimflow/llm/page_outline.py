@@ -41,6 +41,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _END_OF = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*+>?", re.I) for name in UNREAD}
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # A class such as "has-sidebar" or "tag-social" does not say what its own element is.
 _SIDE_REMARK = re.compile(r"(?<!\S)(?:category|has|no|tag|with)-\S*")
@@ -133,7 +134,7 @@ class Outline:
         while position < len(html):
             markup = _MARKUP.search(html, position)
             if text := html[position : markup.start() if markup else None]:
-                self._add_text(stack[-1][1], unescape(text), open_tags["a"] > 0)
+                self._add_text(stack[-1][1], _decoded(text), open_tags["a"] > 0)
             if not markup:
                 return
             position = markup.end()
@@ -194,6 +195,11 @@ class Outline:
                 )
 
 
+def _decoded(text: str) -> str:
+    # Python refuses to read a number of thousands of digits, which names no character anyway.
+    return unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+
+
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, bool]:
     """An element's step in a path, whether it is furniture, and whether it is marked as content."""
     if not attributes:

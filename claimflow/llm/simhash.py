@@ -5,8 +5,8 @@ are cut into (Manku, Jain and Das Sarma, 2007). Each choice of agreeing blocks g
 key, and keys are dealt to shards. A shard holds one BK-tree (Burkhard and Keller, 1973) per key, so a
 search starts among likely neighbours and still misses none.
 
-The trees are built on the executors and kept as rows of a table. Spark broadcasts that table to the
-searching tasks if its measured size allows, and otherwise sends each tree to the tasks that need it.
+The trees are built on the executors and kept as rows of a table. That table is broadcast to the
+searching tasks if its measured size allows; otherwise a join sends each tree to the tasks that need it.
 """
 
 import io
@@ -25,6 +25,7 @@ from claimflow.llm.batches import ragged_range, row_by_row, utf8, with_fields
 from claimflow.operators.components import connected_components
 from claimflow.operators.joins import spare_name, spread_join
 from claimflow.sources.parquet import materialize
+from claimflow.sources.sizes import fits_a_broadcast
 
 SHINGLE_SEED = 42
 _BITS = 64
@@ -153,6 +154,7 @@ def near_links(fingerprints: DataFrame, max_distance: int = 3, shard_size: int =
     forests = materialize(planted)
     targets = F.explode(F.sequence("piece", F.col("pieces") - 1)).alias("piece")
     probes = forests.select("shard", F.col("forest").alias("probes"), targets)
+    forests = F.broadcast(forests) if fits_a_broadcast(forests) else forests
     return probes.join(forests, ["shard", "piece"]).select("probes", "forest").mapInArrow(search, "a long, b long")
 
 

@@ -56,6 +56,7 @@ def own_text(page: str) -> str:
         ),
         ("<DIV>1 < 2 <svg><path d='m'/><text>icon</text></svg></P></span> cut <a href=\"", "1 < 2 cut"),
         ("plain text", "plain text"),
+        pytest.param(f"a &#{'9' * 5000}; b", "a \ufffd b", id="endless reference"),
         ("<nav>Menu</nav><footer><div>Legal</div></footer>", ""),
         ("", ""),
     ],
