@@ -15,19 +15,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.batches import offsets_of, ragged_range, slices, sum_over_partitions, utf8, with_fields
+from claimflow.llm.count_blocks import BLOCKS, Columns, compact, pack, sum_runs, unpack
 from claimflow.llm.ngram_tables import (
-    COUNTERS,
     MAX_SHARDS,
     START_ID,
     GramTable,
     WordTable,
     addresses_of,
-    by_shard,
     shard_of,
     word_hashes,
 )
@@ -39,12 +37,9 @@ from claimflow.sources.sizes import shuffle_partitions
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _END = b""
 _COUNTING_BYTES = 10 << 20
-_SCORING_BYTES = 3 << 20
-_BLOCKS = "shard long, block binary"
+_SCORING_BYTES = 6 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-Columns = dict[str, np.ndarray]
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -87,7 +82,9 @@ def train_language_model(
     word_shards = shuffle_partitions(docs)
     with _shuffles_removed_after_use(spark):
         train_tokens, vocabulary_size = _count_words(texts, folder, word_shards)
-        gram_shards = min(max(math.ceil(train_tokens / shard_tokens), spark.sparkContext.defaultParallelism), MAX_SHARDS)
+        gram_shards = min(
+            max(math.ceil(train_tokens / shard_tokens), spark.sparkContext.defaultParallelism), MAX_SHARDS
+        )
         tallies = _count_grams(texts, folder, order, word_shards, gram_shards)
     return LanguageModel(folder, word_shards, gram_shards, train_tokens, vocabulary_size, tallies)
 
@@ -122,22 +119,30 @@ def _probabilities(model: LanguageModel, tables: Sequence[GramTable], ids: np.nd
     """The probability of each token after those before it, interpolated from the uniform one upwards."""
     probabilities = np.full(len(ids), 1 / (model.vocabulary_size + 1))
     once, twice, *often, total = model.tallies[0]
-    contexts = np.array([[0, total, once, twice, sum(often)]], np.float64)
+    contexts, context_of = np.array([[0, total, once, twice, sum(often)]], np.float64), 0
     for table in tables:
+        if table.order == 1:
+            distinct = pa.array(ids).dictionary_encode()
+            grams, gram_of = table.look_up([distinct.dictionary.to_numpy()])
+            gram_of = gram_of[distinct.indices.to_numpy()]
+        else:
+            grams, gram_of = table.look_up([np.roll(ids, back) for back in reversed(range(table.order))])
         discounts = np.array([0, *model.discounts(table.order)])
-        grams = table.look_up([np.roll(ids, back) for back in reversed(range(table.order))])
-        counts, totals = grams[:, 0], contexts[:, 1]
-        mixed = counts - discounts[np.minimum(counts, 3).astype(int)] + contexts[:, 2:] @ discounts[1:] * probabilities
-        probabilities = np.where(totals > 0, mixed / np.maximum(totals, 1), probabilities)
-        contexts = np.roll(grams, 1, axis=0)
+        discounted = grams[:, 0] - discounts[np.minimum(grams[:, 0], 3).astype(int)]
+        # An unseen context has no n-grams either, and leaves the probability as it is.
+        totals = np.maximum(contexts[:, 1], 1)
+        freed = np.where(contexts[:, 1] > 0, contexts[:, 2:] @ discounts[1:], 1)
+        probabilities = (discounted[gram_of] + freed[context_of] * probabilities) / totals[context_of]
+        contexts, context_of = grams, np.roll(gram_of, 1)
     return probabilities
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct tokens, each token's position among them, and the tokens per text."""
     words = Words.lower_cased(texts)
+    hashes = word_hashes([*words.distinct, _END])
     positions = np.insert(words.positions, np.cumsum(words.per_text), len(words.distinct))
-    return word_hashes([*words.distinct, _END]), positions, words.per_text + 1
+    return hashes, positions, words.per_text + 1
 
 
 def _padded_ids(texts: pa.Array, words: WordTable, order: int) -> tuple[np.ndarray, ...]:
@@ -146,7 +151,8 @@ def _padded_ids(texts: pa.Array, words: WordTable, order: int) -> tuple[np.ndarr
     known_ids, known_counts = words.look_up(hashes)
     bounds = offsets_of(n_tokens + order - 1)
     places = ragged_range(bounds[:-1] + order - 1, n_tokens)
-    ids = np.full(bounds[-1], START_ID)
+    known_ids = compact(known_ids)
+    ids = np.full(bounds[-1], START_ID, known_ids.dtype)
     ids[places] = known_ids[positions]
     return ids, places, known_counts[positions], n_tokens
 
@@ -158,48 +164,56 @@ def _count_words(texts: DataFrame, folder: str, shards: int) -> tuple[int, int]:
         for part in (part for batch in batches for part in slices(batch["text"], _COUNTING_BYTES)):
             hashes, positions, _ = _tokens(part)
             dealt = (hashes % np.uint64(shards)).astype(np.int64)
-            yield _pack({"hash": hashes, "count": np.bincount(positions)}, dealt, np.argsort(dealt))
+            yield pack({"hash": hashes, "count": np.bincount(positions)}, dealt)
 
     def store(key: tuple, group: pa.Table) -> pa.Table:
-        rows = _unpack(group, ["hash", "count"])
-        hashes, _, summed = _sum_by(rows.pop("hash").astype(np.uint64), rows)
+        counters = unpack(group, ["hash", "count"])
+        hashes = counters.pop("hash").astype(np.uint64)
+        hashes, _, summed = sum_runs(hashes, counters, np.argsort(hashes))
         WordTable.write_shard(folder, key[0].as_py(), shards, hashes, summed["count"])
         return pa.table({"tokens": [summed["count"].sum()], "words": [len(hashes)]})
 
-    stored = _every_shard(texts.mapInArrow(count, _BLOCKS), shards).applyInArrow(store, "tokens long, words long")
+    stored = _every_shard(texts.mapInArrow(count, BLOCKS), shards).applyInArrow(store, "tokens long, words long")
     return tuple(stored.agg(F.sum("tokens"), F.sum("words")).collect()[0])
 
 
-def _count_grams(texts: DataFrame, folder: str, order: int, word_shards: int, shards: int) -> tuple[tuple[int, ...], ...]:
+def _count_grams(
+    texts: DataFrame, folder: str, order: int, word_shards: int, shards: int
+) -> tuple[tuple[int, ...], ...]:
     """Store the tables of all orders in one job, and return the tallies of each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTable(folder, word_shards)
         for part in (part for batch in batches for part in slices(batch["text"], _COUNTING_BYTES)):
             ids, places, _, _ = _padded_ids(part, words, order)
-            yield _gram_blocks([ids[places - back] for back in reversed(range(order))], {"count": np.ones_like(places)}, shards)
+            yield _gram_blocks(
+                [ids[places - back] for back in reversed(range(order))], {"count": np.ones(len(places), bool)}, shards
+            )
 
     def store(table: GramTable):
         def store_shard(key: tuple, group: pa.Table) -> pa.Table:
-            rows = _unpack(group, [*_word_columns(table.order), *COUNTERS])
-            words = [rows.pop(name) for name in _word_columns(table.order)]
-            addresses, firsts, summed = _sum_by(addresses_of(words, shards), rows)
-            table.write_shard(key[0].as_py(), addresses, [summed[name] for name in COUNTERS])
-            seen = summed["count"] > 0
-            words, counts = [ids[firsts[seen]] for ids in words], summed["count"][seen]
-            del rows, addresses, summed
-            if table.order == 1:
-                return pa.schema({"shard": pa.int64(), "block": pa.binary()}).empty_table()
+            counters = unpack(group, [*_word_columns(table.order), "count"])
+            words = [counters.pop(name) for name in _word_columns(table.order)]
+            addresses = addresses_of(words, shards)
+            addresses, rows, counters = sum_runs(addresses, counters, np.argsort(addresses))
+            table.write_shard(key[0].as_py(), addresses, counters)
+            # Mere contexts hand nothing on, and there is no order below the first.
+            handed_on = (counters["count"] > 0) & (table.order > 1)
+            words, counts = [ids[rows[handed_on]] for ids in words], counters["count"][handed_on]
+            del addresses, rows, counters
             followers = {"total": counts, "once": counts == 1, "twice": counts == 2, "often": counts > 2}
-            continuations = {"count": np.ones_like(counts)}
-            return pa.Table.from_batches([_gram_blocks(words[:-1], followers, shards), _gram_blocks(words[1:], continuations, shards)])
+            continuations = {"count": np.ones(len(counts), bool)}
+            prefixes, suffixes = words[:-1] or words, words[1:] or words
+            return pa.Table.from_batches(
+                [_gram_blocks(prefixes, followers, shards), _gram_blocks(suffixes, continuations, shards)]
+            )
 
         return store_shard
 
     tables = [GramTable(folder, length, shards) for length in range(1, order + 1)]
-    blocks = texts.mapInArrow(count, _BLOCKS)
+    blocks = texts.mapInArrow(count, BLOCKS)
     for table in reversed(tables):
-        blocks = _every_shard(blocks, shards).applyInArrow(store(table), _BLOCKS)
+        blocks = _every_shard(blocks, shards).applyInArrow(store(table), BLOCKS)
     blocks.collect()
 
     def tally(parts: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -212,54 +226,26 @@ def _count_grams(texts: DataFrame, folder: str, order: int, word_shards: int, sh
 
 def _every_shard(blocks: DataFrame, shards: int) -> GroupedData:
     """Group blocks by shard, so that a shard without any gets its file too."""
-    return blocks.union(blocks.sparkSession.range(shards).select("id", F.lit(None).cast("binary"))).groupBy("shard")
+    return blocks.unionByName(
+        blocks.sparkSession.range(shards).toDF("shard"), allowMissingColumns=True
+    ).groupBy("shard")
 
 
 def _word_columns(order: int) -> list[str]:
     return [f"word{place}" for place in range(order)]
 
 
-def _sum_by(keys: np.ndarray, counters: Columns) -> tuple[np.ndarray, np.ndarray, Columns]:
-    """The distinct keys in order, the position of one row of each, and each one's summed counters."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
-    summed = {name: np.add.reduceat(values[order], starts, dtype=np.int64) for name, values in counters.items()}
-    return keys[starts], order[starts], summed
-
-
 def _gram_blocks(words: Sequence[np.ndarray], counters: Columns, shards: int) -> pa.RecordBatch:
-    """Sum the counters of equal n-grams, and pack each shard's rows in the order of their first word."""
-    addresses, firsts, summed = _sum_by(addresses_of(words, shards), counters)
-    columns = {name: ids[firsts] for name, ids in zip(_word_columns(len(words)), words)} | summed
-    dealt = shard_of(addresses)
-    return _pack(columns, dealt, np.argsort(dealt << 40 | columns["word0"]))
-
-
-def _pack(columns: Columns, dealt: np.ndarray, order: np.ndarray) -> pa.RecordBatch:
-    """One small Parquet file in memory for each shard's rows."""
-    encodings = {name: "DELTA_BINARY_PACKED" if name == "word0" else "BYTE_STREAM_SPLIT" for name in columns}
-    schema = pa.schema([pa.field(name, pa.int64(), nullable=False) for name in columns])
-    blocks = {}
-    for shard, rows in by_shard(dealt, order):
-        sink = pa.BufferOutputStream()
-        table = pa.table([values[rows].view(np.int64) for values in columns.values()], schema=schema)
-        options = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
-        pq.write_table(table, sink, compression="zstd", column_encoding=encodings, **options)
-        blocks[shard] = sink.getvalue().to_pybytes()
-    return pa.record_batch({"shard": pa.array(blocks, pa.int64()), "block": pa.array(blocks.values(), pa.binary())})
-
-
-def _unpack(group: pa.Table, names: Sequence[str]) -> Columns:
-    """The rows of a shard's blocks. A column that a block lacks is 0."""
-    files = [pq.ParquetFile(pa.BufferReader(block.as_buffer())) for block in group["block"].drop_null()]
-    bounds = offsets_of([file.metadata.num_rows for file in files])
-    columns = {name: np.zeros(bounds[-1], np.int64) for name in names}
-    for file, start, end in zip(files, bounds, bounds[1:]):
-        table = file.read(use_threads=False)
-        for name in table.column_names:
-            columns[name][start:end] = table[name].to_numpy()
-    return columns
+    """Sum the counters of equal n-grams, and pack each shard's rows in the order of their words."""
+    addresses = addresses_of(words, shards)
+    # One number ranks a row: as many of its words as fit, which compresses well, and then its hash.
+    rank, free = np.zeros(len(addresses), np.uint64), 64
+    for ids in words:
+        if (bits := int(ids.max(initial=1)).bit_length()) <= free:
+            free -= bits
+            rank |= ids.astype(np.uint64) << free
+    addresses, rows, summed = sum_runs(addresses, counters, np.argsort(rank | addresses & (1 << free) - 1))
+    return pack({name: ids[rows] for name, ids in zip(_word_columns(len(words)), words)} | summed, shard_of(addresses))
 
 
 @contextmanager

@@ -1,15 +1,17 @@
 """The stored form of an n-gram model: shards of sorted hash arrays that workers memory-map.
 
 Words are known by their 64-bit hash, and n-grams by their shard and 44 more bits of theirs. An n-gram
-takes six bytes or so: the first 12 bits of its hash are implied by its place, and its counters are a
+takes six bytes or so: the first bits of its hash are implied by its place, and its counters are a
 position in the shard's short list of distinct ones.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
+from claimflow.llm.count_blocks import Columns, by_shard, compact
 from claimflow.llm.stores import map_arrays, write_arrays
 
 # What is known of an n-gram: its own count, and as a context the summed counts of the words that follow
@@ -18,7 +20,8 @@ COUNTERS = ("count", "total", "once", "twice", "often")
 START_ID, UNKNOWN_ID, _FIRST_WORD_ID = 0, 1, 2
 MAX_SHARDS = 1 << 20
 _KEY_BITS = 44
-_BUCKETS = 1 << (_KEY_BITS - 32)
+_KEYS_PER_BUCKET = 16
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_hashes(words: Iterable[bytes]) -> np.ndarray:
@@ -28,24 +31,16 @@ def word_hashes(words: Iterable[bytes]) -> np.ndarray:
 def addresses_of(columns: Sequence[np.ndarray], shards: int) -> np.ndarray:
     """For the n-grams with these columns of word ids, numbers that sort by shard and then by hash."""
     hashes = np.zeros(len(columns[0]), np.uint64)
-    for ids in columns:
-        # The constants and shifts are those of the SplitMix64 generator.
-        hashes += ids.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
-            hashes ^= hashes >> np.uint64(shift)
-            hashes *= np.uint64(factor)
-    return (hashes % np.uint64(shards)) << np.uint64(_KEY_BITS) | hashes >> np.uint64(64 - _KEY_BITS)
+    for ids in [*columns, np.int64(1)]:
+        hashes += ids.astype(np.uint64)
+        hashes *= _ODD_FACTOR
+        hashes ^= hashes >> 32
+    dealt = (hashes & MAX_SHARDS - 1) * shards >> 64 - _KEY_BITS
+    return dealt << _KEY_BITS | hashes >> 64 - _KEY_BITS
 
 
 def shard_of(addresses: np.ndarray) -> np.ndarray:
-    return (addresses >> np.uint64(_KEY_BITS)).astype(np.int64)
-
-
-def by_shard(shards: np.ndarray, order: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that occurs and the positions of its rows, given an ``order`` that sorts by shard."""
-    for rows in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
-        if len(rows):
-            yield int(shards[rows[0]]), rows
+    return (addresses >> _KEY_BITS).view(np.int64)
 
 
 def shard_uri(folder: str, order: int, shard: int) -> str:
@@ -61,13 +56,13 @@ class WordTable:
 
     @staticmethod
     def write_shard(folder: str, shard: int, shards: int, hashes: np.ndarray, counts: np.ndarray) -> None:
-        ranks = np.argsort(np.argsort(-counts, kind="stable"))
-        write_arrays(shard_uri(folder, 0, shard), hashes=hashes, counts=counts, ids=ranks * shards + shard + _FIRST_WORD_ID)
+        ids = np.argsort(np.argsort(-counts, kind="stable")) * shards + shard + _FIRST_WORD_ID
+        write_arrays(shard_uri(folder, 0, shard), hashes=hashes, counts=compact(counts), ids=compact(ids))
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = np.full(len(hashes), UNKNOWN_ID), np.zeros(len(hashes), np.int64)
         shards = (hashes % np.uint64(len(self.shards))).astype(np.int64)
-        for shard, rows in by_shard(shards, np.argsort(shards)):
+        for shard, rows in by_shard(shards):
             stored = self.shards[shard]
             if len(stored["hashes"]):
                 places = np.searchsorted(stored["hashes"], hashes[rows]).clip(max=len(stored["hashes"]) - 1)
@@ -83,30 +78,37 @@ class GramTable:
         self.folder, self.order, self.shards = folder, order, shards
         self._mapped: dict[int, dict[str, np.ndarray]] = {}
 
-    def write_shard(self, shard: int, addresses: np.ndarray, counters: Sequence[np.ndarray]) -> None:
+    def write_shard(self, shard: int, addresses: np.ndarray, counters: Columns) -> None:
         """Store distinct, sorted addresses. Writing a shard again gives the same file."""
         codes = np.zeros(len(addresses), np.int64)
-        firsts = codes[:1]
-        for values in filter(np.any, counters):
-            _, firsts, codes = np.unique(codes * (values.max() + 1) + values, return_index=True, return_inverse=True)
+        for values in (counters[name] for name in COUNTERS if name in counters):
+            codes = pa.array(
+                codes * (values.max(initial=0) + 1) + values
+            ).dictionary_encode().indices.to_numpy().astype(np.int64)
+        distinct = np.zeros((codes.max(initial=-1) + 1, len(COUNTERS)), np.int64)
+        for name, values in counters.items():
+            distinct[codes, COUNTERS.index(name)] = values
+        buckets = 1 << max((len(addresses) // _KEYS_PER_BUCKET).bit_length(), _KEY_BITS - 32)
         write_arrays(
             shard_uri(self.folder, self.order, shard),
-            buckets=np.searchsorted(self._bucket(addresses), np.arange(_BUCKETS + 1)),
+            buckets=compact(np.searchsorted(self._bucket(addresses, buckets), np.arange(buckets + 1))),
             keys=addresses.astype(np.uint32),
-            codes=codes.astype(np.min_scalar_type(len(firsts))),
-            counters=np.column_stack([values[firsts] for values in counters]).ravel(),
+            codes=compact(codes),
+            counters=distinct.ravel(),
         )
 
-    def look_up(self, columns: Sequence[np.ndarray]) -> np.ndarray:
-        """A row of :data:`COUNTERS` for each n-gram; zeros for an unseen one."""
+    def look_up(self, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of :data:`COUNTERS`, and for each n-gram the number of its row. An unseen one has zeros."""
         addresses = addresses_of(columns, self.shards)
-        counters = np.zeros((len(addresses), len(COUNTERS)))
-        for shard, rows in by_shard(shard_of(addresses), np.argsort(addresses)):
+        codes, counters, known = np.zeros(len(addresses), np.int32), [np.zeros(len(COUNTERS))], 1
+        for shard, rows in by_shard(shard_of(addresses)):
             stored = self._shard(shard)
             if len(stored["keys"]):
                 places, found = self._search(stored, addresses[rows])
-                counters[rows[found]] = stored["counters"].reshape(-1, len(COUNTERS))[stored["codes"][places[found]]]
-        return counters
+                codes[rows] = (stored["codes"].take(places, mode="clip").astype(np.int32) + known) * found
+                counters.append(stored["counters"])
+                known += len(stored["counters"]) // len(COUNTERS)
+        return np.concatenate(counters).reshape(-1, len(COUNTERS)), codes
 
     def tally(self, shard: int) -> np.ndarray:
         """How many n-grams of a shard have a count of 1, 2, 3, 4 and more, and the sum of all counts."""
@@ -122,13 +124,13 @@ class GramTable:
 
     def _search(self, stored: dict[str, np.ndarray], addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bisect all buckets at once for the last key that is not above the wanted one."""
-        bucket, wanted = self._bucket(addresses), addresses.astype(np.uint32)
-        places, ends = stored["buckets"][bucket], stored["buckets"][bucket + 1]
+        bucket, wanted = self._bucket(addresses, len(stored["buckets"]) - 1), addresses.astype(np.uint32)
+        places, ends = (stored["buckets"].take(side).astype(np.int64) for side in (bucket, bucket + 1))
         for bit in reversed(range(int((ends - places).max()).bit_length())):
             ahead = places + (1 << bit)
-            places = np.where((ahead < ends) & (stored["keys"].take(ahead, mode="clip") <= wanted), ahead, places)
+            places += ((ahead < ends) & (stored["keys"].take(ahead, mode="clip") <= wanted)) * (1 << bit)
         return places, (places < ends) & (stored["keys"].take(places, mode="clip") == wanted)
 
     @staticmethod
-    def _bucket(addresses: np.ndarray) -> np.ndarray:
-        return (addresses >> np.uint64(32)).astype(np.int64) & (_BUCKETS - 1)
+    def _bucket(addresses: np.ndarray, buckets: int) -> np.ndarray:
+        return (addresses >> _KEY_BITS + 1 - buckets.bit_length()).view(np.int64) & buckets - 1

@@ -18,7 +18,7 @@ def word_count(text: str) -> Column:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, in order, as positions in a list of the distinct ones."""
+    """The words of several texts, in order, as positions in a list of the distinct ones, plus at most an empty one."""
 
     distinct: np.ndarray
     positions: np.ndarray
@@ -28,12 +28,13 @@ class Words:
     def lower_cased(cls, texts: pa.Array) -> "Words":
         """Split an array of UTF-8 bytes, after lower-casing A-Z."""
         split = pc.ascii_split_whitespace(pc.ascii_lower(texts.view(pa.string())))
-        words = split.flatten().view(pa.binary())
-        filled = pc.greater(pc.binary_length(words), 0)
-        encoded = words.filter(filled).dictionary_encode()
-        owners = pc.list_parent_indices(split).filter(filled).to_numpy()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        return cls(distinct, encoded.indices.to_numpy(), np.bincount(owners, minlength=len(texts)))
+        encoded = split.flatten().view(pa.binary()).dictionary_encode()
+        positions, per_text = encoded.indices.to_numpy(), pc.list_value_length(split).to_numpy()
+        # White space at either end of a text leaves an empty piece, which is no word.
+        empty = np.flatnonzero(positions == encoded.dictionary.index(b"").as_py())
+        owners = np.searchsorted(np.cumsum(per_text), empty, side="right")
+        per_text = per_text - np.bincount(owners, minlength=len(texts))
+        return cls(encoded.dictionary.to_numpy(zero_copy_only=False), np.delete(positions, empty), per_text)
 
 
 def words_in_repeated_windows(words: list[bytes], width: int = 3) -> int:
