@@ -31,22 +31,21 @@ def severity_table(ledger: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"), mean.alias("actual_mean"))
     )
     levels = F.array(*[F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in FACTORS])
-    totals = cells.groupBy(F.explode(levels).alias("level")).agg(F.sum(F.col("row_count") * F.col("actual_mean")))
-    actual = dict(totals.collect())
+    by_level = cells.withColumn("level", F.explode(levels)).groupBy("level")
+    actual = dict(sorted(by_level.agg(F.sum(F.col("row_count") * F.col("actual_mean"))).collect()))
     if not actual:
         return cells.withColumn("fitted_mean", F.col("actual_mean"))
     places = {level: place for place, level in enumerate(actual)}
 
     def fitted_mean(logs: np.ndarray) -> Column:
-        by_level = F.map_from_arrays(F.lit(list(places)), F.lit(logs))
-        return F.exp(reduce(add, [by_level[levels[kind]] for kind in range(len(FACTORS))]))
+        log_of = F.map_from_arrays(F.lit(list(places)), F.lit(logs))
+        return F.exp(reduce(add, [log_of[levels[kind]] for kind in range(len(FACTORS))]))
 
     def sweep(logs: np.ndarray) -> np.ndarray:
         logs = logs.copy()
         for kind in range(len(FACTORS)):
-            for level, fitted in cells.groupBy(levels[kind]).agg(
-                F.sum(F.col("row_count") * fitted_mean(logs))
-            ).collect():
+            totals = cells.groupBy(levels[kind]).agg(F.sum(F.col("row_count") * fitted_mean(logs)))
+            for level, fitted in totals.collect():
                 logs[places[level]] += np.log(actual[level] / np.float64(fitted))
         return logs
 

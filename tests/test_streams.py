@@ -158,7 +158,9 @@ def test_the_parts_of_a_growing_table_do_not_grow_with_its_epochs(spark, tmp_pat
 
 @pytest.mark.parametrize("job", [name for name in statement_names() if name.startswith("stream_")])
 def test_a_run_on_a_grown_input_equals_a_fresh_one_without_success_files(spark, data, tmp_path, job):
-    earlier = {name: [row for row in TABLES[name] if row["batch_no"] < 5] for name in LateContractStream.inputs}
+    # Each input grows in the order that its stream asks for.
+    order, end = ("received_at", RECEIPTS[2]) if job == "stream_claims_meet_contracts" else ("batch_no", 5)
+    earlier = {name: [row for row in TABLES[name] if row[order] < end] for name in LateContractStream.inputs}
     earlier = write_inputs(tmp_path / "earlier", **TABLES | earlier | {"claim_feed": TABLES["claim_feed"][::2]})
     run = find_jobs()[job]
     spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
