@@ -6,6 +6,7 @@ as UTF-8. Texts are split by the library's byte-level pattern, and no token is s
 """
 
 import base64
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -28,8 +29,10 @@ CHARACTER_TO_BYTE = {character: byte for byte, character in BYTE_TO_CHARACTER.it
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_SLICE_BYTES = 4 << 20
-_CHUNKS_PER_CALL = 8192
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
+_CHUNKS_PER_CALL = 1024
+_REMEMBERED_CHUNKS = 750_000
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,7 @@ class _Codec:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
+        self._met, self._met_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     @cached_property
     def token_bytes(self) -> pa.Array:
@@ -70,17 +74,25 @@ class _Codec:
         return pa.array([t and t.translate(CHARACTER_TO_BYTE).encode("latin-1") for t in spelled], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. A word that recurs in the batch goes through the library only once."""
+        """The ids of each text. Only chunks that the task has not met lately go through the library."""
         chunks, chunk_bounds = _chunks(texts)
         encoded = chunks.dictionary_encode()
-        known = []
-        for first in range(0, len(encoded.dictionary), _CHUNKS_PER_CALL):
-            words = [word.decode(errors="replace") for word in encoded.dictionary[first : first + _CHUNKS_PER_CALL].to_pylist()]
-            encodings = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            known.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-        per_chunk = pa.concat_arrays([*known, pa.array([], pa.list_(pa.int32()))]).take(encoded.indices)
+        if len(self._met) > _REMEMBERED_CHUNKS:
+            self._met, self._met_ids = self._met[:0], self._met_ids[:0]
+        places = pc.index_in(encoded.dictionary, self._met).fill_null(-1).to_numpy().copy()
+        new = encoded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._met) + np.arange(len(new))
+        calls = (new[first : first + _CHUNKS_PER_CALL] for first in range(0, len(new), _CHUNKS_PER_CALL))
+        self._met = pa.concat_arrays([self._met, new])
+        self._met_ids = pa.concat_arrays([self._met_ids, *map(self._encode_each, calls)])
+        per_chunk = self._met_ids.take(places[encoded.indices.to_numpy()])
         return pa.ListArray.from_arrays(per_chunk.offsets.take(chunk_bounds), per_chunk.values)
 
+    def _encode_each(self, chunks: pa.Array) -> pa.ListArray:
+        texts = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], self._met_ids.type)
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null where an id is null or unknown."""
         flat = ids.flatten()
@@ -129,7 +141,7 @@ def encode_texts(
 
         return kernel
 
-    return with_fields(docs, [utf8(text_col)], ", ".join(fields), start, _SLICE_BYTES)
+    return with_fields(docs, [utf8(text_col)], ", ".join(fields), start)
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
@@ -153,12 +165,13 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut into chunks that encode independently, and the first chunk of each text.
 
     A match of the split pattern always begins at a space that is followed by anything but white space,
-    and the matches before that space do not depend on what follows it.
+    and at punctuation that follows a letter. The matches before such a place do not depend on what follows.
     """
     data, text_bounds = _bytes_of(texts), offsets_of(pc.binary_length(texts).to_numpy())
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[text_bounds] = True
     is_bound[:-2] |= (data[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE[data[1:]] & ~is_bound[1:-1]
+    is_bound[1:-1] |= _IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]]
     bounds = np.flatnonzero(is_bound).astype(np.int32)
     chunks = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
     return chunks, np.searchsorted(bounds, text_bounds)
