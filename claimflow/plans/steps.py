@@ -24,7 +24,7 @@ from claimflow.operators.transactions import (
     transaction_columns,
     transactions_of,
 )
-from claimflow.schemas import CLAIM_KEY, LEDGER, TRANSACTIONS
+from claimflow.schemas import CLAIM_KEY, LEDGER
 from claimflow.sources.batches import NO_ROWS, BatchFolder
 from claimflow.sources.csv_files import write_csv
 from claimflow.sources.folders import output_folder
