@@ -6,6 +6,7 @@ as UTF-8. Texts are split by the library's byte-level pattern, and no token is s
 """
 
 import base64
+import os
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -32,7 +33,7 @@ _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x2
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 _CHUNKS_PER_CALL = 1024
-_REMEMBERED_CHUNKS = 750_000
+_REMEMBERED_CHUNKS = 500_000
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,11 @@ class _Codec:
     """A task's tokenizer, with the bytes of each id."""
 
     def __init__(self, definition: str) -> None:
+        # Spark runs one task per core. The library's own cache of words would be of no use here, and it
+        # stays in each of its threads after the tokenizer has gone.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.model._resize_cache(0)
         self._met, self._met_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     @cached_property
@@ -85,6 +90,7 @@ class _Codec:
         calls = (new[first : first + _CHUNKS_PER_CALL] for first in range(0, len(new), _CHUNKS_PER_CALL))
         self._met = pa.concat_arrays([self._met, new])
         self._met_ids = pa.concat_arrays([self._met_ids, *map(self._encode_each, calls)])
+        pa.default_memory_pool().release_unused()
         per_chunk = self._met_ids.take(places[encoded.indices.to_numpy()])
         return pa.ListArray.from_arrays(per_chunk.offsets.take(chunk_bounds), per_chunk.values)
 
