@@ -131,6 +131,9 @@ def encode_texts(
     ``offsets`` adds ``token_starts`` and ``token_ends``, in code points of the text. ``round_trip``
     decodes the ids again in the same pass and adds the bytes as ``decoded``. Bytes that are no valid
     UTF-8 are encoded as U+FFFD.
+
+    Every row gets its result, also a repeated one or one with a null id, and an empty table gives no rows.
+    Texts of any length are taken whole. Other columns pass through, unless a result has their name.
     """
     fields = [f"token_ids {'binary' if packed else 'array<int>'}", "n_tokens long"]
     fields += ["token_starts array<int>", "token_ends array<int>"] * offsets + ["decoded binary"] * round_trip

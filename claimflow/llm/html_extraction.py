@@ -53,6 +53,9 @@ def extract_main_text(
     path that a page has decides; a page with none of them, or without a host, uses its own best
     container. Null, empty or all-furniture HTML gives an empty text, and broken markup is read as far as
     it goes. Pass the ``paths`` of an earlier :func:`winning_paths` to skip the vote.
+
+    Every row gets its result, also a repeated one or one with a null id, and an empty table gives no rows.
+    Texts of any length are taken whole. Other columns pass through, unless a result has their name.
     """
 
     def extract(html: bytes, winners: list[str] | None) -> tuple[str, str | None, bool]:

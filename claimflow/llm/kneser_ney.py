@@ -74,7 +74,8 @@ def train_language_model(
     """Count all texts into tables below ``folder``, by default one that lasts as long as the application.
 
     Repeated texts count each time, and a null or empty one adds an end token. The model of an empty
-    table knows no word and gives every text the probability 1.
+    table knows no word and gives every text the probability 1. The same texts give the same model
+    however they are partitioned, and a task that is run again writes the same files.
     """
     spark = docs.sparkSession
     folder = full_uri(spark, folder or scratch_folder(spark))
@@ -95,6 +96,9 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text", s
     ``n_tokens`` includes the end token, which is all that a null or empty text has, and ``n_known``
     counts those seen in training. All unknown words share one place in the vocabulary. For comparison,
     ``base_score`` is the log10 probability under word counts alone, each raised by ``smoothing``.
+
+    Every row gets its result, also a repeated one or one with a null id, and an empty table gives no rows.
+    Texts of any length are taken whole. Other columns pass through, unless a result has their name.
     """
 
     def start():
@@ -140,9 +144,8 @@ def _probabilities(model: LanguageModel, tables: Sequence[GramTable], ids: np.nd
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct tokens, each token's position among them, and the tokens per text."""
     words = Words.lower_cased(texts)
-    hashes = word_hashes([*words.distinct, _END])
     positions = np.insert(words.positions, np.cumsum(words.per_text), len(words.distinct))
-    return hashes, positions, words.per_text + 1
+    return word_hashes([*words.distinct, _END]), positions, words.per_text + 1
 
 
 def _padded_ids(texts: pa.Array, words: WordTable, order: int) -> tuple[np.ndarray, ...]:
@@ -186,9 +189,8 @@ def _count_grams(
         words = WordTable(folder, word_shards)
         for part in (part for batch in batches for part in slices(batch["text"], _COUNTING_BYTES)):
             ids, places, _, _ = _padded_ids(part, words, order)
-            yield _gram_blocks(
-                [ids[places - back] for back in reversed(range(order))], {"count": np.ones(len(places), bool)}, shards
-            )
+            grams = [ids[places - back] for back in reversed(range(order))]
+            yield _gram_blocks(grams, {"count": np.ones(len(places), bool)}, shards)
 
     def store(table: GramTable):
         def store_shard(key: tuple, group: pa.Table) -> pa.Table:
@@ -226,9 +228,8 @@ def _count_grams(
 
 def _every_shard(blocks: DataFrame, shards: int) -> GroupedData:
     """Group blocks by shard, so that a shard without any gets its file too."""
-    return blocks.unionByName(
-        blocks.sparkSession.range(shards).toDF("shard"), allowMissingColumns=True
-    ).groupBy("shard")
+    every = blocks.sparkSession.range(shards).toDF("shard")
+    return blocks.unionByName(every, allowMissingColumns=True).groupBy("shard")
 
 
 def _word_columns(order: int) -> list[str]:

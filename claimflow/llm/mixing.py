@@ -87,6 +87,8 @@ def mix_sources(
     the key ``None``; one without a weight has the target 0. A null or negative size counts as 0, and
     nothing is taken of such a row. Rows that tie on ``key_cols`` and size are taken one after the
     other, as separate documents.
+
+    An empty table gives no rows. Other columns pass through, unless a result has their name.
     """
     source, shard, plan, start = (spare_name(name, docs) for name in ("_source", "_shard", "_plan", "_start"))
     size = F.greatest(F.col(size_col).cast("long"), F.lit(0))

@@ -134,6 +134,9 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
     """Add ``score``, the probability of label 1, and ``predicted``, which is 1 from a score of 0.5.
 
     Both depend on the text alone. A null or empty text is scored as one whose statistics are all 0.
+
+    Every row gets its result, also a repeated one or one with a null id, and an empty table gives no rows.
+    Texts of any length are taken whole. Other columns pass through, unless a result has their name.
     """
 
     def kernel(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -60,6 +60,9 @@ def apply_quality_rules(
     always stay. Exact copies of a text count as one document, so copying never turns an article into
     boilerplate. Null hosts form one host. A null text stays null and is rejected. Ids play no part, and
     a value exactly at a limit passes.
+
+    Every row gets its result, also a repeated one or one with a null id, and an empty table gives no rows.
+    Texts of any length are taken whole. Other columns pass through, unless a result has their name.
     """
     host, text, found = (spare_name(name, docs) for name in ("_host", "_text", "_found"))
     keys = {host: F.xxhash64(host_col), text: F.xxhash64(utf8(text_col))}

@@ -171,7 +171,7 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits. Null and empty texts have the
     fingerprint 0 and link like any other. Rows with a null id are grouped too, but never name a group,
     so a group of only such rows has a null ``component_id``. Repeated rows are returned as often as they
-    occur. Other columns are ignored.
+    occur, and an empty table gives none. Texts of any length are taken whole. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     members = materialize(with_fingerprints(texts, "text", shingle_words).drop("text"))

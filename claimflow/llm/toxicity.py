@@ -72,9 +72,8 @@ def fit_toxicity_model(
         matcher = _CueMatcher(candidates)
         return row_by_row(lambda words: ([cue for matches in matcher.by_word(words) for cue in matches],))()
 
-    matched = with_fields(
-        examples, [F.col("words")], "cues array<int>", start_matching
-    ).select("label", "cues").toArrow()
+    matched = with_fields(examples, [F.col("words")], "cues array<int>", start_matching)
+    matched = matched.select("label", "cues").toArrow()
     hazards, leak = _fit_hazards(matched["label"].to_numpy() == 1, matched["cues"].combine_chunks(), len(candidates))
     return ToxicityModel(costs, {cue: float(hazard) for cue, hazard in zip(candidates, hazards) if hazard}, leak)
 
@@ -84,6 +83,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     Both depend on the text alone, and a null or empty one gets the lowest score. ``cues`` lists what was
     found. If asked for, the ``restored`` text is added too.
+
+    Every row gets its result, also a repeated one or one with a null id, and an empty table gives no rows.
+    Texts of any length are taken whole. Other columns pass through, unless a result has their name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.character_costs)
     cues, hazards, leak = list(model.hazards), list(model.hazards.values()), model.leak

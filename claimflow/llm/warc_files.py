@@ -50,6 +50,7 @@ def write_archives(
     the response, and the others a revisit record that refers to it. Null ids rank last, and the URL
     breaks ties. The metadata holds the page's id. A null payload is empty, and a null URL is
     :data:`UNKNOWN_URI`. Repeated rows get the same record ids, so they read back as one capture.
+    Payloads of any size are written whole, and other columns are ignored.
 
     Returns the ``file`` and number of ``captures`` of each archive, none for an empty table. Read the
     archives by this list: a task that was lost after writing leaves a further file that it omits.
