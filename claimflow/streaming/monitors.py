@@ -148,9 +148,8 @@ class LateContractStream(Stream):
         choices = self._salt_choices()
         if newly_busy := sorted(set(busy).difference(*[choice["busy_contracts"] for choice in choices])):
             make_folder(self.spark, landed_changes)
-            landed = self.spark.read.schema(CONTRACT_BATCHES).option(
-                "recursiveFileLookup", True
-            ).parquet(landed_changes)
+            reader = self.spark.read.schema(CONTRACT_BATCHES).option("recursiveFileLookup", True)
+            landed = reader.parquet(landed_changes)
             later = {"busy_contracts": newly_busy, "after": landed.agg(F.max(F.unix_micros("received_at"))).first()[0]}
             create_text(self.spark, f"{self.folder}/later_salts/{len(choices):06d}.json", json.dumps(later))
 
