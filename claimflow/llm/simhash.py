@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.batches import ragged_range, row_by_row, utf8, with_fields
 from claimflow.operators.components import connected_components
-from claimflow.operators.joins import spare_name, spread_join
+from claimflow.operators.joins import sample_of, spare_name, spread_join
 from claimflow.sources.parquet import materialize
 from claimflow.sources.sizes import fits_a_broadcast
 
@@ -186,6 +186,9 @@ def drop_near_duplicates(
 
     The row with the smallest id stays. Null ids rank last, and the text's hash decides between equal
     ids. Of rows that repeat both id and text, one stays.
+
+    The texts are joined only to the list of rows that go or are repeated. They stay where they are if
+    that list is small enough to broadcast, and only the repeated ones are ever grouped.
     """
     rank = spare_name("_rank", docs)
     identity = F.struct(
@@ -194,9 +197,18 @@ def drop_near_duplicates(
     texts = docs.select(identity.alias("rank"), F.col(text_col).alias("text"))
     members = materialize(with_fingerprints(texts, "text", shingle_words).drop("text"))
     grouped = _with_first_member(members, F.col("rank"), max_distance, shard_size=20_000)
-    staying = materialize(grouped.where(F.col("rank") == F.col("first")).select(F.col("rank").alias(rank)).distinct())
-    stayed = spread_join(docs.withColumn(rank, identity), staying, [rank], "left_semi")
-    return stayed.dropDuplicates([rank]).drop(rank)
+    stays = F.col("rank") == F.col("first")
+    copies = grouped.groupBy(F.col("rank").alias(rank), stays.alias("stays")).count()
+    exceptions = materialize(copies.where(~F.col("stays") | (F.col("count") > 1)))
+    repeated = materialize(exceptions.where("stays").select(rank))
+
+    ranked = docs.withColumn(rank, identity)
+    sample = sample_of(members.select(F.col("rank").alias(rank)))
+    kept = spread_join(ranked, exceptions.select(rank), [rank], "left_anti", sample=sample)
+    if not repeated.isEmpty():
+        once = spread_join(ranked, repeated, [rank], "left_semi", sample=sample).dropDuplicates([rank])
+        kept = kept.unionByName(once)
+    return kept.drop(rank)
 
 
 def _with_first_member(members: DataFrame, rank: Column, max_distance: int, shard_size: int) -> DataFrame:
