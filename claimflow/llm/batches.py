@@ -1,5 +1,7 @@
 """Running Python over Arrow batches in bounded memory."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -49,6 +51,8 @@ def with_fields(
                 results = zip(kernel(*part.flatten()), arrow_fields, strict=True)
                 columns = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
+        del kernel
+        release_freed_memory()
 
     # Spark would run a deterministic function a second time for a later filter on its result.
     function = F.arrow_udf(compute, schema).asNondeterministic()
@@ -57,6 +61,13 @@ def with_fields(
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses its workers, which would otherwise keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def row_by_row(function: Callable[..., tuple]) -> Callable[[], Kernel]:
     """A kernel for :func:`with_fields` from a function of one row's values."""
     return lambda: lambda *columns: zip(*map(function, *[column.to_pylist() for column in columns]))
