@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.batches import row_by_row, utf8, with_fields
+from claimflow.llm.resemblance import resemblance, sketch
 from claimflow.llm.words import words_in_repeated_windows
-from claimflow.operators.joins import spare_name, spread_join
+from claimflow.operators.joins import sample_of, spare_name, spread_join
 from claimflow.sources.parquet import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -24,17 +25,18 @@ _STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long,
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """A line is removed if it exceeds both line limits in its host.
+    """A line is removed if more than ``max_line_documents`` documents of its host have it, at any host size.
 
-    The count keeps a small host from losing lines to chance, and the share keeps a large one from
-    losing an article of which it has several versions.
+    Texts that share ``min_copy_resemblance`` of their word pairs are versions of one document. A caller
+    who sets ``max_line_share`` also spares the lines that are in at most that share of a host's texts.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 3
-    max_line_share: float = 0.002
+    max_line_share: float = 0.0
     min_remaining_share: float = 0.5
+    min_copy_resemblance: float = 0.65
 
 
 def with_text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -57,9 +59,9 @@ def apply_quality_rules(
     all its words or kept less than the share asked for. A document is ``kept`` if it is neither.
 
     Lines are compared with A-Z lower-cased, digits made alike and white space collapsed; blank lines
-    always stay. Exact copies of a text count as one document, so copying never turns an article into
-    boilerplate. Null hosts form one host. A null text stays null and is rejected. Ids play no part, and
-    a value exactly at a limit passes.
+    always stay. Exact and near copies of a text count as one document, so copying does not turn an article
+    into boilerplate. Null hosts form one host. A null text stays null and is rejected. Ids play no part,
+    and a value exactly at a limit passes.
 
     Every row gets its result, also a repeated one or one with a null id, and an empty table gives no rows.
     Texts of any length are taken whole. Other columns pass through, unless a result has their name.
@@ -96,16 +98,19 @@ def _removals(texts: DataFrame, host: str, text: str, limits: QualityLimits) ->
     Only hashes are shuffled, and all counts are summed before the shuffle, so neither a large host nor
     a common line burdens one task.
     """
-    hashed = with_fields(texts, [utf8("text")], "lines array<long>, words array<int>", row_by_row(_hashed_lines))
+    fields = "lines array<long>, words array<int>, sketch array<long>"
+    hashed = with_fields(texts, [utf8("text")], fields, row_by_row(lambda raw: (*_hashed_lines(raw), sketch(raw))))
     distinct = materialize(hashed.drop("text").dropDuplicates([host, text]))
 
-    spread = distinct.select(host, F.explode(F.array_distinct("lines")).alias("line")).where(F.col("line") != 0)
-    shared = spread.groupBy(host, "line").count().where(F.col("count") > limits.max_line_documents)
-    host_sizes = materialize(distinct.groupBy(host).agg(F.count("*").alias("documents")))
-    sized = spread_join(materialize(shared), host_sizes, [host], spread_by="line")
-    frequent = materialize(
-        sized.where(F.col("count") > limits.max_line_share * F.col("documents")).select(host, "line")
-    )
+    spread = distinct.select(host, text, "sketch", F.explode(F.array_distinct("lines")).alias("line"))
+    spread = spread.where(F.col("line") != 0)
+    shared = materialize(spread.groupBy(host, "line").count().where(F.col("count") > limits.max_line_documents))
+    if limits.max_line_share:
+        host_sizes = materialize(distinct.groupBy(host).agg(F.count("*").alias("documents")))
+        sized = spread_join(shared, host_sizes, [host], spread_by="line")
+        shared = materialize(sized.where(F.col("count") > limits.max_line_share * F.col("documents")))
+    holders = spread_join(spread, shared.select(host, "line"), [host, "line"], "left_semi", spread_by=text)
+    frequent = _in_many_documents(materialize(holders), host, text, limits)
 
     lines = distinct.select(host, text, F.posexplode(F.arrays_zip("lines", "words")).alias("place", "entry"))
     lines = lines.select(host, text, "place", F.col("entry.lines").alias("line"), "entry.words")
@@ -114,6 +119,23 @@ def _removals(texts: DataFrame, host: str, text: str, limits: QualityLimits) ->
     return materialize(per_text)
 
 
+def _in_many_documents(holders: DataFrame, host: str, text: str, limits: QualityLimits) -> DataFrame:
+    """The lines that more than ``max_line_documents`` texts have, of which no two are near copies.
+
+    Each pass picks for every line one more text that resembles none picked before, the one with the lowest
+    hash. A line drops out when no such text is left. All its texts are looked at, but never all pairs.
+    """
+    keys, picked = [host, "line"], [f"picked_{n}" for n in range(limits.max_line_documents)]
+    sample, unlike = sample_of(holders.select(keys)), holders
+    for done, name in enumerate(picked, 1):
+        carried = [F.first(earlier).alias(earlier) for earlier in picked[: done - 1]]
+        picks = materialize(unlike.groupBy(keys).agg(F.min_by("sketch", text).alias(name), *carried))
+        unlike = spread_join(holders, picks, keys, spread_by=text, sample=sample)
+        for earlier in picked[:done]:
+            unlike = unlike.where(resemblance(F.col("sketch"), F.col(earlier)) < limits.min_copy_resemblance)
+    return materialize(unlike.select(keys).distinct())
+
+
 def _without_lines(text: Column, places: Column) -> Column:
     lines = F.split(text, "\n")
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), places)

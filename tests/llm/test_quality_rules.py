@@ -75,5 +75,28 @@ def test_a_line_must_also_exceed_its_share_of_the_host(spark):
     assert [i for i in range(40) if result[i]["n_removed_lines"]] == list(range(12))
 
 
+def test_the_same_passage_goes_in_a_small_and_a_hot_host(spark):
+    passage, rare = prose("passage", 90, per_line=30), prose("rare", 20)
+    planted = [f"{prose(i, 100)}\n{passage}" for i in range(3)] + [f"{passage}\n{prose(3, 55)}"]
+    others = [f"{prose(('other', i), 60)}\n{rare if i < 3 else ''}" for i in range(3000)]
+    rows = numbered(planted + others[:10], "small") + numbered(planted + others, "hot", first_id=100)
+    result = by_id(apply_quality_rules(table(spark, rows)))
+
+    assert sorted(i for i, row in result.items() if row["n_removed_lines"]) == [0, 1, 2, 3, 100, 101, 102, 103]
+    for first in (0, 100):
+        assert [result[first + i]["clean_text"] for i in range(3)] == [prose(i, 100) for i in range(3)]
+        assert [result[first + i]["kept"] for i in range(4)] == [True, True, True, False]
+
+
+def test_versions_of_an_article_count_once(spark):
+    words, at_limit, over_limit = prose("article", 300).split(" "), "Seen in three documents", "Seen in four"
+    versions = [" ".join("edited" if n % 40 == i else word for n, word in enumerate(words)) for i in range(30)]
+    texts = [f"{text}\n{at_limit}" for text in [*versions, prose(0), prose(1)]] + [prose(2)]
+    rows = numbered([f"{text}\n{over_limit}" for text in texts])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = by_id(apply_quality_rules(table(spark, rows)))
+    assert [(result[i]["clean_text"], result[i]["kept"]) for i in range(len(texts))] == [(text, True) for text in texts]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(apply_quality_rules(table(spark, []))) == []
