@@ -3,6 +3,9 @@
 The disguise is a noisy channel. Each character of a suspect span may stand for itself, for a letter
 that it resembles, or for nothing, and Viterbi decoding finds the reading whose channel cost and cost
 under a character language model are lowest together. Everything else has only one reading.
+
+Ordinary spelling has doubled letters and hyphens too. A span with no clearer sign is therefore changed
+only if the best reading outweighs the odds against a disguise.
 """
 
 import string
@@ -13,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from claimflow.llm.batches import row_by_row, sum_over_partitions, utf8, with_fields
+from claimflow.llm.batches import ragged_range, row_by_row, sum_over_partitions, utf8, with_fields
 
 # The letters that a digit or symbol may stand for, and the characters that may be put between letters.
 LOOKALIKES = {
@@ -24,6 +27,8 @@ SEPARATORS = " *-._"
 
 # Channel costs, in nats.
 _SUBSTITUTION, _LITERAL_LOOKALIKE, _DELETION, _KEPT_SEPARATOR = 1.0, 2.0, 0.5, 1.0
+# The log odds against a disguise in a span that could be ordinary spelling: about 150 to 1.
+_ODDS_AGAINST_DISGUISE = 5.0
 
 # The model sees each letter after the three before it in its word. Symbol 0 is any non-letter; a-z follow,
 # and all other letters share the remaining symbols.
@@ -87,18 +92,37 @@ class Restorer:
 
     def __init__(self, costs: np.ndarray) -> None:
         self._costs = memoryview(costs)
-        self._decode = lru_cache(_CACHED_SPANS)(self.decode)
+        self._decode = lru_cache(_CACHED_SPANS)(self._read)
 
     def restore(self, raw: bytes) -> str:
         text = raw.decode(errors="replace").lower()
         pieces, done = [], 0
-        for start, end in suspect_spans(text):
-            pieces += [text[done:start], self._decode(text[start:end])]
+        for start, end, evident in suspect_spans(text):
+            pieces += [text[done:start], self._decode(text[start:end], evident)]
             done = end
         return "".join([*pieces, text[done:]])
 
     def decode(self, span: str) -> str:
-        """The cheapest path through a span's lattice. A state is the model's context."""
+        """The reading on the cheapest path through a span's lattice."""
+        return self._cheapest_path(span)[1]
+
+    def _read(self, span: str, evident: bool) -> str:
+        cost, reading = self._cheapest_path(span)
+        if evident or reading == span or cost + _ODDS_AGAINST_DISGUISE < self._literal_cost(span):
+            return reading
+        return span
+
+    def _literal_cost(self, span: str) -> float:
+        cost, context = 0.0, 0
+        for character in span:
+            symbol = int(_SYMBOL_OF[min(ord(character), _TABLE_SIZE - 1)])
+            gram = context * _SYMBOLS + symbol
+            cost += readings("", character)[0][1] + self._costs[gram]
+            context = gram % _CONTEXTS if symbol else 0
+        return cost + self._costs[context * _SYMBOLS]
+
+    def _cheapest_path(self, span: str) -> tuple[float, str]:
+        """Its cost and its reading. A state is the model's context."""
         paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
         for previous, character in zip(f"\n{span}", span):
             reached: dict[int, tuple[float, tuple | None]] = {}
@@ -113,16 +137,17 @@ class Restorer:
                     if context not in reached or cost < reached[context][0]:
                         reached[context] = (cost, trail)
             paths = reached
-        _, trail = paths[min(paths, key=lambda context: paths[context][0] + self._costs[context * _SYMBOLS])]
+        last = min(paths, key=lambda context: paths[context][0] + self._costs[context * _SYMBOLS])
+        cost, trail = paths[last]
         backwards = []
         while trail:
             trail, reading = trail
             backwards.append(reading)
-        return "".join(reversed(backwards))
+        return cost + self._costs[last * _SYMBOLS], "".join(reversed(backwards))
 
 
 def readings(previous: str, character: str) -> list[tuple[str, float]]:
-    """What an observed character may stand for, each with its channel cost."""
+    """What an observed character may stand for, itself first, each with its channel cost."""
     if character in SEPARATORS:
         return [(character, _KEPT_SEPARATOR), ("", _DELETION)]
     arcs = [(character, _LITERAL_LOOKALIKE if character in LOOKALIKES else 0.0)]
@@ -130,8 +155,12 @@ def readings(previous: str, character: str) -> list[tuple[str, float]]:
     return arcs + [("", _DELETION)] * (character == previous)
 
 
-def suspect_spans(text: str) -> list[tuple[int, int]]:
-    """The words that mix letters with lookalikes or have a letter three times, and the spelled-out ones.
+def suspect_spans(text: str) -> list[tuple[int, int, bool]]:
+    """The start and end of each word that may be disguised, and whether the disguise is evident.
+
+    It is evident in words that mix letters with lookalikes, have a letter three times or are spelled out.
+    It is possible in those with a doubled letter or with separators inside. Any run of separators may lie
+    inside a word, but one with a space only between single characters.
 
     Closing exclamation marks, lone bars and runs of three equal symbols are decoration, not letters.
     """
@@ -146,12 +175,21 @@ def suspect_spans(text: str) -> list[tuple[int, int]]:
     gap = separator & _before(single) & _after(single)
     suspect = (lookalike & (_before(letter) | _after(letter))) | (letter & (tripled | (_before(gap) & _after(gap))))
     suspect |= lookalike & _before(gap) & _after(gap) & (_before(_before(letter)) | _after(_after(letter)))
-    if not suspect.any():
+
+    starts, ends = np.flatnonzero(separator != _before(separator)).reshape(-1, 2).T
+    spaces = np.cumsum(points == ord(" "), dtype=np.int32)
+    unspaced = spaces[ends] == spaces[starts - 1]
+    inner = (single[starts - 1] & single[ends]) | (unspaced & glyph[starts - 1] & glyph[ends])
+    starts, ends = starts[inner], ends[inner]
+    possible = suspect | (letter & (points == _before(points)))
+    possible[starts[letter[starts - 1] | letter[ends]]] = True
+    if not possible.any():
         return []
-    inside = glyph | gap
-    bounds = np.flatnonzero(inside != _before(inside)).reshape(-1, 2)
-    chosen = np.unique(np.searchsorted(bounds[:, 0], np.flatnonzero(suspect), side="right") - 1)
-    return (bounds[chosen] - 3).tolist()
+    inside = glyph.copy()
+    inside[ragged_range(starts, ends - starts)] = True
+    bounds = np.flatnonzero(inside != _before(inside))
+    chosen, evident = (np.logical_or.reduceat(signs, bounds)[::2] for signs in (possible, suspect))
+    return list(zip(*(bounds.reshape(-1, 2)[chosen] - 3).T.tolist(), evident[chosen].tolist()))
 
 
 def code_points(text: str) -> np.ndarray:

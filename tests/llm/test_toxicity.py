@@ -33,6 +33,13 @@ DISGUISES = {
     "5-t-u-p-1-d": "stupid",
     "stuuuupiiid": "stupid",
     "w0rrrthle55": "worthless",
+    "stuupid": "stupid",
+    "worrthless": "worthless",
+    "s. t. u. p. i. d": "stupid",
+    "l  o  s  e  r": "loser",
+    "1 - d - 1 - 0 - t": "idiot",
+    "stu.pid": "stupid",
+    "id--i_ot": "idiot",
 }
 
 
@@ -55,6 +62,11 @@ def test_disguises_are_restored_and_the_rest_stays(spark, model):
     ]
 
 
+def test_ordinary_doubled_letters_and_separators_stay(model):
+    text = "a worthless stupid-loser, idiot.loser at 3.14 on 2020-01-02"
+    assert Restorer(model.character_costs).restore(text.encode()) == text
+
+
 @pytest.mark.parametrize("span", ["1d10t", "l-0-s-3-r", "thhh3e", "a 1 b", "ßßß7"])
 def test_decoding_finds_the_cheapest_of_all_paths(model, span):
     def cost(path: tuple) -> float:
