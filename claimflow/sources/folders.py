@@ -91,10 +91,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, file: str) -> str:
+    return read_bytes(spark, file).decode()
+
+
+def read_bytes(spark: SparkSession, file: str) -> bytes:
     files, path = _locate(spark, file)
     stream = files.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
