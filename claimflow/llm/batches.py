@@ -110,3 +110,24 @@ def ragged_range(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal, non-negative values starts, followed by where the last one ends."""
+    return np.flatnonzero(np.diff(values, prepend=-1, append=-2))
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each integer, by SplitMix64."""
+    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> shift
+        mixed *= np.uint64(factor)
+    return mixed ^ mixed >> 31
+
+
+def bytes_of(values: pa.Array) -> np.ndarray:
+    """The bytes of all values of a binary array, without a copy."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[values.offset :]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[len(values)]]

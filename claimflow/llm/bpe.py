@@ -6,6 +6,7 @@ as UTF-8. Texts are split by the library's byte-level pattern, and no token is s
 """
 
 import base64
+import json
 import os
 import string
 from collections.abc import Sequence
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from claimflow.llm.batches import offsets_of, utf8, with_fields
+from claimflow.llm.batches import bytes_of, offsets_of, utf8, with_fields
 from claimflow.sources.folders import read_text
 
 # The bytes that stand for themselves. The others get the characters from U+0100 on, in order.
@@ -29,7 +30,7 @@ BYTE_TO_CHARACTER = {byte: byte for byte in _PRINTABLE} | {byte: 256 + i for i,
 CHARACTER_TO_BYTE = {character: byte for byte, character in BYTE_TO_CHARACTER.items()}
 
 # The bytes with which a white-space character can begin in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 _CHUNKS_PER_CALL = 1024
@@ -44,10 +45,21 @@ class Vocabulary:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Vocabulary":
-        """Read a rank file, in which each line has a token in base 64 and its id."""
+        """Read the library's JSON, or a rank file in which each line has a token in base 64 and its id."""
+        if path.endswith(".json"):
+            return cls.from_json(read_text(spark, path))
         fields = read_text(spark, path).split()
         return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2])})
 
+    @classmethod
+    def from_json(cls, definition: str) -> "Vocabulary":
+        tokenizer = Tokenizer.from_str(definition)
+        splitter = tokenizer.pre_tokenizer
+        is_byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
+        if not (isinstance(tokenizer.model, models.BPE) and is_byte_level and tokenizer.normalizer is None):
+            raise ValueError("the tokenizer must be a byte-level BPE with the usual split and no normalizer")
+        return cls(tokenizer.to_str())
+
     @classmethod
     def from_ranks(cls, ranks: dict[bytes, int]) -> "Vocabulary":
         """The model that always merges the neighbours whose joined bytes have the lowest rank."""
@@ -61,15 +73,17 @@ class Vocabulary:
         return cls(tokenizer.to_str())
 
 
-class _Codec:
+class Codec:
     """A task's tokenizer, with the bytes of each id."""
 
     def __init__(self, definition: str) -> None:
         # Spark runs one task per core. The library's own cache of words would be of no use here, and it
         # stays in each of its threads after the tokenizer has gone.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.model._resize_cache(0)
+        model = json.loads(definition)["model"]
+        merges, words_first = list(map(tuple, model["merges"])), model["ignore_merges"]
+        self.tokenizer = Tokenizer(models.BPE(model["vocab"], merges, cache_capacity=0, ignore_merges=words_first))
+        self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
         self._met, self._met_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     @cached_property
@@ -89,12 +103,13 @@ class _Codec:
         places[places < 0] = len(self._met) + np.arange(len(new))
         calls = (new[first : first + _CHUNKS_PER_CALL] for first in range(0, len(new), _CHUNKS_PER_CALL))
         self._met = pa.concat_arrays([self._met, new])
-        self._met_ids = pa.concat_arrays([self._met_ids, *map(self._encode_each, calls)])
+        self._met_ids = pa.concat_arrays([self._met_ids, *map(self.encode_each, calls)])
         pa.default_memory_pool().release_unused()
         per_chunk = self._met_ids.take(places[encoded.indices.to_numpy()])
         return pa.ListArray.from_arrays(per_chunk.offsets.take(chunk_bounds), per_chunk.values)
 
-    def _encode_each(self, chunks: pa.Array) -> pa.ListArray:
+    def encode_each(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of each chunk, straight from the library."""
         texts = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], self._met_ids.type)
@@ -109,7 +124,7 @@ class _Codec:
         """Where each token starts and ends, in code points. The parts of a split character all span it."""
         tokens = self.token_bytes.take(ids.flatten())
         bounds = offsets_of(pc.binary_length(tokens).to_numpy())
-        begins_character = _bytes_of(tokens) & 0xC0 != 0x80
+        begins_character = bytes_of(tokens) & 0xC0 != 0x80
         characters = offsets_of(begins_character)[bounds]
         lengths = pc.list_value_length(ids).to_numpy()
         earlier_texts = np.repeat(characters[offsets_of(lengths)[:-1]], lengths)
@@ -140,7 +155,7 @@ def encode_texts(
     definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition)
 
     def start():
-        codec = _Codec(definition.value)
+        codec = Codec(definition.value)
 
         def kernel(texts: pa.Array) -> Sequence[pa.Array]:
             ids = codec.encode(texts)
@@ -162,7 +177,7 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token
     definition = rows.sparkSession.sparkContext.broadcast(vocabulary.definition)
 
     def start():
-        codec = _Codec(definition.value)
+        codec = Codec(definition.value)
         return lambda ids: [codec.decode(ids)]
 
     ids = F.coalesce(F.col(ids_col).try_cast("array<int>"), F.array().cast("array<int>"))
@@ -176,23 +191,16 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     A match of the split pattern always begins at a space that is followed by anything but white space,
     and at punctuation that follows a letter. The matches before such a place do not depend on what follows.
     """
-    data, text_bounds = _bytes_of(texts), offsets_of(pc.binary_length(texts).to_numpy())
+    data, text_bounds = bytes_of(texts), offsets_of(pc.binary_length(texts).to_numpy())
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[text_bounds] = True
-    is_bound[:-2] |= (data[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE[data[1:]] & ~is_bound[1:-1]
+    is_bound[:-2] |= (data[:-1] == ord(" ")) & ~MAY_BEGIN_SPACE[data[1:]] & ~is_bound[1:-1]
     is_bound[1:-1] |= _IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]]
     bounds = np.flatnonzero(is_bound).astype(np.int32)
     chunks = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
     return chunks, np.searchsorted(bounds, text_bounds)
 
 
-def _bytes_of(values: pa.Array) -> np.ndarray:
-    """The bytes of all values of a binary array, without a copy."""
-    _, offsets, data = values.buffers()
-    bounds = np.frombuffer(offsets, np.int32)[values.offset :]
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[len(values)]]
-
-
 def _like(lists: pa.ListArray, values: pa.Array) -> pa.ListArray:
     """``values`` cut into lists of the same lengths as ``lists``."""
     return pa.ListArray.from_arrays(offsets_of(pc.list_value_length(lists).to_numpy()).astype(np.int32), values)

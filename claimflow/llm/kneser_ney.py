@@ -144,7 +144,7 @@ def _probabilities(model: LanguageModel, tables: Sequence[GramTable], ids: np.nd
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct tokens, each token's position among them, and the tokens per text."""
     words = Words.lower_cased(texts)
-    positions = np.insert(words.positions, np.cumsum(words.per_text), len(words.distinct))
+    positions = np.insert(words.positions, np.cumsum(words.per_text), len(words.spellings))
     return word_hashes([*words.distinct, _END]), positions, words.per_text + 1
 
 

@@ -6,14 +6,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.llm.alignment import align_tokenizers
 from claimflow.llm.bpe import Vocabulary, encode_texts
 from claimflow.llm.html_extraction import extract_main_text
 from claimflow.llm.kneser_ney import score_texts, train_language_model
 from claimflow.llm.labels import in_fold
+from claimflow.llm.language_id import fit_language_profiles, identify_languages
 from claimflow.llm.mixing import mix_sources
+from claimflow.llm.periodic_runs import find_periodic_runs, strongest_run
 from claimflow.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from claimflow.llm.quality_rules import apply_quality_rules
 from claimflow.llm.simhash import near_duplicate_groups
+from claimflow.llm.token_groups import TokenizerPair
 from claimflow.llm.top_k import quantized, top_inner_products
 from claimflow.llm.toxicity import fit_toxicity_model, score_toxicity
 from claimflow.llm.warc_captures import assemble_captures, metadata_field, with_originals
@@ -23,11 +27,13 @@ from claimflow.sources.folders import scratch_folder
 from claimflow.sources.parquet import materialize
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 # As (folds, fold): the documents whose labels or words a model never learns from.
 LANGUAGE_MODEL_HOLDOUT = (10, 0)
 QUALITY_HOLDOUT = (3, 1)
 TOXICITY_HOLDOUT = (5, 0)
+LANGUAGE_ID_HOLDOUT = (5, 0)
 
 # What nearest_by_inner_product returns, by brute force, in DuckDB's SQL.
 TOP_INNER_PRODUCTS_SQL = """
@@ -65,8 +71,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def read_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vocabulary:
     """The multilingual vocabulary in ``tokenizer_dir``, by default the driver's folder ``$TOKENIZER_DIR``."""
-    folder = tokenizer_dir or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
-    return Vocabulary.read(spark, f"{folder}/{VOCABULARY_FILE}")
+    return Vocabulary.read(spark, _tokenizer_file(tokenizer_dir, VOCABULARY_FILE))
+
+
+def read_tokenizer_pair(spark: SparkSession, tokenizer_dir: str | None = None) -> TokenizerPair:
+    """The byte-level and the SentencePiece tokenizer in the same folder as :func:`read_vocabulary` uses."""
+    return TokenizerPair.read(spark, *[_tokenizer_file(tokenizer_dir, name) for name in ALIGNED_TOKENIZER_FILES])
 
 
 def cycled_weights(docs: DataFrame) -> dict[str | None, int]:
@@ -168,3 +178,40 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id in its group of near-duplicates."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def hyperdimensional_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language; ``held_out`` marks those that no prototype was bundled from."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = in_fold("doc_id", *LANGUAGE_ID_HOLDOUT)
+    predicted = identify_languages(docs, fit_language_profiles(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's two tokenizations line up, with the SHA-256 of its groups, or '' if it has none."""
+    aligned = align_tokenizers(
+        read_corpus_table(spark, data_dir, "documents"),
+        read_tokenizer_pair(spark, tokenizer_dir),
+        keep_of_groups=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)),
+    )
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its strongest one, and the SHA-256 of all runs and of its collapsed text."""
+    found = find_periodic_runs(docs.select("doc_id", "text")).withColumn("strongest", strongest_run(F.col("runs")))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.array_size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
+    folder = tokenizer_dir or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
+    return f"{folder}/{name}"

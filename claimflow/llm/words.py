@@ -20,21 +20,31 @@ def word_count(text: str) -> Column:
 class Words:
     """The words of several texts, in order, as positions in a list of the distinct ones, plus at most an empty one."""
 
-    distinct: np.ndarray
+    spellings: pa.Array
     positions: np.ndarray
     per_text: np.ndarray
 
+    @property
+    def distinct(self) -> np.ndarray:
+        """The distinct words as Python's bytes."""
+        return self.spellings.to_numpy(zero_copy_only=False)
+
     @classmethod
     def lower_cased(cls, texts: pa.Array) -> "Words":
         """Split an array of UTF-8 bytes, after lower-casing A-Z."""
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.view(pa.string())))
+        return cls.of(pc.ascii_lower(texts.view(pa.string())))
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Words":
+        """Split an array of UTF-8 bytes."""
+        split = pc.ascii_split_whitespace(texts.view(pa.string()))
         encoded = split.flatten().view(pa.binary()).dictionary_encode()
         positions, per_text = encoded.indices.to_numpy(), pc.list_value_length(split).to_numpy()
         # White space at either end of a text leaves an empty piece, which is no word.
         empty = np.flatnonzero(positions == encoded.dictionary.index(b"").as_py())
         owners = np.searchsorted(np.cumsum(per_text), empty, side="right")
         per_text = per_text - np.bincount(owners, minlength=len(texts))
-        return cls(encoded.dictionary.to_numpy(zero_copy_only=False), np.delete(positions, empty), per_text)
+        return cls(encoded.dictionary, np.delete(positions, empty), per_text)
 
 
 def words_in_repeated_windows(words: list[bytes], width: int = 3) -> int:

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from claimflow.llm import queries
-from claimflow.llm.bpe import Vocabulary, _Codec, decode_tokens, encode_texts
+from claimflow.llm.bpe import Codec, Vocabulary, decode_tokens, encode_texts
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -47,8 +47,8 @@ def vocabulary(ranks) -> Vocabulary:
 
 
 @pytest.fixture(scope="module")
-def codec(vocabulary) -> _Codec:
-    return _Codec(vocabulary.definition)
+def codec(vocabulary) -> Codec:
+    return Codec(vocabulary.definition)
 
 
 @settings(deadline=None, max_examples=300)
