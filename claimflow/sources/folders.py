@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 _block_scratch: ContextVar[list[str] | None] = ContextVar("block_scratch", default=None)
+# The folders that this process has made for its own use. No other is ever removed.
+_own_folders: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +44,7 @@ def scratch_folder(spark: SparkSession) -> str:
     files, path = _locate(spark, folder)
     files.mkdirs(path)
     files.deleteOnExit(path)
+    _own_folders.add(folder)
     if (made := _block_scratch.get()) is not None:
         made.append(folder)
     return folder
@@ -59,10 +62,18 @@ def scratch_block(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _block_scratch.reset(outer)
-        for folder in made:
-            files, path = _locate(spark, folder)
-            files.delete(path, True)
-            files.cancelDeleteOnExit(path)
+        for folder in _own_folders.intersection(made):
+            discard(spark, folder)
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this process has made. Any other folder is refused."""
+    if folder not in _own_folders:
+        raise ValueError(f"{folder} was not made by this run")
+    files, path = _locate(spark, folder)
+    files.delete(path, True)
+    files.cancelDeleteOnExit(path)
+    _own_folders.remove(folder)
 
 
 def full_uri(spark: SparkSession, location: str) -> str:

@@ -1,13 +1,13 @@
 """Parquet outputs. Each writer returns the rows as read back, which also cuts their lineage."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimflow.sources.folders import list_names, scratch_folder
+from claimflow.sources.folders import discard, list_names, scratch_block, scratch_folder
 
 
 def read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -66,6 +66,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return read_parquet(rows.sparkSession, folder, rows.schema)
 
 
+def in_stages(rows: DataFrame, stages: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to the stored result of the one before.
+
+    Once a result is stored, the stage's scratch tables and the result before it are removed.
+    """
+    spark, earlier = rows.sparkSession, None
+    for stage in stages:
+        folder = scratch_folder(spark)
+        with scratch_block(spark):
+            rows = write_table(stage(rows), folder)
+        if earlier is not None:
+            discard(spark, earlier)
+        earlier = folder
+    return rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions of a block. A lost executor's share is simply recomputed."""
