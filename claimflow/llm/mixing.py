@@ -2,164 +2,172 @@
 
 The budget is a number of blocks. They go to the sources by highest quotients, and each source's blocks
 go to its shards in the same way. A shard lays out its documents in a seeded order, as a ring, and
-takes its quota of consecutive blocks from a seeded first block. So a source gets its target to within
+takes its quota of consecutive blocks from a seeded first block. So a source gets its target to about
 a block, every token of a shard is as likely as any other, and at most two documents per shard are
 taken in part.
+
+The mix is planned on sizes and hashes alone. A shard's choice comes down to two cut points in its order,
+which the tasks look up as they scan the documents, so no text is shuffled.
 """
 
-import heapq
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimflow.operators.joins import sample_of, spare_name, spread_join
+from claimflow.llm.apportionment import apportion_sources, sainte_lague
+from claimflow.llm.batches import with_fields
+from claimflow.llm.shared_lookup import SharedLookup
+from claimflow.operators.joins import spread_join
 from claimflow.sources.parquet import materialize
 
 # One task apportions the blocks of a source, and holds a row for each of its shards.
 MAX_SHARDS_PER_SOURCE = 1 << 16
-_BISECTIONS = 100
+_ENDS = ("first", "stop")
+
+# A mapping from source to weight, or a table of ``source`` and ``weight``, which may be of any size.
+Weights = Mapping[str | None, float] | DataFrame
 
 
-def sainte_lague(weights: Sequence[float], seats: int, caps: Sequence[int]) -> np.ndarray:
-    """Give each seat to the highest quotient ``weight / (2 * held + 1)`` among parties below their cap.
+@dataclass(frozen=True)
+class MixRules:
+    """The mix has ``budget_share`` times all tokens, and takes no document more than ``max_epochs`` times.
 
-    Ties go to the earlier party. Parties without weight get nothing, even if seats stay empty.
+    A block has ``block_tokens``, or fewer if the smallest target would hold only a few such blocks. The
+    ``key_cols`` and the ``seed`` give a document its place in the order.
     """
-    weights = np.asarray(weights, np.float64)
-    caps = np.where(weights > 0, np.asarray(caps, np.int64), 0)
-    if caps.sum() <= seats:
-        return caps
-
-    def held_at(scale: float) -> np.ndarray:
-        return np.minimum(np.floor(weights * scale + 0.5), caps).astype(np.int64)
-
-    # A common divisor hands out nearly all seats at once, and the quotients settle the last ones.
-    low, high = 0.0, float((caps[caps > 0] / weights[caps > 0]).max())
-    for _ in range(_BISECTIONS):
-        middle = (low + high) / 2
-        low, high = (middle, high) if held_at(middle).sum() <= seats else (low, middle)
-    held = held_at(low * (1 - 1e-12))
-    queue = [(-weights[party] / (2 * held[party] + 1), party) for party in np.flatnonzero(held < caps)]
-    heapq.heapify(queue)
-    for _ in range(seats - held.sum()):
-        _, party = heapq.heappop(queue)
-        held[party] += 1
-        if held[party] < caps[party]:
-            heapq.heappush(queue, (-weights[party] / (2 * held[party] + 1), party))
-    return held
-
-
-def capped_shares(weights: Sequence[float], total: float, caps: Sequence[float]) -> list[float]:
-    """Share ``total`` by weight, and what exceeds a cap again among the others, until none is above."""
-    shares = [0.0] * len(weights)
-    weighted = [party for party, weight in enumerate(weights) if weight > 0]
-    left, weight_left = Fraction(total), sum(Fraction(weights[party]) for party in weighted)
-    for party in sorted(weighted, key=lambda party: Fraction(caps[party]) / Fraction(weights[party])):
-        share = min(Fraction(caps[party]), left * Fraction(weights[party]) / weight_left)
-        shares[party] = float(share)
-        left, weight_left = left - share, weight_left - Fraction(weights[party])
-    return shares
-
-
-def mix_sources(
-    docs: DataFrame,
-    weights: Mapping[str | None, float],
-    size_col: str = "size",
-    source_col: str = "source",
-    key_cols: Sequence[str] = ("doc_id",),
-    budget_share: float = 1.0,
-    max_epochs: int = 3,
-    block_tokens: int = 16,
-    shard_documents: int = 2000,
-    seed: int = 0,
-) -> DataFrame:
-    """Add how much of each document a mix of ``budget_share`` times all tokens takes.
-
-    ``taken`` counts its tokens in the mix, repeats included, and is at most ``max_epochs`` times its
-    size. ``copies`` rounds that to whole documents. ``source_size`` and ``target`` are its source's
-    tokens and exact share. The same seed and rows give the same mix however the rows are partitioned.
-
-    The driver holds one row per entry of ``weights``. A null source is a source like any other, with
-    the key ``None``; one without a weight has the target 0. A null or negative size counts as 0, and
-    nothing is taken of such a row. Rows that tie on ``key_cols`` and size are taken one after the
-    other, as separate documents.
+
+    source_col: str = "source"
+    key_cols: Sequence[str] = ("doc_id",)
+    budget_share: float = 1.0
+    max_epochs: int = 3
+    block_tokens: int = 16
+    shard_documents: int = 2000
+    seed: int = 0
+
+    def hashes(self) -> list[Column]:
+        """A document's ``source`` and its place in the ``order``."""
+        return [_source_hash(self.source_col), F.xxhash64(F.lit(self.seed), *self.key_cols).alias("order")]
+
+
+@dataclass(frozen=True)
+class MixPlan:
+    """What a mix takes: the size, target and number of shards of each source, and each shard's cut points."""
+
+    rules: MixRules
+    sources: SharedLookup
+    cuts: SharedLookup
+
+    def apply(self, docs: DataFrame) -> DataFrame:
+        """Add ``source_size``, ``target``, the ``epochs`` that the mix takes of a row, and its whole ``copies``.
+
+        Only the source and the key columns are read. A source that the plan does not know gets zeros.
+        """
+
+        def start():
+            find_sources, find_cuts = self.sources.finder(), self.cuts.finder()
+
+            def kernel(sources: pa.Array, order: pa.Array) -> list[np.ndarray]:
+                sources, order = sources.to_numpy(), order.to_numpy()
+                _, source = find_sources(sources)
+                found, cut = find_cuts(sources ^ order % source["shards"].clip(min=1))
+                first, stop = ((order < cut[end]) + (order == cut[end]) * cut[f"{end}_part"] for end in _ENDS)
+                epochs = found * (cut["rounds"] + stop - first)
+                return [source["source_size"], source["target"], epochs, np.floor(epochs + 0.5).astype(np.int32)]
+
+            return kernel
+
+        fields = "source_size long, target double, epochs double, copies int"
+        return with_fields(docs, self.rules.hashes(), fields, start)
+
+
+def mix_sources(docs: DataFrame, weights: Weights, size_col: str = "size", rules: MixRules = MixRules()) -> DataFrame:
+    """Add the columns of :meth:`MixPlan.apply`, and ``taken``: a row's tokens in the mix, repeats included.
+
+    ``source_size`` and ``target`` are its source's tokens and exact share. The same seed and rows give the
+    same mix however the rows are partitioned.
+
+    A null source is a source like any other, with the key ``None``; one without a weight has the target 0.
+    A null or negative size counts as 0, and nothing is taken of such a row. A document of any size is taken
+    in part where a cut falls into it. Rows of a source that tie on the key columns are all taken alike.
 
     An empty table gives no rows. Other columns pass through, unless a result has their name.
     """
-    source, shard, plan, start = (spare_name(name, docs) for name in ("_source", "_shard", "_plan", "_start"))
-    size = F.greatest(F.col(size_col).cast("long"), F.lit(0))
-    order = [F.xxhash64(F.lit(seed), *key_cols), size]
-    # Wrapped in a struct, a null source joins like any other.
-    rows = docs.withColumn(source, F.struct(F.col(source_col).cast("string").alias("name")))
-    sample = sample_of(rows.select(source))
-
-    wanted = F.least(F.ceil(F.count("*") / shard_documents), F.lit(MAX_SHARDS_PER_SOURCE))
-    rows = spread_join(rows, materialize(rows.groupBy(source).agg(wanted.alias(shard))), [source], sample=sample)
-    rows = rows.withColumn(shard, F.pmod(F.xxhash64(order[0]), shard))
-    shards = rows.groupBy(F.col(source).alias("source"), F.col(shard).alias("shard")).agg(F.sum(size).alias("tokens"))
-    quotas = _shard_quotas(materialize(shards), weights, budget_share, max_epochs, block_tokens)
-    ring_blocks = F.greatest(F.ceil(F.col("tokens") / block_tokens), F.lit(1))
-    first_block = F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), ring_blocks)
-    plans = quotas.select(
-        F.col("source").alias(source),
-        F.col("shard").alias(shard),
-        F.struct("tokens", "source_size", "target", "blocks", first_block.alias("first_block")).alias(plan),
-    )
-
-    before = Window.partitionBy(source, shard).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    laid_out = rows.withColumn(start, F.coalesce(F.sum(size).over(before), F.lit(0)))
-    planned = laid_out.join(materialize(plans), [source, shard])
-    of_shard = F.col(plan)
-
-    def read_before(block: Column) -> Column:
-        """How many of the document's tokens lie before a block, going round the ring."""
-        ring, position = F.greatest(of_shard["tokens"], F.lit(1)), block * block_tokens
-        rounds = F.call_function("div", position, ring)
-        return rounds * size + F.least(F.greatest(position % ring - F.col(start), F.lit(0)), size)
-
-    taken = read_before(of_shard["first_block"] + of_shard["blocks"]) - read_before(of_shard["first_block"])
-    results = {
-        "source_size": of_shard["source_size"],
-        "target": of_shard["target"],
-        "taken": taken,
-        "copies": F.coalesce(F.round(F.try_divide(taken, size)), F.lit(0)).cast("int"),
-    }
-    return planned.withColumns(results).drop(source, shard, plan, start)
+    size = _tokens(F.col(size_col))
+    mixed = plan_mix(docs, weights, size, rules).apply(docs)
+    taken = F.round(F.col("epochs") * size).cast("long")
+    return mixed.withColumns({"taken": taken, "copies": F.when(size > 0, F.col("copies")).otherwise(0)})
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:
-    """Each row of :func:`mix_sources` as often as its ``copies`` say, numbered from 0 in ``epoch``."""
+    """Each row as often as its ``copies`` say, numbered from 0 in ``epoch``."""
     return mixed.where(F.col("copies") > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
 
-def _shard_quotas(
-    shards: DataFrame, weights: Mapping[str | None, float], budget_share: float, max_epochs: int, block_tokens: int
-) -> DataFrame:
-    """Add each shard's ``blocks``, and the ``source_size`` and ``target`` of its source."""
-    spark = shards.sparkSession
-    shards = shards.withColumn("cap", F.call_function("div", F.col("tokens") * max_epochs, F.lit(block_tokens)))
-    sources = shards.groupBy("source").agg(F.sum("tokens").alias("source_size"), F.sum("cap").alias("source_cap"))
-    budget = budget_share * (shards.agg(F.sum("tokens")).first()[0] or 0)
-
-    names = pa.array([{"name": name} for name in weights], pa.struct({"name": pa.string()}))
-    weighted = spark.createDataFrame(pa.table({"source": names, "weight": pa.array(weights.values(), pa.float64())}))
-    listed = sources.join(weighted, "source").orderBy(F.col("source.name").asc_nulls_last()).toArrow()
-    weight, size, cap = (listed[name].to_numpy() for name in ("weight", "source_size", "source_cap"))
-    shares = {
-        "source": listed["source"],
-        "target": pa.array(capped_shares(weight.tolist(), budget, (size * max_epochs).tolist()), pa.float64()),
-        "quota": sainte_lague(weight, round(budget / block_tokens), cap),
-    }
-    sources = sources.join(spark.createDataFrame(pa.table(shares)), "source", "left").fillna(0, ["target", "quota"])
+def plan_mix(docs: DataFrame, weights: Weights, size: Column, rules: MixRules = MixRules()) -> MixPlan:
+    """Decide the mix of :func:`mix_sources`. The documents are read, and their ``size`` computed, once."""
+    sizes = materialize(docs.select(*rules.hashes(), _tokens(size).alias("size")))
+    shards = F.least(F.ceil(F.count("*") / rules.shard_documents), F.lit(MAX_SHARDS_PER_SOURCE))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), shards.alias("shards"))
+    sources = sources.join(_weight_table(docs, weights), "source", "left").fillna({"weight": 0})
+    sources = materialize(sources.withColumn("cap", F.col("source_size") * rules.max_epochs))
+    budget = rules.budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
+    sources, block = apportion_sources(sources, budget, rules.block_tokens)
+    sources = materialize(sources)
+
+    dealt = spread_join(sizes.where("size > 0"), sources.select("source", "shards"), ["source"], spread_by="order")
+    dealt = dealt.withColumn("shard", F.col("source").bitwiseXOR(F.pmod("order", "shards")))
+    shard_sizes = dealt.groupBy("source", "shard").agg(F.sum("size").alias("tokens"))
+    spans = materialize(_shard_spans(shard_sizes.join(sources.select("source", "quota"), "source"), block, rules))
+    described = sources.select(F.col("source").alias("key"), "source_size", "target", "shards")
+    return MixPlan(rules, SharedLookup.of(described), SharedLookup.of(_cut_points(dealt, spans)))
+
+
+def _shard_spans(shards: DataFrame, block: int, rules: MixRules) -> DataFrame:
+    """The ``first`` token that each shard takes of its ring, and the ``stop``, which may lie several rounds on."""
 
     def apportion(group: pa.Table) -> pa.Table:
         group = group.sort_by("shard")
-        blocks = sainte_lague(group["tokens"].to_numpy(), group["quota"][0].as_py(), group["cap"].to_numpy())
-        return group.select(["source", "shard", "tokens", "source_size", "target"]).append_column("blocks", [blocks])
-
-    schema = "source struct<name: string>, shard long, tokens long, source_size long, target double, blocks long"
-    return shards.join(sources, "source").groupBy("source").applyInArrow(apportion, schema)
+        tokens, quota = group["tokens"].to_numpy(), group["quota"][0].as_py()
+        caps = -(-tokens * rules.max_epochs // block)
+        blocks = caps if quota is None else sainte_lague(tokens, quota, caps)
+        # The block in which the last epoch ends is cut short there.
+        taken = np.minimum(blocks * block, tokens * rules.max_epochs)
+        return group.select(["shard", "tokens"]).append_column("taken", [taken])
+
+    quotas = shards.groupBy("source").applyInArrow(apportion, "shard long, tokens long, taken long")
+    first = F.pmod(F.xxhash64(F.lit(rules.seed), "shard"), F.ceil(F.col("tokens") / block)) * block
+    return quotas.select("shard", "tokens", first.alias("first"), (first + F.col("taken")).alias("stop"))
+
+
+def _cut_points(dealt: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each shard's whole ``rounds``, and for both its ends the document that it cuts and the part before the cut."""
+    before = Window.partitionBy("shard").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
+    # Tied rows are summed first, so the window of a shard stays small however often a row is repeated.
+    documents = dealt.groupBy("shard", "order").agg(F.sum("size").alias("size"))
+    laid_out = documents.withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0))).join(spans, "shard")
+    cuts = [F.first(F.expr("stop div tokens")).alias("rounds")]
+    for end in _ENDS:
+        part = (F.col(end) % F.col("tokens") - F.col("start")) / F.col("size")
+        is_cut = (part >= 0) & (part < 1)
+        cuts += [F.max(F.when(is_cut, F.col("order"))).alias(end), F.max(F.when(is_cut, part)).alias(f"{end}_part")]
+    return laid_out.groupBy("shard").agg(*cuts).withColumnRenamed("shard", "key")
+
+
+def _weight_table(docs: DataFrame, weights: Weights) -> DataFrame:
+    """One ``weight`` for each hash of a ``source``; the highest, if a table lists several."""
+    if not isinstance(weights, DataFrame):
+        columns = {"source": pa.array(weights, pa.string()), "weight": pa.array(weights.values(), pa.float64())}
+        weights = docs.sparkSession.createDataFrame(pa.table(columns))
+    return weights.groupBy(_source_hash("source")).agg(F.max(F.col("weight").cast("double")).alias("weight"))
+
+
+def _source_hash(column: str) -> Column:
+    return F.xxhash64(F.col(column).cast("string")).alias("source")
+
+
+def _tokens(size: Column) -> Column:
+    return F.greatest(size.cast("long"), F.lit(0))

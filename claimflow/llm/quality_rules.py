@@ -1,25 +1,27 @@
 """Rules that reject short, repetitive and boilerplate documents.
 
 Boilerplate is found by counting: a line that many different documents of one host share is a menu,
-a notice or a signature, and not content.
+a notice or a signature, and not content. Only hashes are shuffled to count it. The frequent lines then
+go to the tasks, which cut them as they scan the texts.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
-import xxhash
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.batches import row_by_row, utf8, with_fields
-from claimflow.llm.resemblance import resemblance, sketch
+from claimflow.llm.lines import Lines
+from claimflow.llm.resemblance import are_versions, sketches
+from claimflow.llm.shared_lookup import SharedLookup
 from claimflow.llm.words import words_in_repeated_windows
 from claimflow.operators.joins import sample_of, spare_name, spread_join
 from claimflow.sources.parquet import materialize
 
 SYMBOLS = b"#*$%&|<>"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
-_DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 _STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -27,7 +29,8 @@ _STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long,
 class QualityLimits:
     """A line is removed if more than ``max_line_documents`` documents of its host have it, at any host size.
 
-    Texts that share ``min_copy_resemblance`` of their word pairs are versions of one document. A caller
+    Texts are versions of one document if they share ``min_copy_resemblance`` of their word pairs and their
+    other lines are edits of each other. Pages that fill one template with text of their own are not. A caller
     who sets ``max_line_share`` also spares the lines that are in at most that share of a host's texts.
     """
 
@@ -66,89 +69,82 @@ def apply_quality_rules(
     Every row gets its result, also a repeated one or one with a null id, and an empty table gives no rows.
     Texts of any length are taken whole. Other columns pass through, unless a result has their name.
     """
-    host, text, found = (spare_name(name, docs) for name in ("_host", "_text", "_found"))
-    keys = {host: F.xxhash64(host_col), text: F.xxhash64(utf8(text_col))}
-    keyed = docs.withColumns(keys)
-    removals = _removals(keyed.select(host, text, F.col(text_col).alias("text")), host, text, limits)
-    removals = removals.select(host, text, F.struct("places", "words").alias(found))
-
-    counted = with_text_statistics(keyed, text_col)
-    sample = keyed.select(host, text).sample(0.01, seed=0)
-    joined = spread_join(counted, removals, [host, text], "left", sample=sample)
-    places, words = F.col(found)["places"], F.coalesce(F.col(found)["words"], F.lit(0))
-    remaining = F.col("n_words") - words
+    inputs = [utf8(text_col), F.xxhash64(host_col)]
+    frequent = SharedLookup.of(_frequent_lines(docs, *inputs, limits))
+
+    def start():
+        find = frequent.finder()
+
+        def kernel(texts: pa.Array, hosts: pa.Array) -> list:
+            lines = Lines.of(texts, hosts)
+            is_cut, _ = find(lines.keys)
+            n_lines, n_words = lines.totals(is_cut), lines.totals(lines.n_words * is_cut)
+            rest = pc.binary_join(lines.by_text(lines.spellings, ~is_cut), b"\n").view(pa.string())
+            return [*zip(*map(_statistics, texts.to_pylist())), pc.if_else(n_lines > 0, rest, None), n_lines, n_words]
+
+        return kernel
+
+    shortened = spare_name("_shortened", docs)
+    fields = f"{_STATISTICS}, {shortened} string, n_removed_lines long, n_removed_words long"
+    remaining = F.col("n_words") - F.col("n_removed_words")
     base_failed = (F.col("n_words") < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     )
     depleted = (remaining == 0) | (remaining < limits.min_remaining_share * F.col("n_words"))
     verdicts = {
-        "clean_text": _without_lines(F.col(text_col), places),
-        "n_removed_lines": F.coalesce(F.array_size(places), F.lit(0)).cast("long"),
-        "n_removed_words": words,
+        "clean_text": F.coalesce(shortened, text_col),
         "base_failed": base_failed,
         "depleted": depleted,
         "kept": ~base_failed & ~depleted,
     }
-    return joined.withColumns(verdicts).drop(host, text, found)
+    return with_fields(docs, inputs, fields, start).withColumns(verdicts).drop(shortened)
 
 
-def _removals(texts: DataFrame, host: str, text: str, limits: QualityLimits) -> DataFrame:
-    """For each distinct text that has frequent lines, their ``places`` and the number of their ``words``.
+def _frequent_lines(docs: DataFrame, text: Column, host: Column, limits: QualityLimits) -> DataFrame:
+    """The ``key`` of every line that is above the limits.
 
-    Only hashes are shuffled, and all counts are summed before the shuffle, so neither a large host nor
-    a common line burdens one task.
+    All counts are summed before the shuffle, so neither a large host nor a common line burdens one task.
     """
-    fields = "lines array<long>, words array<int>, sketch array<long>"
-    hashed = with_fields(texts, [utf8("text")], fields, row_by_row(lambda raw: (*_hashed_lines(raw), sketch(raw))))
-    distinct = materialize(hashed.drop("text").dropDuplicates([host, text]))
 
-    spread = distinct.select(host, text, "sketch", F.explode(F.array_distinct("lines")).alias("line"))
-    spread = spread.where(F.col("line") != 0)
-    shared = materialize(spread.groupBy(host, "line").count().where(F.col("count") > limits.max_line_documents))
+    def describe(texts: pa.Array, hosts: pa.Array) -> list[pa.Array]:
+        lines = Lines.of(texts, hosts)
+        return [lines.by_text(lines.keys, lines.n_words > 0), sketches(lines)]
+
+    texts = docs.select(text.alias("raw"), host.alias("host"), F.xxhash64(host, text).alias("text"))
+    fields = "keys array<long>, sketch array<long>"
+    described = with_fields(texts, [F.col("raw"), F.col("host")], fields, lambda: describe)
+    distinct = materialize(described.drop("raw").dropDuplicates(["text"]))
+
+    lines = distinct.select("host", "text", F.explode(F.array_distinct("keys")).alias("key"))
+    # Lines that the very same texts have, such as those of one template, form a passage and are judged once.
+    counted = lines.groupBy("host", "key").agg(F.count("*").alias("texts"), F.bit_xor("text").alias("passage"))
+    shared = materialize(counted.where(F.col("texts") > limits.max_line_documents))
     if limits.max_line_share:
-        host_sizes = materialize(distinct.groupBy(host).agg(F.count("*").alias("documents")))
-        sized = spread_join(shared, host_sizes, [host], spread_by="line")
-        shared = materialize(sized.where(F.col("count") > limits.max_line_share * F.col("documents")))
-    holders = spread_join(spread, shared.select(host, "line"), [host, "line"], "left_semi", spread_by=text)
-    frequent = _in_many_documents(materialize(holders), host, text, limits)
+        host_sizes = materialize(distinct.groupBy("host").agg(F.count("*").alias("host_texts")))
+        sized = spread_join(shared, host_sizes, ["host"], spread_by="key")
+        shared = materialize(sized.where(F.col("texts") > limits.max_line_share * F.col("host_texts")))
 
-    lines = distinct.select(host, text, F.posexplode(F.arrays_zip("lines", "words")).alias("place", "entry"))
-    lines = lines.select(host, text, "place", F.col("entry.lines").alias("line"), "entry.words")
-    removed = spread_join(lines, frequent, [host, "line"], "left_semi", spread_by=text)
-    per_text = removed.groupBy(host, text).agg(F.collect_list("place").alias("places"), F.sum("words").alias("words"))
-    return materialize(per_text)
+    one_line_each = materialize(shared.groupBy("passage").agg(F.min("key").alias("key")))
+    holders = spread_join(lines, one_line_each, ["key"], spread_by="text").select("passage", "text")
+    frequent = _in_many_documents(materialize(holders.join(distinct.select("text", "sketch"), "text")), limits)
+    return shared.join(frequent, "passage", "left_semi").select("key")
 
 
-def _in_many_documents(holders: DataFrame, host: str, text: str, limits: QualityLimits) -> DataFrame:
-    """The lines that more than ``max_line_documents`` texts have, of which no two are near copies.
+def _in_many_documents(holders: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The passages that more than ``max_line_documents`` texts have, of which no two are versions of each other.
 
-    Each pass picks for every line one more text that resembles none picked before, the one with the lowest
-    hash. A line drops out when no such text is left. All its texts are looked at, but never all pairs.
+    Each pass picks for every passage one more text that is no version of those picked before, the one with the
+    lowest hash. A passage drops out when no such text is left. All its texts are looked at, but never all pairs.
     """
-    keys, picked = [host, "line"], [f"picked_{n}" for n in range(limits.max_line_documents)]
-    sample, unlike = sample_of(holders.select(keys)), holders
+    picked = [f"picked_{n}" for n in range(limits.max_line_documents)]
+    sample, unlike = sample_of(holders.select("passage")), holders
     for done, name in enumerate(picked, 1):
         carried = [F.first(earlier).alias(earlier) for earlier in picked[: done - 1]]
-        picks = materialize(unlike.groupBy(keys).agg(F.min_by("sketch", text).alias(name), *carried))
-        unlike = spread_join(holders, picks, keys, spread_by=text, sample=sample)
+        picks = materialize(unlike.groupBy("passage").agg(F.min_by("sketch", "text").alias(name), *carried))
+        unlike = spread_join(holders, picks, ["passage"], spread_by="text", sample=sample)
         for earlier in picked[:done]:
-            unlike = unlike.where(resemblance(F.col("sketch"), F.col(earlier)) < limits.min_copy_resemblance)
-    return materialize(unlike.select(keys).distinct())
-
-
-def _without_lines(text: Column, places: Column) -> Column:
-    lines = F.split(text, "\n")
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), places)
-    # Splitting once inside a one-element array keeps the work linear in the number of lines.
-    picked = F.transform(F.array(lines), lambda split: F.transform(staying, lambda place: split[place]))[0]
-    return F.when(places.isNull(), text).otherwise(F.array_join(picked, "\n"))
-
-
-def _hashed_lines(text: bytes) -> tuple[list[int], list[int]]:
-    """The hash of each normalised line, 0 for a blank one, and each line's number of words."""
-    lines = [line.split() for line in text.lower().translate(_DIGITS_TO_ZERO).split(b"\n")]
-    hashes = [xxhash.xxh3_64_intdigest(b" ".join(words)) if words else 0 for words in lines]
-    return np.array(hashes, np.uint64).view(np.int64).tolist(), list(map(len, lines))
+            unlike = unlike.where(~are_versions("sketch", earlier, limits.min_copy_resemblance))
+    return unlike.select("passage").distinct()
 
 
 def _statistics(text: bytes) -> tuple[int, int, int, int, int]:

@@ -1,12 +1,12 @@
 """The operators with their production settings, each applied to a whole table of a data folder."""
 
-import itertools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.alignment import align_tokenizers
+from claimflow.llm.apportionment import ranked
 from claimflow.llm.bpe import Vocabulary, encode_texts
 from claimflow.llm.html_extraction import extract_main_text
 from claimflow.llm.kneser_ney import score_texts, train_language_model
@@ -79,10 +79,11 @@ def read_tokenizer_pair(spark: SparkSession, tokenizer_dir: str | None = None) -
     return TokenizerPair.read(spark, *[_tokenizer_file(tokenizer_dir, name) for name in ALIGNED_TOKENIZER_FILES])
 
 
-def cycled_weights(docs: DataFrame) -> dict[str | None, int]:
-    """The weights 1, 2, 3, 1, ... for the sources in order of their code points, null last."""
-    sources = docs.select(F.col("source").cast("string")).distinct().orderBy(F.asc_nulls_last("source"))
-    return dict(zip(sources.toArrow()["source"].to_pylist(), itertools.cycle(SOURCE_WEIGHT_CYCLE)))
+def cycled_weights(docs: DataFrame) -> DataFrame:
+    """The ``weight`` 1, 2, 3, 1, ... for each ``source`` in order of their code points, null last."""
+    sources = ranked(docs.select(F.col("source").cast("string")).distinct(), F.asc_nulls_last("source"))
+    turn = (F.col("rank") % len(SOURCE_WEIGHT_CYCLE)).cast("int")
+    return sources.select("source", F.lit(list(SOURCE_WEIGHT_CYCLE))[turn].alias("weight"))
 
 
 def train_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:

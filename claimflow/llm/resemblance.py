@@ -1,32 +1,64 @@
-"""Telling the versions of one text from different texts, by one-bit MinHash (Li and König, 2010).
+"""Telling the versions of one text from different texts, also where these are mostly one template.
 
-A sketch has one bit for each of many orders of all word pairs, taken from the text's first pair in that
-order. Two texts have the same first pair as often as their Jaccard similarity says, and otherwise agree
-in half of the bits.
+What counts is how two texts differ. An edit changes a whole line but only a few of its word pairs, so versions
+have many equal pairs in unequal lines. Two pages of one template have equal pairs only in equal lines.
+
+Both are measured by one-permutation MinHash (Li, Owen and Zhang, 2012). A text's word pairs are dealt into bins,
+and each bin keeps two bits of its lowest pair and two of the line that this pair is in.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
-import xxhash
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BITS = 512
-_PAIRS_PER_STEP = 256
-_ORDERS = np.array([xxhash.xxh32_intdigest(str(order).encode()) | 1 for order in range(_BITS)], np.uint32)
-_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+from claimflow.llm.batches import offsets_of, scrambled
+from claimflow.llm.lines import Lines
+
+_BIN_BITS = 9
+_NUMBERS_PER_PLANE = (1 << _BIN_BITS) // 64
+# The planes of a sketch: whether a bin is filled, the two bits of its line, and the two of its pair.
+_FILLED, _LINE_PLANES, _PAIR_PLANES = 0, (1, 2), (3, 4)
+_EMPTY = np.iinfo(np.uint32).max
+# Fewer differing bins, about eight words a side or 3% of two long texts, are a byline or a date and no content.
+_MIN_NEW_BINS = 16
+# Of the pairs in unequal lines, at most this share is new if those lines are edits of each other.
+_MAX_NEW_SHARE_OF_EDITS = 0.7
+
+
+def sketches(lines: Lines) -> pa.ListArray:
+    """The sketch of each whole text, as signed 64-bit numbers."""
+    earlier = np.roll(lines.word_hashes, 1)
+    earlier[offsets_of(lines.n_words)[:-1][lines.n_words > 0]] = 0
+    pairs = scrambled(earlier * np.uint64(3) + lines.word_hashes)
+    line_bits = scrambled(pairs ^ np.repeat(lines.keys.view(np.uint64), lines.n_words)) & 3
+    owners = np.repeat(np.repeat(np.arange(len(lines.per_text)), lines.per_text), lines.n_words)
+
+    lowest = np.full((len(lines.per_text), 1 << _BIN_BITS), _EMPTY, np.uint32)
+    bins = owners << _BIN_BITS | (pairs >> 64 - _BIN_BITS).view(np.int64)
+    np.minimum.at(lowest.ravel(), bins, (pairs << 2 | line_bits).astype(np.uint32))
+    planes = [lowest != _EMPTY, *(lowest & 1 << bit == 0 for bit in range(4))]
+    numbers = np.packbits(np.hstack(planes), axis=1).view(np.int64)
+    return pa.FixedSizeListArray.from_arrays(numbers.ravel(), numbers.shape[1]).cast(pa.list_(pa.int64()))
+
+
+def are_versions(left: str, right: str, min_resemblance: float) -> Column:
+    """Whether two sketched texts share that much of their word pairs, and differ by edits and not by new text."""
 
+    def combined(plane: int, operator: str) -> list[str]:
+        places = range(plane * _NUMBERS_PER_PLANE, (plane + 1) * _NUMBERS_PER_PLANE)
+        return [f"({left}[{place}] {operator} {right}[{place}])" for place in places]
 
-def sketch(text: bytes) -> list[int]:
-    """The sketch of a whole text with A-Z lower-cased, as signed 64-bit numbers."""
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, [b"", *text.lower().split()]), np.uint64)
-    pairs = ((words[:-1] * _SCRAMBLE + words[1:]) >> 32).astype(np.uint32) | 1
-    lowest = np.full(_BITS, np.iinfo(np.uint32).max, np.uint32)
-    for first in range(0, len(pairs), _PAIRS_PER_STEP):
-        np.minimum(lowest, (pairs[first : first + _PAIRS_PER_STEP, None] * _ORDERS).min(axis=0), out=lowest)
-    return np.packbits(np.bitwise_count(lowest) & 1).view(np.int64).tolist()
+    def bins(masks: Iterable[str]) -> Column:
+        return F.expr(" + ".join(f"bit_count({mask})" for mask in masks))
 
+    def unequal(planes: tuple[int, int]) -> Column:
+        parts = zip(combined(_FILLED, "&"), *(combined(plane, "^") for plane in planes))
+        # Two bits show three in four differences.
+        return bins(combined(_FILLED, "^")) + bins(f"{both} & ({low} | {high})" for both, low, high in parts) * 4 / 3
 
-def resemblance(left: Column, right: Column) -> Column:
-    """The share of their word pairs that two sketched texts have in common; the standard error is under 0.045."""
-    differing = sum(F.bit_count(left[part].bitwiseXOR(right[part])) for part in range(_BITS // 64))
-    return 1 - 2 * differing / _BITS
+    alike = (1 - min_resemblance) * bins(combined(_FILLED, "|"))
+    edited = F.greatest(_MAX_NEW_SHARE_OF_EDITS * unequal(_LINE_PLANES), F.lit(_MIN_NEW_BINS))
+    return unequal(_PAIR_PLANES) <= F.least(alike, edited)

@@ -5,18 +5,20 @@ the last return the columns of ``documents`` and drop any others. Null, empty, r
 rows are treated as the operators' docstrings say, and no rows in give no rows out.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.batches import utf8
 from claimflow.llm.bpe import encode_texts
-from claimflow.llm.mixing import mix_sources, repeat_documents
+from claimflow.llm.mixing import MixRules, plan_mix, repeat_documents
 from claimflow.llm.quality_classifier import score_quality
 from claimflow.llm.quality_rules import apply_quality_rules
 from claimflow.llm.queries import cycled_weights, read_corpus_table, read_vocabulary, train_quality_model
 from claimflow.llm.simhash import drop_near_duplicates
-from claimflow.llm.words import word_count
-from claimflow.sources.parquet import materialize
+from claimflow.llm.words import WORD_PATTERN, word_count
+from claimflow.sources.parquet import in_stages
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -41,9 +43,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat whole documents until the sources weigh 1, 2, 3, 1, ... Texts without words go."""
-    sized = docs.select(*DOCUMENT_COLUMNS, word_count("text").alias("size"))
-    mixed = mix_sources(sized, cycled_weights(docs), key_cols=["doc_id", "text"])
-    return repeat_documents(mixed).select(DOCUMENT_COLUMNS)
+    plan = plan_mix(docs, cycled_weights(docs), word_count("text"), MixRules(key_cols=["doc_id", "text"]))
+    worded = docs.select(DOCUMENT_COLUMNS).where(F.col("text").rlike(WORD_PATTERN))
+    return repeat_documents(plan.apply(worded)).select(DOCUMENT_COLUMNS)
 
 
 def encode_to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +67,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return in_stages(read_corpus_table(spark, sf_dir, "documents"), steps)

@@ -5,11 +5,15 @@ from fractions import Fraction
 
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from claimflow.llm import queries
-from claimflow.llm.mixing import capped_shares, mix_sources, repeat_documents, sainte_lague
+from claimflow.llm.apportionment import ranked, sainte_lague
+from claimflow.llm.mixing import MixRules, mix_sources, repeat_documents
+from tests import helpers
 from tests.llm.corpus import (
     DOCUMENTS,
     ODD_TEXTS,
@@ -27,15 +31,38 @@ SIZES = pa.schema({"doc_id": pa.int64(), "source": pa.string(), "size": pa.int64
 PARTIES = st.lists(st.tuples(st.integers(0, 50), st.integers(0, 30)), max_size=8)
 
 
-@settings(deadline=None)
-@given(PARTIES, st.integers(0, 120))
-def test_seats_go_one_by_one_to_the_highest_quotient(parties, seats):
+def plain_seats(parties: list[tuple[int, int]], seats: int) -> list[int]:
     held = [0] * len(parties)
     for _ in range(seats):
         able = [party for party, (weight, cap) in enumerate(parties) if weight and held[party] < cap]
         if able:
             held[max(able, key=lambda party: Fraction(parties[party][0], 2 * held[party] + 1))] += 1
-    assert sainte_lague([weight for weight, _ in parties], seats, [cap for _, cap in parties]).tolist() == held
+    return held
+
+
+def spark_hash(*values: bytes) -> int:
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return state - (state >> 63 << 64)
+
+
+def seeded_hash(number: int) -> int:
+    return spark_hash(bytes(4), number.to_bytes(8, "little", signed=True))
+
+
+def sized(spark, **sources: list[int]):
+    rows = [{"source": source, "size": size} for source, sizes in sources.items() for size in sizes]
+    return table(spark, [row | {"doc_id": doc_id} for doc_id, row in enumerate(rows)], SIZES)
+
+
+@settings(deadline=None)
+@given(PARTIES, st.integers(0, 120), st.integers(1, 3))
+def test_seats_go_one_by_one_to_the_highest_quotient(parties, seats, members):
+    held = plain_seats([party for party in parties for _ in range(members)], seats)
+    weights, caps = [weight for weight, _ in parties], [cap for _, cap in parties]
+    expected = [sum(held[first : first + members]) for first in range(0, len(held), members)]
+    assert sainte_lague(weights, seats, caps, [members] * len(parties)).tolist() == expected
 
 
 def test_a_trillion_seats_are_no_more_work():
@@ -44,8 +71,43 @@ def test_a_trillion_seats_are_no_more_work():
     ).tolist() == [1666666666667, 3333333333333, 10**12]
 
 
-def test_an_excess_is_shared_again_until_none_is_above_its_cap():
-    assert capped_shares([1, 2, 3, 0], 600, [1000, 240, 30, 50]) == [330, 240, 30, 0]
+def test_an_excess_is_shared_again_until_none_is_above_its_cap(spark):
+    result = rows_of(mix_sources(sized(spark, a=[460], b=[80], c=[10], d=[50]), {"a": 1, "b": 2, "c": 3, "d": 0}))
+    assert {row["source"]: row["target"] for row in result} == {"a": 330, "b": 240, "c": 30, "d": 0}
+
+
+def test_each_document_is_taken_as_often_as_a_walk_round_its_ring_meets_it(spark):
+    docs = sized(spark, a=[1 + i * 37 % 200 for i in range(150)], b=[5 + i % 90 for i in range(70)] + [200_000], c=[9])
+    result = rows_of(mix_sources(docs, {"a": 1, "b": 9, "c": 1}, rules=MixRules(shard_documents=40)))
+    blocks = round((sum(row["size"] for row in result) - 27) / 16)
+    quotas, expected = [*plain_seats([(1, blocks), (9, blocks)], blocks), 2], Counter()
+    for source, quota in zip("abc", quotas):
+        own = sorted((seeded_hash(it["doc_id"]), it["doc_id"], it["size"]) for it in result if it["source"] == source)
+        rings = {}
+        for order, doc_id, size in own:
+            rings.setdefault(spark_hash(source.encode()) ^ order % -(-len(own) // 40), []).extend([doc_id] * size)
+        rings = sorted(rings.items())
+        seats = plain_seats([(len(ring), -(-3 * len(ring) // 16)) for _, ring in rings], quota)
+        for (shard, ring), held in zip(rings, seats):
+            first = seeded_hash(shard) % -(-len(ring) // 16) * 16
+            expected.update((ring * 4)[first : first + min(16 * held, 3 * len(ring))])
+    assert +Counter({row["doc_id"]: row["taken"] for row in result}) == expected
+
+
+@pytest.mark.parametrize("large", [[100] * 100, []], ids=["beside a large one", "alone"])
+def test_many_tiny_sources_each_come_near_their_target(spark, large):
+    docs = sized(spark, large=large, **{f"tiny {n}": [5] for n in range(300)})
+    result, taken = rows_of(mix_sources(docs, queries.cycled_weights(docs))), Counter()
+    for row in result:
+        taken[row["source"]] += row["taken"]
+    assert taken == pytest.approx({row["source"]: row["target"] for row in result}, abs=0.5, rel=0.002)
+    assert taken["large"] == pytest.approx(7000 if large else 0, abs=8)
+
+
+def test_ranks_run_on_across_partitions(spark):
+    with helpers.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = rows_of(ranked(spark.range(500), F.desc("id")))
+    assert {row["id"] + row["rank"] for row in result} == {499}
 
 
 def test_a_hot_source_in_many_shards_with_odd_rows(spark):
@@ -53,7 +115,7 @@ def test_a_hot_source_in_many_shards_with_odd_rows(spark):
     rows += [{"doc_id": 1000 + i, "source": source, "size": 90} for i in range(60) for source in (None, "unweighted")]
     rows += [{"doc_id": None, "source": "small", "size": size} for size in (None, -5, 0, 700, 700)]
     weights = {"hot": 10, None: 1, "small": 5, "absent": 9}
-    mixed = mix_sources(table(spark, rows, SIZES, clashing=True), weights, shard_documents=50)
+    mixed = mix_sources(table(spark, rows, SIZES, clashing=True), weights, rules=MixRules(shard_documents=50))
     result = rows_of(mixed)
     assert len(result) == len(rows) and keeps_extra_columns(result)
     assert all(0 <= row["taken"] <= 3 * max(row["size"] or 0, 0) for row in result)
@@ -70,13 +132,14 @@ def test_a_hot_source_in_many_shards_with_odd_rows(spark):
         return Counter((row["doc_id"], row["source"], row["taken"]) for row in found)
 
     again = table(spark, rows[::-1], SIZES).repartition(5)
-    assert taken(rows_of(mix_sources(again, weights, shard_documents=50))) == taken(result)
-    assert taken(rows_of(mix_sources(again, weights, shard_documents=50, seed=1))) != taken(result)
+    assert taken(rows_of(mix_sources(again, weights, rules=MixRules(shard_documents=50)))) == taken(result)
+    assert taken(rows_of(mix_sources(again, weights, rules=MixRules(shard_documents=50, seed=1)))) != taken(result)
 
 
 def test_sources_weigh_one_two_three_in_code_point_order(spark, tmp_path):
     sources = ["B", "a", "￿", "😀", None]
-    rows = [row for n, source in enumerate(sources) for row in numbered([prose(n, 900), *ODD_TEXTS], source, 100 * n)]
+    texts = [prose(0, 100_000), *ODD_TEXTS]
+    rows = [row for n, source in enumerate(sources) for row in numbered(texts, source, 100 * n)]
     result = by_id(queries.source_mix(spark, write_tables(tmp_path, documents=(rows, DOCUMENTS))))
     assert {row["doc_id"]: len(words_of(row["text"])) for row in rows} == {i: row["size"] for i, row in result.items()}
     size = result[0]["source_size"]

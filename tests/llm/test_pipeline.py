@@ -1,11 +1,14 @@
 """Each stage's decisions take effect on what the next one reads."""
 
+import re
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
+from claimflow.sources.folders import list_names, shared_folder
 from claimflow.sources.parquet import materialize
+from tests.helpers import settings
 from tests.llm.corpus import (
     DOCUMENTS,
     LABELS,
@@ -76,7 +79,32 @@ def test_every_mixed_row_is_encoded_without_loss(stages):
     assert all(row["lossless"] and row["n_tokens"] == len(row["token_ids"]) > 0 for row in stages[4])
 
 
-def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
-    assert rows_of(
-        corpus_pipeline.run(spark, write_tables(tmp_path, documents=([], DOCUMENTS), labels=([], LABELS)))
-    ) == []
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_alone_on_odd_rows_and_without_broadcasts(spark, tmp_path, capsys, name):
+    rows = numbered([*ODD_TEXTS, prose("long", 100_000)], None) + [document(20, prose(20), None)] * 2
+    rows += [dict.fromkeys(DOCUMENTS.names), dict.fromkeys(DOCUMENTS.names) | {"text": prose(21)}]
+    docs = table(spark, rows, clashing=True).withColumnsRenamed({"id": "kept", "count": "copies", "key": "predicted"})
+    data = write_tables(tmp_path, labels=([], LABELS))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = dict(corpus_pipeline.STAGES)[name](spark, materialize(docs), data)
+        result.explain("formatted")
+        kept = rows_of(result)
+
+    expected = {
+        "quality_rules": [row for row in rows if len(words_of(row["text"])) >= 50],
+        "simhash_near_dedup": list({tuple(words_of(row["text"])): row for row in reversed(rows)}.values()),
+        "source_mixing": [row for row in rows if words_of(row["text"])],
+    }.get(name, rows)
+    if name == "byte_bpe":
+        assert ids(kept) == ids(expected) and all(row["lossless"] for row in kept)
+    else:
+        assert sorted(kept, key=str) == sorted(expected, key=str)
+    if name != "simhash_near_dedup":
+        assert not re.search("Exchange|Join|Window", capsys.readouterr().out)
+
+
+def test_an_empty_corpus_gives_no_tokens_and_only_the_last_result_stays(spark, tmp_path):
+    data = write_tables(tmp_path, documents=([], DOCUMENTS), labels=([], LABELS))
+    before = list_names(spark, f"{shared_folder(spark)}/claimflow")
+    assert rows_of(corpus_pipeline.run(spark, data)) == []
+    assert len(list_names(spark, f"{shared_folder(spark)}/claimflow")) == len(before) + 1

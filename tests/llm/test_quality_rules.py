@@ -1,5 +1,7 @@
 """Counts equal their plain definitions, and only what a host really repeats is removed."""
 
+import random
+import re
 from collections import Counter
 
 from claimflow.llm import queries
@@ -8,6 +10,7 @@ from tests.helpers import settings
 from tests.llm.corpus import (
     DOCUMENTS,
     ODD_TEXTS,
+    ascii_lower,
     by_id,
     document,
     keeps_extra_columns,
@@ -98,5 +101,50 @@ def test_versions_of_an_article_count_once(spark):
     assert [(result[i]["clean_text"], result[i]["kept"]) for i in range(len(texts))] == [(text, True) for text in texts]
 
 
+def test_pages_that_fill_a_template_are_no_versions_of_each_other(spark):
+    template, own_words = prose("template", 400), {"5%": 21, "10%": 44, "20%": 100, "35%": 215, "50%": 400}
+    rows = [
+        document(None, f"{template}\n{prose((host, page), words, per_line=25)}", host)
+        for host, words in own_words.items()
+        for page in range(200)
+    ]
+    verdicts = {
+        (row["source"], row["n_removed_words"], row["kept"]) for row in rows_of(apply_quality_rules(table(spark, rows)))
+    }
+    assert verdicts == {(host, 400, host == "50%") for host in own_words}
+
+
+def test_thousands_of_versions_keep_their_lines_whatever_their_length(spark):
+    def version(article: str, number: int) -> str:
+        pick, words = random.Random(number), article.split(" ")
+        for place in pick.sample(range(len(words)), 1 + number % (len(words) // 50)):
+            words[place] = re.sub(r"\w+", "".join(pick.choices("xyz", k=9)), words[place], count=1)
+        return " ".join(words)
+
+    articles = {str(shape): prose("article", *shape) for shape in [(60, 6), (300, 8), (300, 60), (2000, 20)]}
+    rows = [document(None, version(text, number), host) for host, text in articles.items() for number in range(1000)]
+    assert apply_quality_rules(table(spark, rows)).where("n_removed_lines > 0 OR NOT kept").count() == 0
+
+
+def test_removed_lines_and_verdicts_equal_a_plain_count(spark):
+    pick = random.Random(5)
+    stock = ["", " ", "Page 1 of 7", "PAGE  2 of 9 ", *(prose(("stock", n), 3 + n, per_line=99) for n in range(40))]
+    rows = []
+    for doc_id in range(120):
+        lines = prose(doc_id, pick.randint(40, 90)).split("\n") + pick.choices(stock, k=pick.randint(0, 6))
+        rows.append(document(doc_id, "\n".join(pick.sample(lines, len(lines))), pick.choice(["a", "a", "b", None])))
+
+    def key(row: dict, line: str) -> tuple:
+        return row["source"], *words_of(re.sub("[0-9]", "0", ascii_lower(line)))
+
+    documents = Counter(it for row in rows for it in {key(row, line) for line in row["text"].split("\n")})
+    result = by_id(apply_quality_rules(table(spark, rows + rows[:30])))
+    for row in rows:
+        clean = "\n".join(it for it in row["text"].split("\n") if not it.strip() or documents[key(row, it)] <= 3)
+        kept = not plain_counts(row["text"])["base_failed"] and 2 * len(words_of(clean)) >= len(words_of(row["text"]))
+        assert (result[row["doc_id"]]["clean_text"], result[row["doc_id"]]["kept"]) == (clean, kept)
+    assert len({(row["kept"], row["n_removed_lines"] > 0) for row in result.values()}) == 4
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(apply_quality_rules(table(spark, []))) == []
