@@ -25,11 +25,11 @@ from claimflow.operators.transactions import (
     transactions_of,
 )
 from claimflow.schemas import CLAIM_KEY, LEDGER
-from claimflow.sources.batches import NO_ROWS, BatchFolder
+from claimflow.sources.batches import BatchFolder
 from claimflow.sources.csv_files import write_csv
 from claimflow.sources.folders import output_folder
 from claimflow.sources.json_lines import write_json_lines
-from claimflow.sources.parquet import materialize, write_table
+from claimflow.sources.parquet import write_table
 from claimflow.sources.tables import Folders, read_table, read_tables
 
 
@@ -142,13 +142,8 @@ def append_batch(
     ``batch_no``, other claims get the number after the last in the ledger and in the folder.
     """
     output = BatchFolder(spark, f"{output_folder(spark, out_dir)}/transactions", LEDGER)
-    transactions = materialize(to_transactions(matched_claims(*read_tables(spark, data_dir, "claims", "contracts"))))
-    checksum = output.checksums(in_batch(transactions, 0)).get(0, NO_ROWS)
-    if batch_no is None:
-        finished = output.finished()
-        following = max(next_batch_number(read_table(spark, data_dir, "ledger")), max(finished, default=0) + 1)
-        batch_no = next((number for number, stored in finished.items() if stored == checksum), following)
-    output.add(in_batch(transactions, batch_no), {batch_no: checksum})
+    transactions = to_transactions(matched_claims(*read_tables(spark, data_dir, "claims", "contracts")))
+    output.add_one(transactions, batch_no, lambda: next_batch_number(read_table(spark, data_dir, "ledger")))
     return output.read()
 
 

@@ -1,13 +1,13 @@
 """Numbered batches that are stored once and never changed."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimflow.sources.csv_files import read_csv, write_csv
-from claimflow.sources.folders import create_text, list_names, make_folder, read_text
+from claimflow.sources.folders import create_text, draft_in, list_names, make_folder, read_text, swap_in
 from claimflow.sources.parquet import read_parquet, replace_batches
 
 FILE_FORMATS = ("parquet", "csv")
@@ -15,7 +15,11 @@ NO_ROWS = "0:0"
 
 
 class ChangedBatchError(ValueError):
-    """A batch number that is already used came again with other content."""
+    """A batch number that is already used came again with other content, whose ``checksums`` it names if known."""
+
+    def __init__(self, message: str, checksums: Mapping[int, str] | None = None):
+        super().__init__(message)
+        self.checksums = dict(checksums or {})
 
 
 def row_hash(columns: Sequence[str]) -> Column:
@@ -23,17 +27,38 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(*columns, *[F.isnull(name) for name in columns])
 
 
+def checksum_of(columns: Sequence[str]) -> Column:
+    """An aggregate that spells the number of rows and the sum of their hashes."""
+    total = F.coalesce(F.sum(row_hash(columns).cast("decimal(20,0)")), F.lit(0))
+    return F.concat_ws(":", F.count("*"), total).alias("checksum")
+
+
+def row_count(checksum: str) -> int:
+    return int(checksum.partition(":")[0])
+
+
 def batch_checksums(rows: DataFrame, columns: Sequence[str]) -> dict[int, str]:
     """For each ``batch_no``, a checksum of its rows that ignores their order."""
-    sums = rows.groupBy("batch_no").agg(F.count("*"), F.sum(row_hash(columns).cast("decimal(20,0)")))
-    return {batch_no: f"{count}:{total}" for batch_no, count, total in sums.collect()}
+    return dict(rows.groupBy("batch_no").agg(checksum_of(columns)).collect())
+
+
+def hold_the_same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Compare the number of rows and a checksum that ignores their order, without a shuffle of rows."""
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        digest = row_hash(left.columns).cast("decimal(20,0)")
+        return rows.select(F.lit(sign).alias("rows"), (digest * sign).alias("checksum"))
+
+    difference = signed(left, 1).union(signed(right, -1)).agg(F.sum("rows"), F.sum("checksum")).first()
+    return not any(difference)
 
 
 def unfinished(offered: Mapping[int, str], finished: Mapping[int, str], place: str) -> dict[int, str]:
     """The offered batches that are not finished yet. The others must have come again unchanged."""
-    changed = sorted(batch_no for batch_no, checksum in offered.items() if finished.get(batch_no, checksum) != checksum)
+    changed = {number: checksum for number, checksum in offered.items() if finished.get(number, checksum) != checksum}
     if changed:
-        raise ChangedBatchError(f"{place} holds other rows as batch {', '.join(map(str, changed))}; use a new number")
+        numbers = ", ".join(map(str, sorted(changed)))
+        raise ChangedBatchError(f"{place} holds other rows as batch {numbers}; use a new number", changed)
     return {batch_no: checksum for batch_no, checksum in offered.items() if batch_no not in finished}
 
 
@@ -47,6 +72,7 @@ class BatchFolder:
         if file_format not in FILE_FORMATS:
             raise ValueError(f"the format must be one of {', '.join(FILE_FORMATS)}")
         self._spark, self._folder, self._schema, self._format = spark, folder, schema, file_format
+        self._content = [name for name in schema.names if name not in ("batch_no", "system_timestamp")]
 
     def finished(self) -> dict[int, str]:
         """The checksum of each complete batch."""
@@ -57,9 +83,27 @@ class BatchFolder:
 
     def checksums(self, rows: DataFrame) -> dict[int, str]:
         """What identifies each batch of ``rows``. The time of the run plays no part in that."""
-        return batch_checksums(
-            rows, [name for name in self._schema.names if name not in ("batch_no", "system_timestamp")]
-        )
+        return batch_checksums(rows, self._content)
+
+    def add_one(self, rows: DataFrame, batch_no: int | None, lowest_free: Callable[[], int] = lambda: 1) -> int:
+        """Add rows as one batch, computing and writing them once, and return its number.
+
+        The checksum is observed while a draft is written, which is then renamed, or dropped if the batch is
+        there. Without a ``batch_no``, known rows keep their number, and others get the first from ``lowest_free()``
+        on that is above all stored ones.
+        """
+        seen = Observation()
+        rows = rows.select([name for name in self._schema.names if name != "batch_no"])
+        with draft_in(self._spark, self._folder) as draft:
+            self._write(rows.observe(seen, checksum_of(self._content)), draft)
+            checksum, finished = seen.get["checksum"], self.finished()
+            if batch_no is None:
+                known = [number for number, stored in finished.items() if stored == checksum]
+                batch_no = min(known) if known else max(lowest_free(), max(finished, default=0) + 1)
+            if unfinished({batch_no: checksum}, finished, self._folder):
+                swap_in(self._spark, draft, f"{self._folder}/batch_no={batch_no}")
+                create_text(self._spark, self._note(batch_no), checksum)
+        return batch_no
 
     def add(self, rows: DataFrame, checksums: Mapping[int, str] | None = None) -> None:
         """Write the batches that are not there yet. If one is there with other rows, write nothing and raise."""
@@ -81,5 +125,11 @@ class BatchFolder:
         rows = (read_csv if self._format == "csv" else read_parquet)(self._spark, self._folder, self._schema)
         return rows.where(F.col("batch_no").isin(list(self.finished()))).select(self._schema.names)
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self._format == "csv":
+            write_csv(rows, folder)
+        else:
+            rows.write.parquet(folder)
+
     def _note(self, batch_no: int) -> str:
         return f"{self._folder}/_batches/{batch_no}.{self._format}"

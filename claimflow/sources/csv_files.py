@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from claimflow.sources.folders import replacing
+
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -25,9 +27,10 @@ _ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace the content of ``folder`` and return the rows as read back."""
-    writer = _rewrite_texts(rows, r"\A(\\+N)\z", r"\\$1").write.mode("overwrite").options(**_DIALECT)
-    writer.options(timestampFormat=_TIME_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
+    """Replace the content of ``folder``, once the new one is complete, and return the rows as read back."""
+    writer = _rewrite_texts(rows, r"\A(\\+N)\z", r"\\$1").write.options(**_DIALECT)
+    with replacing(rows.sparkSession, folder) as draft:
+        writer.options(timestampFormat=_TIME_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).csv(draft)
     return read_csv(rows.sparkSession, folder, rows.schema)
 
 
@@ -35,9 +38,24 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Files in this dialect under ``schema``. A damaged row or a wrong header fails the job."""
     reader = spark.read.schema(schema).options(**_DIALECT)
     rows = reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST").csv(folder)
+    return _unescaped(rows)
+
+
+def read_damaged_csv(spark: SparkSession, location: str, damaged: str) -> DataFrame:
+    """The columns that the header names, as text, and in ``damaged`` the text of a row that does not fit them.
+
+    Lines may also end in CR LF.
+    """
+    options = {name: value for name, value in _DIALECT.items() if name != "lineSep"} | {"multiLine": "true"}
+    header = spark.read.options(**options).csv(location).schema
+    reader = spark.read.schema(header.add(damaged, StringType())).options(**options, enforceSchema=False)
+    return _unescaped(reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=damaged).csv(location))
+
+
+def _unescaped(rows: DataFrame) -> DataFrame:
     return _rewrite_texts(rows, r"\A\\(\\+N)\z", "$1")
 
 
 def _rewrite_texts(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    return rows.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in texts})
+    return rows.withColumns({name: F.regexp_replace(f"`{name}`", pattern, replacement) for name in texts})

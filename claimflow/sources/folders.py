@@ -5,6 +5,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -82,6 +83,17 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return files.makeQualified(path).toUri().toASCIIString()
 
 
+def full_path(spark: SparkSession, location: str) -> str:
+    """The same without escapes, as Spark's catalog takes it."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toString()
+
+
+def unique_name() -> str:
+    """A name that no other call gives, and that sorts after those given earlier."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     files, path = _locate(spark, folder)
     files.mkdirs(path)
@@ -92,6 +104,20 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def file_stamp(spark: SparkSession, location: str) -> str | None:
+    """The size and time of a file; None for a folder, or if there is nothing."""
+    files, path = _locate(spark, location)
+    if not files.isFile(path):
+        return None
+    status = files.getFileStatus(path)
+    return f"{status.getLen()}-bytes-{status.getModificationTime()}"
+
+
+def bytes_below(spark: SparkSession, folder: str) -> int:
+    files, path = _locate(spark, folder)
+    return files.getContentSummary(path).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; empty if there is no such folder."""
     files, path = _locate(spark, folder)
@@ -135,6 +161,49 @@ def publish_folder(spark: SparkSession, draft: str, folder: str) -> None:
         raise FileExistsError(folder)
 
 
+@contextmanager
+def draft_in(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, hidden folder to write to and then publish. If the block does not publish it, it is removed."""
+    draft = f"{parent}/_draft-{uuid4().hex}"
+    files, path = _locate(spark, draft)
+    try:
+        yield draft
+    finally:
+        files.delete(path, True)
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A draft that takes the place of ``folder`` when the block ends. If the block fails, ``folder`` stays."""
+    with draft_in(spark, full_path(spark, folder).rpartition("/")[0]) as draft:
+        yield draft
+        swap_in(spark, draft, folder)
+
+
+def swap_in(spark: SparkSession, draft: str, folder: str) -> None:
+    """Publish a complete draft. What was there is kept beside it, in ``_replaced``, and put back if that fails."""
+    if not exists(spark, folder):
+        return publish_folder(spark, draft, folder)
+    kept = f"{_replaced_folder(spark, folder)}/{unique_name()}"
+    publish_folder(spark, folder, kept)
+    try:
+        publish_folder(spark, draft, folder)
+    except BaseException:
+        publish_folder(spark, kept, folder)
+        raise
+
+
+def replaced_outputs(spark: SparkSession, folder: str) -> list[str]:
+    """The earlier contents of ``folder``, oldest first. Their owner may remove them at any time."""
+    home = _replaced_folder(spark, folder)
+    return [f"{home}/{name}" for name in list_names(spark, home)]
+
+
+def _replaced_folder(spark: SparkSession, folder: str) -> str:
+    parent, _, name = full_path(spark, folder).rpartition("/")
+    return f"{parent}/_replaced/{name}"
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from claimflow.sources.folders import replacing
+
 DEFAULT_ZONE = "Europe/Berlin"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSxxxxx"
 
@@ -18,8 +20,9 @@ def json_line(columns: list[str], zone: str = DEFAULT_ZONE) -> Column:
 
 
 def write_json_lines(rows: DataFrame, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Replace the content of ``folder`` and return the rows as read back."""
-    rows.select(_upper_case(rows.columns)).write.mode("overwrite").options(**_layout(zone)).json(folder)
+    """Replace the content of ``folder``, once the new one is complete, and return the rows as read back."""
+    with replacing(rows.sparkSession, folder) as draft:
+        rows.select(_upper_case(rows.columns)).write.options(**_layout(zone)).json(draft)
     return read_json_lines(rows.sparkSession, folder, rows.schema)
 
 

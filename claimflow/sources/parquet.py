@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimflow.sources.folders import discard, list_names, scratch_block, scratch_folder
+from claimflow.sources.folders import discard, list_names, replacing, scratch_block, scratch_folder
 
 
 def read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -15,18 +15,22 @@ def read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).parquet(folder).select(schema.names)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
 def read_parts(spark: SparkSession, folder: str, parts: list[str], schema: StructType) -> DataFrame:
     """The chosen subfolders of a table, each named like ``column=value``. There may be none."""
     if not parts:
-        return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+        return no_rows(spark, schema)
     reader = spark.read.schema(schema).option("basePath", folder)
     return reader.parquet(*[f"{folder}/{part}" for part in parts]).select(schema.names)
 
 
 def write_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    """Replace a table."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(folder)
+    """Replace a table, once the new one is complete."""
+    with replacing(rows.sparkSession, folder) as draft:
+        rows.write.partitionBy(*partition_by).parquet(draft)
     return read_parquet(rows.sparkSession, folder, rows.schema)
 
 
@@ -61,9 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike ``checkpoint()``, a table tells the optimizer its true size, so that Spark broadcasts it
     exactly when it is small, and later steps read only the columns they need.
     """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(folder)
-    return read_parquet(rows.sparkSession, folder, rows.schema)
+    return _fill(scratch_folder(rows.sparkSession), rows)
 
 
 def in_stages(rows: DataFrame, stages: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
@@ -75,7 +77,7 @@ def in_stages(rows: DataFrame, stages: Sequence[Callable[[DataFrame], DataFrame]
     for stage in stages:
         folder = scratch_folder(spark)
         with scratch_block(spark):
-            rows = write_table(stage(rows), folder)
+            rows = _fill(folder, stage(rows))
         if earlier is not None:
             discard(spark, earlier)
         earlier = folder
@@ -90,3 +92,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _fill(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return read_parquet(rows.sparkSession, folder, rows.schema)
