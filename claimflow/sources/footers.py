@@ -1,8 +1,16 @@
-"""The schemas in the footers of all files of a Parquet table. Spark itself looks at only one."""
+"""The schemas in the footers of all files of a Parquet table. Spark itself looks at only one.
 
+What has been read is kept in a manifest in the shared folder, by each file's path, size and time. So a footer
+is opened once, however many jobs read the table, and a table that has grown costs only its new files.
+"""
+
+import hashlib
+import json
 import re
 import sys
 from collections.abc import Iterator
+from contextlib import suppress
+from functools import cache
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -11,41 +19,106 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from claimflow.schemas import LONG, TEXT, table
+from claimflow.sources import folders
+from claimflow.sources.parquet import materialize, no_rows, read_parquet, write_table
 
 # Tasks carry this module's code, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FILES_PER_TASK = 500
+_FILE = ["path", "length", "modified"]
+# ``footer`` is a digest of the schema in the file's footer.
+_MANIFEST = table(path=TEXT, length=LONG, modified=LONG, footer=TEXT)
+
+
+def file_schemas(spark: SparkSession, location: str) -> list[StructType]:
+    """Each schema that any file of the table at ``location`` has."""
+    name = _digest(folders.full_uri(spark, location))
+    home = f"{folders.shared_folder(spark)}/claimflow/schemas/{name}"
+    single = folders.file_stamp(spark, location)
+    n_files, state = (1, single) if single else _state_of(_listing(spark, location))
+    summary = f"{home}/summaries/{state}.json"
+    if folders.exists(spark, summary):
+        return [StructType.fromJson(schema) for schema in json.loads(folders.read_text(spark, summary))]
+
+    if n_files < 2:
+        schemas = [spark.read.parquet(location).schema]
+    else:
+        examples = _updated_manifest(spark, location, f"{home}/files").groupBy("footer").agg(F.min("path")).collect()
+        schemas = [spark.read.option("basePath", location).parquet(_as_pattern(path)).schema for _, path in examples]
+    # Another job may have noted the same state meanwhile.
+    with suppress(FileExistsError):
+        folders.create_text(spark, summary, json.dumps([schema.jsonValue() for schema in schemas]))
+    return schemas
+
+
+def _listing(spark: SparkSession, location: str) -> DataFrame:
+    """The table's files. A file is opened only if its ``content`` is selected."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+    modified = F.unix_millis("modificationTime").alias("modified")
+    return files.select(F.col("_metadata.file_path").alias("path"), "length", modified, "content")
+
+
+def _state_of(listing: DataFrame) -> tuple[int, str]:
+    """The number of files, and a name that changes if any is added, removed or written again."""
+    n_files, checksum = listing.agg(F.count("*"), F.bit_xor(F.xxhash64(*_FILE))).first()
+    return n_files, f"{n_files}-files-{checksum}"
 
 
-def by_file_schema(spark: SparkSession, location: str) -> list[DataFrame]:
-    """The table at ``location`` in groups of files, each group under the schema that its files share.
+def _updated_manifest(spark: SparkSession, location: str, folder: str) -> DataFrame:
+    """Store the footer of each present file. The executors open only those that the last manifest lacks."""
+    listing, versions = _listing(spark, location), folders.list_names(spark, folder)
+    known = read_parquet(spark, f"{folder}/{versions[-1]}", _MANIFEST) if versions else no_rows(spark, _MANIFEST)
+    noted = listing.select(_FILE).join(known, _FILE, "left")
+    found = materialize(noted.mapInArrow(_with_footers, _MANIFEST))
+    if not (unreached := found.where(F.isnull("footer"))).isEmpty():
+        # Spark can hand over only whole files, so the older ones are filtered out before they are opened.
+        oldest = unreached.agg(F.min("modified")).first()[0]
+        fetched = _fetched_by_spark(listing.where(F.col("modificationTime") >= F.timestamp_millis(F.lit(oldest))))
+        found = found.where(F.col("modified") < oldest).union(fetched)
+    return write_table(found, f"{folder}/{folders.unique_name()}")
 
-    The executors read the footers. Where only Spark can reach the files, each is a group of its own.
-    """
-    whole = spark.read.parquet(location)
-    files = whole.inputFiles()
-    if len(files) < 2:
-        return [whole]
-    listing = spark.createDataFrame(pa.table({"file": files})).repartition(len(files) // _FILES_PER_TASK + 1)
-    footers = listing.mapInArrow(_footers, "file string, footer string")
-    groups = footers.groupBy("footer").agg(F.collect_list("file").alias("files")).collect()
-    if len(groups) == 1:
-        return [whole]
-    return [spark.read.option("basePath", location).parquet(*map(_as_pattern, group.files)) for group in groups]
 
+def _with_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fill in the missing footers, as far as Arrow can reach the files."""
+
+    @cache
+    def store_of(folder: str) -> tuple[fs.FileSystem, str] | None:
+        with suppress(OSError, pa.ArrowException):
+            return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
+
+    def footer_of(file: str) -> str | None:
+        folder, _, name = file.rpartition("/")
+        if reached := store_of(folder):
+            return _footer_digest(pq.read_schema(f"{reached[1]}/{unquote(name)}", filesystem=reached[0]))
 
-def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.append_column("footer", pa.array(map(_footer, batch["file"].to_pylist()), pa.string()))
+        rows = [row | {"footer": row["footer"] or footer_of(row["path"])} for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+
+def _fetched_by_spark(listing: DataFrame) -> DataFrame:
+    """The manifest of files that only Spark can open. Of each, just the footer leaves the JVM."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            footers = [_footer_digest(pq.read_schema(pa.BufferReader(tail))) for tail in batch["tail"].to_pylist()]
+            yield batch.drop_columns("tail").append_column("footer", pa.array(footers, pa.string()))
+
+    # A file ends with its footer, the footer's length in four little-endian bytes, and four marker bytes.
+    length_bytes = F.concat(*[F.substring("content", -5 - place, 1) for place in range(4)])
+    size = F.conv(F.hex(length_bytes), 16, 10).cast("int") + 8
+    return listing.select(*_FILE, F.substring("content", -size, size).alias("tail")).mapInArrow(parse, _MANIFEST)
+
+
+def _footer_digest(schema: pa.Schema) -> str:
+    return _digest(schema.remove_metadata().to_string())
 
 
-def _footer(file: str) -> str:
-    try:
-        store, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", file))
-    except (OSError, pa.ArrowException):
-        return file
-    return pq.read_schema(path, filesystem=store).to_string(truncate_metadata=False)
+def _digest(text: str) -> str:
+    return hashlib.sha1(text.encode()).hexdigest()
 
 
 def _as_pattern(uri: str) -> str:

@@ -5,7 +5,6 @@ which loads have stored a ledger offers that, with both its layers, as the table
 """
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from claimflow.schemas import INPUT_TABLES
 from claimflow.sources.folders import exists
-from claimflow.sources.footers import by_file_schema
+from claimflow.sources.footers import file_schemas
 from claimflow.sources.ledger import Ledger
 
 Folders = str | Sequence[str]
@@ -31,23 +30,26 @@ def read_as_stored(spark: SparkSession, data_dir: Folders, name: str, expected:
     """A table under the schema of its own files, for jobs that check that schema.
 
     Where the files disagree, the worst shows: a column that any file lacks is left out, and one that any
-    file types otherwise than ``expected``, by default the fixed schema, has that other type.
+    file types otherwise than ``expected``, by default the fixed schema, has that other type. A column whose
+    type varies cannot be read, and is null.
     """
-    groups = _file_groups(spark, data_dir, name)
-    if len(groups) == 1:
-        return groups[0]
+    folder = _folder_with(spark, data_dir, name)
+    if _has_stored_ledger(spark, folder, name):
+        return read_table(spark, folder, name)
+    schemas = file_schemas(spark, _location(folder, name))
+    if len(schemas) == 1:
+        return spark.read.schema(schemas[0]).parquet(_location(folder, name))
     wanted = {field.name: field.dataType.simpleString() for field in expected or INPUT_TABLES[name]}
-    types = [stored_types(group) for group in groups]
+    types = list(map(_types, schemas))
     shown = {
         column: min((found[column] for found in types), key=lambda kind: (kind == wanted[column], kind))
         for column in wanted
         if all(column in found for found in types)
     }
-    readings = [
-        group.select([(F.col(c) if found[c] == kind else F.lit(None).cast(kind)).alias(c) for c, kind in shown.items()])
-        for group, found in zip(groups, types)
-    ]
-    return reduce(DataFrame.union, readings)
+    agreed = {column: kind for column, kind in shown.items() if all(found[column] == kind for found in types)}
+    readable = StructType([field for field in schemas[0] if field.name.lower() in agreed])
+    rows = spark.read.schema(readable).parquet(_location(folder, name))
+    return rows.select([(F.col(c) if c in agreed else F.lit(None).cast(kind)).alias(c) for c, kind in shown.items()])
 
 
 def read_table(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
@@ -58,10 +60,10 @@ def read_table(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
     folder, schema = _folder_with(spark, data_dir, name), INPUT_TABLES[name]
     if _has_stored_ledger(spark, folder, name):
         return Ledger(spark, f"{folder}/ledger").transactions()
-    groups = by_file_schema(spark, _location(folder, name))
-    for group in groups:
-        require_columns(group, schema.names, name)
-    mixed = [column for column in schema.names if len({stored_types(group)[column] for group in groups}) > 1]
+    types = list(map(_types, file_schemas(spark, _location(folder, name))))
+    for found in types:
+        _require(found, schema.names, name)
+    mixed = [column for column in schema.names if len({found[column] for found in types}) > 1]
     if mixed:
         raise ColumnTypeError(f"the files of {name} disagree on the types of {', '.join(mixed)}")
     return spark.read.schema(schema).parquet(_location(folder, name)).select(schema.names)
@@ -77,11 +79,15 @@ def read_ledger(spark: SparkSession, data_dir: Folders, out_dir: str | None) ->
     return read_table(spark, out_dir if stored else data_dir, "ledger")
 
 
+def stored_ledger(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> Ledger | None:
+    """The ledger behind :func:`read_ledger`; None if that is a plain input table."""
+    folders = [_folder_with(spark, data_dir, "ledger")]
+    ledgers = (Ledger(spark, f"{folder}/ledger") for folder in ([] if out_dir is None else [out_dir]) + folders)
+    return next((ledger for ledger in ledgers if ledger.version), None)
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str], table_name: str) -> None:
-    stored = stored_types(rows)
-    missing = [column for column in columns if column not in stored]
-    if missing:
-        raise MissingColumnsError(f"{table_name} lacks the columns {', '.join(missing)}")
+    _require(stored_types(rows), columns, table_name)
 
 
 def require_schema(rows: DataFrame, schema: StructType, table_name: str) -> DataFrame:
@@ -96,7 +102,7 @@ def require_schema(rows: DataFrame, schema: StructType, table_name: str) -> Data
 
 def stored_types(rows: DataFrame) -> dict[str, str]:
     """The type of each column, by its lower-case name."""
-    return {name.lower(): kind for name, kind in rows.dtypes}
+    return _types(rows.schema)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -114,11 +120,14 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(columns)
 
 
-def _file_groups(spark: SparkSession, data_dir: Folders, name: str) -> list[DataFrame]:
-    folder = _folder_with(spark, data_dir, name)
-    if _has_stored_ledger(spark, folder, name):
-        return [read_table(spark, folder, name)]
-    return by_file_schema(spark, _location(folder, name))
+def _types(schema: StructType) -> dict[str, str]:
+    return {field.name.lower(): field.dataType.simpleString() for field in schema}
+
+
+def _require(stored: Iterable[str], columns: Iterable[str], table_name: str) -> None:
+    missing = [column for column in columns if column not in stored]
+    if missing:
+        raise MissingColumnsError(f"{table_name} lacks the columns {', '.join(missing)}")
 
 
 def _folder_with(spark: SparkSession, data_dir: Folders, name: str) -> str:

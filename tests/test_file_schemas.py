@@ -1,5 +1,6 @@
 """A table of several files is only as good as its worst file."""
 
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -7,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from claimflow.plans import intake, publishing, quality
+from claimflow.sources import footers
+from claimflow.sources.footers import file_schemas
 from claimflow.sources.tables import ColumnTypeError, MissingColumnsError
 from tests.helpers import arrow_table, claim, contract, values, write_inputs
 
@@ -19,7 +22,7 @@ def with_float_amount(rows: pa.Table) -> pa.Table:
     return without_amount(rows).append_column("amount", [[1.5]])
 
 
-def in_two_files(folder: Path, name: str, tables: list[pa.Table]) -> str:
+def in_files(folder: Path, name: str, tables: list[pa.Table]) -> str:
     (folder / f"{name}.parquet").mkdir(parents=True)
     for number, rows in enumerate(tables):
         pq.write_table(rows, folder / f"{name}.parquet" / f"part {number}.parquet")
@@ -35,7 +38,7 @@ def in_two_files(folder: Path, name: str, tables: list[pa.Table]) -> str:
 def test_one_odd_file_fails_the_gate_and_stops_a_load(spark, tmp_path, order, damage, shown_type, error):
     others = write_inputs(tmp_path / "others", contracts=[contract()])
     claims = [arrow_table("claims", [claim("CL_1")]), damage(arrow_table("claims", [claim("CL_2")]))]
-    data = [in_two_files(tmp_path / "odd", "claims", claims[::order]), others]
+    data = [in_files(tmp_path / "odd", "claims", claims[::order]), others]
 
     report = publishing.validated_publish(spark, data, str(tmp_path / "out"))
     assert values(
@@ -47,15 +50,56 @@ def test_one_odd_file_fails_the_gate_and_stops_a_load(spark, tmp_path, order, da
 
     lines = arrow_table("claim_feed", [{"line_id": 1}])
     with pytest.raises(error, match="amount"):
-        intake.load_claims(spark, in_two_files(tmp_path / "feed", "claim_feed", [lines, damage(lines)][::order]))
+        intake.load_claims(spark, in_files(tmp_path / "feed", "claim_feed", [lines, damage(lines)][::order]))
 
 
 def test_files_may_differ_in_column_order_and_extra_columns(spark, tmp_path):
     first, second = (arrow_table("claims", [claim(claim_id)]) for claim_id in ("CL_1", "CL_2"))
     second = second.select(second.column_names[::-1]).append_column("remark", [["late"]])
     data = [
-        in_two_files(tmp_path / "in", "claims", [first, second]),
+        in_files(tmp_path / "in", "claims", [first, second]),
         write_inputs(tmp_path / "others", contracts=[contract()]),
     ]
     assert set(values(publishing.validated_publish(spark, data, str(tmp_path / "out")), "published")) == {True}
     assert values(spark.read.json(str(tmp_path / "out" / "transactions")), "SOURCE_SYSTEM_ID") == [1, 2]
+
+
+def make_unreadable(file: Path) -> None:
+    """Wipe a file but keep its size and time, so that opening its footer would fail."""
+    status = file.stat()
+    file.write_bytes(bytes(status.st_size))
+    os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
+def amount_types(spark, location: Path) -> list[str]:
+    return sorted(schema["amount"].dataType.simpleString() for schema in file_schemas(spark, str(location)))
+
+
+@pytest.mark.parametrize("reachable", [True, False], ids=["by Arrow", "by Spark alone"])
+def test_only_new_and_rewritten_files_have_their_footers_opened(spark, tmp_path, monkeypatch, reachable):
+    if not reachable:
+        monkeypatch.setattr(footers, "_with_footers", lambda batches: batches)
+    rows, folder = arrow_table("claims", [claim()]), tmp_path / "claims.parquet"
+    in_files(tmp_path, "claims", [rows] * 5)
+    assert amount_types(spark, folder) == ["decimal(16,5)"]
+
+    for number in range(1, 5):
+        make_unreadable(folder / f"part {number}.parquet")
+    pq.write_table(with_float_amount(rows), folder / "part 5.parquet")
+    assert amount_types(spark, folder) == ["decimal(16,5)", "double"]
+    pq.write_table(rows, folder / "part 5.parquet")
+    assert amount_types(spark, folder) == ["decimal(16,5)"]
+
+    for file in folder.iterdir():
+        make_unreadable(file)
+    assert amount_types(spark, folder) == ["decimal(16,5)"]
+
+
+def test_a_single_file_is_opened_again_only_if_it_has_changed(spark, tmp_path):
+    file = tmp_path / "claims.parquet"
+    pq.write_table(arrow_table("claims", [claim()]), file)
+    assert amount_types(spark, file) == ["decimal(16,5)"]
+    make_unreadable(file)
+    assert amount_types(spark, file) == ["decimal(16,5)"]
+    pq.write_table(with_float_amount(arrow_table("claims", [claim()])), file)
+    assert amount_types(spark, file) == ["double"]
