@@ -70,6 +70,11 @@ def json_string(value: Column) -> Column:
     return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
 
 
+def json_spelling(value: Column) -> Column:
+    """The text of a JSON string, or the digits of a number as they were written; null for any other value."""
+    return F.when(json_kind(value).isin("string", "number"), F.substr(value, F.lit(2)))
+
+
 def json_integer(value: Column) -> Column:
     """A JSON integer that fits 64 bits; null for any other value."""
     return F.regexp_extract(value, f"^{_NUMBER_MARK}(-?[0-9]+)$", 1).try_cast("bigint")

@@ -1,5 +1,6 @@
 """Typing the raw text feeds, and reporting on the text that cannot be typed."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from claimflow.schemas import CLAIMS, CONTRACTS
 from claimflow.sources.parquet import cached, write_table
 from claimflow.sources.tables import require_columns
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -72,7 +75,15 @@ def split_lines(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_feed(lines: DataFrame, feed: Feed, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write the typed table and the quarantine of a feed, and return both as read back."""
+    """Write the typed table and the quarantine of a feed, and return both as read back.
+
+    Lines of CSV or JSON files that have ``damage`` are first set aside, with their text, in ``damaged_<table>``.
+    """
+    if "damage" in lines.columns:
+        place = f"{folder}/damaged_{feed.target}"
+        if n_damaged := write_table(lines.where(F.isnotnull("damage")).select("damage.*"), place).count():
+            log.warning("%d lines of %s could not be read; they are in %s", n_damaged, feed.name, place)
+        lines = lines.where(F.isnull("damage"))
     with cached(type_lines(lines, feed)) as typed:
         accepted, rejected = split_lines(typed)
         return (

@@ -1,4 +1,8 @@
-"""Jobs that bring outside data under the fixed schemas."""
+"""Jobs that bring outside data under the fixed schemas.
+
+A feed may come as Parquet, CSV or JSON lines. A line that cannot even be split into columns goes to
+``out_dir/damaged_contracts`` or ``damaged_claims`` with its text, and is not among the rows returned.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +10,7 @@ from pyspark.sql import functions as F
 from claimflow.operators.feeds import CLAIM_FEED, CONTRACT_FEED, all_lines, load_feed
 from claimflow.operators.loading import in_monthly_batches, next_batch_number
 from claimflow.operators.published_lines import intact_transactions, read_published
+from claimflow.sources.feed_files import read_feed
 from claimflow.sources.folders import output_folder
 from claimflow.sources.parquet import cached, write_table
 from claimflow.sources.tables import Folders, read_table, read_tables
@@ -16,7 +21,7 @@ def load_contracts(spark: SparkSession, data_dir: Folders, out_dir: str | None =
 
     Returns every line; ``bad_columns`` names its invalid columns and is '' if it was accepted.
     """
-    lines = read_table(spark, data_dir, CONTRACT_FEED.name)
+    lines = read_feed(spark, data_dir, CONTRACT_FEED.name)
     return all_lines(*load_feed(lines, CONTRACT_FEED, output_folder(spark, out_dir)))
 
 
@@ -25,7 +30,7 @@ def load_claims(spark: SparkSession, data_dir: Folders, out_dir: str | None = No
 
     Returns every line; ``bad_columns`` names its invalid columns and is '' if it was accepted.
     """
-    lines = read_table(spark, data_dir, CLAIM_FEED.name)
+    lines = read_feed(spark, data_dir, CLAIM_FEED.name)
     return all_lines(*load_feed(lines, CLAIM_FEED, output_folder(spark, out_dir)))
 
 

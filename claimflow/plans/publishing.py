@@ -21,6 +21,7 @@ from claimflow.operators.transactions import (
 from claimflow.schemas import INPUT_TABLES, LEDGER, TRANSACTIONS
 from claimflow.sources.batches import BatchFolder
 from claimflow.sources.csv_files import write_csv
+from claimflow.sources.feed_files import read_feed
 from claimflow.sources.folders import output_folder
 from claimflow.sources.json_lines import DEFAULT_ZONE, spelled_fields, write_json_lines
 from claimflow.sources.parquet import materialize
@@ -91,7 +92,7 @@ def feeds_to_transactions(
     Returns the transactions with the numbers of the two lines that each was made from.
     """
     folder = output_folder(spark, out_dir)
-    claim_lines, contract_lines = read_tables(spark, data_dir, CLAIM_FEED.name, CONTRACT_FEED.name)
+    claim_lines, contract_lines = (read_feed(spark, data_dir, feed.name) for feed in (CLAIM_FEED, CONTRACT_FEED))
     claims, _ = load_feed(claim_lines, CLAIM_FEED, folder)
     contracts, _ = load_feed(contract_lines, CONTRACT_FEED, folder)
     pairs = pair_with_contracts(
