@@ -9,19 +9,24 @@ from claimflow.functions.claim_ids import claim_digest
 from claimflow.functions.codes import DEFAULT_LABEL
 from claimflow.operators.joins import absent_from, all_present, lookup_table, sample_of, spread_join
 from claimflow.operators.matching import with_match_flag
-from claimflow.operators.narrowing import narrowed
+from claimflow.operators.narrowing import narrowed, narrowed_in_buckets
 from claimflow.operators.transactions import DEFAULT_RULES, MappingRules, to_transactions
 from claimflow.schemas import ARRIVAL_ORDER, TRANSACTION_PAYLOAD, TRANSACTIONS
 from claimflow.schemas import TRANSACTION_KEY_BY_DIGEST as KEY
+from claimflow.sources.ledger import KEYS, OFFERED, Ledger, key_hash
 from claimflow.sources.parquet import materialize
+from claimflow.sources.sizes import fits_a_broadcast
 
 QUARANTINE_REASONS = ("null_key", "conflict_with_ledger", "conflict_in_batch")
 
 _ARRIVAL = ["arrival_id", "batch_no", "claim_id"]
 
+# Stored transactions: a plain table, or a ledger, whose key index is used if it keeps one.
+Stored = DataFrame | Ledger
+
 
 def decide_arrivals(
-    arrivals: DataFrame, contracts: DataFrame, stored: DataFrame, rules: MappingRules = DEFAULT_RULES
+    arrivals: DataFrame, contracts: DataFrame, stored: Stored, rules: MappingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each arriving claim as a transaction, with its ``outcome``, the first of these that applies:
 
@@ -35,32 +40,36 @@ def decide_arrivals(
     The result equals that of loading the batches one by one, but ``stored`` is read only once, and only
     its rows with an arriving key are shuffled. Most keys occur a single time and are simply added.
     """
-    incoming = materialize(to_transactions(with_match_flag(arrivals, contracts), [*_ARRIVAL, "matched"], rules))
+    incoming = to_transactions(with_match_flag(arrivals, contracts), [*_ARRIVAL, "matched"], rules)
     is_keyed = F.col("matched") & F.isnotnull("nse_id")
-    keyed = incoming.where(is_keyed).withColumn("key_hash", key_hash())
-    counts = materialize(keyed.groupBy("key_hash").count())
-    rivals = narrowed(stored.where(F.isnotnull("nse_id")), key_hash(), counts).select(*KEY, payload().alias("payload"))
-    rivals = materialize(rivals.distinct())
-    contested = counts.where(F.col("count") > 1).select("key_hash").union(rivals.select(key_hash()))
-
-    join = partial(spread_join, keyed, lookup_table(contested, ["key_hash"]), ["key_hash"], spread_by="arrival_id")
+    incoming = materialize(incoming.withColumn("key_hash", key_hash()))
+    keyed = incoming.where(is_keyed)
+    repeated = keyed.groupBy("key_hash").count().where(F.col("count") > 1).select("key_hash")
+    rivals = stored_among(stored, keyed).select(*KEY, payload().alias("payload")).distinct()
+    contested = materialize(rivals.withColumn("key_hash", key_hash()).unionByName(repeated, allowMissingColumns=True))
+    rivals = contested.where(F.isnotnull("nse_id")).drop("key_hash")
+
+    join = partial(spread_join, keyed, contested.select("key_hash"), ["key_hash"], spread_by="arrival_id")
     decided = [
         incoming.where(~is_keyed).withColumn("outcome", F.when(F.col("matched"), "null_key").otherwise("unmatched")),
         join(how="left_anti").withColumn("outcome", F.lit("added")),
-        materialize(_settle(materialize(join(how="left_semi").drop("key_hash", "matched")), rivals)),
+        materialize(settle(materialize(join(how="left_semi").drop("key_hash", "matched")), rivals)),
     ]
     return reduce(DataFrame.union, [rows.select(*_ARRIVAL, *TRANSACTIONS.names, "outcome") for rows in decided])
 
 
-def key_hash() -> Column:
-    return F.xxhash64(*KEY)
+def stored_among(stored: Stored, hashes: DataFrame) -> DataFrame:
+    """The key and payload of the stored rows whose ``key_hash`` is in ``hashes``, and perhaps of a few more."""
+    if isinstance(stored, Ledger) and stored.key_buckets:
+        return narrowed_in_buckets(stored.read(KEYS), hashes)
+    return narrowed(_rows_of(stored).where(F.isnotnull("nse_id")), key_hash(), hashes)
 
 
 def payload() -> Column:
     return F.struct(*TRANSACTION_PAYLOAD)
 
 
-def _settle(contenders: DataFrame, rivals: DataFrame) -> DataFrame:
+def settle(contenders: DataFrame, rivals: DataFrame) -> DataFrame:
     """Add the ``outcome`` of matched, keyed arrivals. ``rivals`` are the stored payloads of their keys."""
     offers = contenders.withColumn("payload", payload())
     winner = F.col("winner")
@@ -104,6 +113,11 @@ def quarantined(decisions: DataFrame) -> DataFrame:
     return decisions.where(F.col("outcome").isin(*QUARANTINE_REASONS)).withColumnRenamed("outcome", "reason")
 
 
+def with_dropped_copy(decisions: DataFrame) -> DataFrame:
+    """Add ``dropped``: the transaction and claim id of a duplicate, and null for any other arrival."""
+    return decisions.withColumn("dropped", F.when(F.col("outcome") == "duplicate", F.struct(*OFFERED.names)))
+
+
 def with_incoming_key(arrivals: DataFrame) -> DataFrame:
     """The arrivals that have a transaction key, which is their ``contract_id`` and ``nse_id``."""
     keyed = arrivals.where(all_present(["contract_id", "claim_id"]))
@@ -116,12 +130,20 @@ def stored_keys(stored: DataFrame, label: str = DEFAULT_LABEL) -> DataFrame:
     return own.select(F.col("contract_source_system_id").alias("contract_id"), "nse_id")
 
 
-def first_new_arrivals(arrivals: DataFrame, stored: DataFrame, label: str = DEFAULT_LABEL) -> DataFrame:
+def first_new_arrivals(arrivals: DataFrame, stored: Stored, label: str = DEFAULT_LABEL) -> DataFrame:
     """The first arrival of each key that is not stored yet, with its number of ``copies``."""
     key = ["contract_id", "nse_id"]
     first = F.min(F.struct(*ARRIVAL_ORDER, "claim_id", "amount"))
     incoming = with_incoming_key(arrivals).groupBy(key).agg(first.alias("first"), F.count("*").alias("copies"))
-    incoming = materialize(incoming.withColumn("key_hash", F.xxhash64(*key)))
-    return absent_from(incoming, narrowed(stored_keys(stored, label), F.xxhash64(*key), incoming), key).select(
-        *key, "first.arrival_id", "first.batch_no", "first.claim_id", "first.amount", "copies"
-    )
+    if fits_a_broadcast(known := stored_keys(_rows_of(stored), label).withColumn("is_stored", F.lit(True))):
+        # An anti join would be moved ahead of the digest, and compute it a second time.
+        new = incoming.join(known, key, "left").where(F.isnull("is_stored"))
+    else:
+        as_stored = {"contract_source_system": F.lit(label), "contract_source_system_id": F.col("contract_id")}
+        incoming = materialize(incoming.withColumns(as_stored).select(*incoming.columns, key_hash().alias("key_hash")))
+        new = absent_from(incoming, stored_keys(stored_among(stored, incoming), label), key)
+    return new.select(*key, "first.arrival_id", "first.batch_no", "first.claim_id", "first.amount", "copies")
+
+
+def _rows_of(stored: Stored) -> DataFrame:
+    return stored.transactions() if isinstance(stored, Ledger) else stored

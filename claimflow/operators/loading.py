@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions.times import utc_month
-from claimflow.operators.conflicts import decide_arrivals, key_hash, quarantined
+from claimflow.operators.conflicts import decide_arrivals, quarantined, with_dropped_copy
 from claimflow.operators.history import merge_contracts
 from claimflow.operators.joins import absent_from, lookup_table
 from claimflow.operators.matching import as_named_by_claims, join_contracts
-from claimflow.operators.narrowing import narrowed
+from claimflow.operators.narrowing import BLOOM_KEYS, narrowed
 from claimflow.operators.transactions import DEFAULT_RULES, MappingRules
 from claimflow.schemas import CLAIM_CONTRACT, CLAIMS, CONTRACTS, LEDGER, TRANSACTION_KEY
-from claimflow.sources.batches import batch_checksums, row_hash, unfinished
+from claimflow.sources.batches import batch_checksums, hold_the_same_rows, row_count, row_hash, unfinished
 from claimflow.sources.folders import scratch_block
 from claimflow.sources.ledger import (
     ACTIVE,
@@ -24,11 +24,13 @@ from claimflow.sources.ledger import (
     QUARANTINE,
     Change,
     Ledger,
+    key_hash,
     year_of,
 )
 from claimflow.sources.parquet import materialize
 
 BACKFILL_BATCH = 0
+KEYS_PER_BUCKET = 4_000_000
 
 
 class IncompleteArchiveError(RuntimeError):
@@ -67,13 +69,13 @@ def stage_batches(
     A finished batch is known by its claims, whatever ids they got on landing, and is skipped as a whole.
     If its claims have changed, nothing is written and ``ChangedBatchError`` is raised. Returns None if no
     batch is new.
+
+    A load that is too large for a Bloom filter first gives the ledger a key index, which it then keeps.
     """
     new = _new_batches(ledger, _contents(arrivals, CLAIMS.names))
     if not new:
         return None
-    decisions = decide_arrivals(
-        arrivals.where(F.col("batch_no").isin(list(new))), contracts, ledger.transactions(), rules
-    )
+    decisions = decide_arrivals(arrivals.where(F.col("batch_no").isin(list(new))), contracts, ledger, rules)
     added = decisions.where(F.col("outcome") == "added").withColumn("arrived_batch_no", F.col("batch_no"))
     return _staged(ledger, decisions, added, new)
 
@@ -83,14 +85,20 @@ def _contents(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _new_batches(ledger: Ledger, contents: DataFrame) -> dict[int, str]:
-    return unfinished(batch_checksums(contents.distinct(), ["content"]), ledger.finished_batches, ledger.folder)
+    """The checksums of the batches to load, for which the ledger is made ready."""
+    new = unfinished(batch_checksums(contents.distinct(), ["content"]), ledger.finished_batches, ledger.folder)
+    if (arriving := sum(map(row_count, new.values()))) > BLOOM_KEYS:
+        # The number of buckets only ever doubles, so the index is seldom built anew.
+        needed = 1 << ((arriving + ledger.transactions().count()) // KEYS_PER_BUCKET).bit_length()
+        ledger.index_keys(max(needed, ledger.key_buckets))
+    return new
 
 
 def _staged(ledger: Ledger, decisions: DataFrame, added: DataFrame, batches: dict[int, str]) -> Change:
     change = Change(ledger)
     change.append(ACTIVE, added)
     change.append(QUARANTINE, quarantined(decisions))
-    change.append(OUTCOMES, decisions)
+    change.append(OUTCOMES, with_dropped_copy(decisions))
     change.finished_batches |= batches
     return change
 
@@ -134,7 +142,7 @@ def load_with_contracts(
             {"arrived_batch_no": batch_no, "batch_no": F.greatest(batch_no, "known_since")}
         )
         contracts = since.withColumnRenamed("contract_source_system", "source_system")
-        decisions = decide_arrivals(ready, contracts, ledger.transactions(), rules)
+        decisions = decide_arrivals(ready, contracts, ledger, rules)
         # The copies of an added row were loaded with it, but may have been delivered earlier.
         keys = [*TRANSACTION_KEY, "batch_no"]
         origins = decisions.select(*keys, "arrival_id").join(
@@ -184,21 +192,10 @@ def archive_before(ledger: Ledger, cutoff: date | str) -> None:
     leaving = ledger.read(ACTIVE, touched).where(is_old)
     if leaving.isEmpty():
         return
-    change = Change(ledger)
-    if not _hold_the_same_rows(change.append(ARCHIVE, leaving), leaving):
+    change = Change(ledger, same_rows=True)
+    if not hold_the_same_rows(change.append(ARCHIVE, leaving), leaving):
         raise IncompleteArchiveError(f"the archive in {ledger.folder} differs from the rows it should hold")
     change.withdraw(ACTIVE, touched)
     if cut_through := [part for part in touched if years[part] == cutoff.year]:
         change.append(ACTIVE, ledger.read(ACTIVE, cut_through).where(~is_old))
     change.commit()
-
-
-def _hold_the_same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Compare the number of rows and a checksum that ignores their order, without a shuffle of rows."""
-
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        digest = F.xxhash64(*LEDGER.names).cast("decimal(20,0)")
-        return rows.select(F.lit(sign).alias("rows"), (digest * sign).alias("checksum"))
-
-    difference = signed(left, 1).union(signed(right, -1)).agg(F.sum("rows"), F.sum("checksum")).first()
-    return not any(difference)

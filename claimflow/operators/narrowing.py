@@ -5,9 +5,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.operators.joins import lookup_table
 from claimflow.sources.sizes import fits_a_broadcast
 
-# The filter never exceeds 32 MiB. Beyond about 30 million keys it lets more and more other rows pass.
+# The filter never exceeds 32 MiB. Beyond this many keys it lets more and more other rows pass.
+BLOOM_KEYS = 30_000_000
 _MAX_WORDS = 1 << 22
 _KEYS_PER_WORD = 2
 _BITS_PER_KEY = 5
@@ -40,3 +42,13 @@ def narrowed(large: DataFrame, key_hash: Column, hashes: DataFrame) -> DataFrame
     bloom = large.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
     wanted = bloom_bits(F.xxhash64(key_hash))
     return large.where(F.get(bloom, F.pmod(key_hash, F.lit(size)).cast("int")).bitwiseAND(wanted) == wanted)
+
+
+def narrowed_in_buckets(bucketed: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The rows of a table that is bucketed by ``key_hash`` whose hash is in the stored table ``hashes``.
+
+    However many the hashes are, they travel to the buckets, whose rows are neither shuffled nor sorted.
+    """
+    hashes = hashes.select("key_hash")
+    wanted = hashes if fits_a_broadcast(hashes) else lookup_table(hashes, ["key_hash"]).hint("shuffle_hash")
+    return bucketed.join(wanted, "key_hash", "left_semi").drop("key_hash")

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.times import run_clock
-from claimflow.operators.conflicts import key_hash, payload
+from claimflow.operators.conflicts import payload
 from claimflow.operators.joins import lookup_table, spread_join, with_flag
 from claimflow.operators.narrowing import narrowed
 from claimflow.schemas import ARRIVAL_ORDER, LEDGER
 from claimflow.schemas import TRANSACTION_KEY_BY_DIGEST as KEY
 from claimflow.sources.batches import ChangedBatchError
-from claimflow.sources.ledger import ACTIVE, CLOSED, QUARANTINE, Change, Ledger
+from claimflow.sources.ledger import ACTIVE, CLOSED, QUARANTINE, Change, Ledger, key_hash
 from claimflow.sources.parquet import materialize
 
 STILL_OPEN = ("pending", "no_key")

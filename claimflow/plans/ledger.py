@@ -7,35 +7,47 @@ ledger, name ``out_dir`` as the first of its data folders.
 
 from collections.abc import Callable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.functions.money import total
-from claimflow.operators import conflicts, ledger_reports, loading, release, upkeep
+from claimflow.operators import conflicts, dead_letters, ledger_reports, loading, packing, release, upkeep, withdrawal
 from claimflow.operators.published_lines import intact_transactions, read_published
+from claimflow.operators.seals import SealTable
 from claimflow.operators.transactions import DEFAULT_RULES, MappingRules
 from claimflow.schemas import LEDGER
-from claimflow.sources.folders import output_folder
+from claimflow.sources.folders import output_folder, unique_name
 from claimflow.sources.ledger import ACTIVE, OUTCOMES, QUARANTINE, Ledger
 from claimflow.sources.parquet import replace_batches, write_table, write_version
-from claimflow.sources.tables import Folders, read_ledger, read_table, read_tables
+from claimflow.sources.tables import Folders, read_table, read_tables, stored_ledger
 
 ARCHIVE_CUTOFF = date(2023, 1, 1)
 NEXT_ARCHIVE_CUTOFF = date(2024, 1, 1)
 
 
 def incremental_load(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, rules: MappingRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    rules: MappingRules = DEFAULT_RULES,
+    key_buckets: int | None = None,
+    set_aside_changed: bool = False,
 ) -> DataFrame:
     """Append the new transactions of the delivered batches to the ledger, and return all of it.
 
     Copies of stored rows are dropped, conflicting and keyless rows go to the ledger's quarantine,
     earlier batches stay untouched, and loading a batch again changes nothing. A finished batch that comes
-    again with other claims stops the job.
+    again with other claims stops the job, or with ``set_aside_changed`` goes to the ledger's dead letters.
+
+    ``key_buckets`` gives the ledger a bucketed key index at once, and not only when a very large load needs it.
     """
     ledger = _open_ledger(spark, data_dir, out_dir)
-    loading.load_batches(ledger, *read_tables(spark, data_dir, "claim_batches", "contracts"), rules)
+    if key_buckets is not None:
+        ledger.index_keys(key_buckets)
+    load = dead_letters.load_or_set_aside if set_aside_changed else loading.load_batches
+    load(ledger, *read_tables(spark, data_dir, "claim_batches", "contracts"), rules)
     return ledger.transactions()
 
 
@@ -102,37 +114,90 @@ def release_quarantine(
     return release.release(ledger, read_table(spark, data_dir, "quarantine_decisions"), batch_no)
 
 
+def withdraw_batch(
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    batch_no: int | None = None,
+    load_first: bool = True,
+) -> DataFrame:
+    """Take a wrongly loaded batch back out of the ledger, and decide the later ones as if it had never come.
+
+    ``batch_no`` is by default the second that was loaded, or the only one. Without ``load_first``, no input is
+    read, and the withdrawal runs from the stored ledger alone. Returns the rows that were removed and added.
+    """
+    ledger = _open_ledger(spark, data_dir, out_dir)
+    if load_first:
+        loading.load_batches(ledger, *read_tables(spark, data_dir, "claim_batches", "contracts"))
+    if batch_no is None and not ledger.finished_batches:
+        return withdrawal.differences(ledger, ledger)
+    return withdrawal.withdraw(ledger, sorted(ledger.finished_batches)[:2][-1] if batch_no is None else batch_no)
+
+
+def verify_sealed_batches(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, verify_only: bool = False
+) -> DataFrame:
+    """Seal the ledger's new batches in ``out_dir/seals``, and tell which batches each kind of upkeep leaves intact.
+
+    Archiving, repair and compaction each store a version of their own below ``out_dir/versions``, and only the seals
+    are held against it. With ``verify_only``, nothing is written, and the ledger of the data folders is verified.
+    """
+    folder = output_folder(spark, out_dir)
+    seals, versions = SealTable(spark, f"{folder}/seals"), {"current": data_dir}
+    if not verify_only:
+        seals.seal_new_batches(read_table(spark, data_dir, "ledger"))
+        jobs = {"archived": archive_transactions, "repaired": repair_missing_digests, "compacted": compact_ledger}
+        run = unique_name()
+        versions = {name: f"{folder}/versions/{run}/{name}" for name in jobs}
+        for name, job in jobs.items():
+            job(spark, data_dir, versions[name])
+    findings = [
+        seals.verify(read_table(spark, place, "ledger")).select(F.lit(name).alias("ledger_version"), "*")
+        for name, place in versions.items()
+    ]
+    return reduce(DataFrame.union, findings)
+
+
 def maintain_ledger(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None, cutoff: date = NEXT_ARCHIVE_CUTOFF
 ) -> DataFrame:
     """Load, repair, compact, archive and report on one stored ledger, then load the newest batch.
 
     Each step is also a job of its own. The report goes to ``out_dir/monthly_totals``. Returns both layers.
+    Only an exact repeat is skipped: the same cutoff and newest batch, on the ledger as that cycle left it.
     """
     folder = output_folder(spark, out_dir)
     arrivals, contracts = read_tables(spark, data_dir, "claim_batches", "contracts")
-    is_newest = F.col("batch_no") == loading.next_batch_number(arrivals) - 1
+    newest = loading.next_batch_number(arrivals) - 1
     ledger = _open_ledger(spark, data_dir, folder)
-    unloaded = set(loading.batch_numbers(arrivals)) - set(ledger.finished_batches)
-    # A completed cycle is not run again, which would archive rows of the newest batch.
-    is_done = bool(ledger.finished_batches) and not unloaded
-    loading.load_batches(ledger, arrivals.where(~is_newest), contracts)
-    if not is_done:
+    loading.load_batches(ledger, arrivals.where(F.col("batch_no") != newest), contracts)
+    cycle = {"cutoff": str(cutoff), "newest_batch": newest}
+    if ledger.notes.get("upkeep") != cycle | {"last_version": ledger.version}:
         repair_missing_digests(spark, data_dir, folder)
         compact_ledger(spark, data_dir, folder)
+        archive_transactions(spark, data_dir, folder, cutoff)
         ledger = Ledger(spark, ledger.folder)
-        loading.archive_before(ledger, cutoff)
         write_table(ledger_reports.monthly_totals(ledger.transactions()), f"{folder}/monthly_totals")
-    loading.load_batches(ledger, arrivals.where(is_newest), contracts)
+        # The note comes before the last load, so that no failure after that load makes a repeat archive its rows.
+        ledger.note("upkeep", cycle | {"last_version": ledger.version + 1 + (newest not in ledger.finished_batches)})
+    loading.load_batches(ledger, arrivals.where(F.col("batch_no") == newest), contracts)
     return ledger.by_layer().drop("archive_year")
 
 
 def archive_transactions(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, cutoff: date = ARCHIVE_CUTOFF
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    cutoff: date = ARCHIVE_CUTOFF,
+    small_part_bytes: int = packing.SMALL_PART_BYTES,
 ) -> DataFrame:
-    """Move the transactions dated before ``cutoff`` to the archive, and return both layers."""
+    """Move the transactions dated before ``cutoff`` to the archive, and return both layers.
+
+    The parts below ``small_part_bytes`` that loads have left are then packed into few files.
+    """
     ledger = _open_ledger(spark, data_dir, out_dir)
     loading.archive_before(ledger, cutoff)
+    packing.pack_small_parts(ledger, small_part_bytes)
     return ledger.by_layer()
 
 
@@ -163,8 +228,12 @@ def backfill_ledger(spark: SparkSession, data_dir: Folders, out_dir: str | None
 
 
 def dedupe_against_ledger(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Keep the first arrival of each incoming transaction key that the ledger does not have."""
-    return conflicts.first_new_arrivals(*read_tables(spark, data_dir, "claim_batches", "ledger"))
+    """Keep the first arrival of each incoming transaction key that the ledger does not have.
+
+    If the data folders hold a stored ledger with a key index, a batch of any size meets it bucket by bucket.
+    """
+    stored = stored_ledger(spark, data_dir) or read_table(spark, data_dir, "ledger")
+    return conflicts.first_new_arrivals(read_table(spark, data_dir, "claim_batches"), stored)
 
 
 def quarantine_conflicts(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
@@ -173,7 +242,8 @@ def quarantine_conflicts(spark: SparkSession, data_dir: Folders, out_dir: str |
     Each examined batch replaces its earlier list, also if nothing in it is refused any more.
     """
     arrivals, contracts = read_tables(spark, data_dir, "claim_batches", "contracts")
-    decisions = conflicts.decide_arrivals(arrivals, contracts, read_ledger(spark, data_dir, out_dir))
+    stored = stored_ledger(spark, data_dir, out_dir) or read_table(spark, data_dir, "ledger")
+    decisions = conflicts.decide_arrivals(arrivals, contracts, stored)
     refused = conflicts.quarantined(decisions).select(QUARANTINE.schema.names)
     folder = f"{output_folder(spark, out_dir)}/quarantine"
     return replace_batches(refused, folder, loading.batch_numbers(arrivals)).select(

@@ -1,7 +1,8 @@
 """What the jobs return, restated as plain DuckDB SQL over the input tables.
 
 The statements are written for clarity, not for scale, and the tests compare every job with its own.
-``{name}`` inside a statement stands for the common table expressions in ``shared/name.sql``.
+``{name}`` inside a statement stands for the common table expressions in ``shared/name.sql``, or for the
+whole statement of the job with that name.
 """
 
 import re
@@ -17,7 +18,10 @@ def statement_names() -> list[str]:
 
 
 def statement(job: str) -> str:
-    return re.sub(r"\{([a-z_]+)\}", lambda shared: statement(f"shared/{shared[1]}").strip(), _text(job))
+    def included(name: re.Match) -> str:
+        return statement(name[1] if name[1] in statement_names() else f"shared/{name[1]}").strip()
+
+    return re.sub(r"\{([a-z_]+)\}", included, _text(job))
 
 
 def is_complete(job: str) -> bool:

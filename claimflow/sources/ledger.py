@@ -6,16 +6,30 @@ stop at any point, and the next one starts from the last record. There is one wr
 change that was overtaken by another fails to commit.
 """
 
+import copy
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimflow.schemas import CLAIMS, CONTRACTS, INT, LEDGER, LONG, TEXT, TIME, table
+from claimflow.schemas import (
+    CLAIM_BATCHES,
+    CLAIMS,
+    CONTRACTS,
+    INT,
+    LEDGER,
+    LONG,
+    TEXT,
+    TIME,
+    TRANSACTION_KEY_BY_DIGEST,
+    TRANSACTIONS,
+    table,
+)
+from claimflow.sources.bucketed import read_bucketed, write_bucketed
 from claimflow.sources.folders import create_text, list_names, read_text
 from claimflow.sources.parquet import read_parts
 
@@ -33,14 +47,26 @@ class Layer:
 
 # A row that a load or a release added remembers its arrival, and the batch in which that was delivered.
 STORED = table(LEDGER, arrival_id=LONG, arrived_batch_no=INT)
+OFFERED = table(TRANSACTIONS, claim_id=TEXT)
 
 ACTIVE = Layer("active", STORED, yearly=True)
 ARCHIVE = Layer("archive", STORED, yearly=True)
 QUARANTINE = Layer("quarantine", table(LEDGER, arrival_id=LONG, claim_id=TEXT, reason=TEXT))
 CLOSED = Layer("closed", table(QUARANTINE.schema, decision_id=LONG, decision=TEXT, decided_at=TIME, outcome=TEXT))
-OUTCOMES = Layer("outcomes", table(arrival_id=LONG, batch_no=INT, outcome=TEXT))
+# A duplicate is kept as ``dropped``, since it takes the place of the row it copies if that is withdrawn.
+OUTCOMES = Layer("outcomes", table(arrival_id=LONG, batch_no=INT, outcome=TEXT, dropped=OFFERED))
 KNOWN_CONTRACTS = Layer("contracts", CONTRACTS)
 PARKED = Layer("parked", table(table(arrival_id=LONG, batch_no=INT), CLAIMS))
+REFUSED = Layer("refused", table(CLAIM_BATCHES, reason=TEXT))
+# The key index: the key and payload of every transaction that has a key, bucketed by the key's hash.
+KEYS = Layer("keys", table([field for field in TRANSACTIONS if field.name != "system_timestamp"], key_hash=LONG))
+
+TRANSACTION_LAYERS = (ACTIVE, ARCHIVE)
+LAYERS = (*TRANSACTION_LAYERS, QUARANTINE, CLOSED, OUTCOMES, KNOWN_CONTRACTS, PARKED, REFUSED, KEYS)
+
+
+def key_hash() -> Column:
+    return F.xxhash64(*TRANSACTION_KEY_BY_DIGEST)
 
 
 def year_of(part: str) -> int | None:
@@ -50,12 +76,12 @@ def year_of(part: str) -> int | None:
 
 
 class Ledger:
-    """The ledger below ``folder``, as of its last journal record. Its ``version`` is 0 if there is none."""
+    """The ledger below ``folder``, as of a ``version`` or else the last. That is 0 if there is no ledger yet."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
         self.spark = spark
         self.folder = folder
-        records = list_names(spark, f"{folder}/journal")
+        records = list_names(spark, f"{folder}/journal") if version is None else [_record_name(version)]
         record = json.loads(read_text(spark, f"{folder}/journal/{records[-1]}")) if records else {}
         if record and record.get("format") != _FORMAT:
             raise ValueError(f"the ledger in {folder} has a layout that this version cannot read")
@@ -63,6 +89,18 @@ class Ledger:
         self.parts: dict[str, list[str]] = record.get("parts", {})
         # The checksum of what each finished batch delivered.
         self.finished_batches: dict[int, str] = dict(record.get("finished_batches", []))
+        # What else the jobs have to remember along with a version.
+        self.notes: dict = record.get("notes", {})
+
+    @property
+    def key_buckets(self) -> int:
+        """The number of buckets in the key index; 0 if the ledger keeps none."""
+        return self.notes.get("key_buckets", 0)
+
+    @property
+    def withdrawals(self) -> dict[int, int]:
+        """The batches that were taken back, each with the first version that lacks it."""
+        return dict(self.notes.get("withdrawals", []))
 
     @classmethod
     def open(cls, folder: str, opening_rows: DataFrame) -> "Ledger":
@@ -77,17 +115,44 @@ class Ledger:
     def read(self, layer: Layer, parts: list[str] | None = None) -> DataFrame:
         """The rows of a layer, or of some of its parts."""
         parts = self.parts.get(layer.name, []) if parts is None else parts
-        return read_parts(self.spark, f"{self.folder}/{layer.name}", parts, layer.schema)
+        folder = f"{self.folder}/{layer.name}"
+        if layer is KEYS:
+            return read_bucketed(self.spark, folder, parts, layer.schema, "key_hash", self.key_buckets)
+        return read_parts(self.spark, folder, parts, layer.schema)
+
+    def parts_with(self, layer: Layer, condition: Column) -> list[str]:
+        """The parts of a layer in which any row meets a condition."""
+        part = F.regexp_extract(F.input_file_name(), r".*/(part=.*)/[^/]*$", 1)
+        return sorted(name for (name,) in self.read(layer).where(condition).select(part).distinct().collect())
+
+    def index_keys(self, buckets: int) -> None:
+        """Keep a key index with that many buckets from now on, or none for 0. Every later change updates it."""
+        if buckets != self.key_buckets:
+            self.note("key_buckets", buckets)
+
+    def note(self, name: str, value: object) -> None:
+        """Commit a version that differs in one of its notes."""
+        change = Change(self)
+        change.notes[name] = value
+        change.commit()
 
     def with_layers(self) -> DataFrame:
         """Every stored transaction with its origin and the name of its ``layer``."""
-        active, archive = (self.read(it).withColumn("layer", F.lit(it.name)) for it in (ACTIVE, ARCHIVE))
+        active, archive = (self.read(it).withColumn("layer", F.lit(it.name)) for it in TRANSACTION_LAYERS)
         return active.union(archive)
 
     def transactions(self) -> DataFrame:
         """Every stored transaction, active or archived."""
         return self.with_layers().select(LEDGER.names)
 
+    def transactions_beyond(self, other: "Ledger") -> DataFrame:
+        """The transactions in the parts that another version does not have."""
+        active, archive = (
+            self.read(layer, sorted(set(self.parts.get(layer.name, [])) - set(other.parts.get(layer.name, []))))
+            for layer in TRANSACTION_LAYERS
+        )
+        return active.union(archive).select(LEDGER.names)
+
     def by_layer(self) -> DataFrame:
         """Every stored transaction with its ``layer`` and, if archived, its ``archive_year``."""
         archive_year = F.when(F.col("layer") == ARCHIVE.name, F.year("business_date"))
@@ -106,29 +171,36 @@ class Ledger:
 
 
 class Change:
-    """Writes to a ledger that take effect together, at :meth:`commit`."""
+    """Writes to a ledger that take effect together, at :meth:`commit`.
 
-    def __init__(self, ledger: Ledger):
-        self._ledger = ledger
-        self._version = ledger.version + 1
-        self._parts = {name: list(parts) for name, parts in ledger.parts.items()}
-        self.finished_batches = dict(ledger.finished_batches)
+    With ``same_rows``, the caller vouches that transactions only move between parts, so the key index stays valid.
+    """
+
+    def __init__(self, ledger: Ledger, same_rows: bool = False):
+        self._ledger, self._same_rows = ledger, same_rows
+        # The ledger as it will be.
+        self._next = copy.copy(ledger)
+        self._next.version = ledger.version + 1
+        self._next.parts = self._parts = {name: list(parts) for name, parts in ledger.parts.items()}
+        self._next.finished_batches = self.finished_batches = dict(ledger.finished_batches)
+        self._next.notes = self.notes = dict(ledger.notes)
 
     def append(self, layer: Layer, rows: DataFrame) -> DataFrame:
         """Add rows to a layer and return them as read back. Rows without an origin get none."""
-        part = f"part=v{self._version:06d}-{uuid4().hex[:12]}"
-        folder = f"{self._ledger.folder}/{layer.name}/{part}"
+        part = f"part=v{self._next.version:06d}-{uuid4().hex[:12]}"
+        folder, written = f"{self._ledger.folder}/{layer.name}/{part}", [part]
         if layer.yearly:
             origin = {f.name: F.lit(None).cast(f.dataType) for f in STORED[len(LEDGER) :] if f.name not in rows.columns}
             dated = rows.withColumns(origin).select(*STORED.names, F.year("business_date").alias("business_year"))
             # Rebalancing gives each year files of a useful size, and not one file per task.
             dated.hint("rebalance", "business_year").write.partitionBy("business_year").parquet(folder)
             written = [f"{part}/{year}" for year in list_names(self._ledger.spark, folder)]
+        elif layer is KEYS:
+            write_bucketed(rows.select(layer.schema.names), folder, "key_hash", self._next.key_buckets)
         else:
             rows.select(layer.schema.names).write.parquet(folder)
-            written = [part]
         self._parts.setdefault(layer.name, []).extend(written)
-        return self._ledger.read(layer, written)
+        return self._next.read(layer, written)
 
     def withdraw(self, layer: Layer, parts: Iterable[str]) -> None:
         """Take parts out of a layer. Their files stay on disk."""
@@ -140,14 +212,40 @@ class Change:
         self._parts[layer.name] = []
         return self.append(layer, rows)
 
+    def rewrite(self, layer: Layer, condition: Column, edit: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the committed parts in which any row meets a condition by what ``edit`` makes of their rows."""
+        if parts := self._ledger.parts_with(layer, condition):
+            self.append(layer, edit(self._ledger.read(layer, parts)))
+            self.withdraw(layer, parts)
+
     def commit(self) -> None:
-        ledger = self._ledger
+        self._update_key_index()
+        ledger, version = self._ledger, self._next.version
         record = {
             "format": _FORMAT,
-            "version": self._version,
+            "version": version,
             "parts": self._parts,
             "finished_batches": sorted(self.finished_batches.items()),
+            "notes": self.notes,
         }
-        create_text(ledger.spark, f"{ledger.folder}/journal/{self._version:09d}.json", json.dumps(record))
-        ledger.version, ledger.parts = self._version, self._parts
-        ledger.finished_batches = self.finished_batches
+        create_text(ledger.spark, f"{ledger.folder}/journal/{_record_name(version)}", json.dumps(record))
+        ledger.version, ledger.parts = version, self._parts
+        ledger.finished_batches, ledger.notes = self.finished_batches, self.notes
+
+    def _update_key_index(self) -> None:
+        """Index the new transactions; all of them if any have gone or the number of buckets has changed."""
+        old, new = self._ledger, self._next
+        before, after = ({part for it in TRANSACTION_LAYERS for part in v.parts.get(it.name, [])} for v in (old, new))
+        if old.key_buckets == new.key_buckets and (self._same_rows or before == after):
+            return
+        only_grew = old.key_buckets == new.key_buckets and before <= after
+        if not only_grew:
+            self._parts.pop(KEYS.name, None)
+        if new.key_buckets:
+            rows = new.transactions_beyond(old) if only_grew else new.transactions()
+            keyed = rows.where(F.col("nse_id") != "").withColumn("key_hash", key_hash())
+            self.append(KEYS, keyed.select(KEYS.schema.names).distinct())
+
+
+def _record_name(version: int) -> str:
+    return f"{version:09d}.json"

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimflow.functions.money import total
+from claimflow.operators.dead_letters import load_or_set_aside
 from claimflow.operators.feeds import CLAIM_FEED, split_lines, type_lines
 from claimflow.operators.joins import sample_of
-from claimflow.operators.loading import load_batches
 from claimflow.operators.matching import matched_claims
 from claimflow.operators.transactions import DEFAULT_RULES, MappingRules, to_transactions
 from claimflow.schemas import CLAIMS, INPUT_TABLES, INT, LONG, MONEY_TOTAL, TEXT, TRANSACTIONS, table
 from claimflow.sources.folders import make_folder
-from claimflow.sources.ledger import OUTCOMES, Ledger
+from claimflow.sources.ledger import OUTCOMES, REFUSED, Ledger
 from claimflow.sources.parquet import cached, read_parquet
 from claimflow.streaming.storage import EpochTable, MergedTable
 from claimflow.streaming.stream import Stream
@@ -52,7 +52,8 @@ class TransactionStream(Stream):
 class LedgerStream(Stream):
     """Loads arriving batches onto a ledger. Batches must land whole and in rising order.
 
-    The ledger's journal makes a repeated micro-batch harmless. The result is each arrival's outcome.
+    The ledger's journal makes a repeated micro-batch harmless. Other rows under a finished number go to the
+    ledger's dead letters, and the stream goes on. The result is each arrival's outcome, or why its batch was refused.
     """
 
     def __init__(self, folder: str, ledger: Ledger, contracts: DataFrame, rules: MappingRules = DEFAULT_RULES):
@@ -62,13 +63,14 @@ class LedgerStream(Stream):
         self._rules = rules
 
     def read(self) -> DataFrame:
-        return Ledger(self.spark, self._ledger_folder).read(OUTCOMES)
+        ledger, arrival = Ledger(self.spark, self._ledger_folder), ["arrival_id", "batch_no"]
+        return ledger.read(OUTCOMES).select(*arrival, "outcome").union(ledger.read(REFUSED).select(*arrival, "reason"))
 
     def _sink(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.writeStream.foreachBatch(self._load)
 
     def _load(self, arrivals: DataFrame, epoch: int) -> None:
-        load_batches(Ledger(self.spark, self._ledger_folder), arrivals, self._contracts, self._rules)
+        load_or_set_aside(Ledger(self.spark, self._ledger_folder), arrivals, self._contracts, self._rules)
 
 
 class ClaimFeedStream(Stream):

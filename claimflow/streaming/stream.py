@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimflow.schemas import INPUT_TABLES
-from claimflow.sources.folders import list_names, make_folder, publish_folder
+from claimflow.sources.folders import create_text, list_names, make_folder, publish_folder, read_text, unique_name
 from claimflow.sources.parquet import materialize, write_table
 
 
@@ -44,11 +44,29 @@ class Stream(ABC):
         return self._sink(*streams).option("checkpointLocation", f"{self.folder}/progress")
 
     def catch_up(self, landing_dir: str) -> None:
-        """Process the files that have landed since the last run, then stop. Raises if rows came too late."""
+        """Process the files that have landed since the last run, then stop.
+
+        Raises if rows came too late, in this run or in any earlier one, until :meth:`accept_lost_rows` is called.
+        """
         query = self.writer(landing_dir).trigger(availableNow=True).start()
         query.awaitTermination()
         if dropped := late_rows(query):
-            raise LateRowsError(f"the result in {self.folder} lacks rows that landed too late ({dropped} dropped)")
+            self._note_lost_rows(dropped)
+        if lost := self.lost_rows():
+            raise LateRowsError(f"the result in {self.folder} lacks rows that landed too late ({lost} dropped)")
+
+    def lost_rows(self) -> int:
+        """How many late rows :meth:`catch_up` has had to drop that nobody has accepted yet."""
+        notes = f"{self.folder}/lost_rows"
+        return sum(int(read_text(self.spark, f"{notes}/{name}")) for name in list_names(self.spark, notes))
+
+    def accept_lost_rows(self) -> None:
+        """Declare the result good enough without the rows lost so far. Their record stays."""
+        if lost := self.lost_rows():
+            self._note_lost_rows(-lost)
+
+    def _note_lost_rows(self, change: int) -> None:
+        create_text(self.spark, f"{self.folder}/lost_rows/{unique_name()}", str(change))
 
     def _landing_files(self, folder: str, name: str) -> DataFrame:
         make_folder(self.spark, folder)

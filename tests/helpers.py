@@ -93,6 +93,12 @@ def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def land(folder: Path, name: str, rows: list[dict]) -> None:
+    """Add a file to a stream's landing folder."""
+    (folder / name).mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), folder / name / f"{len(list((folder / name).iterdir()))}.parquet")
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with times in UTC, in an order that depends only on their values."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

@@ -75,6 +75,20 @@ def test_ledger_rows_without_an_arriving_key_are_never_shuffled(spark, data_root
     assert {row.key_hash for row in wanted.collect()} <= found and len(found) < stored.count() / 500
 
 
+@pytest.mark.parametrize(
+    ("job", "most"), [(steps.append_batch, 7), (ledger.dedupe_against_ledger, 3), (ledger.incremental_load, 25)]
+)
+def test_a_recurring_job_keeps_to_its_number_of_spark_jobs(spark, data, job, most):
+    context = spark.sparkContext
+    read_tables(spark, data, "claims", "claim_batches", "contracts", "ledger")
+    context.setLocalProperty("spark.jobGroup.id", job.__name__)
+    try:
+        job(spark, data).write.format("noop").mode("overwrite").save()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(job.__name__)) <= most
+
+
 def test_an_aggregate_is_not_joined_before_it_is_reduced(spark, data, explain):
     steps_taken = operators(explain(audits.orphaned_transactions(spark, data)))
     assert steps_taken[: steps_taken.index("Exchange")].count("HashAggregate") == 1

@@ -137,6 +137,18 @@ def test_each_step_of_the_upkeep_sees_the_one_before(spark, inputs, out):
     assert values(Ledger(spark, f"{out}/ledger").by_layer(), "conformed_value", "batch_no", "layer") == expected
 
 
+def test_upkeep_does_all_its_steps_after_a_plain_load_and_again_for_a_later_cutoff(spark, inputs, out):
+    old = {"business_date": date(2020, 1, 1)}
+    opening = [transaction("copied", 1, **old)] * 2 + [transaction(None, 7, source_system_id=7)]
+    data = inputs(ledger=opening, claim_batches=arrivals({3: [claim("CL_3", 3)], 4: [claim("CL_4", 4)]}))
+    ledger.incremental_load(spark, data, out)
+
+    maintained = ledger.maintain_ledger(spark, data, out).where("nse_id IS NOT NULL")
+    assert values(maintained, "conformed_value", "layer") == [(1, "archive"), *[(it, "active") for it in (3, 4, 7)]]
+    assert values(spark.read.parquet(f"{out}/monthly_totals").where("depth = 0"), "total_value") == [15]
+    assert values(ledger.maintain_ledger(spark, data, out, date(2025, 1, 1)), "layer") == ["archive"] * 4
+
+
 def test_decisions_release_rows_once(spark, inputs, out):
     def decide(*decisions: tuple[int, str]) -> list[dict]:
         return [

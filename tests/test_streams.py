@@ -4,7 +4,6 @@ import json
 from datetime import timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,11 +20,11 @@ from claimflow.streaming.versions import DistinctClaimStream, LatestClaimStream
 from tests.awkward_tables import RECEIPTS, awkward_tables
 from tests.helpers import (
     arrivals,
-    arrow_table,
     assert_same_rows,
     claim,
     contract,
     frame,
+    land,
     run_sql,
     utc,
     values,
@@ -41,11 +40,6 @@ def data(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("data"), **TABLES)
 
 
-def land(folder: Path, name: str, rows: list[dict]) -> None:
-    (folder / name).mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / name / f"{len(list((folder / name).iterdir()))}.parquet")
-
-
 def batches(*numbers: int) -> list[dict]:
     return [row for row in TABLES["claim_batches"] if row["batch_no"] in numbers]
 
@@ -190,8 +184,11 @@ def test_a_contract_that_becomes_busy_gets_more_salts_and_late_rows_are_reported
     assert values(stream.read(), "change_id") == [5] * 30 + [9] * 60
 
     land(tmp_path / "landing", "claim_batches", day(1, 1))
-    with pytest.raises(LateRowsError):
-        stream.catch_up(str(tmp_path / "landing"))
+    for _ in range(2):
+        with pytest.raises(LateRowsError, match="1 dropped"):
+            stream.catch_up(str(tmp_path / "landing"))
+    stream.accept_lost_rows()
+    stream.catch_up(str(tmp_path / "landing"))
 
 
 def test_merged_table_reads_alike_across_snapshots_and_repeats(spark, tmp_path):
