@@ -1,30 +1,33 @@
 """Transaction keys from an outside service, for sources whose keys cannot be computed locally.
 
 A service is a function from a table of distinct ``lookup_text`` values to one reply for each. Use
-:func:`live_service` to call a real one and :func:`recorded_service` to replay a log of calls.
+:func:`live_service` to call a real one and :func:`recorded_service` to replay a log of calls. A caller
+that counts and repeats calls itself adds the column ``call_no``, and then gets exactly one call per text.
 """
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
+from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimflow.functions.claim_ids import id_stem
 from claimflow.functions.json_text import json_field, json_string, with_json_fields
 from claimflow.functions.missing import is_missing
 from claimflow.functions.times import utc_hour
-from claimflow.operators.joins import spread_join
+from claimflow.operators.joins import absent_from, spread_join
 from claimflow.operators.matching import matched_claims
-from claimflow.sources.parquet import materialize, write_table
+from claimflow.operators.service_calls import REPLIES, Caller, CallPolicy, Fetch
+from claimflow.schemas import INT, TEXT, table
+from claimflow.sources.folders import exists
+from claimflow.sources.parquet import materialize, no_rows, read_parquet, write_table
 
 Service = Callable[[DataFrame], DataFrame]
-Fetch = Callable[[str], tuple[int | None, str | None]]
 
 DIGEST_FIELD = "Digest"
 _FIRST_ERROR_STATUS = 400
-_REPLY_SCHEMA = "lookup_text string, replied boolean, http_status int, reply_body string, error string"
+_ANSWERS = table(lookup_text=TEXT, nse_id=TEXT, outcome=TEXT, http_status=INT, error=TEXT)
 
 
 def recorded_service(replies: DataFrame) -> Service:
@@ -32,9 +35,23 @@ def recorded_service(replies: DataFrame) -> Service:
     latest = replies.groupBy("lookup_text").agg(
         F.max(F.struct("requested_at", "request_id", "http_status", "reply_body")).alias("reply")
     )
+    return _answering_from(latest, ["lookup_text"])
 
+
+def replayed_service(replies: DataFrame, highest_call_no: int) -> Service:
+    """A service that answers a text's nth call with its nth recorded reply, and fails when there is none.
+
+    Knowing the ``highest_call_no`` that can come, each task drops the later replies of a text before the shuffle.
+    """
+    call_no = F.row_number().over(Window.partitionBy("lookup_text").orderBy("requested_at", "request_id"))
+    reply = F.struct("http_status", "reply_body")
+    numbered = replies.select("lookup_text", call_no.alias("call_no"), reply.alias("reply"))
+    return _answering_from(materialize(numbered.where(F.col("call_no") <= highest_call_no)), ["lookup_text", "call_no"])
+
+
+def _answering_from(replies: DataFrame, keys: list[str]) -> Service:
     def ask(texts: DataFrame) -> DataFrame:
-        return texts.join(latest, "lookup_text", "left").select(
+        return texts.join(replies, keys, "left").select(
             "lookup_text",
             F.isnotnull("reply").alias("replied"),
             "reply.http_status",
@@ -45,32 +62,20 @@ def recorded_service(replies: DataFrame) -> Service:
     return ask
 
 
-def live_service(fetch: Fetch, tasks: int = 8, calls_per_task: int = 8) -> Service:
+def live_service(fetch: Fetch, tasks: int = 8, calls_per_task: int = 8, policy: CallPolicy = CallPolicy()) -> Service:
     """A service that runs ``fetch(text) -> (http_status, body)`` on the executors.
 
-    At most ``tasks`` times ``calls_per_task`` calls are open at a time. ``fetch`` should have a
-    timeout; whatever it raises is recorded as that text's error, and the job goes on.
+    At most ``tasks`` times ``calls_per_task`` calls are open at a time. The ``policy`` sets their pace, and how
+    often one is repeated that raised, timed out, was throttled or met a server error. ``fetch`` should have a
+    timeout; what it raises last is recorded as that text's error, and the job goes on.
     """
 
-    def call(text: str) -> dict:
-        try:
-            status, body = fetch(text)
-            error = None
-        except Exception as failure:
-            status, body, error = None, None, f"{type(failure).__name__}: {failure}"
-        return {"lookup_text": text, "replied": True, "http_status": status, "reply_body": body, "error": error}
-
-    def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.string(), pa.bool_(), pa.int32(), pa.string(), pa.string()]
-        schema = pa.schema(zip(["lookup_text", "replied", "http_status", "reply_body", "error"], types))
-        with ThreadPoolExecutor(calls_per_task) as pool:
-            for batch in batches:
-                replies = pool.map(call, batch["lookup_text"].to_pylist())
-                yield pa.RecordBatch.from_pylist(list(replies), schema)
-
     def ask(texts: DataFrame) -> DataFrame:
+        own_policy = replace(policy, attempts=1) if "call_no" in texts.columns else policy
+        caller = Caller(fetch, own_policy, tasks, calls_per_task)
+        replies = texts.repartition(tasks, "lookup_text").mapInArrow(caller.replies, from_arrow_schema(REPLIES))
         # The replies are written down at once, so that no later step or retry repeats the calls.
-        return materialize(texts.repartition(tasks, "lookup_text").mapInArrow(call_all, _REPLY_SCHEMA))
+        return materialize(replies)
 
     return ask
 
@@ -107,11 +112,14 @@ def lookup_text() -> Column:
 def with_service_keys(asking: DataFrame, service: Service, folder: str) -> DataFrame:
     """Add ``nse_id`` and ``outcome`` to arrivals that have a ``lookup_text``.
 
-    Each distinct text is asked for once. All answers go to ``folder/answers``, and the failed
-    lookups, with their text, status and error, to ``folder/failed_lookups``.
+    Each distinct text is asked for once, and not at all if an earlier run got its key. The answers are kept in
+    ``folder/answers``, and this run's failed lookups, with text, status and error, in ``folder/failed_lookups``.
     """
-    asking = materialize(asking)
-    replies = read_replies(service(asking.select("lookup_text").dropna().distinct()))
+    spark, asking, kept = asking.sparkSession, materialize(asking), f"{folder}/answers"
+    known = read_parquet(spark, kept, _ANSWERS) if exists(spark, kept) else no_rows(spark, _ANSWERS)
+    known = known.where(~is_missing(F.col("nse_id")))
+    texts = absent_from(asking.select("lookup_text").dropna().distinct(), known, ["lookup_text"])
+    replies = read_replies(service(texts))
     outcome = (
         F.when(~F.col("replied"), "no_reply")
         .when(F.col("verdict").isin("no_response", "http_error"), "error")
@@ -120,7 +128,7 @@ def with_service_keys(asking: DataFrame, service: Service, folder: str) -> DataF
     answers = replies.select(
         "lookup_text", F.col("digest").alias("nse_id"), outcome.alias("outcome"), "http_status", "error"
     )
-    answers = write_table(answers, f"{folder}/answers")
+    answers = write_table(known.unionByName(answers), kept)
     write_table(answers.where(F.col("outcome") != "ok").drop("nse_id"), f"{folder}/failed_lookups")
     return spread_join(asking, answers, ["lookup_text"], "left", spread_by="arrival_id").select(
         *asking.columns, "nse_id", F.coalesce("outcome", F.lit("no_id")).alias("outcome")

@@ -1,8 +1,11 @@
 """Jobs about transaction keys: where they come from, where they collide, and their outside service."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimflow.operators import claim_keys, lookups
+from claimflow.operators.key_store import KeyStore
+from claimflow.operators.loading import batch_numbers
 from claimflow.sources.folders import output_folder
 from claimflow.sources.parquet import write_table
 from claimflow.sources.tables import Folders, read_table, read_tables
@@ -30,13 +33,35 @@ def enrich_by_lookup(
     """Get the key of each matched arrival from an outside service, and go on when calls fail.
 
     Without a ``service``, the recorded replies stand in for it. Failed lookups are logged in
-    ``out_dir/failed_lookups``.
+    ``out_dir/failed_lookups``, and a later run on that folder asks only for the stems without a key.
     """
     service = service or lookups.recorded_service(read_table(spark, data_dir, "digest_replies"))
     arrivals, contracts = read_tables(spark, data_dir, "claim_batches", "contracts")
     return lookups.enrich(arrivals, contracts, service, output_folder(spark, out_dir))
 
 
+def maintain_key_store(
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    service: lookups.Service | None = None,
+    calls_per_batch: int = 2,
+) -> DataFrame:
+    """Keep the outside service's keys in ``out_dir/key_store``, batch by batch, and retry the stems without one.
+
+    The input need hold only the new batches. Without a ``service``, a stem's calls get its recorded replies in
+    turn. Returns every stem with its key, the batches in which it came and was resolved, and its number of calls.
+    """
+    store = KeyStore(spark, f"{output_folder(spark, out_dir)}/key_store")
+    arrivals = read_table(spark, data_dir, "claim_batches")
+    if service is None:
+        calls_so_far = store.pending().agg(F.max("calls")).first()[0] or 0
+        highest_call_no = calls_so_far + calls_per_batch * len(batch_numbers(arrivals))
+        service = lookups.replayed_service(read_table(spark, data_dir, "digest_replies"), highest_call_no)
+    store.take_batches(arrivals, service, calls_per_batch)
+    return store.stems()
+
+
 def pending_lookups(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the stems that still need a call to the key service, so that none is asked for twice."""
     return lookups.unanswered_stems(*read_tables(spark, data_dir, "claim_batches", "digest_replies"))

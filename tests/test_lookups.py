@@ -1,8 +1,13 @@
 """Lookups against a service that lives in the test. Its answers and failures are made up."""
 
+import time
+from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
+
 from claimflow.operators.lookups import live_service
+from claimflow.operators.service_calls import Caller, CallPolicy
 from claimflow.plans.keys import enrich_by_lookup
 from tests.helpers import arrivals, claim, contract, values, write_inputs
 
@@ -20,7 +25,7 @@ def test_a_live_service_is_asked_once_per_stem_and_may_fail(spark, tmp_path):
     ids = ["CL_1", "RX_1", "CL_1", "CL_2", "CL_3", "CL_4", "CL_5&#", None]
     delivered = arrivals({1: [*map(claim, ids), claim("CL_6", contract_id=2)]})
     data = write_inputs(tmp_path / "in", claim_batches=delivered, contracts=[contract()])
-    enriched = enrich_by_lookup(spark, data, str(tmp_path), live_service(fetch, tasks=2))
+    enriched = enrich_by_lookup(spark, data, str(tmp_path), live_service(fetch, tasks=2, policy=CallPolicy(attempts=1)))
 
     assert values(enriched, "lookup_text", "nse_id", "outcome") == [
         *[("1", "one", "ok")] * 3,
@@ -36,3 +41,45 @@ def test_a_live_service_is_asked_once_per_stem_and_may_fail(spark, tmp_path):
         ("4", 200, None),
     ]
     assert sorted(Path(calls).read_text().split()) == ["1", "2", "3", "4", "5&#"]
+
+
+def test_passing_failures_are_retried_and_a_second_run_asks_only_for_what_is_missing(spark, tmp_path):
+    calls = str(tmp_path / "calls.txt")
+
+    def fetch(text: str) -> tuple[int, str]:
+        """The stem tells how many calls fail before one succeeds."""
+        with open(calls, "a", encoding="utf-8") as log:
+            log.write(f"{text}\n")
+        call_no = Path(calls).read_text().split().count(text)
+        if text == "unknown":
+            return 404, ""
+        if call_no > int(text):
+            return 200, f'{{"Digest":"key {text}"}}'
+        if call_no == 1:
+            raise TimeoutError("no answer")
+        return 429, "slow down"
+
+    def run(name: str, *stems: str) -> list:
+        claims = arrivals({1: [claim(f"CL_{stem}") for stem in stems]})
+        data = write_inputs(tmp_path / name, claim_batches=claims, contracts=[contract()])
+        return values(enrich_by_lookup(spark, data, str(tmp_path), live_service(fetch, tasks=2)), "nse_id")
+
+    assert run("first", "0", "2", "4", "unknown") == ["key 0", "key 2", None, None]
+    assert Counter(Path(calls).read_text().split()) == {"0": 1, "2": 3, "4": 3, "unknown": 1}
+    assert run("second", "2", "4", "unknown") == ["key 2", "key 4", None]
+    assert values(spark.read.parquet(str(tmp_path / "failed_lookups")), "lookup_text") == ["unknown"]
+    assert run("third", "0") == ["key 0"]
+    assert Counter(Path(calls).read_text().split()) == {"0": 1, "2": 3, "4": 5, "unknown": 2}
+
+
+def test_a_task_keeps_to_its_share_of_the_rate_retries_included():
+    times, policy = [], CallPolicy(attempts=2, first_wait=0, calls_per_second=400)
+    caller = Caller(lambda text: times.append(time.monotonic()) or (503, ""), policy, tasks=4, open_calls=8)
+    start = time.monotonic()
+    list(caller.replies([pa.record_batch({"lookup_text": ["text"] * 20})]))
+    assert len(times) == 40 and all(at - start >= 0.99 * earlier / 100 for earlier, at in enumerate(sorted(times)))
+
+
+def test_waits_double_up_to_the_longest():
+    policy = CallPolicy(first_wait=1, longest_wait=6)
+    assert all(most / 2 <= policy.wait_after(failures) <= most for failures, most in enumerate([1, 2, 4, 6, 6], 1))
