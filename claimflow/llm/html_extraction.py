@@ -50,9 +50,10 @@ def extract_main_text(
     """Add the article's ``text``, the ``container`` path that it came from, and whether by ``consensus``.
 
     Character references are decoded, and blocks and white space become single spaces. The first winning
-    path that a page has decides; a page with none of them, or without a host, uses its own best
-    container. Null, empty or all-furniture HTML gives an empty text, and broken markup is read as far as
-    it goes. Pass the ``paths`` of an earlier :func:`winning_paths` to skip the vote.
+    path on which a page has text decides. A page with none of them, or without a host, uses its own best
+    container, the first of equal ones; so does one whose winning paths are empty, if that container is marked as
+    content. Null, empty or all-furniture HTML gives an empty text, and broken markup is read as far as it goes.
+    Pass the ``paths`` of an earlier :func:`winning_paths` to skip the vote.
 
     Every row gets its result, also a repeated one or one with a null id, and an empty table gives no rows.
     Texts of any length are taken whole. Other columns pass through, unless a result has their name.
@@ -60,11 +61,14 @@ def extract_main_text(
 
     def extract(html: bytes, winners: list[str] | None) -> tuple[str, str | None, bool]:
         outline = Outline.of(html.decode(errors="replace"))
-        agreed = next((found for found in map(outline.container_at, winners or ()) if found is not None), None)
-        container = outline.best_container() if agreed is None else agreed
-        if container is None:
-            return "", None, False
-        return outline.text_of(container), outline.path_of(container), agreed is not None
+        agreed = [found for found in map(outline.container_at, winners or ()) if found is not None]
+        for container in agreed:
+            if text := outline.text_of(container):
+                return text, outline.path_of(container), True
+        own = outline.best_container()
+        if own is not None and (not agreed or outline.elements[own].is_content):
+            return outline.text_of(own), outline.path_of(own), False
+        return "", outline.path_of(agreed[0]) if agreed else None, bool(agreed)
 
     host, winners = spare_name("_host", pages), spare_name("_paths", pages)
     paths = materialize(winning_paths(pages, url_col, html_col)) if paths is None else paths

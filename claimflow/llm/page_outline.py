@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
+from functools import cached_property
 from html import unescape
 
 # Kinds of HTML elements.
@@ -35,6 +37,12 @@ FURNITURE_WORDS = frozenset(
     " sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+# Words that say where or in what form something stands, and not what it is.
+LAYOUT_WORDS = CONTENT_WORDS | frozenset(
+    "area articles bar block bottom box btn button buttons col column container form holder icons inline inner item"
+    " items left link links list media module outer page panel posts primary right secondary section site slot stories"
+    " thread title top unit wrap wrapper".split()
+)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?""", re.S
@@ -48,7 +56,20 @@ _SIDE_REMARK = re.compile(r"(?<!\S)(?:category|has|no|tag|with)-\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _ARTICLE_BONUS, _HINT_BONUS, _FURNITURE_PENALTY, _PARENT_SHARE = 3.0, 1.5, 0.1, 0.5
-_MENU_LINKS, _MENU_LINK_SHARE = 3, 0.9
+_NAME_PENALTY = 0.25
+_MENU_LINKS, _MENU_LINK_SHARE, _PROSE_LINK_SHARE = 3, 0.9, 0.5
+
+
+class Mark(IntEnum):
+    """How strongly an element's tag and names say that it is furniture."""
+
+    NONE = 0
+    # A name only mentions furniture, like "related-work". The element's content decides.
+    MENTIONED = 1
+    # One name of several is that of furniture, like "layout sidebar-right". The element is no part of the text
+    # around it, but with a lower score it can still be the main text.
+    NAMED = 2
+    CERTAIN = 3
 
 
 @dataclass(slots=True)
@@ -57,7 +78,8 @@ class Element:
     parent: int
     # The element's part of a path: its tag and first class, or else its id, with any number as "#".
     step: str = ""
-    furniture: bool = False
+    classes: str = ""
+    mark: Mark = Mark.NONE
     hinted: bool = False
     in_article: bool = False
     # Sums over the element and all below it that is no furniture.
@@ -66,6 +88,16 @@ class Element:
     link_chars: int = 0
     links: int = 0
     weight: float = 0.0
+    # The containers right below it that have text.
+    parts: list[int] = field(default_factory=list)
+
+    @property
+    def furniture(self) -> bool:
+        return self.mark >= Mark.NAMED
+
+    @property
+    def is_content(self) -> bool:
+        return self.hinted or self.tag == "article"
 
 
 @dataclass
@@ -82,27 +114,23 @@ class Outline:
         outline._weigh()
         return outline
 
+    @cached_property
     def scores(self) -> dict[int, float]:
-        """How much each container looks like the main text. Within furniture, only marked content counts."""
-        scores, buried = {0: self.elements[0].weight}, [False]
+        """How much each container looks like the main text. Within certain furniture, only marked content counts."""
+        scores, marks = {0: self.elements[0].weight}, [Mark.NONE]
         for index, element in enumerate(self.elements[1:], 1):
-            buried.append(element.furniture or buried[element.parent])
+            marks.append(max(element.mark, marks[element.parent]))
             if element.tag in CONTAINERS:
                 bonus = _ARTICLE_BONUS if element.tag == "article" else _HINT_BONUS if element.hinted else 1.0
-                penalty = _FURNITURE_PENALTY * (bonus > 1 and not element.furniture) if buried[index] else 1.0
-                scores[index] = element.weight * bonus * penalty
+                if marks[index] == Mark.CERTAIN:
+                    bonus *= _FURNITURE_PENALTY * (element.is_content and not element.furniture)
+                scores[index] = element.weight * bonus * (_NAME_PENALTY if marks[index] == Mark.NAMED else 1)
         return scores
 
     def best_container(self) -> int | None:
-        """The container with the highest score, widened to take in a title that stands just outside it."""
-        scores = self.scores()
-        best = wider = max(scores, key=scores.get)
-        if scores[best] <= 0:
-            return None
-        while (wider := self.elements[wider].parent) > 0 and self.elements[wider].prose == self.elements[best].prose:
-            if self.elements[wider].titles > self.elements[best].titles and scores.get(wider):
-                return wider
-        return best
+        """The container with the highest score, the first of equal ones, widened to the whole text it is a part of."""
+        best = max(self.scores, key=self.scores.get)
+        return self._widened(best) if self.scores[best] > 0 else None
 
     def path_of(self, index: int) -> str:
         steps = []
@@ -112,22 +140,57 @@ class Outline:
         return " ".join(reversed(steps))
 
     def container_at(self, path: str) -> int | None:
-        """The best of the containers on a path, if there is any."""
+        """The best of the containers on a path, if there is any, widened like :meth:`best_container`."""
+        best = max(self._on_path(path), key=lambda index: self.scores.get(index, 0), default=None)
+        return self._widened(best) if self.scores.get(best) else best
+
+    def text_of(self, container: int) -> str:
+        """The text in a container and in its like on the same path, without furniture, in single-spaced words."""
+        on_path = self._on_path(self.path_of(container))
+        inside = {container, *(it for it in on_path if self.scores.get(it) and self._are_alike(container, it))}
+        for index in range(min(inside) + 1, len(self.elements)):
+            if self.elements[index].parent in inside and not self.elements[index].furniture:
+                inside.add(index)
+        return " ".join("".join(text for owner, text in self.pieces if owner in inside or text == " ").split())
+
+    def _on_path(self, path: str) -> list[int]:
         steps, depths = path.split(), {0: 0}
         for index, element in enumerate(self.elements):
             depth = depths.get(element.parent, len(steps))
             if depth < len(steps) and element.step == steps[depth]:
                 depths[index] = depth + 1
-        matches = [index for index, depth in depths.items() if depth == len(steps)]
-        return max(matches, key=lambda index: self.elements[index].weight, default=None)
+        return [index for index, depth in depths.items() if depth == len(steps)]
 
-    def text_of(self, container: int) -> str:
-        """The text in a container without its furniture, with each run of white space as one space."""
-        inside = {container}
-        for index in range(container + 1, len(self.elements)):
-            if self.elements[index].parent in inside and not self.elements[index].furniture:
-                inside.add(index)
-        return " ".join("".join(text for owner, text in self.pieces if owner in inside or text == " ").split())
+    def _widened(self, best: int) -> int:
+        """Go up while a parent adds only further parts of the same text, or else just its title."""
+        wider = best
+        while wider > 0 and not self.elements[wider].furniture:
+            inner, wider = wider, self.elements[wider].parent
+            if self.elements[wider].prose > self.elements[best].prose:
+                if not (self.scores.get(wider) and self._is_part_of_parent(inner)):
+                    break
+                best = wider
+            elif wider > 0 and self.elements[wider].titles > self.elements[best].titles and self.scores.get(wider):
+                return wider
+        return best
+
+    def _is_part_of_parent(self, index: int) -> bool:
+        own = self.elements[index]
+        parent = self.elements[own.parent]
+        others = [part for part in parent.parts if part != index]
+        belongs = own.tag not in ("article", "main") and (bool(others) or own.tag == "section" or parent.is_content)
+        return belongs and all(self._are_alike(index, other) for other in others)
+
+    def _are_alike(self, first: int, second: int) -> bool:
+        """Whether two containers look like parts of one text."""
+        one, other = self.elements[first], self.elements[second]
+        if one.tag != other.tag:
+            return False
+        if one.tag == "section":
+            return one.classes == other.classes or self.elements[one.parent].is_content
+        if one.step != other.step:
+            return False
+        return (one.classes == other.classes or one.hinted) if one.classes else self.elements[one.parent].is_content
 
     def _read(self, html: str) -> None:
         stack, open_tags, position = [("body", 0)], Counter(), 0
@@ -155,18 +218,19 @@ class Outline:
                     ended = ("p", *IMPLIED_ENDS.get(tag, ()))
                     while self.elements[stack[-1][1]].tag in ended:
                         open_tags[stack.pop()[0]] -= 1
-                stack.append((tag, self._open(tag, attributes, stack[-1][1])))
+                stack.append((tag, self._open(tag, attributes, stack[-1][1], open_tags["pre"] + open_tags["code"] > 0)))
                 open_tags[tag] += 1
 
-    def _open(self, tag: str, attributes: str, parent: int) -> int:
+    def _open(self, tag: str, attributes: str, parent: int, in_code: bool) -> int:
         """The element that the text after a start tag belongs to. Plain inline markup makes no new one."""
         outer = self.elements[parent]
         outer.links += tag == "a"
         in_article = outer.in_article or outer.tag == "article"
-        step, furniture, hinted = _describe(tag, attributes, in_article)
-        if tag in INLINE and not furniture:
+        # In a listing, classes such as "comment" only colour the code.
+        step, classes, mark, hinted = _describe(tag, "" if in_code and tag in INLINE else attributes, in_article)
+        if tag in INLINE and mark < Mark.NAMED:
             return parent
-        self.elements.append(Element(tag, parent, step, furniture, hinted, in_article))
+        self.elements.append(Element(tag, parent, step, classes, mark, hinted, in_article))
         return len(self.elements) - 1
 
     def _add_text(self, owner: int, text: str, linked: bool) -> None:
@@ -181,11 +245,13 @@ class Outline:
 
     def _weigh(self) -> None:
         """Sum from the leaves up. Outside an article, a container passes on only part of its weight."""
-        for element in reversed(self.elements[1:]):
-            mostly_links = element.link_chars >= _MENU_LINK_SHARE * (element.prose + element.titles)
-            element.furniture |= element.tag in ("ul", "ol", "div") and element.links >= _MENU_LINKS and mostly_links
+        for index in reversed(range(1, len(self.elements))):
+            element = self.elements[index]
+            element.mark = _mark_by_content(element)
             if not element.furniture:
                 parent = self.elements[element.parent]
+                if element.tag in CONTAINERS and element.prose:
+                    parent.parts.append(index)
                 parent.prose += element.prose
                 parent.titles += element.titles
                 parent.link_chars += element.link_chars
@@ -200,18 +266,43 @@ def _decoded(text: str) -> str:
     return unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
-def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, bool]:
-    """An element's step in a path, whether it is furniture, and whether it is marked as content."""
+def _mark_by_content(element: Element) -> Mark:
+    """A list of links is a menu. What only mentions furniture stays if it reads like a part of an article."""
+    size = element.prose + element.titles
+    is_link_list = element.tag in ("ul", "ol", "div") and element.links >= _MENU_LINKS
+    if is_link_list and element.link_chars >= _MENU_LINK_SHARE * size:
+        return Mark.CERTAIN
+    if element.mark != Mark.MENTIONED:
+        return element.mark
+    is_chapter = element.is_content or element.tag == "section" or (element.titles and element.prose)
+    return Mark.NONE if is_chapter and element.link_chars < _PROSE_LINK_SHARE * size else Mark.NAMED
+
+
+def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, str, Mark, bool]:
+    """An element's step in a path, its classes, its mark as furniture, and whether it is marked as content."""
+    own_header = {"header"} if in_article else set()
+    mark = Mark.CERTAIN if tag in FURNITURE and tag not in own_header else Mark.NONE
     if not attributes:
-        return tag, tag in FURNITURE and not (in_article and tag == "header"), tag == "main"
+        return tag, "", mark, tag == "main"
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    if "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", "")):
+        mark = Mark.CERTAIN
     # The id of a heading or paragraph is usually made from its text.
-    names = names if tag in CONTAINERS or tag in ("ul", "ol") else f"{values.get('class', '')} {values.get('role', '')}"
-    words = {word.lower() for word in _NAME_WORD.findall(_SIDE_REMARK.sub("", names))} if names.strip() else set()
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    marks = (FURNITURE_WORDS & words) | (FURNITURE & {tag})
-    furniture = bool(hidden or marks - ({"header"} if in_article else set()))
+    naming = ("class", "id", "role", "itemprop") if tag in CONTAINERS or tag in ("ul", "ol") else ("class", "role")
+    spelled = _SIDE_REMARK.sub("", " ".join(values.get(name, "") for name in naming))
+    names = [[word.lower() for word in _NAME_WORD.findall(name)] for name in spelled.split()]
+    marks = [_mark_of_name([word for word in words if word not in own_header], tag in INLINE) for words in names]
+    mark = max([mark, *marks]) if set(marks) != {Mark.NAMED} else Mark.CERTAIN
+    hinted = any(not CONTENT_WORDS.isdisjoint(words) for words, own in zip(names, marks) if own == Mark.NONE)
+
     label = (values.get("class", "").split() or values.get("id", "").split() or [""])[0]
     step = f"{tag}.{re.sub(r'[0-9]+', '#', label)}" if label else tag
-    return step, furniture, tag == "main" or not CONTENT_WORDS.isdisjoint(words)
+    return step, values.get("class", ""), mark, tag == "main" or hinted
+
+
+def _mark_of_name(words: list[str], inline: bool) -> Mark:
+    """The last word that tells anything says what a block is. Within a line, all of them must agree."""
+    telling = [word in FURNITURE_WORDS for word in words if word not in LAYOUT_WORDS]
+    if not any(telling):
+        return Mark.NONE
+    return Mark.NAMED if (all(telling) if inline else telling[-1]) else Mark.MENTIONED

@@ -1,7 +1,9 @@
 """Articles are cut out of made-up pages whole, and a host's vote corrects single pages."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -13,6 +15,7 @@ from tests.llm.corpus import by_id, keeps_extra_columns, prose, rows_of, stored_
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 LINKS = "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(4))
+LONG = "The long part of the text goes on and on, far longer than anything else on its page."
 
 
 def own_text(page: str) -> str:
@@ -56,6 +59,30 @@ def own_text(page: str) -> str:
         ),
         ("<DIV>1 < 2 <svg><path d='m'/><text>icon</text></svg></P></span> cut <a href=\"", "1 < 2 cut"),
         ("plain text", "plain text"),
+        (f"<main><h1>T</h1><section><p>{LONG}</section><section id=b><p>Short.</section></main>", f"T {LONG} Short."),
+        (f"<main><p>Lead.</p><div><p>{LONG}</div><div><p>End.</div></main>", f"Lead. {LONG} End."),
+        (f"<h1>T</h1><section>{LONG}</section><section>Short.</section>", f"T {LONG} Short."),
+        (
+            f"<div class=article-body>{LONG}</div><div class=ad>Buy</div><div class=x>Other</div>"
+            "<div class=article-body>Short.</div>",
+            f"{LONG} Short.",
+        ),
+        (f"<div class=row><div class=col-8><p>{LONG}</div><div class=col-4><p>About us</div></div>", LONG),
+        (f"<article class='post comments-open'><p>{LONG}</article><div>Legal</div>", LONG),
+        (f"<div class='layout sidebar-right'><p>{LONG}</p><div class=sidebar>Side</div></div><div>Legal</div>", LONG),
+        (
+            "<article><section id=related-work>Prior.</section><div id=social-impact><h2>Impact</h2><p>Wide.</div>"
+            "<div class=related-posts>No</div><div class=ad-leaderboard>No</div>"
+            "<section class=user-comments><h2>No</h2><p>No</section></article>",
+            "Prior. Impact Wide.",
+        ),
+        (
+            "<article><p>a <span class=hljs-comment># b</span> <span class=ad>no</span></p>"
+            "<pre><span class='token comment'>// c</span></pre></article>",
+            "a # b // c",
+        ),
+        ("<div class=cookie-notice>We use cookies</div>", ""),
+        ("<article class=a>first</article><article class=b>other</article>", "first"),
         pytest.param(f"a &#{'9' * 5000}; b", "a \ufffd b", id="endless reference"),
         ("<nav>Menu</nav><footer><div>Legal</div></footer>", ""),
         ("", ""),
@@ -98,6 +125,31 @@ def test_the_host_outvotes_a_misleading_page(spark):
     ]
 
 
+def test_a_host_with_two_templates_loses_no_article(spark):
+    def page(page_id: int) -> str:
+        parts = f"<section>{prose(page_id)}</section><section>End.</section>"
+        return f"<div class=box>{parts}</div>" if page_id < 6 else f"<div class=box></div><div class=x>{parts}</div>"
+
+    pages = [{"page_id": n, "url": f"//news.example/{n}", "html": page(n)} for n in range(10)]
+    pages.append(pages[0] | {"page_id": 10, "html": f"<div class=box></div><article>{prose(10)} End.</article>"})
+    found = by_id(extract_main_text(table(spark, pages, PAGES)), "page_id")
+    assert [found[n]["text"] for n in range(11)] == [" ".join([*prose(n).split(), "End."]) for n in range(11)]
+    assert [found[n]["consensus"] for n in range(11)] == [True] * 10 + [False]
+
+
+def test_the_vote_equals_a_plain_count_and_ties_go_by_the_alphabet(spark):
+    pick = random.Random(0)
+    ballots = [(f"host{pick.randrange(12)}", pick.choice("aaabbcde")) for _ in range(150)]
+    ballots += [("tied", name) for name in "zzyy"]
+    pages = [{"url": f"//{host}", "html": f"<article class={name}>Text</article>"} for host, name in ballots]
+    turnout, expected = Counter(host for host, _ in ballots), {}
+    for (host, name), votes in sorted(Counter(ballots).items(), key=lambda entry: (-entry[1], entry[0])):
+        if votes >= max(2, 0.2 * turnout[host]):
+            expected.setdefault(host, []).append(f"article.{name}")
+    assert {row["host"]: row["paths"] for row in rows_of(winning_paths(table(spark, pages, PAGES)))} == expected
+    assert expected["tied"] == ["article.y", "article.z"]
+
+
 def test_sample_pages_give_their_article_element(spark, data_root):
     found = by_id(queries.main_texts(spark, f"{data_root}/sf0.01"), "page_id")
     for page in stored_rows(f"{data_root}/sf0.01", "pages"):
