@@ -6,11 +6,12 @@ taken by descending length. All are rotated onto the singular vectors of the col
 coordinates carry most of a product; Cauchy-Schwarz bounds the rest, and only pairs whose bound reaches
 the k-th score are multiplied out, on the original components.
 
-A task holds one block of queries and one shard. Neither side is broadcast or collected.
+A task holds one block of queries and one shard. Queries that reach equally far share a block, and a shard
+travels only to the blocks that reach it. Neither side is broadcast or collected.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from claimflow.llm.batches import ragged_range, sum_over_partitions
+from claimflow.llm.apportionment import ranked
+from claimflow.llm.batches import sum_over_partitions
 from claimflow.sources.parquet import materialize
 
 # The partial sums cover the coordinates with this share of the singular values.
@@ -28,6 +30,8 @@ _HEAD_SHARE = 0.7
 # Bounds are widened by this share of the product of lengths, far above any rounding error.
 _SLACK = 1e-9
 _VECTORS_PER_STEP = 256
+_QUERIES_PER_STEP = 4096
+_BLOCK_BYTES = 32 << 20
 _NUMBERS_PER_STEP = 1 << 20
 
 
@@ -49,15 +53,16 @@ def top_inner_products(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     exclude_own: bool = True,
-    block_size: int = 4096,
+    block_size: int | None = None,
     shard_size: int = 32_768,
 ) -> DataFrame:
     """For each query the ``k`` vectors with the highest inner product: ``query_id``, ``rank``, id, ``score``.
 
     Ids are integers, and ties go to the smaller one. If both sides hold integers, the scores are exact
-    longs, provided that they fit one. Rows with a null id or a vector that is not :func:`usable` take no
-    part, and a shorter vector is padded with zeros. Repeated rows count once. Other columns are ignored,
-    and if either side is empty, so is the result. ``exclude_own`` skips the vector with the query's id.
+    longs, and lengths whose product exceeds a long raise ``OverflowError``. Rows with a null id or a vector
+    that is not :func:`usable` take no part, and a shorter vector is padded with zeros. Repeated rows count
+    once. Other columns are ignored, and if either side is empty, so is the result. ``exclude_own`` skips the
+    vector with the query's id. A block has as many queries as fit 32 MiB, unless ``block_size`` is given.
     """
     integers = all(
         isinstance(side.schema[vector_col].dataType.elementType, IntegralType) for side in (queries, vectors)
@@ -73,50 +78,62 @@ def top_inner_products(
         return materialize(rows.distinct().withColumn("norm", F.sqrt(squares)))
 
     queries, vectors = prepared(queries), prepared(vectors)
-    (n_queries, query_width), (n_vectors, width) = (
-        side.agg(F.count("*"), F.max(F.array_size("vector"))).first() for side in (queries, vectors)
+    (n_queries, query_width, query_norm), (n_vectors, width, norm) = (
+        side.agg(F.count("*"), F.max(F.array_size("vector")), F.max("norm")).first() for side in (queries, vectors)
     )
-    scan = _Scan.fitted(vectors, max(query_width or 1, width or 1), k, exclude_own)
+    if integers and (query_norm or 0) * (norm or 0) * (1 + _SLACK) >= 2**63:
+        raise OverflowError(f"vectors of the lengths {query_norm:.3g} and {norm:.3g} can score more than a long holds")
+    width = max(query_width or 1, width or 1)
+    scan, block_size = _Scan.fitted(vectors, width, k, exclude_own), block_size or _BLOCK_BYTES // (8 * width + 64) + 1
 
     parallelism = vectors.sparkSession.sparkContext.defaultParallelism
     by_length = vectors.repartitionByRange(max(math.ceil(n_vectors / shard_size), parallelism), F.desc("norm"), "id")
     # The bounds of the ranges come from a sample, so they are written down before anything relies on them.
     shards = materialize(by_length.withColumn("shard", F.spark_partition_id().cast("long")))
-    longest = shards.groupBy("shard").agg(F.max("norm").alias("longest")).orderBy("shard").collect()
-    first_shard = longest[0]["shard"] if longest else 0
-    blocks = max(math.ceil(n_queries / block_size), 1)
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    longest = shards.groupBy("shard").agg(F.max("norm").alias("norm")).toArrow().sort_by("shard")
+    first_shard = F.lit(longest["shard"][0].as_py() if len(longest) else 0).cast("long")
 
     def searched(asking: DataFrame, among: DataFrame) -> DataFrame:
-        copies = among.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
-        cells = asking.groupBy("block", "shard").cogroup(copies.groupBy("block", "shard"))
+        cells = asking.groupBy("block", "shard").cogroup(_copied_to_blocks(among).groupBy("block", "shard"))
         return cells.applyInArrow(lambda left, right: scan.best(left, right), f"query_id long, id long, score {number}")
 
-    opening = queries.withColumns({"shard": F.lit(first_shard).cast("long"), "threshold": F.lit(-math.inf)})
-    found = materialize(searched(opening, shards.where(F.col("shard") == first_shard)))
+    blocks = F.lit(max(math.ceil(n_queries / block_size), 1))
+    opening = {"block": F.pmod(F.xxhash64("id"), blocks), "shard": first_shard, "threshold": F.lit(-math.inf)}
+    first_vectors = shards.where(F.col("shard") == first_shard).withColumn("blocks", blocks)
+    found = materialize(searched(queries.withColumns(opening), first_vectors))
+
     kth = F.when(F.count("*") >= k, F.min("score").cast("double")).alias("threshold")
     thresholds = found.groupBy(F.col("query_id").alias("id")).agg(kth)
     going_on = queries.join(thresholds, "id", "left").fillna({"threshold": -math.inf})
-    going_on = going_on.withColumn("shard", F.explode(_shards_in_reach(longest[1:])(F.col("norm"), F.col("threshold"))))
-    found = found.union(searched(going_on, shards.where(F.col("shard") > first_shard)))
+    going_on = materialize(going_on.withColumn("last_shard", _last_shard_in_reach(longest)("norm", "threshold")))
+    going_on = ranked(going_on.where(F.col("last_shard") > first_shard), F.desc("last_shard"), F.col("id"))
+    going_on = going_on.withColumn("block", F.expr(f"rank div {block_size}"))
+    in_reach = F.explode(F.sequence(first_shard + 1, "last_shard"))
+    # The blocks come by falling reach, so those that need a shard are the first few.
+    reaches = going_on.groupBy("block").agg(F.max("last_shard").alias("last_shard")).withColumn("shard", in_reach)
+    demand = materialize(reaches.groupBy("shard").agg(F.count("*").alias("blocks")))
+    found = found.union(searched(going_on.withColumn("shard", in_reach), shards.join(demand, "shard")))
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score").where(F.col("rank") <= k)
 
 
-def _shards_in_reach(longest: list):
-    """A function of a query's length and k-th score: the shards whose longest vector could match that score."""
-    shards = np.array([row["shard"] for row in longest], np.int64)
-    negated_norms = -np.array([row["longest"] for row in longest], np.float64) * (1 + _SLACK)
+def _copied_to_blocks(vectors: DataFrame) -> DataFrame:
+    """Each vector once for every ``block`` below its number of ``blocks``. These rows are what is shuffled."""
+    return vectors.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
+
+
+def _last_shard_in_reach(longest: pa.Table) -> Callable[[str, str], Column]:
+    """A function of a query's length and k-th score: the last shard whose longest vector could match that score."""
+    shards = np.r_[-1, longest["shard"].to_numpy()]
+    negated_norms = -longest["norm"].to_numpy() * (1 + _SLACK)
 
-    @F.arrow_udf("array<long>")
-    def in_reach(norms: pa.Array, thresholds: pa.Array) -> pa.Array:
+    @F.arrow_udf("long")
+    def last_in_reach(norms: pa.Array, thresholds: pa.Array) -> pa.Array:
         needed = thresholds.to_numpy().clip(min=0) / norms.to_numpy().clip(min=np.finfo(np.float64).tiny)
-        counts = np.searchsorted(negated_norms, -needed, side="right")
-        bounds = np.r_[0, np.cumsum(counts)].astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, shards[ragged_range(np.zeros_like(counts), counts)])
+        return pa.array(shards[np.searchsorted(negated_norms, -needed, side="right")])
 
-    return in_reach
+    return last_in_reach
 
 
 @dataclass(frozen=True)
@@ -144,10 +161,18 @@ class _Scan:
     def best(self, queries: pa.Table, shard: pa.Table) -> pa.Table:
         """Each query's k best of a shard, among those that reach the query's ``threshold``."""
         shard = shard.sort_by([("norm", "descending"), ("id", "ascending")])
+        offered = _matrix(shard["vector"].combine_chunks(), len(self.rotation))
+        rotated, firsts = self._rotated(offered), range(0, max(len(queries), 1), _QUERIES_PER_STEP)
+        steps = (queries[first : first + _QUERIES_PER_STEP] for first in firsts)
+        return pa.concat_tables(self._search(step, shard, offered, *rotated) for step in steps)
+
+    def _search(
+        self, queries: pa.Table, shard: pa.Table, offered: np.ndarray, heads: np.ndarray, rests: np.ndarray
+    ) -> pa.Table:
         query_ids, query_norms, thresholds = (queries[name].to_numpy().copy() for name in ("id", "norm", "threshold"))
         ids, norms = shard["id"].to_numpy(), shard["norm"].to_numpy()
-        asked, offered = (_matrix(side["vector"].combine_chunks(), len(self.rotation)) for side in (queries, shard))
-        (query_heads, query_rests), (heads, rests) = self._rotated(asked), self._rotated(offered)
+        asked = _matrix(queries["vector"].combine_chunks(), len(self.rotation))
+        query_heads, query_rests = self._rotated(asked)
 
         kept = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, offered.dtype))
         for start in range(0, len(ids), _VECTORS_PER_STEP):

@@ -49,6 +49,23 @@ def test_many_shards_and_blocks_with_ties_and_repeated_rows(spark):
     assert as_tuples(result) == brute_force(asked, values, 4)
 
 
+def test_shards_that_the_bounds_rule_out_are_not_shuffled(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    drawn = random.normal(size=(2000, 3)) * np.geomspace(10_000, 1, 2000)[:, None]
+    values = dict(enumerate(np.round(drawn).astype(int).tolist()))
+    asked, shuffled, copied = {i: values[i] for i in range(0, 2000, 50)}, [], top_k._copied_to_blocks
+    monkeypatch.setattr(top_k, "_copied_to_blocks", lambda rows: shuffled.append(copied(rows).count()) or copied(rows))
+    sides = (table(spark, vectors(side), INTEGERS) for side in (asked, values))
+    assert as_tuples(top_inner_products(*sides, 3, block_size=4, shard_size=100)) == brute_force(asked, values, 3)
+    assert sum(shuffled) < 0.25 * len(values) * len(asked) / 4
+
+
+def test_scores_that_could_exceed_a_long_are_refused(spark):
+    rows = table(spark, vectors({0: [2**62, 0], 1: [256, 256]}), INTEGERS)
+    with pytest.raises(OverflowError, match="more than a long"):
+        top_inner_products(rows, rows, 1)
+
+
 def test_unusable_vectors_take_no_part_and_short_lists_stay_short(spark, tmp_path):
     usable = {0: [0.5, -0.25], 50: [-1.0, 0.001], 7: [0.3, 0.3]}
     unusable = {100: None, 150: [None, 1.0], 8: [math.nan, 1.0], 9: [math.inf, 1.0]}
