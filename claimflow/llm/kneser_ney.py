@@ -5,6 +5,9 @@ and hands the next order two things: a continuation for each n-gram's suffix, an
 prefix. Every counter is a plain sum and every n-gram is dealt by its own hash, so a frequent word or
 phrase burdens no shard. Rows travel in compressed blocks, summed beforehand. Nothing is pruned.
 
+The number of shards is bounded, so the blocks grow in proportion to the corpus and a worker maps few files.
+A shard that is too large to sort at once is split by hash within its task, and still stored as one file.
+
 A text is its words, with A-Z lower-cased, followed by an end token.
 """
 
@@ -12,6 +15,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,7 @@ from claimflow.llm.ngram_tables import (
     GramTable,
     WordTable,
     addresses_of,
+    piece_of,
     shard_of,
     word_hashes,
 )
@@ -69,10 +74,17 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, text_col: str = "text", order: int = 3, folder: str | None = None, shard_tokens: int = 1_000_000
+    docs: DataFrame,
+    text_col: str = "text",
+    order: int = 3,
+    folder: str | None = None,
+    shard_tokens: int = 1_000_000,
+    max_shards: int = 512,
 ) -> LanguageModel:
     """Count all texts into tables below ``folder``, by default one that lasts as long as the application.
 
+    An order has at most ``max_shards`` files, and a task sorts the n-grams of ``shard_tokens`` at a time.
+
     Repeated texts count each time, and a null or empty one adds an end token. The model of an empty
     table knows no word and gives every text the probability 1. The same texts give the same model
     however they are partitioned, and a task that is run again writes the same files.
@@ -83,10 +95,9 @@ def train_language_model(
     word_shards = shuffle_partitions(docs)
     with _shuffles_removed_after_use(spark):
         train_tokens, vocabulary_size = _count_words(texts, folder, word_shards)
-        gram_shards = min(
-            max(math.ceil(train_tokens / shard_tokens), spark.sparkContext.defaultParallelism), MAX_SHARDS
-        )
-        tallies = _count_grams(texts, folder, order, word_shards, gram_shards)
+        pieces = max(math.ceil(train_tokens / shard_tokens), spark.sparkContext.defaultParallelism)
+        gram_shards = min(pieces, max_shards, MAX_SHARDS)
+        tallies = _count_grams(texts, folder, order, word_shards, gram_shards, math.ceil(pieces / gram_shards))
     return LanguageModel(folder, word_shards, gram_shards, train_tokens, vocabulary_size, tallies)
 
 
@@ -181,7 +192,7 @@ def _count_words(texts: DataFrame, folder: str, shards: int) -> tuple[int, int]:
 
 
 def _count_grams(
-    texts: DataFrame, folder: str, order: int, word_shards: int, shards: int
+    texts: DataFrame, folder: str, order: int, word_shards: int, shards: int, pieces_per_shard: int
 ) -> tuple[tuple[int, ...], ...]:
     """Store the tables of all orders in one job, and return the tallies of each."""
 
@@ -194,21 +205,10 @@ def _count_grams(
 
     def store(table: GramTable):
         def store_shard(key: tuple, group: pa.Table) -> pa.Table:
-            counters = unpack(group, [*_word_columns(table.order), "count"])
-            words = [counters.pop(name) for name in _word_columns(table.order)]
-            addresses = addresses_of(words, shards)
-            addresses, rows, counters = sum_runs(addresses, counters, np.argsort(addresses))
-            table.write_shard(key[0].as_py(), addresses, counters)
-            # Mere contexts hand nothing on, and there is no order below the first.
-            handed_on = (counters["count"] > 0) & (table.order > 1)
-            words, counts = [ids[rows[handed_on]] for ids in words], counters["count"][handed_on]
-            del addresses, rows, counters
-            followers = {"total": counts, "once": counts == 1, "twice": counts == 2, "often": counts > 2}
-            continuations = {"count": np.ones(len(counts), bool)}
-            prefixes, suffixes = words[:-1] or words, words[1:] or words
-            return pa.Table.from_batches(
-                [_gram_blocks(prefixes, followers, shards), _gram_blocks(suffixes, continuations, shards)]
-            )
+            handed_on: list[pa.RecordBatch] = []
+            pieces = _pieces(group, table, pieces_per_shard)
+            table.write_shard(key[0].as_py(), (_summed(piece, table, handed_on) for piece in pieces))
+            return pa.Table.from_batches(handed_on)
 
         return store_shard
 
@@ -226,6 +226,35 @@ def _count_grams(
     return tuple(map(tuple, tallies.astype(np.int64).reshape(order, -1).tolist()))
 
 
+def _pieces(blocks: pa.Table, table: GramTable, pieces: int) -> Iterator[pa.Table]:
+    """A shard's blocks, dealt again by consecutive ranges of the hash. They stay compressed until their turn."""
+    if pieces == 1:
+        yield blocks
+        return
+    dealt, names = [], _word_columns(table.order)
+    for part in slices(blocks):
+        columns = unpack(part, [*names, "count"])
+        dealt.append(pack(columns, piece_of(addresses_of([columns[name] for name in names], table.shards), pieces)))
+    dealt = pa.Table.from_batches(dealt).sort_by("shard")
+    bounds = np.searchsorted(dealt["shard"].to_numpy(), np.arange(pieces + 1))
+    yield from (dealt[first:stop] for first, stop in pairwise(bounds))
+
+
+def _summed(blocks: pa.Table, table: GramTable, handed_on: list[pa.RecordBatch]) -> tuple[np.ndarray, Columns]:
+    """The distinct addresses in some blocks, and their counters. Adds to ``handed_on`` what the next order needs."""
+    counters = unpack(blocks, [*_word_columns(table.order), "count"])
+    words = [counters.pop(name) for name in _word_columns(table.order)]
+    addresses = addresses_of(words, table.shards)
+    addresses, rows, counters = sum_runs(addresses, counters, np.argsort(addresses))
+    # Mere contexts hand nothing on, and there is no order below the first.
+    goes_on = (counters["count"] > 0) & (table.order > 1)
+    words, counts = [ids[rows[goes_on]] for ids in words], counters["count"][goes_on]
+    followers = {"total": counts, "once": counts == 1, "twice": counts == 2, "often": counts > 2}
+    handed_on.append(_gram_blocks(words[:-1] or words, followers, table.shards))
+    handed_on.append(_gram_blocks(words[1:] or words, {"count": np.ones(len(counts), bool)}, table.shards))
+    return addresses, counters
+
+
 def _every_shard(blocks: DataFrame, shards: int) -> GroupedData:
     """Group blocks by shard, so that a shard without any gets its file too."""
     every = blocks.sparkSession.range(shards).toDF("shard")

@@ -43,6 +43,11 @@ def shard_of(addresses: np.ndarray) -> np.ndarray:
     return (addresses >> _KEY_BITS).view(np.int64)
 
 
+def piece_of(addresses: np.ndarray, pieces: int) -> np.ndarray:
+    """Which of equal, consecutive ranges of its shard each address is in."""
+    return ((addresses & (1 << _KEY_BITS) - 1) * pieces >> _KEY_BITS).view(np.int64)
+
+
 def shard_uri(folder: str, order: int, shard: int) -> str:
     """Where a shard of the n-grams of an order lies; order 0 is the vocabulary."""
     return f"{folder}/order-{order}/shard-{shard:07d}.arrow"
@@ -78,16 +83,12 @@ class GramTable:
         self.folder, self.order, self.shards = folder, order, shards
         self._mapped: dict[int, dict[str, np.ndarray]] = {}
 
-    def write_shard(self, shard: int, addresses: np.ndarray, counters: Columns) -> None:
-        """Store distinct, sorted addresses. Writing a shard again gives the same file."""
-        codes = np.zeros(len(addresses), np.int64)
-        for values in (counters[name] for name in COUNTERS if name in counters):
-            codes = pa.array(
-                codes * (values.max(initial=0) + 1) + values
-            ).dictionary_encode().indices.to_numpy().astype(np.int64)
-        distinct = np.zeros((codes.max(initial=-1) + 1, len(COUNTERS)), np.int64)
-        for name, values in counters.items():
-            distinct[codes, COUNTERS.index(name)] = values
+    def write_shard(self, shard: int, pieces: Iterable[tuple[np.ndarray, Columns]]) -> None:
+        """Store pieces of distinct addresses, in rising order, with their counters. A repeat gives the same file."""
+        addresses, codes, listed = zip(*((own, *_coded(counters, len(own))) for own, counters in pieces))
+        distinct, merged = np.unique(np.concatenate(listed), axis=0, return_inverse=True)
+        recodings = np.split(compact(merged.ravel()), np.cumsum([len(rows) for rows in listed]))
+        addresses, codes = np.concatenate(addresses), np.concatenate([new[old] for new, old in zip(recodings, codes)])
         buckets = 1 << max((len(addresses) // _KEYS_PER_BUCKET).bit_length(), _KEY_BITS - 32)
         write_arrays(
             shard_uri(self.folder, self.order, shard),
@@ -134,3 +135,15 @@ class GramTable:
     @staticmethod
     def _bucket(addresses: np.ndarray, buckets: int) -> np.ndarray:
         return (addresses >> _KEY_BITS + 1 - buckets.bit_length()).view(np.int64) & buckets - 1
+
+
+def _coded(counters: Columns, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's position among the distinct rows of :data:`COUNTERS`, and those."""
+    codes = np.zeros(rows, np.int64)
+    for values in (counters[name] for name in COUNTERS if name in counters):
+        combined = pa.array(codes * (values.max(initial=0) + 1) + values)
+        codes = combined.dictionary_encode().indices.to_numpy().astype(np.int64)
+    distinct = np.zeros((codes.max(initial=-1) + 1, len(COUNTERS)), np.int64)
+    for name, values in counters.items():
+        distinct[codes, COUNTERS.index(name)] = values
+    return compact(codes), distinct

@@ -81,6 +81,15 @@ def test_scores_of_odd_long_and_unseen_texts(spark, order):
     assert [row["score"] for row in rows] == pytest.approx([plain.score(row["text"]) for row in rows], rel=1e-9)
 
 
+def test_thousands_of_pieces_give_the_same_model_in_few_files(spark, tmp_path):
+    training = [prose(seed % 20) for seed in range(50)]
+    docs = table(spark, numbered([*training, prose("unseen")]))
+    model = train_language_model(docs.where("doc_id < 50"), order=2, folder=str(tmp_path), shard_tokens=2, max_shards=3)
+    assert model.train_tokens > 4000 and len(list(tmp_path.glob("order-[12]/*"))) == 6
+    rows, plain = rows_of(score_texts(docs, model)), PlainModel(training, 2)
+    assert [row["score"] for row in rows] == pytest.approx([plain.score(row["text"]) for row in rows], rel=1e-9)
+
+
 def test_sample_documents_are_scored_without_the_held_out_ones(spark, data_root):
     docs = stored_rows(f"{data_root}/sf0.001", "documents")
     held_out = {doc["doc_id"] for doc in docs if zlib.crc32(str(doc["doc_id"]).encode()) % 10 == 0}
