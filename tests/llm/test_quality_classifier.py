@@ -4,9 +4,16 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 
 from claimflow.llm import queries
-from claimflow.llm.quality_classifier import FourierFeatures, fit_quality_model, isotonic_curve, score_quality
+from claimflow.llm.quality_classifier import (
+    FourierFeatures,
+    document_statistics,
+    fit_quality_model,
+    isotonic_curve,
+    score_quality,
+)
 from tests.llm.corpus import (
     LABELS,
     ODD_TEXTS,
@@ -30,6 +37,31 @@ def test_held_out_accuracy_and_calibration(spark, data_root):
     assert np.mean((scores - truth) ** 2) < 0.015
 
 
+def test_summed_equations_and_calibration_equal_a_plain_fit(spark):
+    random = np.random.default_rng(0)
+    # The texts are made up: the more of one is shouted, the likelier its label is 0.
+    texts = [prose(n)[: 4 * n].upper() + prose(n)[4 * n :] for n in range(120)]
+    labels = (random.uniform(0, 120, 120) > np.arange(120)).astype(int)
+    labelled = table(spark, [{"doc_id": n, "quality": label} for n, label in enumerate(labels.tolist())], LABELS)
+    model = fit_quality_model(table(spark, numbered(texts)), labelled, n_features=24, ridge=0.5)
+    features = model.features(np.array([document_statistics(text.encode()) for text in texts]))
+
+    def ridge_fit(rows: np.ndarray) -> np.ndarray:
+        penalty = np.sqrt(0.5) * np.eye(24, 25)
+        return np.linalg.lstsq(np.vstack([features[rows], penalty]), np.r_[labels[rows], np.zeros(24)])[0]
+
+    assert model.weights == pytest.approx(ridge_fit(np.arange(120)), abs=1e-6)
+
+    folds = np.array([xxhash.xxh64_intdigest(text.encode(), 42) for text in texts], np.uint64).view(np.int64) % 5
+    scores = np.array([row @ ridge_fit(folds != fold) for row, fold in zip(features, folds)])
+    bins = np.searchsorted(np.linspace(-0.5, 1.5, 199), scores)
+    used = np.unique(bins)
+    means = {(low, high): labels[(low <= bins) & (bins <= high)].mean() for low in used for high in used[used >= low]}
+    rising = np.array([max(min(means[a, b] for b in used[used >= own]) for a in used[used <= own]) for own in bins])
+    assert model.probabilities == pytest.approx(np.unique(rising))
+    assert model.knots == pytest.approx([scores[rising == level].mean() for level in np.unique(rising)], abs=1e-6)
+
+
 def test_odd_rows_and_odd_labels(spark):
     # The poor texts are made up by shouting good ones.
     texts = [prose(n) if n % 3 else prose(n).upper().replace(" ", "!! ") for n in range(90)]
