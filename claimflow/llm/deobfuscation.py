@@ -4,19 +4,24 @@ The disguise is a noisy channel. Each character of a suspect span may stand for
 that it resembles, or for nothing, and Viterbi decoding finds the reading whose channel cost and cost
 under a character language model are lowest together. Everything else has only one reading.
 
-Ordinary spelling has doubled letters and hyphens too. A span with no clearer sign is therefore changed
-only if the best reading outweighs the odds against a disguise.
+Ordinary spelling has doubled letters, hyphens and spaces too. A span with no clearer sign therefore stays if
+the corpus commonly spells it so, and is otherwise changed only into a word that is several times as frequent.
 """
 
+import operator
 import string
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimflow.llm.batches import ragged_range, row_by_row, sum_over_partitions, utf8, with_fields
+from claimflow.llm.batches import ragged_range, row_by_row, slices, sum_over_partitions, utf8, with_fields
+from claimflow.llm.words import Words
 
 # The letters that a digit or symbol may stand for, and the characters that may be put between letters.
 LOOKALIKES = {
@@ -24,11 +29,15 @@ LOOKALIKES = {
     "!": "il", "$": "s", "+": "t", "@": "a", "|": "il",
 }
 SEPARATORS = " *-._"
+_SEPARATORS_TO_SPACES = str.maketrans(dict.fromkeys(SEPARATORS, " "))
 
 # Channel costs, in nats.
 _SUBSTITUTION, _LITERAL_LOOKALIKE, _DELETION, _KEPT_SEPARATOR = 1.0, 2.0, 0.5, 1.0
-# The log odds against a disguise in a span that could be ordinary spelling: about 150 to 1.
-_ODDS_AGAINST_DISGUISE = 5.0
+# The log odds against a reading that is no common word.
+_UNCOMMON_WORD = 10.0
+# A common word has this count and this share of all words, so there are at most a million of them.
+_MIN_WORD_COUNT, _MIN_WORD_SHARE = 3, 1e-6
+_FREQUENT_TO_COMMON = 4
 
 # The model sees each letter after the three before it in its word. Symbol 0 is any non-letter; a-z follow,
 # and all other letters share the remaining symbols.
@@ -48,18 +57,27 @@ _IS_LOOKALIKE, _IS_SEPARATOR = (
     np.isin(np.arange(_TABLE_SIZE), list(map(ord, chars))) for chars in (LOOKALIKES, SEPARATORS)
 )
 _CACHED_SPANS = 1 << 16
+_WORD_COUNTING_BYTES = 16 << 20
 
 
-def train_character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """The cost in nats of each symbol in each context, from the counts of all texts.
+@dataclass(frozen=True)
+class SpellingModel:
+    """The cost in nats of each symbol in each context, the corpus's common words, and the frequent among them."""
 
-    Each order is smoothed towards the one below, so an empty table gives the uniform model.
+    costs: np.ndarray
+    common_words: frozenset[str]
+    frequent_words: frozenset[str]
+
+
+def train_spelling_model(docs: DataFrame, text_col: str = "text") -> SpellingModel:
+    """Count the characters and words of all texts.
+
+    Each order is smoothed towards the one below, so an empty table gives the uniform model, without any word.
     """
 
     def counts(parts: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for part in parts:
-            text = b" ".join([b"", *part["text"].to_pylist(), b""]).decode(errors="replace").lower()
-            symbols = _SYMBOL_OF.take(code_points(text), mode="clip")
+            symbols = _SYMBOL_OF.take(code_points(_joined(part)), mode="clip")
             grams, in_word = symbols.copy(), np.ones(len(symbols), bool)
             for back in range(1, _ORDER):
                 earlier = np.roll(symbols, back)
@@ -67,18 +85,39 @@ def train_character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray
                 grams += earlier * in_word * _SYMBOLS**back
             yield np.bincount(grams, minlength=_SYMBOLS**_ORDER)
 
-    table = sum_over_partitions(docs.select(utf8(text_col).alias("text")), counts, _SYMBOLS**_ORDER)
-    table = table.reshape([_SYMBOLS] * _ORDER)
+    texts = docs.select(utf8(text_col).alias("text"))
+    table = sum_over_partitions(texts, counts, _SYMBOLS**_ORDER).reshape([_SYMBOLS] * _ORDER)
     probabilities = np.full(_SYMBOLS, 1 / _SYMBOLS)
     for forgotten in reversed(range(_ORDER)):
         seen = table.sum(axis=tuple(range(forgotten)))
         probabilities = (seen + _PRIOR_COUNT * probabilities) / (seen.sum(axis=-1, keepdims=True) + _PRIOR_COUNT)
-    return -np.log(probabilities).astype(np.float32).ravel()
+    # A letter without a context begins a word.
+    n_words = table.ravel()[1:_SYMBOLS].sum()
+    lowest = max(_MIN_WORD_COUNT, float(_MIN_WORD_SHARE * n_words))
+    common = _word_counts(texts, lowest)
+    frequent = (word for word, count in common.items() if count >= _FREQUENT_TO_COMMON * lowest)
+    return SpellingModel(-np.log(probabilities).astype(np.float32).ravel(), frozenset(common), frozenset(frequent))
+
+
+def _word_counts(texts: DataFrame, lowest: float) -> dict[str, int]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (large for batch in batches for large in slices(batch, _WORD_COUNTING_BYTES)):
+            words = Words.of(pa.array([letters_only(_joined(part)).encode() for part in slices(batch)], pa.binary()))
+            counts = np.bincount(words.positions, minlength=len(words.spellings))
+            yield pa.record_batch({"word": words.spellings, "count": counts})
+
+    counts = texts.mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    found = counts.where(F.col("count") >= lowest).toArrow().to_pydict()
+    return dict(zip(map(bytes.decode, found["word"]), found["count"]))
+
+
+def _joined(part: pa.RecordBatch) -> str:
+    return b" ".join([b"", *part["text"].to_pylist(), b""]).decode(errors="replace").lower()
 
 
-def restore_texts(docs: DataFrame, costs: np.ndarray, text_col: str = "text") -> DataFrame:
+def restore_texts(docs: DataFrame, model: SpellingModel, text_col: str = "text") -> DataFrame:
     """Add ``restored``: the text in lower case, with its disguised words read back; empty for null."""
-    shared = docs.sparkSession.sparkContext.broadcast(costs)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
         restorer = Restorer(shared.value)
@@ -90,27 +129,45 @@ def restore_texts(docs: DataFrame, costs: np.ndarray, text_col: str = "text") ->
 class Restorer:
     """A task's decoder, which remembers the spans that it has met."""
 
-    def __init__(self, costs: np.ndarray) -> None:
-        self._costs = memoryview(costs)
+    def __init__(self, model: SpellingModel) -> None:
+        self._costs, self._common, self._frequent = memoryview(model.costs), model.common_words, model.frequent_words
         self._decode = lru_cache(_CACHED_SPANS)(self._read)
 
     def restore(self, raw: bytes) -> str:
         text = raw.decode(errors="replace").lower()
+        spans = suspect_spans(text)
+        if split := list(self._split_words(text)):
+            spans = sorted(spans + split, key=lambda span: (span[0], -span[1]))
         pieces, done = [], 0
-        for start, end, evident in suspect_spans(text):
-            pieces += [text[done:start], self._decode(text[start:end], evident)]
-            done = end
+        for start, end, evident in spans:
+            if start >= done and (reading := self._decode(span := text[start:end], evident)) != span:
+                pieces += [text[done:start], reading]
+                done = end
         return "".join([*pieces, text[done:]])
 
     def decode(self, span: str) -> str:
         """The reading on the cheapest path through a span's lattice."""
-        return self._cheapest_path(span)[1]
+        return min(self._cheapest_paths(span), key=operator.itemgetter(0))[1]
+
+    def _split_words(self, text: str) -> Iterator[tuple[int, int, bool]]:
+        """The spans in which one space cuts a frequent word into two pieces that are not both common."""
+        words, starts = letters_only(text).split(" "), None
+        for place in compress(range(len(words)), map(self._frequent.__contains__, map(operator.add, words, words[1:]))):
+            left, right = words[place], words[place + 1]
+            if left and right and not (left in self._common and right in self._common):
+                starts = starts or list(accumulate((len(word) + 1 for word in words), initial=0))
+                if text[starts[place + 1] - 1] == " ":
+                    yield starts[place], starts[place + 2] - 1, False
 
     def _read(self, span: str, evident: bool) -> str:
-        cost, reading = self._cheapest_path(span)
-        if evident or reading == span or cost + _ODDS_AGAINST_DISGUISE < self._literal_cost(span):
-            return reading
-        return span
+        if evident:
+            paths = self._cheapest_paths(span)
+            return min(paths, key=lambda path: path[0] + _UNCOMMON_WORD * (path[1] not in self._common))[1]
+        pieces = span.translate(_SEPARATORS_TO_SPACES).split()
+        if len(pieces) <= 2 and self._common.issuperset(pieces):
+            return span
+        likely = [path for path in self._cheapest_paths(span) if path[1] in self._frequent]
+        return min([(self._literal_cost(span), span), *likely])[1] if likely else span
 
     def _literal_cost(self, span: str) -> float:
         cost, context = 0.0, 0
@@ -121,8 +178,8 @@ class Restorer:
             context = gram % _CONTEXTS if symbol else 0
         return cost + self._costs[context * _SYMBOLS]
 
-    def _cheapest_path(self, span: str) -> tuple[float, str]:
-        """Its cost and its reading. A state is the model's context."""
+    def _cheapest_paths(self, span: str) -> Iterator[tuple[float, str]]:
+        """The cost and reading of the cheapest path to each last state. A state is the model's context."""
         paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
         for previous, character in zip(f"\n{span}", span):
             reached: dict[int, tuple[float, tuple | None]] = {}
@@ -137,13 +194,12 @@ class Restorer:
                     if context not in reached or cost < reached[context][0]:
                         reached[context] = (cost, trail)
             paths = reached
-        last = min(paths, key=lambda context: paths[context][0] + self._costs[context * _SYMBOLS])
-        cost, trail = paths[last]
-        backwards = []
-        while trail:
-            trail, reading = trail
-            backwards.append(reading)
-        return cost + self._costs[last * _SYMBOLS], "".join(reversed(backwards))
+        for context, (cost, trail) in paths.items():
+            backwards = []
+            while trail:
+                trail, reading = trail
+                backwards.append(reading)
+            yield cost + self._costs[context * _SYMBOLS], "".join(reversed(backwards))
 
 
 def readings(previous: str, character: str) -> list[tuple[str, float]]:

@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.batches import row_by_row, slices, utf8, with_fields
-from claimflow.llm.deobfuscation import Restorer, letters_only, train_character_model
+from claimflow.llm.deobfuscation import Restorer, SpellingModel, letters_only, train_spelling_model
 from claimflow.llm.labels import settled_labels
 from claimflow.sources.parquet import materialize
 
 # A cue that ends in a space is a whole word.
 _PREFIX_LENGTHS = range(4, 9)
-_COPY_SHINGLE_WORDS = 5
+# Two examples count once if they share half of the lowest hashes of their shingles.
+_COPY_SHINGLE_WORDS, _SKETCH_HASHES, _MIN_SHARED_HASHES = 5, 64, 0.5
 # The chances that a cue can have, and that a text without any cue can have, as -log(1 - chance).
 _HAZARDS = -np.log1p(-np.array([0.15, 0.3, 0.45, 0.6, 0.75, 0.9, 0.97]))
 _LEAKS = -np.log1p(-np.geomspace(0.002, 0.45, 24))
@@ -34,7 +35,7 @@ _MIN_GAIN, _MIN_GAIN_ALONE = 5.0, 9.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    character_costs: np.ndarray
+    spelling: SpellingModel
     hazards: dict[str, float]
     leak: float
 
@@ -46,16 +47,15 @@ def fit_toxicity_model(
     text_col: str = "text",
     label_col: str = "toxic",
     max_examples: int = 40_000,
-    max_cues: int = 2_000,
 ) -> ToxicityModel:
-    """Count the character model over all ``docs``, and learn the cues from those that have a label.
+    """Count the spelling model over all ``docs``, and learn the cues from those that have a label.
 
-    At most ``max_examples`` labels are used, drawn by a hash of the id; that bounds what is broadcast,
-    and with ``max_cues`` what the driver holds. See :func:`settled_labels` for odd labels. Copies and
-    near-copies of a text count once. Without any toxic example, every score is close to 0.
+    At most ``max_examples`` labels are used, drawn by a hash of the id; that bounds what is broadcast
+    and what the driver holds. Every cue with enough evidence is tried. See :func:`settled_labels` for odd
+    labels. Copies and near-copies of a text count once. Without any toxic example, every score is close to 0.
     """
-    costs = train_character_model(docs, text_col)
-    shared = docs.sparkSession.sparkContext.broadcast(costs)
+    spelling = train_spelling_model(docs, text_col)
+    shared = docs.sparkSession.sparkContext.broadcast(spelling)
     drawn = materialize(settled_labels(labels, id_col, label_col).orderBy(F.xxhash64("id"), "id").limit(max_examples))
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "id")
 
@@ -63,10 +63,9 @@ def fit_toxicity_model(
         restorer = Restorer(shared.value)
         return row_by_row(lambda text: _example(restorer.restore(text)))()
 
-    examples = with_fields(labelled, [utf8("text")], "words string, family long", start)
-    examples = examples.groupBy("family", "label").agg(F.min("words").alias("words"))
-    examples = materialize(examples.select("label", "words"))
-    candidates = _candidate_cues(examples, max_cues)
+    examples = with_fields(labelled, [utf8("text")], "words string, sketch array<long>", start)
+    examples = _without_near_copies(materialize(examples.select("label", "words", "sketch").distinct()))
+    candidates = _candidate_cues(examples)
 
     def start_matching():
         matcher = _CueMatcher(candidates)
@@ -75,7 +74,7 @@ def fit_toxicity_model(
     matched = with_fields(examples, [F.col("words")], "cues array<int>", start_matching)
     matched = matched.select("label", "cues").toArrow()
     hazards, leak = _fit_hazards(matched["label"].to_numpy() == 1, matched["cues"].combine_chunks(), len(candidates))
-    return ToxicityModel(costs, {cue: float(hazard) for cue, hazard in zip(candidates, hazards) if hazard}, leak)
+    return ToxicityModel(spelling, {cue: float(hazard) for cue, hazard in zip(candidates, hazards) if hazard}, leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", restored: bool = False) -> DataFrame:
@@ -87,7 +86,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     Every row gets its result, also a repeated one or one with a null id, and an empty table gives no rows.
     Texts of any length are taken whole. Other columns pass through, unless a result has their name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.character_costs)
+    shared = docs.sparkSession.sparkContext.broadcast(model.spelling)
     cues, hazards, leak = list(model.hazards), list(model.hazards.values()), model.leak
 
     def start():
@@ -122,15 +121,27 @@ class _CueMatcher:
         return [sorted(cues) for cues in matches.values()]
 
 
-def _example(restored: str) -> tuple[str, int]:
-    """A text's distinct words, and the lowest hash of its shingles, which near-copies mostly share."""
+def _example(restored: str) -> tuple[str, np.ndarray]:
+    """A text's distinct words, and the lowest hashes of its shingles."""
     words = letters_only(restored).split()
     shingles = map(" ".join, zip(*(words[shift:] for shift in range(min(_COPY_SHINGLE_WORDS, len(words))))))
-    return " ".join(sorted(set(words))), min(map(xxhash.xxh3_64_intdigest, map(str.encode, shingles)), default=0) >> 1
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, set(shingles))), np.uint64)
+    return " ".join(sorted(set(words))), np.sort(hashes.view(np.int64))[:_SKETCH_HASHES]
 
 
-def _candidate_cues(examples: DataFrame, max_cues: int) -> list[str]:
-    """The cues that tell best on their own, by the likelihood ratio of the documents that have them."""
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """The ``label`` and ``words`` of the examples, less those that resemble the first with their lowest hash."""
+    examples = examples.withColumn("example", F.xxhash64(*examples.columns))
+    members = examples.select("example", "label", "sketch", F.get("sketch", 0).alias("family"))
+    firsts = members.groupBy("family", "label").agg(F.min(F.struct("example", "sketch")).alias("first"))
+    shared = F.array_size(F.array_intersect("sketch", "first.sketch"))
+    resembles = shared >= _MIN_SHARED_HASHES * F.greatest(F.array_size("sketch"), F.array_size("first.sketch"))
+    copies = members.join(firsts, ["family", "label"]).where(resembles & (F.col("example") != F.col("first.example")))
+    return examples.join(materialize(copies.select("example")), "example", "left_anti").select("label", "words")
+
+
+def _candidate_cues(examples: DataFrame) -> list[str]:
+    """The cues that tell enough on their own, by the likelihood ratio of the documents that have them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, 4 << 20)):
@@ -151,10 +162,11 @@ def _candidate_cues(examples: DataFrame, max_cues: int) -> list[str]:
     rate = (toxic + base_rate) / (F.col("all") + 1)
     evidence = toxic * F.log(rate / base_rate) + clean * F.log((1 - rate) / (1 - base_rate))
     telling = counts.where((toxic > 1) & (rate > base_rate + 0.2 * (1 - base_rate)))
-    best = telling.orderBy(F.desc(evidence), F.desc(F.length("cue")), "cue").limit(max_cues).collect()
+    best = telling.withColumn("evidence", evidence).where(F.col("evidence") >= _MIN_GAIN).collect()
+    best.sort(key=lambda row: (-row.evidence, -len(row.cue), row.cue))
     # A shorter cue that occurs in just the same documents as a longer one only adds risk.
     covered = {(row.cue[:length], row.toxic, row.all) for row in best for length in range(len(row.cue))}
-    return [row.cue for row in best if tuple(row) not in covered]
+    return [row.cue for row in best if row[:3] not in covered]
 
 
 def _fit_hazards(toxic: np.ndarray, matches: pa.ListArray, n_cues: int) -> tuple[np.ndarray, float]:

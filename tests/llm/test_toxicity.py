@@ -1,13 +1,17 @@
 """Disguised insults are read back and caught, and clean text is left alone. All texts here are made up."""
 
 import itertools
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from claimflow.llm import deobfuscation, queries
+from claimflow.llm import deobfuscation, queries, toxicity
 from claimflow.llm.deobfuscation import Restorer, readings, restore_texts
 from claimflow.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.corpus import (
@@ -40,6 +44,8 @@ DISGUISES = {
     "1 - d - 1 - 0 - t": "idiot",
     "stu.pid": "stupid",
     "id--i_ot": "idiot",
+    "stu pid": "stupid",
+    "worthl ess.": "worthless.",
 }
 
 
@@ -56,7 +62,7 @@ def model(spark):
 def test_disguises_are_restored_and_the_rest_stays(spark, model):
     plain = ["the 1999 price is $100, or 5%!", "a b | ending### with$$$", prose("clean").lower()]
     texts = [f"the {disguised} there" for disguised in DISGUISES] + plain + [None]
-    result = by_id(restore_texts(table(spark, numbered(texts)), model.character_costs))
+    result = by_id(restore_texts(table(spark, numbered(texts)), model.spelling))
     assert [result[n]["restored"] for n in range(len(texts))] == [
         *(f"the {word} there" for word in DISGUISES.values()), *plain, ""
     ]
@@ -64,7 +70,7 @@ def test_disguises_are_restored_and_the_rest_stays(spark, model):
 
 def test_ordinary_doubled_letters_and_separators_stay(model):
     text = "a worthless stupid-loser, idiot.loser at 3.14 on 2020-01-02"
-    assert Restorer(model.character_costs).restore(text.encode()) == text
+    assert Restorer(model.spelling).restore(text.encode()) == text
 
 
 @pytest.mark.parametrize("span", ["1d10t", "l-0-s-3-r", "thhh3e", "a 1 b", "ßßß7"])
@@ -73,11 +79,11 @@ def test_decoding_finds_the_cheapest_of_all_paths(model, span):
         total, context = sum(channel_cost for _, channel_cost in path), 0
         for character in "".join(reading for reading, _ in path) + " ":
             gram = context * 32 + int(deobfuscation._SYMBOL_OF[ord(character)])
-            total, context = total + model.character_costs[gram], gram % 32**3 if gram % 32 else 0
+            total, context = total + model.spelling.costs[gram], gram % 32**3 if gram % 32 else 0
         return total
 
     best = min(itertools.product(*map(readings, f"\n{span}", span)), key=cost)
-    assert Restorer(model.character_costs).decode(span) == "".join(reading for reading, _ in best)
+    assert Restorer(model.spelling).decode(span) == "".join(reading for reading, _ in best)
 
 
 def test_one_disguised_word_shows_at_the_end_of_any_text(spark, model):
@@ -91,13 +97,61 @@ def test_one_disguised_word_shows_at_the_end_of_any_text(spark, model):
     )
 
 
-def test_held_out_accuracy(spark, data_root):
+def test_the_score_is_a_noisy_or_of_each_distinct_words_strongest_cue(spark, model):
+    hazards = {"idiot ": 0.5, "idio": 0.2, "lose": 1.0, "an ": 0.1}
+    texts = [*ODD_TEXTS, "Idiot idiot idiotic, loser losers", "close", *map(prose, range(10))]
+    cued = toxicity.ToxicityModel(model.spelling, hazards, 0.01)
+    for row in rows_of(score_toxicity(table(spark, numbered(texts)), cued, restored=True)):
+        words = set(re.findall(r"[^\W\d_]+", row["restored"]))
+        total = sum(max([h for cue, h in hazards.items() if f"{word} ".startswith(cue)], default=0) for word in words)
+        assert row["score"] == pytest.approx(1 - math.exp(-0.01 - total))
+
+
+def test_cues_are_chosen_as_by_trying_every_step_on_the_whole_likelihood():
+    pick = random.Random(1)
+    matches = [pick.choices(range(5), k=pick.randrange(3)) for _ in range(400)]
+    toxic = [pick.random() < 0.03 + 0.6 * (0 in cues) + 0.3 * (1 in cues) for cues in matches]
+
+    def likelihood(hazards: np.ndarray, leak: float) -> float:
+        chances = (1 - math.exp(-leak - sum(hazards[cue] for cue in cues)) for cues in matches)
+        return sum(math.log(chance if label else 1 - chance) for chance, label in zip(chances, toxic))
+
+    hazards = np.zeros(5)
+    while True:
+        leak = max(toxicity._LEAKS, key=lambda it: likelihood(hazards, it))
+        steps = (hazards + step * cue for cue in np.eye(5) for step in toxicity._HAZARDS)
+        best = max(steps, key=lambda it: likelihood(it, leak))
+        if likelihood(best, leak) - likelihood(hazards, leak) < toxicity._MIN_GAIN:
+            break
+        hazards = best
+    fitted, fitted_leak = toxicity._fit_hazards(np.array(toxic), pa.array(matches), 5)
+    assert [*fitted, fitted_leak] == pytest.approx([*hazards, leak]) and hazards.nonzero()[0].tolist() == [0, 1]
+
+
+def test_only_real_near_copies_count_once(spark):
+    footed = [f"{prose(n)} {prose('footer', 30)}" for n in range(200)]
+    versions = [f"{prose('article', 300)} {'x' * n}" for n in range(1, 20)]
+    words, sketches = zip(*(toxicity._example(text.lower()) for text in footed + versions))
+    examples = spark.createDataFrame(pa.table({"label": [1] * len(words), "words": words, "sketch": sketches}))
+    assert toxicity._without_near_copies(examples).count() == 201
+
+
+def test_held_out_accuracy_and_clean_spelling(spark, data_root, monkeypatch):
+    models = []
+    monkeypatch.setattr(queries, "score_toxicity", lambda docs, it: models.append(it) or score_toxicity(docs, it))
     result = by_id(queries.restored_toxicity_scores(spark, f"{data_root}/sf0.1"))
     assert all(row["held_out"] == (zlib.crc32(str(i).encode()) % 5 == 0) for i, row in result.items())
     labels = [row for row in stored_rows(f"{data_root}/sf0.1", "labels") if result[row["doc_id"]]["held_out"]]
     truth, predicted = np.transpose([(row["toxic"], result[row["doc_id"]]["predicted"]) for row in labels])
     assert predicted[truth == 1].mean() > 0.9 and predicted[truth == 0].mean() < 0.02
 
+    restorer, plain = Restorer(models[0].spelling), "good look coffee address committee worthless"
+    assert restorer.restore(f"{plain} stu pid w0rthle55".encode()) == f"{plain} stupid worthless"
+    texts = [row["text"].lower() for row in stored_rows(f"{data_root}/sf0.01", "documents")]
+    words = [Counter(filter(str.isalpha, text.split())) for text in texts]
+    changed = sum((own - Counter(restorer.restore(text.encode()).split())).total() for own, text in zip(words, texts))
+    assert changed / sum(own.total() for own in words) < 0.003
+
 
 def test_without_labels_nothing_is_toxic(spark):
     model = fit_toxicity_model(table(spark, []), table(spark, [], LABELS))
