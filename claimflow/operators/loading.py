@@ -96,9 +96,10 @@ def _new_batches(ledger: Ledger, contents: DataFrame) -> dict[int, str]:
 
 def _staged(ledger: Ledger, decisions: DataFrame, added: DataFrame, batches: dict[int, str]) -> Change:
     change = Change(ledger)
-    change.append(ACTIVE, added)
-    change.append(QUARANTINE, quarantined(decisions))
-    change.append(OUTCOMES, with_dropped_copy(decisions))
+    stored = change.append(ACTIVE, added).select("arrival_id", "batch_no", F.lit("added").alias("outcome"))
+    turned_away = decisions.where(F.col("outcome") != "added")
+    change.append(QUARANTINE, quarantined(turned_away))
+    change.append(OUTCOMES, with_dropped_copy(turned_away).unionByName(stored, allowMissingColumns=True))
     change.finished_batches |= batches
     return change
 
