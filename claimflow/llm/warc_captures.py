@@ -7,7 +7,7 @@ names the other, and may put them in different files, so neither direction nor o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.operators.joins import spread_join
+from claimflow.operators.joins import spare_name, spread_join
 from claimflow.sources.parquet import materialize
 
 RESPONSE_TYPES = ("response", "revisit", "resource")
@@ -23,7 +23,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     ignored. A request or metadata record joins the response that it is concurrent to, directly or
     through one other such record; if there are several, the one with the smallest id. If there is none,
     it becomes a capture with a null ``response``. Records that repeat an id count once. Records without
-    an id and those of other types, such as ``warcinfo``, are no part of any capture.
+    an id and those of other types, such as ``warcinfo``, are no part of any capture. No records
+    give no captures.
     """
     ids = F.array_union(F.array("record_id"), F.coalesce("concurrent_to", F.array()))
     linked = records.where(F.col("record_id").isNotNull()).select(
@@ -52,14 +53,15 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def with_originals(captures: DataFrame) -> DataFrame:
-    """Add to each revisit the ``original`` capture's response and metadata; null if it is not among them."""
-    revisiting = F.col("response.record_type") == "revisit"
-    originals = captures.select(
-        F.col("capture_id").alias("_referred"), F.struct("response", "metadata").alias("original")
-    )
+    """Add to each revisit the ``original`` capture's response and metadata; null if it is not among them.
+
+    Every capture gives one row, so none give none. Other columns pass through, unless one is named ``original``.
+    """
+    revisiting, referred = F.col("response.record_type") == "revisit", spare_name("_referred", captures)
+    originals = captures.select(F.col("capture_id").alias(referred), F.struct("response", "metadata").alias("original"))
     others = captures.drop("original")
-    revisits = others.where(revisiting).withColumn("_referred", F.col("response.refers_to"))
-    resolved = spread_join(revisits, originals, ["_referred"], "left", spread_by="capture_id").drop("_referred")
+    revisits = others.where(revisiting).withColumn(referred, F.col("response.refers_to"))
+    resolved = spread_join(revisits, originals, [referred], "left", spread_by="capture_id").drop(referred)
     return resolved.unionByName(others.where(~F.coalesce(revisiting, F.lit(False))), allowMissingColumns=True)
 
 

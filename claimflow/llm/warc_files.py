@@ -100,7 +100,8 @@ def read_records(archives: DataFrame, keep_payloads: bool = True) -> DataFrame:
 
     An HTTP message is split into its head and its payload, as stored. Size and digest are those of the
     bytes read; a revisit record has no bytes, so its size is null and its digest the one it declares.
-    Without ``keep_payloads`` only metadata records keep theirs. A damaged file raises an error.
+    Without ``keep_payloads`` only metadata records keep theirs. A damaged file raises an error, and an
+    empty list of files gives no rows.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORD_COLUMNS))
 

@@ -51,13 +51,14 @@ def test_payloads_come_back_whole_from_several_files(spark, tmp_path):
     assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo") for file in files)
 
     records = materialize(read_records(list_archives(spark, str(tmp_path))))
-    captures = with_originals(materialize(assemble_captures(records)))
+    captures = with_originals(materialize(assemble_captures(records)).selectExpr("*", "'mine' AS _referred"))
     captures = by_id(captures.withColumn("page", metadata_field(captures.metadata, "page-id").cast("long")), "page")
     assert {page: (row["original"] or row)["response"]["payload"].decode() for page, row in captures.items()} == {
         page: html or "" for page, html in (PAYLOADS | {None: "é😀"}).items()
     }
     assert {page for page, row in captures.items() if row["response"]["record_type"] == "revisit"} == {5, 9, None}
     assert all(len(row["requests"]) == len(row["metadata"]) == 1 for row in captures.values())
+    assert {row["_referred"] for row in captures.values()} == {"mine"}
     assert captures[1]["requests"][0]["http_head"] == "GET /1?q HTTP/1.1\r\nHost: a.example"
     assert [captures[page]["target_uri"] for page in (5, 6)] == [
         "about:blank", "http://a.example/x%20y%0D%0AWARC-Type:%20forged"
