@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from claimflow.functions.times import run_clock
+from claimflow.operators.loading import batch_numbers
 from claimflow.schemas import DATE, INT, LEDGER, LONG, TEXT, TIME, table
 from claimflow.sources.folders import draft_in, list_names, publish_folder
 from claimflow.sources.parquet import materialize, read_parts
@@ -29,8 +30,9 @@ class SealTable:
     def seal_new_batches(self, transactions: DataFrame) -> None:
         """Seal the batches that have no seal yet. Of two runs at the same time, one fails and adds nothing."""
         sealing = f"{self._folder}/sealing={len(list_names(self._spark, self._folder))}"
-        sealed = self.read().select(F.col("batch_no").alias("sealed"))
-        new = materialize(seals_of(transactions.join(sealed, F.col("batch_no").eqNullSafe(F.col("sealed")), "anti")))
+        # Unlike a join, this filter reaches the files, so the row groups of sealed batches are skipped.
+        is_new = F.isnotnull("batch_no") & ~F.col("batch_no").isin(batch_numbers(self.read()))
+        new = materialize(seals_of(transactions.where(is_new)))
         if not new.isEmpty():
             with draft_in(self._spark, self._folder) as draft:
                 new.withColumn("sealed_at", run_clock()).write.parquet(draft)
@@ -40,7 +42,7 @@ class SealTable:
         """For each batch that is sealed or found, its rows then and now, and its ``status``.
 
         That is unsealed if it has no seal, missing if no row is found, changed if any was added, lost or altered,
-        and otherwise intact.
+        and otherwise intact. Rows without a batch are never sealed.
         """
         sealed, found = self.read().alias("sealed"), seals_of(transactions).alias("found")
         status = (
@@ -49,8 +51,8 @@ class SealTable:
             .when(F.col("sealed.seal") != F.col("found.seal"), "changed")
             .otherwise("intact")
         )
-        return sealed.join(found, F.col("sealed.batch_no").eqNullSafe(F.col("found.batch_no")), "full").select(
-            F.coalesce("sealed.batch_no", "found.batch_no").alias("batch_no"),
+        return sealed.join(found, "batch_no", "full").select(
+            "batch_no",
             F.coalesce("sealed.row_count", F.lit(0)).alias("sealed_rows"),
             F.coalesce("found.row_count", F.lit(0)).alias("found_rows"),
             status.alias("status"),
