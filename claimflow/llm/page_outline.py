@@ -184,13 +184,15 @@ class Outline:
     def _are_alike(self, first: int, second: int) -> bool:
         """Whether two containers look like parts of one text."""
         one, other = self.elements[first], self.elements[second]
-        if one.tag != other.tag:
+        if (one.tag, one.mark) != (other.tag, other.mark):
             return False
         if one.tag == "section":
             return one.classes == other.classes or self.elements[one.parent].is_content
         if one.step != other.step:
             return False
-        return (one.classes == other.classes or one.hinted) if one.classes else self.elements[one.parent].is_content
+        if not one.classes:
+            return self.elements[one.parent].is_content
+        return one.classes == other.classes or (one.hinted and other.hinted)
 
     def _read(self, html: str) -> None:
         stack, open_tags, position = [("body", 0)], Counter(), 0
@@ -294,6 +296,10 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, str, Ma
     marks = [_mark_of_name([word for word in words if word not in own_header], tag in INLINE) for words in names]
     mark = max([mark, *marks]) if set(marks) != {Mark.NAMED} else Mark.CERTAIN
     hinted = any(not CONTENT_WORDS.isdisjoint(words) for words, own in zip(names, marks) if own == Mark.NONE)
+    # An id may spell a chapter's title. A class does not, so only marked content gets away with a mention there.
+    class_words = map(str.lower, _NAME_WORD.findall(_SIDE_REMARK.sub("", values.get("class", ""))))
+    if mark == Mark.MENTIONED and not (hinted or tag in INLINE or tag in ("article", "main")):
+        mark = mark if FURNITURE_WORDS.isdisjoint(class_words) else Mark.NAMED
 
     label = (values.get("class", "").split() or values.get("id", "").split() or [""])[0]
     step = f"{tag}.{re.sub(r'[0-9]+', '#', label)}" if label else tag

@@ -68,11 +68,13 @@ def own_text(page: str) -> str:
             f"{LONG} Short.",
         ),
         (f"<div class=row><div class=col-8><p>{LONG}</div><div class=col-4><p>About us</div></div>", LONG),
+        ("<div class='col-8 main'><p>Short one.</div><div class='col-4 sidebar'><p>A side text</div>", "Short one."),
         (f"<article class='post comments-open'><p>{LONG}</article><div>Legal</div>", LONG),
         (f"<div class='layout sidebar-right'><p>{LONG}</p><div class=sidebar>Side</div></div><div>Legal</div>", LONG),
         (
             "<article><section id=related-work>Prior.</section><div id=social-impact><h2>Impact</h2><p>Wide.</div>"
-            "<div class=related-posts>No</div><div class=ad-leaderboard>No</div>"
+            "<div class=related-posts>No</div><section class=ad-leaderboard>No</section>"
+            "<div class=newsletter-cta><h3>No</h3><p>No</div>"
             "<section class=user-comments><h2>No</h2><p>No</section></article>",
             "Prior. Impact Wide.",
         ),
