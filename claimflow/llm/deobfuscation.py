@@ -10,17 +10,18 @@ the corpus commonly spells it so, and is otherwise changed only into a word that
 
 import operator
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate, compress
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.batches import ragged_range, row_by_row, slices, sum_over_partitions, utf8, with_fields
+from claimflow.llm.batches import offsets_of, ragged_range, slices, sum_over_partitions, utf8, with_fields
 from claimflow.llm.words import Words
 
 # The letters that a digit or symbol may stand for, and the characters that may be put between letters.
@@ -58,6 +59,9 @@ _IS_LOOKALIKE, _IS_SEPARATOR = (
 )
 _CACHED_SPANS = 1 << 16
 _WORD_COUNTING_BYTES = 16 << 20
+_TEXT_BREAK = "\n\n\n"
+# This much text is restored in one go, which keeps its arrays in the processor's cache.
+RESTORING_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -121,9 +125,9 @@ def restore_texts(docs: DataFrame, model: SpellingModel, text_col: str = "text")
 
     def start():
         restorer = Restorer(shared.value)
-        return row_by_row(lambda text: (restorer.restore(text),))()
+        return lambda texts: [restorer.restore_all(texts.to_pylist())]
 
-    return with_fields(docs, [utf8(text_col)], "restored string", start)
+    return with_fields(docs, [utf8(text_col)], "restored string", start, RESTORING_BYTES)
 
 
 class Restorer:
@@ -131,19 +135,26 @@ class Restorer:
 
     def __init__(self, model: SpellingModel) -> None:
         self._costs, self._common, self._frequent = memoryview(model.costs), model.common_words, model.frequent_words
+        self._frequent_array = pa.array(self._frequent, pa.string())
+        self._frequent_outlines = set(map(_without_repeats, self._frequent))
         self._decode = lru_cache(_CACHED_SPANS)(self._read)
 
     def restore(self, raw: bytes) -> str:
-        text = raw.decode(errors="replace").lower()
-        spans = suspect_spans(text)
-        if split := list(self._split_words(text)):
-            spans = sorted(spans + split, key=lambda span: (span[0], -span[1]))
-        pieces, done = [], 0
+        return self.restore_all([raw])[0]
+
+    def restore_all(self, raws: Sequence[bytes]) -> list[str]:
+        """Restore several texts in one go. Line breaks between them keep every span within its own."""
+        texts = [raw.decode(errors="replace").lower() for raw in raws]
+        text, ends = _TEXT_BREAK.join(texts), np.cumsum([len(text) + len(_TEXT_BREAK) for text in texts])
+        spans = sorted([*suspect_spans(text), *self._split_words(text)], key=lambda span: (span[0], -span[1]))
+        pieces, done, growth = [], 0, np.zeros(len(texts), np.int64)
         for start, end, evident in spans:
             if start >= done and (reading := self._decode(span := text[start:end], evident)) != span:
                 pieces += [text[done:start], reading]
+                growth[ends.searchsorted(end)] += len(reading) - len(span)
                 done = end
-        return "".join([*pieces, text[done:]])
+        restored, bounds = "".join([*pieces, text[done:]]), [0, *(ends + np.cumsum(growth)).tolist()]
+        return [restored[start : end - len(_TEXT_BREAK)] for start, end in pairwise(bounds)]
 
     def decode(self, span: str) -> str:
         """The reading on the cheapest path through a span's lattice."""
@@ -151,13 +162,15 @@ class Restorer:
 
     def _split_words(self, text: str) -> Iterator[tuple[int, int, bool]]:
         """The spans in which one space cuts a frequent word into two pieces that are not both common."""
-        words, starts = letters_only(text).split(" "), None
-        for place in compress(range(len(words)), map(self._frequent.__contains__, map(operator.add, words, words[1:]))):
-            left, right = words[place], words[place + 1]
-            if left and right and not (left in self._common and right in self._common):
-                starts = starts or list(accumulate((len(word) + 1 for word in words), initial=0))
-                if text[starts[place + 1] - 1] == " ":
-                    yield starts[place], starts[place + 2] - 1, False
+        words = pc.split_pattern(pa.array([letters_only(text)]), " ").flatten()
+        lengths = pc.utf8_length(words).to_numpy()
+        starts, places = offsets_of(lengths + 1), np.flatnonzero((lengths[:-1] > 0) & (lengths[1:] > 0))
+        joined = pc.binary_join_element_wise(words.take(places), words.take(places + 1), "")
+        places = places[pc.is_in(joined, self._frequent_array).to_numpy(zero_copy_only=False)]
+        lefts, rights = (words.take(side).to_numpy(zero_copy_only=False) for side in (places, places + 1))
+        for start, left, right in zip(starts[places].tolist(), lefts, rights):
+            if not (left in self._common and right in self._common) and text[start + len(left)] == " ":
+                yield start, start + len(left) + 1 + len(right), False
 
     def _read(self, span: str, evident: bool) -> str:
         if evident:
@@ -166,6 +179,9 @@ class Restorer:
         pieces = span.translate(_SEPARATORS_TO_SPACES).split()
         if len(pieces) <= 2 and self._common.issuperset(pieces):
             return span
+        # Without lookalikes a path can only delete, so most lattices are seen at once to hold no frequent word.
+        if (letters := "".join(pieces)).isalpha() and _without_repeats(letters) not in self._frequent_outlines:
+            return span
         likely = [path for path in self._cheapest_paths(span) if path[1] in self._frequent]
         return min([(self._literal_cost(span), span), *likely])[1] if likely else span
 
@@ -220,7 +236,7 @@ def suspect_spans(text: str) -> list[tuple[int, int, bool]]:
 
     Closing exclamation marks, lone bars and runs of three equal symbols are decoration, not letters.
     """
-    points = code_points(f"\n\n\n{text}\n\n\n")
+    points = code_points(f"{_TEXT_BREAK}{text}{_TEXT_BREAK}")
     letter = _SYMBOL_OF.take(points, mode="clip") > 0
     lookalike, separator = _IS_LOOKALIKE.take(points, mode="clip"), _IS_SEPARATOR.take(points, mode="clip")
     tripled = (points == _before(points)) & (points == _after(points))
@@ -245,7 +261,7 @@ def suspect_spans(text: str) -> list[tuple[int, int, bool]]:
     inside[ragged_range(starts, ends - starts)] = True
     bounds = np.flatnonzero(inside != _before(inside))
     chosen, evident = (np.logical_or.reduceat(signs, bounds)[::2] for signs in (possible, suspect))
-    return list(zip(*(bounds.reshape(-1, 2)[chosen] - 3).T.tolist(), evident[chosen].tolist()))
+    return list(zip(*(bounds.reshape(-1, 2)[chosen] - len(_TEXT_BREAK)).T.tolist(), evident[chosen].tolist()))
 
 
 def code_points(text: str) -> np.ndarray:
@@ -258,6 +274,10 @@ def letters_only(text: str) -> str:
     return np.where(_SYMBOL_OF.take(points, mode="clip") > 0, points, ord(" ")).tobytes().decode("utf-32-le")
 
 
+def _without_repeats(word: str) -> str:
+    return "".join([letter for letter, _ in groupby(word)])
+
+
 def _before(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[:-1]])
 

@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.batches import row_by_row, slices, utf8, with_fields
-from claimflow.llm.deobfuscation import Restorer, SpellingModel, letters_only, train_spelling_model
+from claimflow.llm.batches import row_by_row, scrambled, slices, utf8, with_fields
+from claimflow.llm.deobfuscation import RESTORING_BYTES, Restorer, SpellingModel, letters_only, train_spelling_model
 from claimflow.llm.labels import settled_labels
 from claimflow.sources.parquet import materialize
 
@@ -61,9 +61,9 @@ def fit_toxicity_model(
 
     def start():
         restorer = Restorer(shared.value)
-        return row_by_row(lambda text: _example(restorer.restore(text)))()
+        return lambda texts: zip(*map(_example, restorer.restore_all(texts.to_pylist())))
 
-    examples = with_fields(labelled, [utf8("text")], "words string, sketch array<long>", start)
+    examples = with_fields(labelled, [utf8("text")], "words string, sketch array<long>", start, RESTORING_BYTES)
     examples = _without_near_copies(materialize(examples.select("label", "words", "sketch").distinct()))
     candidates = _candidate_cues(examples)
 
@@ -92,16 +92,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     def start():
         restorer, matcher = Restorer(shared.value), _CueMatcher(cues)
 
-        def score(raw: bytes) -> tuple:
-            text = restorer.restore(raw)
+        def score(text: str) -> tuple:
             found = [max(matches, key=hazards.__getitem__) for matches in matcher.by_word(letters_only(text))]
             chance = -np.expm1(-leak - sum(hazards[cue] for cue in found))
             return chance, int(chance >= 0.5), sorted({cues[cue].strip() for cue in found}), *[text] * restored
 
-        return row_by_row(score)()
+        return lambda texts: zip(*map(score, restorer.restore_all(texts.to_pylist())))
 
     fields = "score double, predicted int, cues array<string>" + ", restored string" * restored
-    return with_fields(docs, [utf8(text_col)], fields, start)
+    return with_fields(docs, [utf8(text_col)], fields, start, RESTORING_BYTES)
 
 
 class _CueMatcher:
@@ -123,10 +122,11 @@ class _CueMatcher:
 
 def _example(restored: str) -> tuple[str, np.ndarray]:
     """A text's distinct words, and the lowest hashes of its shingles."""
-    words = letters_only(restored).split()
-    shingles = map(" ".join, zip(*(words[shift:] for shift in range(min(_COPY_SHINGLE_WORDS, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, set(shingles))), np.uint64)
-    return " ".join(sorted(set(words))), np.sort(hashes.view(np.int64))[:_SKETCH_HASHES]
+    words = letters_only(restored).encode().split()
+    shingles = hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    for shift in range(1, min(_COPY_SHINGLE_WORDS, len(words))):
+        shingles = scrambled(shingles[:-1]) ^ hashes[shift:]
+    return b" ".join(dict.fromkeys(words)).decode(), np.unique(shingles.view(np.int64))[:_SKETCH_HASHES]
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
