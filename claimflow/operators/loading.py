@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions.times import utc_month
-from claimflow.operators.conflicts import decide_arrivals, quarantined, with_dropped_copy
+from claimflow.operators.conflicts import decide_arrivals, quarantined, stored_among, with_dropped_copy
 from claimflow.operators.history import merge_contracts
 from claimflow.operators.joins import absent_from, lookup_table
 from claimflow.operators.matching import as_named_by_claims, join_contracts
-from claimflow.operators.narrowing import BLOOM_KEYS, narrowed
+from claimflow.operators.narrowing import BLOOM_KEYS
 from claimflow.operators.transactions import DEFAULT_RULES, MappingRules
 from claimflow.schemas import CLAIM_CONTRACT, CLAIMS, CONTRACTS, LEDGER, TRANSACTION_KEY
 from claimflow.sources.batches import batch_checksums, hold_the_same_rows, row_count, row_hash, unfinished
@@ -162,7 +162,7 @@ def backfill(ledger: Ledger, exported: DataFrame) -> DataFrame:
     earliest_first = F.struct(F.isnull("system_timestamp"), "system_timestamp", "line_id")
     earliest = exported.groupBy(TRANSACTION_KEY).agg(F.min_by(F.struct(*values), earliest_first).alias("line"))
     earliest = materialize(earliest.withColumn("key_hash", key_hash()))
-    stored = narrowed(ledger.transactions(), key_hash(), earliest)
+    stored = stored_among(ledger, earliest)
     missing = absent_from(earliest, stored, TRANSACTION_KEY).select(*TRANSACTION_KEY, "line.*")
     inserted = materialize(in_batch(missing, BACKFILL_BATCH).select("line_id", *LEDGER.names))
     if not inserted.isEmpty():

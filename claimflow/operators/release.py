@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.times import run_clock
-from claimflow.operators.conflicts import payload
+from claimflow.operators.conflicts import payload, stored_among
 from claimflow.operators.joins import lookup_table, spread_join, with_flag
-from claimflow.operators.narrowing import narrowed
 from claimflow.schemas import ARRIVAL_ORDER, LEDGER
 from claimflow.schemas import TRANSACTION_KEY_BY_DIGEST as KEY
 from claimflow.sources.batches import ChangedBatchError
@@ -68,7 +67,7 @@ def _judge(ledger: Ledger, decisions: DataFrame) -> DataFrame:
         lookup_table(accepted, KEY, F.max(F.struct(*ARRIVAL_ORDER)).alias("last")).withColumn("key_hash", key_hash())
     )
     rows = spread_join(decided.withColumn("payload", payload()), last_accepted, KEY, "left", spread_by="arrival_id")
-    stored = narrowed(ledger.transactions(), key_hash(), last_accepted).select(*KEY, payload().alias("payload"))
+    stored = stored_among(ledger, last_accepted).select(*KEY, payload().alias("payload"))
     outcome = (
         F.when(F.col("decision") == "reject", "rejected")
         .when(~F.col("decision").eqNullSafe("accept"), "pending")

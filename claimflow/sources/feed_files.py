@@ -36,7 +36,9 @@ def read_feed(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
 def read_csv_feed(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
     """CSV files in the library's dialect, whose header names at least ``columns``, in any order.
 
-    A line with too few or too many fields is damaged. A file with another header than the first fails the job.
+    A line with too few or too many fields is damaged, and a quote that is never closed takes the following lines
+    with it. A file with another header than the first fails the job. Values may hold line breaks, so each file is
+    read by one task, and a large feed should come in many.
     """
     lines = read_damaged_csv(spark, location, "damaged_text")
     require_columns(lines, columns, location)
