@@ -86,7 +86,7 @@ def align_tokenizers(
 
 def _spilled(texts: DataFrame, tokenizers: TokenizerPair, radix_bits: int, run_bytes: int) -> DataFrame:
     """The documents and blocks of all runs. A task writes both together, so a retry keeps their slots in step."""
-    shared = texts.sparkSession.sparkContext.broadcast(tokenizers)
+    shared = texts.sparkSession.sparkContext.broadcast((tokenizers.byte_level.definition, tokenizers.piece_model))
     schema = StructType.fromDDL(_SPILLED).add("id", texts.schema["id"].dataType)
     layout = to_arrow_schema(schema)
 
@@ -95,7 +95,7 @@ def _spilled(texts: DataFrame, tokenizers: TokenizerPair, radix_bits: int, run_b
         return pa.record_batch([columns.get(it.name, pa.nulls(size, it.type)) for it in layout], schema=layout)
 
     def line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, most = Aligner(shared.value), 1 << SLOT_BITS
+        aligner, most = Aligner(*shared.value), 1 << SLOT_BITS
         pieces = (batch[first : first + most] for batch in batches for first in range(0, len(batch), most))
         parts = (part for piece in pieces for part in slices(piece, run_bytes))
         for run, part in enumerate(parts, TaskContext.get().partitionId() << 32):

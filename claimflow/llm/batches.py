@@ -3,10 +3,12 @@
 import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,6 +20,7 @@ _NUMBERS_PER_ROW = 4096
 
 # Takes one Arrow array per input column, and returns one sequence per result field.
 Kernel = Callable[..., Sequence]
+Model = TypeVar("Model")
 
 
 def utf8(text: str | Column) -> Column:
@@ -61,6 +64,12 @@ def with_fields(
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
+def broadcast_model(spark: SparkSession, model: Model) -> Callable[[], Model]:
+    """What a task loads a model of bounded size with. Unlike a plain broadcast, it carries the model's classes too."""
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    return lambda: cloudpickle.loads(shared.value)
+
+
 def release_freed_memory() -> None:
     """Hand freed memory back to the system. Spark reuses its workers, which would otherwise keep their peak."""
     pa.default_memory_pool().release_unused()

@@ -21,7 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.batches import offsets_of, ragged_range, slices, sum_over_partitions, utf8, with_fields
+from claimflow.llm.batches import (
+    broadcast_model,
+    offsets_of,
+    ragged_range,
+    slices,
+    sum_over_partitions,
+    utf8,
+    with_fields,
+)
 from claimflow.llm.words import Words
 
 # The letters that a digit or symbol may stand for, and the characters that may be put between letters.
@@ -121,10 +129,10 @@ def _joined(part: pa.RecordBatch) -> str:
 
 def restore_texts(docs: DataFrame, model: SpellingModel, text_col: str = "text") -> DataFrame:
     """Add ``restored``: the text in lower case, with its disguised words read back; empty for null."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    load = broadcast_model(docs.sparkSession, model)
 
     def start():
-        restorer = Restorer(shared.value)
+        restorer = Restorer(load())
         return lambda texts: [restorer.restore_all(texts.to_pylist())]
 
     return with_fields(docs, [utf8(text_col)], "restored string", start, RESTORING_BYTES)

@@ -11,6 +11,7 @@ is one space. A letter's vector follows from its code point and the seed, so eve
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.batches import offsets_of, scrambled, slices, utf8, with_fields
+from claimflow.llm.batches import broadcast_model, offsets_of, scrambled, slices, utf8, with_fields
 
 UNDETERMINED = "und"
 # More labels than there are languages point to a wrong column. This also bounds what is broadcast.
@@ -137,13 +138,13 @@ def identify_languages(docs: DataFrame, model: LanguageProfiles, text_col: str =
     Every row gets its result, also a repeated one or one with a null id, and an empty table gives no rows.
     Texts of any length are taken whole. Other columns pass through, unless a result has their name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    load = broadcast_model(docs.sparkSession, model)
 
-    def kernel(texts: pa.Array) -> list[np.ndarray]:
+    def kernel(profiles: LanguageProfiles, texts: pa.Array) -> list[np.ndarray]:
         steps = (texts[first : first + _TEXTS_PER_STEP].to_pylist() for first in range(0, len(texts), _TEXTS_PER_STEP))
-        return [np.concatenate(column) for column in zip(*map(shared.value.nearest, steps))]
+        return [np.concatenate(column) for column in zip(*map(profiles.nearest, steps))]
 
-    return with_fields(docs, [utf8(text_col)], "lang_pred string, score double", lambda: kernel)
+    return with_fields(docs, [utf8(text_col)], "lang_pred string, score double", lambda: partial(kernel, load()))
 
 
 def _counted_trigrams(texts: Sequence[bytes], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.apportionment import apportion_sources, sainte_lague
 from claimflow.llm.batches import with_fields
-from claimflow.llm.shared_lookup import SharedLookup
+from claimflow.llm.shared_lookup import SharedLookup, share
 from claimflow.operators.joins import spread_join
 from claimflow.sources.parquet import materialize
 
@@ -66,9 +66,10 @@ class MixPlan:
 
         Only the source and the key columns are read. A source that the plan does not know gets zeros.
         """
+        lookups = self.sources, self.cuts
 
         def start():
-            find_sources, find_cuts = self.sources.finder(), self.cuts.finder()
+            find_sources, find_cuts = (lookup.finder() for lookup in lookups)
 
             def kernel(sources: pa.Array, order: pa.Array) -> list[np.ndarray]:
                 sources, order = sources.to_numpy(), order.to_numpy()
@@ -123,7 +124,7 @@ def plan_mix(docs: DataFrame, weights: Weights, size: Column, rules: MixRules =
     shard_sizes = dealt.groupBy("source", "shard").agg(F.sum("size").alias("tokens"))
     spans = materialize(_shard_spans(shard_sizes.join(sources.select("source", "quota"), "source"), block, rules))
     described = sources.select(F.col("source").alias("key"), "source_size", "target", "shards")
-    return MixPlan(rules, SharedLookup.of(described), SharedLookup.of(_cut_points(dealt, spans)))
+    return MixPlan(rules, share(described), share(_cut_points(dealt, spans)))
 
 
 def _shard_spans(shards: DataFrame, block: int, rules: MixRules) -> DataFrame:

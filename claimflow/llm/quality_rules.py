@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimflow.llm.batches import row_by_row, utf8, with_fields
 from claimflow.llm.lines import Lines
 from claimflow.llm.resemblance import are_versions, sketches
-from claimflow.llm.shared_lookup import SharedLookup
+from claimflow.llm.shared_lookup import share
 from claimflow.llm.words import words_in_repeated_windows
 from claimflow.operators.joins import sample_of, spare_name, spread_join
 from claimflow.sources.parquet import materialize
@@ -70,7 +70,7 @@ def apply_quality_rules(
     Texts of any length are taken whole. Other columns pass through, unless a result has their name.
     """
     inputs = [utf8(text_col), F.xxhash64(host_col)]
-    frequent = SharedLookup.of(_frequent_lines(docs, *inputs, limits))
+    frequent = share(_frequent_lines(docs, *inputs, limits))
 
     def start():
         find = frequent.finder()

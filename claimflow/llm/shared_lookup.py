@@ -32,28 +32,9 @@ class SharedLookup:
     whole: Broadcast | None = None
     folder: str | None = None
 
-    @classmethod
-    def of(cls, table: DataFrame, shard_rows: int = 4_000_000) -> "SharedLookup":
-        """Share a table of distinct long ``key`` values and of numeric columns without nulls."""
-        spark, table = table.sparkSession, materialize(table)
-        if fits_a_broadcast(table):
-            return cls(1, whole=spark.sparkContext.broadcast(_sorted_columns(table.toArrow())))
-
-        stored = cls(max(math.ceil(table.count() / shard_rows), 1), folder=full_uri(spark, scratch_folder(spark)))
-
-        def store(shard: tuple, rows: pa.Table) -> pa.Table:
-            write_arrays(stored._uri(shard[0].as_py()), **_sorted_columns(rows.drop_columns("shard").drop_null()))
-            return rows.select(["shard"])[:0]
-
-        # A shard without rows gets its file too.
-        dealt = table.withColumn("shard", F.pmod("key", F.lit(stored.shards)))
-        dealt = dealt.unionByName(spark.range(stored.shards).toDF("shard"), allowMissingColumns=True)
-        dealt.groupBy("shard").applyInArrow(store, "shard long").collect()
-        return stored
-
     def finder(self) -> Finder:
         """What a task looks keys up with."""
-        shard_at = cache(lambda shard: self.whole.value if self.whole else map_arrays(self._uri(shard)))
+        shard_at = cache(lambda shard: self.whole.value if self.whole else map_arrays(self.shard_uri(shard)))
 
         def find(keys: np.ndarray) -> tuple[np.ndarray, Columns]:
             found = np.zeros(len(keys), bool)
@@ -68,10 +49,30 @@ class SharedLookup:
 
         return find
 
-    def _uri(self, shard: int) -> str:
+    def shard_uri(self, shard: int) -> str:
         return f"{self.folder}/shard-{shard:07d}.arrow"
 
 
+def share(table: DataFrame, shard_rows: int = 4_000_000) -> SharedLookup:
+    """Share a table of distinct long ``key`` values and of numeric columns without nulls."""
+    spark, table = table.sparkSession, materialize(table)
+    if fits_a_broadcast(table):
+        return SharedLookup(1, whole=spark.sparkContext.broadcast(_sorted_columns(table.toArrow())))
+
+    shards = max(math.ceil(table.count() / shard_rows), 1)
+    stored = SharedLookup(shards, folder=full_uri(spark, scratch_folder(spark)))
+
+    def store(shard: tuple, rows: pa.Table) -> pa.Table:
+        write_arrays(stored.shard_uri(shard[0].as_py()), **_sorted_columns(rows.drop_columns("shard").drop_null()))
+        return rows.select(["shard"])[:0]
+
+    # A shard without rows gets its file too.
+    dealt = table.withColumn("shard", F.pmod("key", F.lit(shards)))
+    dealt = dealt.unionByName(spark.range(shards).toDF("shard"), allowMissingColumns=True)
+    dealt.groupBy("shard").applyInArrow(store, "shard long").collect()
+    return stored
+
+
 def _sorted_columns(rows: pa.Table) -> Columns:
     rows = rows.sort_by("key")
     return {name: rows[name].to_numpy() for name in rows.column_names}

@@ -51,9 +51,9 @@ class Links:
 class Aligner:
     """A task's two tokenizers, and the chunks that it has lined up lately."""
 
-    def __init__(self, tokenizers: TokenizerPair) -> None:
-        self._a = Codec(tokenizers.byte_level.definition)
-        self._b = SentencePieceProcessor(model_proto=tokenizers.piece_model)
+    def __init__(self, byte_level_definition: str, piece_model: bytes) -> None:
+        self._a = Codec(byte_level_definition)
+        self._b = SentencePieceProcessor(model_proto=piece_model)
         self._token_bytes = self._a.token_bytes, _piece_bytes(self._b)
         if max(map(len, self._token_bytes)) > 1 << ID_BITS:
             raise ValueError(f"a vocabulary may have at most {1 << ID_BITS} ids")

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.batches import row_by_row, scrambled, slices, utf8, with_fields
+from claimflow.llm.batches import broadcast_model, row_by_row, scrambled, slices, utf8, with_fields
 from claimflow.llm.deobfuscation import RESTORING_BYTES, Restorer, SpellingModel, letters_only, train_spelling_model
 from claimflow.llm.labels import settled_labels
 from claimflow.sources.parquet import materialize
@@ -55,12 +55,12 @@ def fit_toxicity_model(
     labels. Copies and near-copies of a text count once. Without any toxic example, every score is close to 0.
     """
     spelling = train_spelling_model(docs, text_col)
-    shared = docs.sparkSession.sparkContext.broadcast(spelling)
+    load = broadcast_model(docs.sparkSession, spelling)
     drawn = materialize(settled_labels(labels, id_col, label_col).orderBy(F.xxhash64("id"), "id").limit(max_examples))
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "id")
 
     def start():
-        restorer = Restorer(shared.value)
+        restorer = Restorer(load())
         return lambda texts: zip(*map(_example, restorer.restore_all(texts.to_pylist())))
 
     examples = with_fields(labelled, [utf8("text")], "words string, sketch array<long>", start, RESTORING_BYTES)
@@ -86,11 +86,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     Every row gets its result, also a repeated one or one with a null id, and an empty table gives no rows.
     Texts of any length are taken whole. Other columns pass through, unless a result has their name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.spelling)
+    load = broadcast_model(docs.sparkSession, model.spelling)
     cues, hazards, leak = list(model.hazards), list(model.hazards.values()), model.leak
 
     def start():
-        restorer, matcher = Restorer(shared.value), _CueMatcher(cues)
+        restorer, matcher = Restorer(load()), _CueMatcher(cues)
 
         def score(text: str) -> tuple:
             found = [max(matches, key=hazards.__getitem__) for matches in matcher.by_word(letters_only(text))]

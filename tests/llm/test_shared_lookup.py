@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from claimflow.llm.shared_lookup import SharedLookup
+from claimflow.llm.shared_lookup import share
 from tests.helpers import settings
 
 
@@ -11,7 +11,7 @@ from tests.helpers import settings
 def test_every_key_is_found_also_beside_empty_shards(spark, threshold, shards):
     table = spark.range(-30, 30).selectExpr("3 * id AS key", "id / 2 AS half")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        lookup = SharedLookup.of(table, shard_rows=10)
+        lookup = share(table, shard_rows=10)
     asked = np.arange(-100, 100)
     found, values = lookup.finder()(asked)
     assert lookup.shards == shards and asked[found].tolist() == list(range(-90, 90, 3))
