@@ -27,15 +27,33 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield shard, order[end - sizes[shard] : end]
 
 
+def sorting_order(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """The order of rows by two unsigned keys, as far as each fits 64 bits beside a row's position.
+
+    Sorting numbers that end in their position, twice, is much faster than one indirect sort.
+    """
+    bits, positions = len(major).bit_length(), np.arange(len(major), dtype=np.uint64)
+
+    def stable_order(keys: np.ndarray) -> np.ndarray:
+        packed = keys << bits
+        packed |= positions
+        packed.sort()
+        packed &= (1 << bits) - 1
+        return packed.view(np.int64)
+
+    order = stable_order(minor)
+    return order.take(stable_order(major.take(order)))
+
+
 def sum_runs(keys: np.ndarray, counters: Columns, order: np.ndarray) -> tuple[np.ndarray, np.ndarray, Columns]:
     """For each run of equal keys in the given order: its key, the position of one row, and its summed counters."""
-    keys = keys[order]
+    keys = keys.take(order)
     ends = np.flatnonzero(np.r_[keys[1:] != keys[:-1], True][: len(keys)])
     summed = {
-        name: np.diff(np.cumsum(compact(values)[order], dtype=np.int64)[ends], prepend=0)
+        name: np.diff(np.cumsum(compact(values).take(order), dtype=np.int64).take(ends), prepend=0)
         for name, values in counters.items()
     }
-    return keys[ends], order[ends], summed
+    return keys.take(ends), order.take(ends), summed
 
 
 def pack(columns: Columns, shards: np.ndarray) -> pa.RecordBatch:
@@ -47,12 +65,12 @@ def pack(columns: Columns, shards: np.ndarray) -> pa.RecordBatch:
     layout = " ".join(f"{name}:{values.itemsize}" for name, values in columns.items())
     compressor, blocks = zstandard.ZstdCompressor(level=1), []
     for shard, rows in by_shard(shards):
-        first, *others = (values[rows] for values in columns.values())
+        first, *others = (values.take(rows) for values in columns.values())
         first[1:] -= first[:-1].copy()
         planes = [plane for values in (first, *others) for plane in values.view(np.uint8).reshape(len(rows), -1).T]
         stream = compressor.compressobj(size=len(planes) * len(rows))
         pieces = [
-            stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes
+            stream.compress(plane.copy()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes
         ]
         blocks.append({"shard": shard, "layout": layout, "block": b"".join([*pieces, stream.flush()])})
     return pa.RecordBatch.from_pylist(blocks, _SCHEMA)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.batches import offsets_of, ragged_range, slices, sum_over_partitions, utf8, with_fields
-from claimflow.llm.count_blocks import BLOCKS, Columns, compact, pack, sum_runs, unpack
+from claimflow.llm.count_blocks import BLOCKS, Columns, compact, pack, sorting_order, sum_runs, unpack
 from claimflow.llm.ngram_tables import (
     MAX_SHARDS,
     START_ID,
@@ -41,6 +41,7 @@ from claimflow.sources.sizes import shuffle_partitions
 # The discounts of the counts 1, 2 and 3 or more, for an order with too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _END = b""
+_LOW_HALF = 0xFFFFFFFF
 _COUNTING_BYTES = 10 << 20
 _SCORING_BYTES = 6 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -147,7 +148,7 @@ def _probabilities(model: LanguageModel, tables: Sequence[GramTable], ids: np.nd
         # An unseen context has no n-grams either, and leaves the probability as it is.
         totals = np.maximum(contexts[:, 1], 1)
         freed = np.where(contexts[:, 1] > 0, contexts[:, 2:] @ discounts[1:], 1)
-        probabilities = (discounted[gram_of] + freed[context_of] * probabilities) / totals[context_of]
+        probabilities = (discounted.take(gram_of) + freed.take(context_of) * probabilities) / totals.take(context_of)
         contexts, context_of = grams, np.roll(gram_of, 1)
     return probabilities
 
@@ -245,10 +246,11 @@ def _summed(blocks: pa.Table, table: GramTable, handed_on: list[pa.RecordBatch])
     counters = unpack(blocks, [*_word_columns(table.order), "count"])
     words = [counters.pop(name) for name in _word_columns(table.order)]
     addresses = addresses_of(words, table.shards)
-    addresses, rows, counters = sum_runs(addresses, counters, np.argsort(addresses))
+    addresses, rows, counters = sum_runs(addresses, counters, sorting_order(addresses >> 32, addresses & _LOW_HALF))
     # Mere contexts hand nothing on, and there is no order below the first.
     goes_on = (counters["count"] > 0) & (table.order > 1)
-    words, counts = [ids[rows[goes_on]] for ids in words], counters["count"][goes_on]
+    rows, counts = rows[goes_on], counters["count"][goes_on]
+    words = [ids.take(rows) for ids in words]
     followers = {"total": counts, "once": counts == 1, "twice": counts == 2, "often": counts > 2}
     handed_on.append(_gram_blocks(words[:-1] or words, followers, table.shards))
     handed_on.append(_gram_blocks(words[1:] or words, {"count": np.ones(len(counts), bool)}, table.shards))
@@ -274,8 +276,11 @@ def _gram_blocks(words: Sequence[np.ndarray], counters: Columns, shards: int) ->
         if (bits := int(ids.max(initial=1)).bit_length()) <= free:
             free -= bits
             rank |= ids.astype(np.uint64) << free
-    addresses, rows, summed = sum_runs(addresses, counters, np.argsort(rank | addresses & (1 << free) - 1))
-    return pack({name: ids[rows] for name, ids in zip(_word_columns(len(words)), words)} | summed, shard_of(addresses))
+    rank |= addresses & (1 << free) - 1
+    order = sorting_order(shard_of(addresses).view(np.uint64) << 32 | rank >> 32, rank & _LOW_HALF)
+    addresses, rows, summed = sum_runs(addresses, counters, order)
+    columns = {name: ids.take(rows) for name, ids in zip(_word_columns(len(words)), words)}
+    return pack(columns | summed, shard_of(addresses))
 
 
 @contextmanager

@@ -105,7 +105,7 @@ class GramTable:
         for shard, rows in by_shard(shard_of(addresses)):
             stored = self._shard(shard)
             if len(stored["keys"]):
-                places, found = self._search(stored, addresses[rows])
+                places, found = self._search(stored, addresses.take(rows))
                 codes[rows] = (stored["codes"].take(places, mode="clip").astype(np.int32) + known) * found
                 counters.append(stored["counters"])
                 known += len(stored["counters"]) // len(COUNTERS)
