@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+from claimflow.llm.batches import offsets_of
 from claimflow.llm.count_blocks import Columns, by_shard, compact
 from claimflow.llm.stores import map_arrays, write_arrays
 
@@ -21,6 +22,8 @@ START_ID, UNKNOWN_ID, _FIRST_WORD_ID = 0, 1, 2
 MAX_SHARDS = 1 << 20
 _KEY_BITS = 44
 _KEYS_PER_BUCKET = 16
+# So many hashes stay in the processor's cache while they are mixed.
+_HASHES_PER_STEP = 1 << 14
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -30,6 +33,9 @@ def word_hashes(words: Iterable[bytes]) -> np.ndarray:
 
 def addresses_of(columns: Sequence[np.ndarray], shards: int) -> np.ndarray:
     """For the n-grams with these columns of word ids, numbers that sort by shard and then by hash."""
+    if len(columns[0]) > _HASHES_PER_STEP:
+        steps = (slice(first, first + _HASHES_PER_STEP) for first in range(0, len(columns[0]), _HASHES_PER_STEP))
+        return np.concatenate([addresses_of([ids[step] for ids in columns], shards) for step in steps])
     hashes = np.zeros(len(columns[0]), np.uint64)
     for ids in [*columns, np.int64(1)]:
         hashes += ids.astype(np.uint64)
@@ -86,13 +92,14 @@ class GramTable:
     def write_shard(self, shard: int, pieces: Iterable[tuple[np.ndarray, Columns]]) -> None:
         """Store pieces of distinct addresses, in rising order, with their counters. A repeat gives the same file."""
         addresses, codes, listed = zip(*((own, *_coded(counters, len(own))) for own, counters in pieces))
-        distinct, merged = np.unique(np.concatenate(listed), axis=0, return_inverse=True)
-        recodings = np.split(compact(merged.ravel()), np.cumsum([len(rows) for rows in listed]))
+        ends = np.cumsum([len(rows) for rows in listed])
+        merged, distinct = _coded(dict(zip(COUNTERS, np.concatenate(listed).T)), ends[-1])
+        recodings = np.split(merged, ends)
         addresses, codes = np.concatenate(addresses), np.concatenate([new[old] for new, old in zip(recodings, codes)])
         buckets = 1 << max((len(addresses) // _KEYS_PER_BUCKET).bit_length(), _KEY_BITS - 32)
         write_arrays(
             shard_uri(self.folder, self.order, shard),
-            buckets=compact(np.searchsorted(self._bucket(addresses, buckets), np.arange(buckets + 1))),
+            buckets=compact(offsets_of(np.bincount(self._bucket(addresses, buckets), minlength=buckets))),
             keys=addresses.astype(np.uint32),
             codes=compact(codes),
             counters=distinct.ravel(),
@@ -141,9 +148,19 @@ def _coded(counters: Columns, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Each row's position among the distinct rows of :data:`COUNTERS`, and those."""
     codes = np.zeros(rows, np.int64)
     for values in (counters[name] for name in COUNTERS if name in counters):
-        combined = pa.array(codes * (values.max(initial=0) + 1) + values)
-        codes = combined.dictionary_encode().indices.to_numpy().astype(np.int64)
-    distinct = np.zeros((codes.max(initial=-1) + 1, len(COUNTERS)), np.int64)
+        base = int(values.max(initial=0)) + 1
+        if (int(codes.max(initial=0)) + 1) * base >= 1 << 63:
+            codes = _renumbered(codes)
+        codes *= base
+        codes += values
+    codes = _renumbered(codes)
+    examples = np.zeros(codes.max(initial=-1) + 1, np.int64)
+    examples[codes] = np.arange(rows)
+    distinct = np.zeros((len(examples), len(COUNTERS)), np.int64)
     for name, values in counters.items():
-        distinct[codes, COUNTERS.index(name)] = values
+        distinct[:, COUNTERS.index(name)] = values[examples]
     return compact(codes), distinct
+
+
+def _renumbered(codes: np.ndarray) -> np.ndarray:
+    return pa.array(codes).dictionary_encode().indices.to_numpy().astype(np.int64)
