@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.operators import checks
@@ -21,7 +21,7 @@ from claimflow.schemas import (
     TRANSACTIONS,
     table,
 )
-from claimflow.sources.folders import make_folder
+from claimflow.sources.folders import replacing_parts
 from claimflow.sources.json_lines import DEFAULT_ZONE, json_line, read_json_lines, write_json_lines
 from claimflow.sources.parquet import materialize, write_table
 from claimflow.sources.tables import conform
@@ -146,18 +146,14 @@ def _passing_systems(report: DataFrame) -> dict[str, bool]:
 
 def _replace_system_folders(staged: DataFrame, systems: dict[str, bool], folder: str, zone: str) -> DataFrame:
     spark = staged.sparkSession
-
-    def by_system(lines: DataFrame) -> DataFrameWriter:
-        return lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_system")
-
     passed = staged.where(F.col("run_system").isin(list(systems)))
-    by_system(passed.select("run_system", json_line(TRANSACTIONS.names, zone))).text(folder)
-    # Spark replaces only the folders that it has a row for. Its CSV writer makes an empty file of a null.
-    if idle := [system for system, has_rows in systems.items() if not has_rows]:
-        nothing = spark.range(1).select(F.explode(F.lit(idle)).alias("run_system"), F.lit(None).cast("string"))
-        by_system(nothing).csv(folder)
+    with replacing_parts(spark, folder) as draft:
+        passed.select("run_system", json_line(TRANSACTIONS.names, zone)).write.partitionBy("run_system").text(draft)
+        # Spark makes only the folders that it has a row for. Its CSV writer makes an empty file of a null.
+        if idle := [system for system, has_rows in systems.items() if not has_rows]:
+            nothing = spark.range(1).select(F.explode(F.lit(idle)).alias("run_system"), F.lit(None).cast("string"))
+            nothing.write.mode("append").partitionBy("run_system").csv(draft)
 
-    make_folder(spark, folder)
     published = read_json_lines(spark, folder, table(table(run_system=TEXT), TRANSACTIONS))
     # A folder name cannot tell '' from null, and no run has a null system.
     return published.fillna({"run_system": ""}).where(F.col("run_system").isin(list(systems)))

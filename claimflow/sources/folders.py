@@ -1,11 +1,13 @@
 """Folders on the cluster's file system, reached through Hadoop so that any store works."""
 
+import json
 import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
+from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -175,22 +177,88 @@ def draft_in(spark: SparkSession, parent: str) -> Iterator[str]:
 @contextmanager
 def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     """A draft that takes the place of ``folder`` when the block ends. If the block fails, ``folder`` stays."""
+    recover_output(spark, folder)
     with draft_in(spark, full_path(spark, folder).rpartition("/")[0]) as draft:
         yield draft
-        swap_in(spark, draft, folder)
+        _swap(spark, {folder: draft}, _replaced_folder(spark, folder))
+
+
+@contextmanager
+def replacing_parts(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A draft whose subfolders replace their namesakes in ``folder`` when the block ends: all of them or none."""
+    recover_output(spark, folder)
+    with draft_in(spark, folder) as draft:
+        yield draft
+        drafts = {f"{folder}/{name}": f"{draft}/{name}" for name in list_names(spark, draft)}
+        _swap(spark, drafts, f"{folder}/_replaced")
 
 
 def swap_in(spark: SparkSession, draft: str, folder: str) -> None:
     """Publish a complete draft. What was there is kept beside it, in ``_replaced``, and put back if that fails."""
-    if not exists(spark, folder):
-        return publish_folder(spark, draft, folder)
-    kept = f"{_replaced_folder(spark, folder)}/{unique_name()}"
-    publish_folder(spark, folder, kept)
+    recover_output(spark, folder)
+    _swap(spark, {folder: draft}, _replaced_folder(spark, folder))
+
+
+def recover_output(spark: SparkSession, folder: str) -> None:
+    """Put the earlier content of ``folder`` back if a process died while replacing it or its parts.
+
+    Every write starts with this. Call it to read the folder before then, but not while another job writes to it.
+    """
+    own = _replaced_folder(spark, folder)
+    for home in (own.rpartition("/")[0], own, f"{folder}/_replaced"):
+        names = list_names(spark, f"{home}/_swaps")
+        for name in (name for name in names if name.endswith(".json") and f"{name}.settled" not in names):
+            swaps = [_Swap(*fields) for fields in json.loads(read_text(spark, f"{home}/_swaps/{name}"))]
+            if not all(swap.is_done(spark) for swap in swaps):
+                log.warning("a write to %s was cut short; its earlier content is put back", folder)
+                for swap in swaps:
+                    swap.undo(spark)
+            create_text(spark, f"{home}/_swaps/{name}.settled", "")
+
+
+class _Swap(NamedTuple):
+    """A draft, the folder that it becomes, and where that folder's earlier content is kept, if it has any."""
+
+    draft: str
+    folder: str
+    kept: str | None
+
+    def do(self, spark: SparkSession) -> None:
+        if self.kept:
+            publish_folder(spark, self.folder, self.kept)
+        publish_folder(spark, self.draft, self.folder)
+
+    def is_done(self, spark: SparkSession) -> bool:
+        return exists(spark, self.folder) and (not self.kept or exists(spark, self.kept))
+
+    def undo(self, spark: SparkSession) -> None:
+        if self.is_done(spark):
+            publish_folder(spark, self.folder, self.draft)
+        if self.kept and exists(spark, self.kept):
+            publish_folder(spark, self.kept, self.folder)
+
+
+def _swap(spark: SparkSession, drafts: dict[str, str], home: str) -> None:
+    """Give each folder its draft. If that takes several renames, a note in ``home`` lists them while they last."""
+
+    def planned(folder: str, draft: str) -> _Swap:
+        kept = f"{_replaced_folder(spark, folder)}/{unique_name()}" if exists(spark, folder) else None
+        return _Swap(full_path(spark, draft), full_path(spark, folder), kept)
+
+    swaps = [planned(folder, draft) for folder, draft in drafts.items()]
+    note = f"{home}/_swaps/{unique_name()}.json"
+    files, path = _locate(spark, note)
+    if len(swaps) > 1 or any(swap.kept for swap in swaps):
+        create_text(spark, note, json.dumps(swaps))
     try:
-        publish_folder(spark, draft, folder)
+        for swap in swaps:
+            swap.do(spark)
     except BaseException:
-        publish_folder(spark, kept, folder)
+        for swap in swaps:
+            swap.undo(spark)
+        files.delete(path, False)
         raise
+    files.delete(path, False)
 
 
 def replaced_outputs(spark: SparkSession, folder: str) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimflow.sources.folders import discard, list_names, replacing, scratch_block, scratch_folder
+from claimflow.sources.folders import discard, list_names, replacing, replacing_parts, scratch_block, scratch_folder
 
 
 def read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -37,16 +37,14 @@ def write_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
 def replace_batches(rows: DataFrame, folder: str, batches: list[int]) -> DataFrame:
     """Make ``rows`` the content of these batches in a table with one folder per ``batch_no``, and return them.
 
-    A listed batch without rows becomes empty. All other batches stay untouched.
+    A listed batch without rows becomes empty. All other batches stay untouched, and if the write fails, all do.
     """
     spark = rows.sparkSession
-    earlier = set(list_names(spark, folder))
-    # Spark replaces only the folders that it has rows for.
-    for batch_no in batches:
-        if f"batch_no={batch_no}" in earlier:
-            write_table(rows.drop("batch_no").limit(0), f"{folder}/batch_no={batch_no}")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("batch_no").parquet(folder)
+    with replacing_parts(spark, folder) as draft:
+        rows.write.partitionBy("batch_no").parquet(draft)
+        unwritten = {f"batch_no={batch_no}" for batch_no in batches} - set(list_names(spark, draft))
+        for part in unwritten.intersection(list_names(spark, folder)):
+            rows.drop("batch_no").limit(0).write.parquet(f"{draft}/{part}")
     return read_parquet(spark, folder, rows.schema).where(F.col("batch_no").isin(batches))
 
 

@@ -1,15 +1,44 @@
 """An output is replaced whole or not at all, and a batch is computed and written once."""
 
+from contextlib import contextmanager
+from itertools import count
+
 import pytest
 from pyspark.sql import functions as F
 
+from claimflow.operators.publishing import publish_each_system
 from claimflow.schemas import LEDGER
 from claimflow.sources import batches, folders
 from claimflow.sources.batches import BatchFolder, ChangedBatchError
 from claimflow.sources.csv_files import write_csv
 from claimflow.sources.json_lines import write_json_lines
-from claimflow.sources.parquet import write_table
-from tests.helpers import files_below, frame, transaction, utc, values
+from claimflow.sources.parquet import replace_batches, write_table
+from tests.helpers import claim, contract, files_below, frame, transaction, utc, values
+
+
+@contextmanager
+def failing_renames(failing: range):
+    """Renames with these numbers, counted from 0, fail. If all later ones do, it is as if the process had died."""
+    numbers, publish = count(), folders.publish_folder
+
+    def rename(session, source: str, target: str) -> None:
+        if next(numbers) in failing:
+            raise OSError("the store is gone")
+        publish(session, source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="the store is gone"):
+        patch.setattr(folders, "publish_folder", rename)
+        yield
+
+
+def write_parts(spark, folder, **texts: str) -> None:
+    with folders.replacing_parts(spark, str(folder)) as draft:
+        for name, text in texts.items():
+            folders.create_text(spark, f"{draft}/{name}/rows", text)
+
+
+def parts_of(folder) -> dict[str, str]:
+    return {file.parent.name: file.read_text() for file in folder.glob("[!_]*/rows")}
 
 
 @pytest.mark.parametrize("write", [write_json_lines, write_csv, write_table])
@@ -42,6 +71,67 @@ def test_the_earlier_output_is_put_back_if_the_swap_fails(spark, tmp_path, monke
     assert files_below(tmp_path) == before
 
 
+def test_batches_stay_if_their_replacement_fails_and_may_be_made_from_themselves(spark, tmp_path):
+    earlier = replace_batches(spark.range(4).selectExpr("id", "int(id % 2) AS batch_no"), str(tmp_path), [0, 1])
+    before = files_below(tmp_path)
+    failing = spark.range(0, 9, numPartitions=1).selectExpr("if(id < 8, id, raise_error('broke')) id", "0 batch_no")
+    with pytest.raises(Exception, match="broke"):
+        replace_batches(failing, str(tmp_path), [0, 1])
+    assert files_below(tmp_path) == before
+
+    assert values(replace_batches(earlier.where("id = 2"), str(tmp_path), [0, 1]), "id") == [2]
+    assert spark.read.parquet(f"{tmp_path}/batch_no=1").isEmpty()
+
+
+@pytest.mark.parametrize("rename_no", range(5))
+def test_parts_are_replaced_all_or_none_wherever_the_swap_stops(spark, tmp_path, rename_no):
+    earlier, later = dict.fromkeys("acd", "old"), dict.fromkeys("abc", "new")
+    write_parts(spark, tmp_path, **earlier)
+    before = files_below(tmp_path)
+    with failing_renames(range(rename_no, rename_no + 1)):
+        write_parts(spark, tmp_path, **later)
+    assert files_below(tmp_path) == before
+
+    with failing_renames(range(rename_no, 100)):
+        write_parts(spark, tmp_path, **later)
+    folders.recover_output(spark, str(tmp_path))
+    assert parts_of(tmp_path) == earlier
+
+    write_parts(spark, tmp_path, **later)
+    folders.recover_output(spark, str(tmp_path))
+    assert parts_of(tmp_path) == earlier | later
+
+
+def test_the_next_write_first_puts_back_what_a_dead_process_moved_away(spark, tmp_path):
+    folder = str(tmp_path / "output")
+    write_table(spark.range(3), folder)
+    with failing_renames(range(1, 100)):
+        write_table(spark.range(5), folder)
+    assert not (tmp_path / "output").exists()
+
+    with pytest.raises(Exception, match="broke"):
+        write_table(spark.range(1).selectExpr("bigint(raise_error('broke')) AS id"), folder)
+    assert values(spark.read.parquet(folder), "id") == [0, 1, 2]
+
+
+def test_a_part_written_on_its_own_is_not_undone_by_an_older_swap(spark, tmp_path):
+    with failing_renames(range(1, 100)):
+        write_parts(spark, tmp_path, a="lost", b="lost")
+    with folders.replacing(spark, f"{tmp_path}/a") as draft:
+        folders.create_text(spark, f"{draft}/rows", "own")
+    write_parts(spark, tmp_path, c="later")
+    assert parts_of(tmp_path) == {"a": "own", "c": "later"}
+
+
+def test_what_a_system_published_before_is_kept(spark, tmp_path):
+    contracts, own = frame(spark, "contracts", [contract()]), tmp_path / "transactions" / "run_system=POL_A"
+    publish_each_system(frame(spark, "claims", [claim()]), contracts, str(tmp_path))
+    before = files_below(own)
+    assert publish_each_system(frame(spark, "claims", []), contracts, str(tmp_path)).isEmpty()
+    (kept,) = folders.replaced_outputs(spark, str(own))
+    assert sorted(files_below(kept.removeprefix("file:")).values()) == sorted(before.values()) != []
+
+
 def test_a_folder_of_someone_else_is_never_discarded(spark, tmp_path):
     with pytest.raises(ValueError, match="not made by this run"):
         folders.discard(spark, str(tmp_path))
