@@ -5,6 +5,7 @@ A service is a function from a table of distinct ``lookup_text`` values to one r
 that counts and repeats calls itself adds the column ``call_no``, and then gets exactly one call per text.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import replace
 
@@ -20,8 +21,8 @@ from claimflow.operators.joins import absent_from, spread_join
 from claimflow.operators.matching import matched_claims
 from claimflow.operators.service_calls import REPLIES, Caller, CallPolicy, Fetch
 from claimflow.schemas import INT, TEXT, table
-from claimflow.sources.folders import exists
-from claimflow.sources.parquet import materialize, no_rows, read_parquet, write_table
+from claimflow.sources.folders import list_names, scratch_folder, unique_name
+from claimflow.sources.parquet import materialize, read_parts, write_table
 
 Service = Callable[[DataFrame], DataFrame]
 
@@ -98,10 +99,12 @@ def read_replies(replies: DataFrame) -> DataFrame:
     )
 
 
-def enrich(arrivals: DataFrame, contracts: DataFrame, service: Service, folder: str) -> DataFrame:
+def enrich(
+    arrivals: DataFrame, contracts: DataFrame, service: Service, folder: str, texts_per_wave: int | None = None
+) -> DataFrame:
     """Each matched arrival with the service's ``nse_id`` for its stem and the lookup's ``outcome``."""
     asking = matched_claims(arrivals, contracts).select("arrival_id", "contract_id", lookup_text())
-    return with_service_keys(asking, service, folder)
+    return with_service_keys(asking, service, folder, texts_per_wave)
 
 
 def lookup_text() -> Column:
@@ -109,30 +112,52 @@ def lookup_text() -> Column:
     return id_stem(F.col("claim_id")).alias("lookup_text")
 
 
-def with_service_keys(asking: DataFrame, service: Service, folder: str) -> DataFrame:
+def with_service_keys(asking: DataFrame, service: Service, folder: str, texts_per_wave: int | None = None) -> DataFrame:
     """Add ``nse_id`` and ``outcome`` to arrivals that have a ``lookup_text``.
 
-    Each distinct text is asked for once, and not at all if an earlier run got its key. The answers are kept in
-    ``folder/answers``, and this run's failed lookups, with text, status and error, in ``folder/failed_lookups``.
+    Each distinct text is asked for once, and not at all if an earlier run got its key. The new answers are added
+    to ``folder/answers``, whose earlier parts are never written again. This run's failed lookups, with text, status
+    and error, go to ``folder/failed_lookups``.
+
+    With ``texts_per_wave``, about that many texts are asked for at a time and their answers are stored before the
+    next, so an application that dies after hours of paced calls has to repeat one wave at most.
     """
     spark, asking, kept = asking.sparkSession, materialize(asking), f"{folder}/answers"
-    known = read_parquet(spark, kept, _ANSWERS) if exists(spark, kept) else no_rows(spark, _ANSWERS)
-    known = known.where(~is_missing(F.col("nse_id")))
+    known = read_parts(spark, kept, list_names(spark, kept), _ANSWERS).where(~is_missing(F.col("nse_id")))
     texts = absent_from(asking.select("lookup_text").dropna().distinct(), known, ["lookup_text"])
-    replies = read_replies(service(texts))
+    parts = []
+    for wave in _waves(texts, texts_per_wave):
+        parts.append(f"part={unique_name()}")
+        write_table(_answers(service(wave)), f"{kept}/{parts[-1]}")
+    new = read_parts(spark, kept, parts, _ANSWERS)
+    write_table(new.where(F.col("outcome") != "ok").drop("nse_id"), f"{folder}/failed_lookups")
+    return spread_join(asking, known.union(new), ["lookup_text"], "left", spread_by="arrival_id").select(
+        *asking.columns, "nse_id", F.coalesce("outcome", F.lit("no_id")).alias("outcome")
+    )
+
+
+def _waves(texts: DataFrame, texts_per_wave: int | None) -> list[DataFrame]:
+    """The texts, dealt by their hash into stored shares, of which each is read without the others."""
+    if texts_per_wave is None:
+        return [texts]
+    if texts_per_wave < 1:
+        raise ValueError("a wave must hold at least one text")
+    texts = materialize(texts)
+    n_waves = max(math.ceil(texts.count() / texts_per_wave), 1)
+    dealt = texts.withColumn("wave", F.pmod(F.xxhash64("lookup_text"), F.lit(n_waves))).hint("rebalance", "wave")
+    stored = write_table(dealt, f"{scratch_folder(texts.sparkSession)}/waves", "wave")
+    return [stored.where(F.col("wave") == wave).drop("wave") for wave in range(n_waves)]
+
+
+def _answers(replies: DataFrame) -> DataFrame:
     outcome = (
         F.when(~F.col("replied"), "no_reply")
         .when(F.col("verdict").isin("no_response", "http_error"), "error")
         .otherwise(F.col("verdict"))
     )
-    answers = replies.select(
+    return read_replies(replies).select(
         "lookup_text", F.col("digest").alias("nse_id"), outcome.alias("outcome"), "http_status", "error"
     )
-    answers = write_table(known.unionByName(answers), kept)
-    write_table(answers.where(F.col("outcome") != "ok").drop("nse_id"), f"{folder}/failed_lookups")
-    return spread_join(asking, answers, ["lookup_text"], "left", spread_by="arrival_id").select(
-        *asking.columns, "nse_id", F.coalesce("outcome", F.lit("no_id")).alias("outcome")
-    )
 
 
 def unanswered_stems(arrivals: DataFrame, replies: DataFrame) -> DataFrame:

@@ -28,16 +28,21 @@ def transaction_key_collisions(spark: SparkSession, data_dir: Folders) -> DataFr
 
 
 def enrich_by_lookup(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, service: lookups.Service | None = None
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    service: lookups.Service | None = None,
+    stems_per_wave: int | None = None,
 ) -> DataFrame:
     """Get the key of each matched arrival from an outside service, and go on when calls fail.
 
     Without a ``service``, the recorded replies stand in for it. Failed lookups are logged in
-    ``out_dir/failed_lookups``, and a later run on that folder asks only for the stems without a key.
+    ``out_dir/failed_lookups``, and a later run on that folder asks only for the stems without a key. With
+    ``stems_per_wave``, the answers are stored after about that many stems, so a run that dies loses no more.
     """
     service = service or lookups.recorded_service(read_table(spark, data_dir, "digest_replies"))
     arrivals, contracts = read_tables(spark, data_dir, "claim_batches", "contracts")
-    return lookups.enrich(arrivals, contracts, service, output_folder(spark, out_dir))
+    return lookups.enrich(arrivals, contracts, service, output_folder(spark, out_dir), stems_per_wave)
 
 
 def maintain_key_store(

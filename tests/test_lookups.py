@@ -5,11 +5,12 @@ from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 
 from claimflow.operators.lookups import live_service
 from claimflow.operators.service_calls import Caller, CallPolicy
 from claimflow.plans.keys import enrich_by_lookup
-from tests.helpers import arrivals, claim, contract, values, write_inputs
+from tests.helpers import arrivals, claim, contract, files_below, values, write_inputs
 
 
 def test_a_live_service_is_asked_once_per_stem_and_may_fail(spark, tmp_path):
@@ -72,6 +73,30 @@ def test_passing_failures_are_retried_and_a_second_run_asks_only_for_what_is_mis
     assert Counter(Path(calls).read_text().split()) == {"0": 1, "2": 3, "4": 5, "unknown": 2}
 
 
+def test_a_run_that_dies_keeps_its_finished_waves_and_no_answer_is_written_twice(spark, tmp_path):
+    stems, asked = [str(number) for number in range(30)], []
+    answering = live_service(lambda text: (200, f'{{"Digest":"key {text}"}}'), tasks=1)
+
+    def service(texts):
+        asked.append(values(texts, "lookup_text"))
+        if len(asked) == 3:
+            raise SystemError("the application died")
+        return answering(texts)
+
+    claims = arrivals({1: [claim(f"CL_{stem}") for stem in stems]})
+    data = write_inputs(tmp_path / "in", claim_batches=claims, contracts=[contract()])
+    with pytest.raises(SystemError):
+        enrich_by_lookup(spark, data, str(tmp_path), service, stems_per_wave=10)
+    stored = files_below(tmp_path / "answers")
+
+    enriched = enrich_by_lookup(spark, data, str(tmp_path), service, stems_per_wave=30)
+    assert dict(values(enriched, "lookup_text", "nse_id")) == {stem: f"key {stem}" for stem in stems}
+    first, second, lost, repeated = asked
+    assert repeated == lost and sorted(first + second + lost) == sorted(stems)
+    assert stored and stored.items() <= files_below(tmp_path / "answers").items()
+    assert values(spark.read.parquet(str(tmp_path / "answers")), "lookup_text") == sorted(stems)
+
+
 def test_a_task_keeps_to_its_share_of_the_rate_retries_included():
     times, policy = [], CallPolicy(attempts=2, first_wait=0, calls_per_second=400)
     caller = Caller(lambda text: times.append(time.monotonic()) or (503, ""), policy, tasks=4, open_calls=8)
