@@ -4,7 +4,7 @@ Quoting follows RFC 4180, and null is spelled ``\N``. A text that looks like tha
 more backslash in the file, so that null, '' and every text stay distinct.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -20,6 +20,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
 }
+_ESCAPED_MARKER = r"\A\\(\\+N)\z"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # A file whose values may hold line breaks is read by a single task, so files are kept small.
@@ -41,19 +42,19 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return _unescaped(rows)
 
 
-def read_damaged_csv(spark: SparkSession, location: str, damaged: str) -> DataFrame:
-    """The columns that the header names, as text, and in ``damaged`` the text of a row that does not fit them.
+def split_record(record: Column, n_fields: int) -> Column:
+    """A struct of a record's fields, to be read with :func:`field_at`. Its ``misfit`` is null if it has that many."""
+    schema = ", ".join(f"{name} string" for name in [*(f"field_{place}" for place in range(n_fields)), "misfit"])
+    options = {name: value for name, value in _DIALECT.items() if name not in ("header", "lineSep")}
+    return F.from_csv(record, schema, options | {"columnNameOfCorruptRecord": "misfit"})
 
-    Lines may also end in CR LF.
-    """
-    options = {name: value for name, value in _DIALECT.items() if name != "lineSep"} | {"multiLine": "true"}
-    header = spark.read.options(**options).csv(location).schema
-    reader = spark.read.schema(header.add(damaged, StringType())).options(**options, enforceSchema=False)
-    return _unescaped(reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=damaged).csv(location))
+
+def field_at(fields: Column, place: int) -> Column:
+    return F.regexp_replace(fields[f"field_{place}"], _ESCAPED_MARKER, "$1")
 
 
 def _unescaped(rows: DataFrame) -> DataFrame:
-    return _rewrite_texts(rows, r"\A\\(\\+N)\z", "$1")
+    return _rewrite_texts(rows, _ESCAPED_MARKER, "$1")
 
 
 def _rewrite_texts(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:

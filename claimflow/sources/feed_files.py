@@ -1,9 +1,11 @@
 """Text feeds that come as CSV or JSON files, in which a line can be too damaged to split into columns.
 
 Both readers give ``line_id``, the feed's columns as text, and ``damage``. That is null for an intact line, and
-otherwise holds its ``file``, its ``text`` and the ``reason``. Lines without an id of their own are numbered.
+otherwise holds its ``file``, its ``line_no`` (only in CSV), its ``text`` and the ``reason``. Lines without an id of
+their own are numbered.
 """
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,10 +14,11 @@ from pyspark.sql import functions as F
 from claimflow.functions.json_text import json_field, json_kind, json_spelling, with_json_fields
 from claimflow.functions.parsing import parse_id
 from claimflow.schemas import INPUT_TABLES
-from claimflow.sources.csv_files import read_damaged_csv
+from claimflow.sources.csv_files import field_at, split_record
+from claimflow.sources.csv_records import MAX_RECORD_LINES, leaves_quote_open, read_lines, records_of
 from claimflow.sources.folders import exists
-from claimflow.sources.parquet import materialize
-from claimflow.sources.tables import Folders, MissingColumnsError, read_table, require_columns
+from claimflow.sources.parquet import in_stages, materialize
+from claimflow.sources.tables import Folders, MissingColumnsError, read_table
 
 
 def read_feed(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
@@ -33,19 +36,39 @@ def read_feed(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def read_csv_feed(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
+def read_csv_feed(
+    spark: SparkSession, location: str, columns: Sequence[str], max_record_lines: int = MAX_RECORD_LINES
+) -> DataFrame:
     """CSV files in the library's dialect, whose header names at least ``columns``, in any order.
 
-    A line with too few or too many fields is damaged, and a quote that is never closed takes the following lines
-    with it. A file with another header than the first fails the job. Values may hold line breaks, so each file is
-    read by one task, and a large feed should come in many.
+    A line with too few or too many fields is damaged. So is one whose quote is not closed within
+    ``max_record_lines``, and the lines after it are read as usual. Values may hold line breaks, and a large file
+    is still read by many tasks. Files with different headers fail the job.
     """
-    lines = read_damaged_csv(spark, location, "damaged_text")
-    require_columns(lines, columns, location)
-    own_id = F.col("line_id") if "line_id" in map(str.lower, lines.columns) else F.lit(None).cast("string")
-    text = F.coalesce("damaged_text", F.to_csv(F.struct(*[lines[f"`{name}`"] for name in lines.columns[:-1]])))
-    values = {name: F.col(name) for name in columns}
-    return materialize(_sorted_out(lines, own_id, values, text, F.when(F.isnotnull("damaged_text"), "field_count")))
+
+    def split(lines: DataFrame) -> DataFrame:
+        records, text, fields = records_of(lines, max_record_lines), F.col("text"), F.col("fields")
+        header = _header_of(records, location)
+        if missing := [name for name in columns if name not in header]:
+            raise MissingColumnsError(f"{location} lacks the columns {', '.join(missing)}")
+        if repeated := [name for name in ["line_id", *columns] if header.count(name) > 1]:
+            raise ValueError(f"the header of {location} repeats {', '.join(repeated)}")
+        rows = records.where(~F.col("is_header")).withColumn("fields", split_record(text, len(header)))
+        values = {name: field_at(fields, header.index(name)) for name in ["line_id", *columns] if name in header}
+        reason = F.when(leaves_quote_open(text), "open_quote").when(fields["misfit"].isNotNull(), "field_count")
+        return _sorted_out(rows, values.pop("line_id", F.lit(None).cast("string")), values, reason)
+
+    return in_stages(read_lines(spark, location), [split])
+
+
+def _header_of(records: DataFrame, location: str) -> list[str]:
+    """The column names in lower case; none if no file has a line."""
+    spellings = records.where("is_header").select(F.lower("text")).distinct()
+    headers = (next(csv.reader([text])) for (text,) in spellings.toLocalIterator())
+    first = next(headers, [])
+    if any(other != first for other in headers):
+        raise ValueError(f"the files of {location} have different headers")
+    return first
 
 
 def read_json_feed(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
@@ -55,22 +78,23 @@ def read_json_feed(spark: SparkSession, location: str, columns: Sequence[str]) -
     skipped. If there are objects but none has a certain column, the feed lacks it and the job stops.
     """
     fields, seen = F.col("fields"), Observation()
-    lines = with_json_fields(spark.read.text(location).where(F.col("value").rlike(r"\S")), "value")
+    lines = spark.read.text(location).selectExpr("_metadata.file_path file", "bigint(NULL) line_no", "value text")
+    lines = with_json_fields(lines.where(F.col("text").rlike(r"\S")), "text")
     found = {name: json_field(fields, name) for name in ["line_id", *columns]}
     is_nested = F.exists(F.array(*found.values()), lambda value: value.isNotNull() & (json_kind(value) == "other"))
     reason = F.when(fields.isNull(), "malformed").when(is_nested, "bad_value")
     values = {name: json_spelling(value) for name, value in found.items()}
 
     counted = lines.observe(seen, F.count(fields).alias("objects"), *[F.count(found[it]).alias(it) for it in columns])
-    stored = materialize(_sorted_out(counted, values.pop("line_id"), values, F.col("value"), reason))
+    stored = materialize(_sorted_out(counted, values.pop("line_id"), values, reason))
     if seen.get["objects"] and (missing := [name for name in columns if not seen.get[name]]):
         raise MissingColumnsError(f"{location} lacks the columns {', '.join(missing)}")
     return stored
 
 
-def _sorted_out(lines: DataFrame, own_id: Column, values: dict[str, Column], text: Column, reason: Column) -> DataFrame:
+def _sorted_out(lines: DataFrame, own_id: Column, values: dict[str, Column], reason: Column) -> DataFrame:
     reason = F.coalesce(reason, F.when(own_id.isNotNull() & parse_id(own_id).isNull(), "bad_line_id"))
-    damage = F.struct(F.input_file_name().alias("file"), text.alias("text"), reason.alias("reason"))
+    damage = F.struct("file", "line_no", "text", reason.alias("reason"))
     # Given numbers are negative, so that they meet none of a sender's own.
     line_id = F.coalesce(parse_id(own_id), -1 - F.monotonically_increasing_id())
     return lines.select(

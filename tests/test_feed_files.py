@@ -1,13 +1,17 @@
 """Feeds load alike from Parquet, CSV and JSON. All damaged lines here are made up."""
 
+import csv
+import random
 from decimal import Decimal
 
 import pytest
 
 from claimflow.plans import intake
 from claimflow.sources.csv_files import write_csv
+from claimflow.sources.csv_records import read_lines
+from claimflow.sources.feed_files import read_csv_feed
 from claimflow.sources.tables import MissingColumnsError, read_table
-from tests.helpers import assert_same_rows, values
+from tests.helpers import assert_same_rows, settings, values
 
 HEADER = "claim_id,amount,source_system,contract_source_system,contract_id,claim_type,date_of_loss,creation_date"
 OTHER_FIELDS = ",".join(f'"{name}":null' for name in HEADER.split(",")[2:])
@@ -38,6 +42,44 @@ def test_a_csv_line_with_the_wrong_fields_is_set_aside_with_its_text(spark, tmp_
     assert all(file.endswith("claim_feed.csv") for file in values(set_aside, "file"))
 
 
+def test_a_quote_that_is_never_closed_costs_only_its_own_line(spark, tmp_path):
+    lines = ["", "line_id,a,b", '1,"cut,x', "2,plain,x", '3,"two', "", 'lines",x', '4,"cut,x', '5,"",x', '6,"a,b",x']
+    lines += ['7,"too far', "8,8,x", "9,9,x", '10,6" pipe,x', '11,"at the end']
+    (tmp_path / "feed.csv").write_text("\n".join(lines))
+    read = read_csv_feed(spark, str(tmp_path / "feed.csv"), ["a"], max_record_lines=3)
+    intact = {2: "plain", 3: "two\n\nlines", 5: "", 6: "a,b", 8: "8", 9: "9", 10: '6" pipe'}
+    assert dict(values(read.where("damage IS NULL"), "line_id", "a")) == intact
+    assert values(read.where("damage IS NOT NULL"), "damage.line_no", "damage.text", "damage.reason") == [
+        (line_no, lines[line_no - 1], "open_quote") for line_no in (3, 8, 11, 15)
+    ]
+
+
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_one_file_read_by_many_tasks_gives_the_rows_that_were_written(spark, tmp_path, quoting):
+    draw, pieces = random.Random(quoting), ['"', '"', ",", "\n", "\n", "\r\n", "\r", " ", "\\", "x", "保"]
+    rows = [(n, *("".join(draw.choices(pieces, k=draw.randint(1, 4))) for _ in "abc")) for n in range(3000)]
+    rows.append((3000, 'long "' * 20_000 + "\n", "x", "x"))
+    with open(tmp_path / "feed.csv", "w", encoding="utf-8-sig", newline="") as file:
+        writer = csv.writer(file, quoting=quoting)
+        writer.writerows([("A", "line_id", "b", "c"), *((a, n, b, c) for n, a, b, c in rows)])
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        assert read_lines(spark, str(tmp_path)).select("split").distinct().count() > 3
+        read = read_csv_feed(spark, str(tmp_path), ["a", "b", "c"], max_record_lines=13)
+    assert values(read.where("damage IS NULL"), "line_id", "a", "b", "c") == rows and read.count() == len(rows)
+
+
+def test_the_files_of_a_feed_must_have_one_header_however_it_is_spelled(spark, tmp_path):
+    for name, text in {"1.csv": "a,b\n1,x\n", "2.csv": '"A","B"\r\n\\\\N,\\N\r\n', "3.csv": ""}.items():
+        (tmp_path / name).write_bytes(text.encode())
+    assert values(read_csv_feed(spark, str(tmp_path), ["a", "b"]), "a", "b") == [("1", "x"), ("\\N", None)]
+    (tmp_path / "4.csv").write_text("b,a,a\n")
+    with pytest.raises(ValueError, match="different headers"):
+        read_csv_feed(spark, str(tmp_path), ["a"])
+    with pytest.raises(ValueError, match="repeats a"):
+        read_csv_feed(spark, str(tmp_path / "4.csv"), ["a"])
+
+
 def test_a_json_line_that_is_no_flat_object_is_set_aside_and_numbers_keep_their_digits(spark, tmp_path):
     damaged = {'{"claim_id":"CL_2","amo': "malformed", "[1]": "malformed", '{"amount":{"net":1}}': "bad_value"}
     lines = [f'{{"claim_id":"CL_1","amount":99999999999.99999,{OTHER_FIELDS}}}', "", *damaged, '{"claim_id":""}']
