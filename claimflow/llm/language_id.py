@@ -5,10 +5,13 @@ permuted by its place, and the three are multiplied. A text's profile bundles th
 adding them up, a language's prototype bundles those of all its texts, and the highest cosine wins.
 
 A trigram that occurs c times is bundled with the weight sqrt(c), so that neither a repeated line nor a
-text with thousands of copies takes over a profile. Texts are lower-cased, and whatever lies between letters
-is one space. A letter's vector follows from its code point and the seed, so every script is covered.
+text with thousands of copies takes over a profile. Texts are lower-cased and composed (NFC). The marks on a
+letter, such as the vowel signs of Indic scripts, count as letters, and whatever else lies between letters is one
+space. A letter's vector follows from its code point and the seed, so every script is covered.
 """
 
+import re
+import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.batches import broadcast_model, offsets_of, scrambled, slices, utf8, with_fields
+from claimflow.llm.batches import broadcast_model, offsets_of, run_bounds, scrambled, slices, utf8, with_fields
 
 UNDETERMINED = "und"
 # More labels than there are languages point to a wrong column. This also bounds what is broadcast.
@@ -27,6 +30,9 @@ MAX_LANGUAGES = 8192
 _GRAM_LETTERS, _LETTER_BITS = 3, 21
 _GRAMS_PER_STEP = 256
 _TEXTS_PER_STEP = 512
+_FIRST_MARK = 0x300
+# Composing takes quadratic time in a pile of marks, so piles are cut at 30, as in Unicode's stream-safe format.
+_PILE_OF_SIGNS = re.compile(r"([^\x00-\u02ff\w]{30})")
 
 
 @dataclass(frozen=True)
@@ -149,9 +155,9 @@ def identify_languages(docs: DataFrame, model: LanguageProfiles, text_col: str =
 
 def _counted_trigrams(texts: Sequence[bytes], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each owner with each distinct trigram of its texts and the count. A trigram is three code points in a number."""
-    padded = [f" {text.decode(errors='replace').lower()}" for text in texts]
+    padded = [f" {_composed(text.decode(errors='replace').lower())}" for text in texts]
     points = np.frombuffer("".join([*padded, " "]).encode("utf-32-le"), np.uint32)
-    is_letter = np.strings.isalpha(np.arange(points.max() + 1, dtype=np.uint32).view("U1"))[points]
+    is_letter = _letters_and_their_marks(points)
     # Of each gap only the first character stays, so the space after a text also stands before the next one.
     stays = np.flatnonzero(is_letter | np.r_[True, is_letter[:-1]])
     symbols = np.where(is_letter, points, ord(" "))[stays].astype(np.int64)
@@ -165,6 +171,23 @@ def _counted_trigrams(texts: Sequence[bytes], owners: np.ndarray) -> tuple[np.nd
     return keys >> 32, encoded.dictionary.to_numpy()[keys & 0xFFFFFFFF], counts
 
 
+def _composed(text: str) -> str:
+    if text.isascii():
+        return text
+    return "".join(unicodedata.normalize("NFC", piece) for piece in _PILE_OF_SIGNS.split(text))
+
+
+def _letters_and_their_marks(points: np.ndarray) -> np.ndarray:
+    """Whether each code point is a letter, or one of the combining marks that follow a letter."""
+    found = np.strings.isalpha(np.arange(points.max() + 1, dtype=np.uint32).view("U1"))[points]
+    signs = np.flatnonzero(~found & (points >= _FIRST_MARK))
+    distinct, rows = np.unique(points[signs], return_inverse=True)
+    marks = signs[np.array([unicodedata.category(chr(point))[0] == "M" for point in distinct], bool)[rows]]
+    piles = run_bounds(marks - np.arange(len(marks)))
+    found[marks] = np.repeat(found[marks[piles[:-1]] - 1], np.diff(piles))
+    return found
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     return vectors / np.where(lengths > 0, lengths, 1)

@@ -1,11 +1,13 @@
 """Predictions equal those of profiles bundled one trigram at a time, and hold on unseen documents."""
 
 import math
+import unicodedata
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 
 from claimflow.llm import language_id, queries
 from claimflow.llm.language_id import HyperSpace, fit_language_profiles, identify_languages
@@ -36,7 +38,8 @@ def labelled(texts: dict[str | None, str | None]) -> list[dict]:
 
 
 def trigrams(text: str | None) -> Counter:
-    spaced = f" {' '.join(''.join(c if c.isalpha() else ' ' for c in (text or '').lower()).split())} "
+    words = regex.findall(r"\p{L}[\p{L}\p{M}]*", unicodedata.normalize("NFC", (text or "").lower()))
+    spaced = f" {' '.join(words)} "
     return Counter(spaced[start : start + 3] for start in range(len(spaced) - 2))
 
 
@@ -57,7 +60,8 @@ def test_predictions_equal_plainly_bundled_profiles(spark):
     prototypes = {lang: plain_profile(own, model.space) for lang, own in counts.items()}
 
     unseen = {"THEY WOULD": "en", "die anderen": "de", "Другие дети": "ru", "别的孩子": "zh"}
-    rows = numbered([*ODD_TEXTS, *unseen, "1 2 3 ?! ½ 😀", "x", "a1b__c"]) + [document(None, "they", None)] * 2
+    rows = numbered([*ODD_TEXTS, *unseen, "1 2 3 ?! ½ 😀", "x", "a1b__c", "\u0301x\u0301\u0323 1\u0301 किताब"])
+    rows += [document(None, "they", None)] * 2
     result = rows_of(identify_languages(table(spark, rows, clashing=True), model))
     assert len(result) == len(rows) and keeps_extra_columns(result)
     assert {row["text"]: row["lang_pred"] for row in result if row["text"] in unseen} == unseen
@@ -81,6 +85,16 @@ def test_a_very_long_text_is_judged_by_all_of_it(spark):
     assert rows_of(identify_languages(table(spark, numbered([text])), model))[0]["lang_pred"] == "de"
 
 
+def test_marks_tell_languages_apart_however_they_are_encoded(spark):
+    # Made up: each two languages differ only in the marks on their letters.
+    taught = {"i": "किताब मिला", "u": "कुतुब मुलु", "plain": "ete deja", "accented": "été déjà"}
+    model = fit_language_profiles(table(spark, labelled(taught)))
+    texts = [*(unicodedata.normalize("NFD", text) for text in taught.values()), "\u0301\u0323" * 500_000]
+    result = by_id(identify_languages(table(spark, numbered(texts)), model))
+    found = [(row["lang_pred"], row["score"]) for _, row in sorted(result.items())]
+    assert found == [*((lang, pytest.approx(1, abs=1e-5)) for lang in taught), ("und", 0)]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = table(spark, labelled({"nn": "ja takk", "nb": "ja takk"}))
     assert [row["lang_pred"] for row in rows_of(identify_languages(docs, fit_language_profiles(docs)))] == ["nb", "nb"]
