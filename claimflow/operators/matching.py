@@ -14,6 +14,10 @@ from claimflow.functions.times import utc_month
 from claimflow.operators.joins import absent_from, all_present, lookup_table, spread_join, with_flag
 from claimflow.schemas import CLAIM_CONTRACT
 from claimflow.sources.parquet import materialize
+from claimflow.sources.sizes import broadcast_threshold
+
+# An id has up to 19 digits, and the row for each of its masks takes about 100 bytes in a hash table.
+_MASK_BYTES_PER_ID = 19 * 100
 
 
 def as_named_by_claims(contracts: DataFrame) -> DataFrame:
@@ -125,10 +129,13 @@ def suggest_contracts(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     named = claims.where(all_present(CLAIM_CONTRACT)).groupBy(CLAIM_CONTRACT).agg(F.count("*").alias("claim_rows"))
     broken = materialize(absent_from(named, known, CLAIM_CONTRACT))
 
-    # An inner join lets Spark broadcast the broken ids when they are few, and move no known id.
+    # Spark sizes the masks as if there were one per id, so left to itself it broadcasts far too much, of either
+    # side. Broken ids that are truly few are broadcast, which moves no known mask. All others meet by sorting.
+    are_few = broken.count() * _MASK_BYTES_PER_ID <= broadcast_threshold(broken)
     near = _with_masks(known).withColumnRenamed("contract_id", "candidate")
     found = (
         _with_masks(broken)
+        .hint("broadcast" if are_few else "merge")
         .join(near, ["mask", "contract_source_system"])
         .groupBy(CLAIM_CONTRACT)
         .agg(F.count("*").alias("candidates"), F.min("candidate").alias("candidate"))

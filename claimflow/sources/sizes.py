@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 def fits_a_broadcast(rows: DataFrame) -> bool:
     """Whether Spark, going by its own estimate, will broadcast ``rows`` without being told to."""
     estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimate <= broadcast_threshold(rows)
+
+
+def broadcast_threshold(rows: DataFrame) -> int:
+    """The most bytes that the session wants broadcast; negative if it wants none."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

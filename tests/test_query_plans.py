@@ -9,10 +9,11 @@ from claimflow.operators import conflicts
 from claimflow.operators.narrowing import narrowed
 from claimflow.operators.transactions import transactions_of
 from claimflow.plans import audits, ledger, matching, quality, reports, steps
+from claimflow.plans.sql import statement
 from claimflow.schemas import CLAIMS, CONTRACT_KEY
 from claimflow.sources.parquet import materialize
 from claimflow.sources.tables import read_tables
-from tests.helpers import settings
+from tests.helpers import assert_same_rows, claim, contract, run_sql, settings, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +104,24 @@ def test_join_coverage_reads_only_keys(spark, data, explain):
     ]
 
 
+@pytest.mark.parametrize(
+    ("broken", "known", "join"),
+    [(2000, 4000, "SortMergeJoin"), (4000, 1000, "SortMergeJoin"), (20, 4000, "BroadcastHashJoin")],
+)
+def test_masked_ids_are_broadcast_only_if_the_masks_are_few(spark, tmp_path, capsys, broken, known, join):
+    """Either table fits the threshold, but the twelve masks of each of a thousand ids do not."""
+    data = write_inputs(
+        tmp_path,
+        claims=[claim(contract_id=10**11 + 74 * n + 1) for n in range(broken)],
+        contracts=[contract(10**11 + 74 * n) for n in range(known)],
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        suggested = matching.relink_unmatched_claims(spark, data)
+        assert_same_rows(suggested, run_sql(data, statement("relink_unmatched_claims")))
+        suggested.explain()
+    assert set(re.findall(r"(\w+Join) \[mask#", capsys.readouterr().out)) == {join}
+
+
 def test_a_null_filter_reaches_the_files(spark, data, explain):
     assert "PushedFilters: [IsNull(nse_id)]" in explain(steps.filter_null(spark, data))
 
