@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions import codes
 from claimflow.models import features
+from claimflow.models.fitting import fit_for_scoring
 from claimflow.sources.parquet import cached
 
 _CORPORATE, _PRIVATE = "Corporate", "Private"
@@ -23,7 +24,7 @@ def train(claims: DataFrame, contracts: DataFrame) -> LogisticRegressionModel |
         return None
     label = features.indicator(codes.transaction_type(F.col("claim_type")) == _CORPORATE)
     with cached(_with_features(labelled, contracts).select("features", label.alias("label"))) as examples:
-        return LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4).fit(examples)
+        return fit_for_scoring(LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4), examples)
 
 
 def predict(claims: DataFrame, contracts: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:

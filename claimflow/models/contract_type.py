@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimflow.functions import codes
 from claimflow.functions.times import utc_date
 from claimflow.models import features
+from claimflow.models.fitting import fit_for_scoring
 from claimflow.operators.matching import as_named_by_claims
 from claimflow.schemas import CLAIM_CONTRACT, CONTRACTS
 
@@ -62,7 +63,7 @@ def train(described: DataFrame) -> tuple[LogisticRegressionModel | None, list[st
         return None, types
     label = (F.array_position(F.lit(types), F.col("contract_type")) - 1).cast("double")
     estimator = LogisticRegression(family="multinomial", regParam=1e-3, tol=1e-4)
-    return estimator.fit(labelled.select("features", label.alias("label"))), types
+    return fit_for_scoring(estimator, labelled.select("features", label.alias("label"))), types
 
 
 def predict(described: DataFrame, model: LogisticRegressionModel | None, types: list[str]) -> DataFrame:

@@ -8,6 +8,8 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from claimflow.models import segments
 from claimflow.plans import models
@@ -92,6 +94,16 @@ def test_a_scored_row_does_not_give_away_its_own_answer(spark, tmp_path):
     assert len(set(values(models.predict_claim_amount(spark, data).where("claim_type = '2'"), "predicted_amount"))) == 1
 
 
+def test_types_are_predicted_in_a_session_that_has_observed_a_metric(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    past = [claim(f"CL_{n}", 10**n, claim_type="12"[n // 3], creation_date=utc(2020, 1, 1)) for n in range(6)]
+    contracts = [contract(1, contract_type="Pool"), contract(2, contract_type=None)]
+    data = write_inputs(tmp_path, claims=[*past, claim(amount=1), claim(amount=10**5)], contracts=contracts)
+    scored = models.predict_claim_type(spark, data)
+    assert values(scored, "amount", "predicted_type") == [(1, "Private"), (10**5, "Corporate")]
+    assert values(models.predict_contract_type(spark, data), "contract_id", "predicted_type") == [(2, "Pool")]
+
+
 def test_with_nothing_to_learn_from(spark, tmp_path):
     data = write_inputs(tmp_path, claims=[claim()], contracts=[contract(contract_type="")])
     assert values(models.predict_claim_type(spark, data), "p_corporate", "predicted_type") == [(0.5, "Corporate")]
